@@ -1,0 +1,16 @@
+"""Plain SQL statements of what the queries return, in DuckDB's dialect. The tests compare the two."""
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def sql_definition(query: Callable) -> str | None:
+    """The SQL over the input tables that gives the rows of ``query``; None where SQL cannot state them.
+
+    It is the file ``sql/<name of the query>.sql`` beside the query's module, after the shared named subqueries.
+    """
+    own = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    if not own.is_file():
+        return None
+    shared = resources.files("cargotide.plans") / "sql" / "shared_subqueries.sql"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"
