@@ -14,9 +14,9 @@ from cargotide.operators.feeds import (
     SIDES,
     SUPPLY,
     as_counts,
+    as_events,
     flat_statuses,
     is_usable_count,
-    load_events,
     on_side,
 )
 from cargotide.operators.matching import city_totals, collapse_copies, near_pairs, pair_contributions
@@ -25,7 +25,7 @@ from cargotide.operators.windows import LATE, final_counts, has_fate, tally, wit
 from cargotide.results import JobResult
 from cargotide.rules import MatchRule, WindowRule
 from cargotide.sources.outputs import AppendedTable, VersionedTable
-from cargotide.sources.tables import TRUCK_STATUSES
+from cargotide.sources.tables import DEMAND_COUNTS, LOGISTIC_TASKS, SUPPLY_COUNTS, TRUCK_STATUSES
 from cargotide.sources.workspace import scratch_dir
 
 _TOTALS = "city string, pair_count bigint, number_of_tasks bigint, ts_ms bigint"
@@ -104,6 +104,28 @@ def merge_late_tasks(late_tasks: DataFrame, table_dir: str, load: str) -> JobRes
     return _merged("late tasks", demand, demand.apply(load, correct))
 
 
+def run_count_merge(
+    spark: SparkSession, supply_path: str, demand_path: str, table_dir: str, load: str, match: MatchRule = MatchRule()
+) -> JobResult:
+    """Merge one stored load of supply and demand counts into the all-time totals."""
+    supply, demand = SUPPLY_COUNTS.read(spark, supply_path), DEMAND_COUNTS.read(spark, demand_path)
+    return merge_count_load(supply, demand, table_dir, load, match)
+
+
+def run_status_merge(spark: SparkSession, statuses_path: str, table_dir: str, load: str) -> JobResult:
+    """Upsert one stored load of statuses into the state of the fleet."""
+    return merge_status_load(TRUCK_STATUSES.read(spark, statuses_path), table_dir, load)
+
+
+def run_demand_correction(
+    spark: SparkSession, tasks_path: str, table_dir: str, load: str, window: WindowRule = WindowRule()
+) -> JobResult:
+    """Store the on-time counts of one stored period of tasks, then merge in the tasks that came too late for them."""
+    judged = with_fate(as_events(LOGISTIC_TASKS.read(spark, tasks_path), DEMAND), window)
+    merge_published_demand(final_counts(tally(judged), DEMAND), table_dir, f"{load}-on-time")
+    return merge_late_tasks(judged.where(has_fate(LATE)), table_dir, f"{load}-late")
+
+
 def split_by_arrival(feed: DataFrame, loads: int) -> list[DataFrame]:
     """A stored feed as successive ranges of ``seq`` of about equal size."""
     cuts = feed.approxQuantile("seq", [place / loads for place in range(1, loads)], 0.01) or [0] * (loads - 1)
@@ -128,12 +150,9 @@ def truck_state_upsert(spark: SparkSession, data_dir: str, loads: int = 2) -> Da
     return result.table
 
 
-def late_correction_merge(spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()) -> DataFrame:
+def late_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand of each city and closed window as it was published and as the late tasks correct it."""
-    table_dir = scratch_dir(spark, "corrected-demand")
-    judged = with_fate(load_events(spark, data_dir, [DEMAND]), window)
-    merge_published_demand(final_counts(tally(judged), DEMAND), table_dir, "on-time")
-    corrected = merge_late_tasks(judged.where(has_fate(LATE)), table_dir, "late").table
+    corrected = run_demand_correction(spark, LOGISTIC_TASKS.path(data_dir), scratch_dir(spark, "demand"), "all").table
     published = F.col("published_fleet")
     kind = F.when(published == F.col("required_fleet"), "unchanged").when(published == 0, "inserted")
     return corrected.withColumn("correction", kind.otherwise("updated"))

@@ -11,4 +11,4 @@ JOIN cities USING (city)
 JOIN varints a ON a.number = strlen(truck_id)
 JOIN varints b ON b.number = strlen(city)
 JOIN varints c ON c.number = strlen(country)
-WHERE ts_ms IS NOT NULL AND available IS NOT NULL AND abs(raw_mileage) < 1e15
+WHERE ts_ms IS NOT NULL AND available IS NOT NULL AND isfinite(raw_mileage) AND abs(raw_mileage) < 1e15

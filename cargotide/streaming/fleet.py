@@ -86,7 +86,16 @@ def run_fleet_board(spark: SparkSession, statuses_path: str, messages_path: str,
 
     stage = Stage.per_batch("board", board_updates(spark, statuses_path, messages_path), upsert)
     figures = run_stages(spark, run, [stage])
-    return JobResult("fleet board", board.read(), figures)
+    current = board.read().select(
+        "truck_id",
+        F.col("status.ts_ms").alias("status_ms"),
+        "status.available",
+        "status.city",
+        F.col("position.ts_ms").alias("position_ms"),
+        "position.latitude",
+        "position.longitude",
+    )
+    return JobResult("fleet board", current, figures)
 
 
 def availability_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +106,7 @@ def availability_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def fleet_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final board: one row per truck, with nulls where it has no status or no position."""
     paths = TRUCK_STATUSES.path(data_dir), LOCATION_MESSAGES.path(data_dir)
-    return run_fleet_board(spark, *paths, *scratch_run(spark, "board")).table.select(
-        "truck_id",
-        F.col("status.ts_ms").alias("status_ms"),
-        "status.available",
-        "status.city",
-        F.col("position.ts_ms").alias("position_ms"),
-        "position.latitude",
-        "position.longitude",
-    )
+    return run_fleet_board(spark, *paths, *scratch_run(spark, "board")).table
 
 
 def _changes(trucks: DataFrame, reports: DataFrame) -> DataFrame:

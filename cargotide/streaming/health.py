@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargotide.functions.time import SECOND_MS
+from cargotide.results import JobResult
 from cargotide.streaming.runner import PROGRESS_FOLDER
 
 _PROGRESS = (
@@ -46,3 +47,9 @@ def stream_health(spark: SparkSession, state_dir: str, growth_batches: int = 5)
         .withColumns({"clock_lag_ms": lag_ms, "warning": F.when(F.col("growing"), "state keeps growing")})
         .drop("growing")
     )
+
+
+def run_health_check(spark: SparkSession, state_dir: str, growth_batches: int = 5) -> JobResult:
+    """Report each stage's throughput, clock lag, held state and idle inputs, and warn if its state keeps growing."""
+    report = stream_health(spark, state_dir, growth_batches)
+    return JobResult("health check", report, {row["stage"]: row.asDict() for row in report.collect()})

@@ -43,14 +43,14 @@ def matching_stage(
     pairs = _join_in_time(supply, demand, match.tolerance_ms, match.lateness_ms + 1, "inner")
 
     def add_batch(contributions: DataFrame, batch_id: int) -> dict:
-        new = contributions.withColumn("new_pairs", F.col("pair_count"))
-        new_pairs = F.sum("new_pairs").alias("new_pairs")
-        if not totals.apply(batch_id, lambda current: city_totals(union_all([current, new]), new_pairs)):
+        if not totals.apply(batch_id, lambda current: _with_new_pairs(current, contributions)):
             # The totals already hold this batch, but the join stores its own state only while it is being read.
             contributions.write.format("noop").mode("append").save()
         publish(totals.read().where(F.isnotnull("new_pairs")).withColumn("seq", F.lit(batch_id)), batch_id)
         figures = totals.read().agg(
-            F.zeroifnull(new_pairs).alias("pairs"), F.count("new_pairs").alias("emitted"), F.max("ts_ms").alias("clock_ms")
+            F.zeroifnull(F.sum("new_pairs")).alias("pairs"),
+            F.count("new_pairs").alias("emitted"),
+            F.max("ts_ms").alias("clock_ms"),
         )
         return figures.first().asDict()
 
@@ -99,6 +99,12 @@ def unserved_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_unserved_alerts(spark, *paths, *scratch_run(spark, "unserved")).table
 
 
+def _with_new_pairs(totals: DataFrame, contributions: DataFrame) -> DataFrame:
+    """The next totals. ``new_pairs`` is null for the cities that ``contributions`` leave unchanged."""
+    both = union_all([totals.drop("new_pairs"), contributions.withColumn("new_pairs", F.col("pair_count"))])
+    return city_totals(both, F.sum("new_pairs").alias("new_pairs"))
+
+
 def _count_streams(spark: SparkSession, supply_path: str, demand_path: str) -> list[DataFrame]:
     paths = {SUPPLY: supply_path, DEMAND: demand_path}
     return [as_counts(COUNT_TABLES[side].stream(spark, paths[side]), side) for side in SIDES]

@@ -7,7 +7,7 @@ from cargotide.functions.time import DAY_MS
 from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, as_counts, is_usable_count
 from cargotide.results import JobResult
 from cargotide.rules import MatchRule, WindowRule
-from cargotide.sources.brokers import Broker, connect
+from cargotide.sources.brokers import Broker, FolderBroker, connect, read_properties
 from cargotide.sources.tables import TOPIC_LOG
 from cargotide.sources.topics import (
     DEFAULT_PARTITIONS,
@@ -29,6 +29,9 @@ EVENT_TOPICS = {SUPPLY: STATUS_TOPIC, DEMAND: TASK_TOPIC}
 COUNT_TOPICS = {SUPPLY: SUPPLY_TOPIC, DEMAND: DEMAND_TOPIC}
 PRODUCED_TOPICS = (STATUS_TOPIC.name, TASK_TOPIC.name, POSITION_TOPIC_NAME)
 
+# While a backlog is worked off, one partition of a count topic can be hours ahead of another.
+PATIENT_MATCHING = MatchRule(grace_ms=DAY_MS)
+
 
 def run_on_broker(
     spark: SparkSession,
@@ -37,14 +40,12 @@ def run_on_broker(
     run: Run,
     records_path: str | None = None,
     window: WindowRule = WindowRule(),
-    match: MatchRule = MatchRule(grace_ms=DAY_MS),
+    match: MatchRule = PATIENT_MATCHING,
     partitions: int = DEFAULT_PARTITIONS,
 ) -> JobResult:
     """Count the status and task topics into the count topics, and match those into the topic of totals.
 
-    With ``records_path``, three producers first send the statuses, tasks and positions stored there. The grace of
-    matching is long by default because, while a backlog is worked off, one partition of a count topic can be far
-    ahead of another.
+    With ``records_path``, three producers first send the statuses, tasks and positions stored there.
     """
 
     def typed_feed(topic: Topic) -> DataFrame:
@@ -72,13 +73,28 @@ def run_on_broker(
     return JobResult("chain on a broker", totals.read(), figures)
 
 
+def run_from_properties(
+    spark: SparkSession,
+    properties_path: str,
+    output_dir: str,
+    run: Run,
+    records_path: str | None = None,
+    window: WindowRule = WindowRule(),
+    match: MatchRule = PATIENT_MATCHING,
+    partitions: int = DEFAULT_PARTITIONS,
+) -> JobResult:
+    """Run the producers and the chain against the broker and schema registry that a properties file names."""
+    broker = connect(spark, read_properties(properties_path))
+    return run_on_broker(spark, broker, output_dir, run, records_path, window, match, partitions)
+
+
 def live_broker_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's servable tasks after the broker dump is produced anew and passes through all five Avro topics.
 
     This is a rehearsal: its topics are scratch folders, so it needs no cluster and sends nothing anywhere.
     """
     output_dir, run = scratch_run(spark, "on-broker")
-    broker = connect(spark, {"topics.dir": f"{output_dir}/topics"})
+    broker = FolderBroker(spark, f"{output_dir}/topics")
     job = run_on_broker(spark, broker, output_dir, run, TOPIC_LOG.path(data_dir))
     return job.table.select("city", "number_of_tasks", "ts_ms")
 
