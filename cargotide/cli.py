@@ -16,12 +16,23 @@ from pyspark.sql import SparkSession
 
 from cargotide.catalog import Query, all_queries
 from cargotide.operators.feeds import DEMAND, SUPPLY
-from cargotide.plans import backfill, fleet, forecasts, incremental, ingest, lateness, matching, network, publish, sketches
+from cargotide.plans import (
+    backfill,
+    fleet,
+    forecasts,
+    incremental,
+    ingest,
+    lateness,
+    matching,
+    network,
+    publish,
+    sketches,
+)
 from cargotide.results import JobResult
 from cargotide.session import build_session
 from cargotide.sources.tables import write_table
 from cargotide.sources.topics import STATUS_TOPIC, TASK_TOPIC
-from cargotide.streaming import chain, counting, dispatcher, feeds, health, monitors, on_broker
+from cargotide.streaming import alerts, chain, counting, dispatcher, feeds, health, monitors, on_broker
 from cargotide.streaming import fleet as live_fleet
 from cargotide.streaming import matching as live_matching
 from cargotide.streaming.runner import Run
@@ -43,7 +54,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "watch-countries": monitors.run_country_demand,
     "watch-sessions": monitors.run_truck_sessions,
     "watch-positions": monitors.run_position_heatmap,
-    "watch-unserved": live_matching.run_unserved_alerts,
+    "watch-unserved": alerts.run_unserved_alerts,
     "watch-availability": live_fleet.run_availability_changes,
     "watch-fleet": live_fleet.run_fleet_board,
     "backfill-trucks": partial(backfill.run_count_backfill, side=SUPPLY),
@@ -92,7 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         _add_options(jobs.add_parser(name, **_description(job)), job)
-    queries = jobs.add_parser("query", help="Write the result of a query.").add_subparsers(required=True, metavar="NAME")
+    query_job = jobs.add_parser("query", help="Write the result of a query.")
+    queries = query_job.add_subparsers(required=True, metavar="NAME")
     for name, query in all_queries().items():
         command = queries.add_parser(name, **_description(query))
         command.add_argument("--output-dir", required=True)

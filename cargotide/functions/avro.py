@@ -31,7 +31,7 @@ def write_int(value: Column) -> Column:
 
 
 def write_string(value: Column) -> Column:
-    return F.concat(_varint(F.octet_length(value).cast("long") * 2), value.cast("binary"))
+    return F.concat(_varint(F.shiftleft(F.zeroifnull(F.octet_length(value)).cast("long"), 1)), value.cast("binary"))
 
 
 def write_boolean(value: Column) -> Column:
@@ -92,11 +92,13 @@ def read_double(bits: Column) -> Column:
 
 
 def _varint(number: Column) -> Column:
-    def byte(rest: Column) -> Column:
-        return F.unhex(F.hex(F.when(rest < 0x80, rest).otherwise(rest.bitwiseAND(0x7F) + 0x80)))
-
-    rests = (F.shiftright(number, 7 * place) for place in range(1, _VARINT_BYTES))
-    return F.concat(byte(number), *(F.when(rest > 0, byte(rest)).otherwise(F.lit(b"")) for rest in rests))
+    """Seven bits of ``number`` per byte, lowest first, with the top bit set in every byte but the last."""
+    packed = number.bitwiseAND(0x7F)
+    for place in range(1, _VARINT_BYTES):
+        group = F.shiftleft(number, place).bitwiseAND(0x7F << 8 * place)
+        more_follows = F.shiftleft((number >= 1 << 7 * place).cast("long"), 8 * place - 1)
+        packed = packed.bitwiseOR(group).bitwiseOR(more_follows)
+    return F.when(number < 0x80, F.unhex(F.hex(number))).otherwise(_reversed(F.unhex(F.hex(packed))))
 
 
 def _reversed(data: Column) -> Column:

@@ -1,6 +1,6 @@
 """Finding trucks that keep arriving at the same spots at nearly the same time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargotide.functions.time import floor_to
@@ -11,6 +11,7 @@ from cargotide.sources.workspace import materialize
 CROWD_SIZE = 100
 
 _SPOT = ["latitude", "longitude"]
+_PAIR = ["truck_id", "other_id"]
 
 
 def companion_links(
@@ -29,37 +30,44 @@ def companion_links(
         )
     )
     crowds = visits.groupBy(*_SPOT, "span").count().where(F.col("count") > crowd_size)
-    if crowds.isEmpty():
-        meetings = _all_meetings(visits, span_ms)
-    else:
-        aside = materialize(_most_crowded_spots(visits, crowds, min_spots - 1))
-        quiet, crowded = (visits.join(aside, ["truck_id", *_SPOT], how) for how in ("left_anti", "left_semi"))
-        found = materialize(_all_meetings(materialize(quiet), span_ms))
-        meetings = found.union(_meetings_of(found.select("truck_id", "other_id"), crowded, visits, span_ms))
-    spots = meetings.distinct().groupBy("truck_id", "other_id").count()
+    loads = materialize(crowds.groupBy(*_SPOT).agg(F.sum(F.col("count") ** 2).alias("load")))
+    crowded_spots = loads.count()
+    if not crowded_spots:
+        return _sharing(_all_meetings(visits, span_ms), min_spots)
+
+    aside = materialize(_most_crowded_spots(visits, loads, min_spots - 1))
+    quiet, crowded = (visits.join(aside, ["truck_id", *_SPOT], how) for how in ("left_anti", "left_semi"))
+    found = materialize(_all_meetings(materialize(quiet), span_ms))
+    candidates = _sharing(found, min_spots - crowded_spots)
+    looked_up = _meetings_of(candidates, crowded, visits.join(loads, _SPOT, "left_semi"), span_ms)
+    return _sharing(found.unionByName(looked_up), min_spots)
+
+
+def _sharing(meetings: DataFrame, min_spots: int) -> DataFrame:
+    spots = meetings.distinct().groupBy(*_PAIR).count()
     return spots.where(F.col("count") >= min_spots).drop("count")
 
 
-def _most_crowded_spots(visits: DataFrame, crowds: DataFrame, per_truck: int) -> DataFrame:
+def _most_crowded_spots(visits: DataFrame, loads: DataFrame, per_truck: int) -> DataFrame:
     """All trucks rank the crowded spots alike, which is what guarantees two linked trucks a common quiet spot."""
-    loads = crowds.groupBy(*_SPOT).agg(F.sum(F.col("count") ** 2).alias("load"))
     rank = F.row_number().over(Window.partitionBy("truck_id").orderBy(F.desc("load"), *_SPOT))
-    visited = visits.select("truck_id", *_SPOT).distinct().join(loads, _SPOT)
+    visited = visits.join(loads, _SPOT).select("truck_id", *_SPOT, "load").distinct()
     return visited.withColumn("rank", rank).where(F.col("rank") <= per_truck).select("truck_id", *_SPOT)
 
 
 def _all_meetings(visits: DataFrame, span_ms: int) -> DataFrame:
     # Visits in one span always meet, and visits further apart than the next span never do.
-    mine = _into_spans(visits, 0, span_ms)
-    pairs = spread_join(mine, _as_others(visits), [*_SPOT, "span"])
-    return _meetings(pairs.where((F.col("first_ms") < F.col("span")) | (F.col("truck_id") < F.col("other_id"))), span_ms)
+    pairs = spread_join(_into_spans(visits, 0, span_ms), _as_others(visits), [*_SPOT, "span"])
+    once = (F.col("first_ms") < F.col("span")) | (F.col("truck_id") < F.col("other_id"))
+    return _meetings(pairs.where(once), span_ms)
 
 
 def _meetings_of(pairs: DataFrame, chosen: DataFrame, visits: DataFrame, span_ms: int) -> DataFrame:
     """The meetings of the given pairs of trucks in which either one makes one of the ``chosen`` visits."""
-    both_ways = pairs.union(pairs.select("other_id", "truck_id")).distinct()
-    mine = _into_spans(both_ways.join(chosen, "truck_id"), -span_ms, 0, span_ms)
-    return _meetings(mine.join(_as_others(visits), ["other_id", *_SPOT, "span"]), span_ms)
+    swapped = F.struct(F.col("other_id").alias("truck_id"), F.col("truck_id").alias("other_id"))
+    mine = pairs.select(F.inline(F.array(F.struct(*_PAIR), swapped))).join(chosen, "truck_id")
+    theirs = _as_others(_into_spans(visits, -span_ms, 0, span_ms))
+    return _meetings(mine.join(theirs, ["other_id", *_SPOT, "span"]), span_ms)
 
 
 def _into_spans(visits: DataFrame, *shifts_ms: int) -> DataFrame:
@@ -67,14 +75,10 @@ def _into_spans(visits: DataFrame, *shifts_ms: int) -> DataFrame:
 
 
 def _as_others(visits: DataFrame) -> DataFrame:
-    return visits.withColumnsRenamed(
-        {"truck_id": "other_id", "first_ms": "other_first_ms", "last_ms": "other_last_ms"}
-    )
+    return visits.withColumnsRenamed({"truck_id": "other_id", "first_ms": "other_first_ms", "last_ms": "other_last_ms"})
 
 
 def _meetings(pairs: DataFrame, span_ms: int) -> DataFrame:
-    gap: Column = F.greatest("first_ms", "other_first_ms") - F.least("last_ms", "other_last_ms")
-    ids = "truck_id", "other_id"
-    return pairs.where((gap < span_ms) & (F.col("truck_id") != F.col("other_id"))).select(
-        F.least(*ids).alias("truck_id"), F.greatest(*ids).alias("other_id"), *_SPOT
-    )
+    gap_ms = F.greatest("first_ms", "other_first_ms") - F.least("last_ms", "other_last_ms")
+    met = pairs.where((gap_ms < span_ms) & (F.col("truck_id") != F.col("other_id")))
+    return met.select(F.least(*_PAIR).alias("truck_id"), F.greatest(*_PAIR).alias("other_id"), *_SPOT)

@@ -80,3 +80,9 @@ def is_usable_count() -> Column:
 def load_counts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The usable supply counts and the usable demand counts."""
     return [as_counts(COUNT_TABLES[side].load(spark, data_dir), side).where(is_usable_count()) for side in SIDES]
+
+
+def stream_counts(spark: SparkSession, supply_path: str, demand_path: str) -> DataFrame:
+    """All messages of both count feeds as one stream."""
+    paths = zip(SIDES, (supply_path, demand_path))
+    return union_all(as_counts(COUNT_TABLES[side].stream(spark, path), side) for side, path in paths)

@@ -1,14 +1,15 @@
 """Each truck's messages in the order of their event time."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargotide.functions.columns import unless
+from cargotide.functions.columns import filled, unless
 from cargotide.operators.feeds import flat_statuses
-from cargotide.operators.ordered import OrderedGroups, previous, running_sum
+from cargotide.operators.ordered import OrderedGroups, following, latest, previous, running_count, running_sum
 
 
 def truck_histories(messages: DataFrame) -> OrderedGroups:
@@ -16,24 +17,54 @@ def truck_histories(messages: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(messages, ["truck_id"], ["ts_ms", "seq"])
 
 
-def same_as_before(*columns: str) -> Column:
-    """Whether ``columns`` equal those in the struct ``before``."""
-    return reduce(and_, (F.col(name) == F.col("before")[name] for name in columns))
+def same_as(neighbour: str, *columns: str) -> Column:
+    """Whether ``columns`` equal those in the struct ``neighbour``; null if it is missing."""
+    return reduce(and_, (F.col(name) == F.col(neighbour)[name] for name in columns))
 
 
-def number_runs(histories: OrderedGroups, name: str, continues: Column) -> DataFrame:
-    """Number each truck's runs of messages from 1. A message starts a run unless ``continues`` holds for it."""
-    return histories.scan(**{name: running_sum(unless(continues).cast("int"))}).rows
+def truck_runs(
+    messages: DataFrame, same: Sequence[str], max_silence_ms: int | None = None, singles: bool = True
+) -> DataFrame:
+    """One row per longest run of a truck's consecutive messages that agree in the columns ``same``.
+
+    A null in them ends a run and starts none, and a silence beyond ``max_silence_ms`` starts a new one. Runs of
+    one message are left out unless ``singles``. Besides ``truck_id`` and ``same``, a run has its ``run_no`` from 1,
+    ``first_ms``, ``last_ms``, its number of ``messages`` and ``next_ms``, the time of the message after it.
+    """
+
+    def is_break(neighbour: str) -> Column:
+        joined = same_as(neighbour, *same)
+        if max_silence_ms is not None:
+            joined &= F.abs(F.col("ts_ms") - F.col(neighbour)["ts_ms"]) <= max_silence_ms
+        return unless(joined)
+
+    is_first, is_last = is_break("before"), is_break("after")
+    histories = truck_histories(messages.select("truck_id", "ts_ms", "seq", *same))
+    # Only the two ends of each run are needed to number and measure it.
+    ends = (
+        histories.scan(before=previous("ts_ms", *same), after=following("ts_ms", *same), nth=running_count())
+        .where(filled(*same) & (is_first | is_last if singles else is_first != is_last))
+        .materialized()
+        .scan(run_no=running_sum(is_first.cast("int")), first=latest(F.when(is_first, F.struct("ts_ms", "nth"))))
+    )
+    return ends.rows.where(is_last).select(
+        "truck_id",
+        "run_no",
+        *same,
+        F.col("first.ts_ms").alias("first_ms"),
+        F.col("ts_ms").alias("last_ms"),
+        (F.col("nth") - F.col("first.nth") + 1).alias("messages"),
+        F.col("after.ts_ms").alias("next_ms"),
+    )
 
 
 def city_moves(statuses: DataFrame, cities: DataFrame) -> DataFrame:
     """One row each time a truck names another city of the directory than before. Other names are passed over."""
-    known = flat_statuses(statuses, "truck_id", "ts_ms").drop("country").join(cities.select("city", "country"), "city")
-    steps = truck_histories(known).scan(before=previous("city", "country", "available")).rows
-    return steps.where(~same_as_before("city")).select(
+    known = flat_statuses(statuses, "truck_id", "ts_ms").join(cities, "city", "left_semi")
+    steps = truck_histories(known).scan(before=previous("city", "available")).rows
+    return steps.where(~same_as("before", "city")).select(
         "truck_id",
         F.col("before.city").alias("from_city"),
         F.col("city").alias("to_city"),
         (F.col("before.available") & F.col("available")).alias("is_empty"),
-        (~same_as_before("country")).alias("cross_border"),
     )

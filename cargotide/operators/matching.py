@@ -39,6 +39,22 @@ def near_pairs(supply: DataFrame, demand: DataFrame, tolerance_ms: int, sparse:
     return valued(joined.where(distance_ms() <= tolerance_ms).drop("bin"))
 
 
+def without_partner(demand: DataFrame, supply: DataFrame, tolerance_ms: int) -> DataFrame:
+    """The demand counts that no supply count matches, found without listing any pairs.
+
+    The supply counts in one bin are so close that together they cover one unbroken stretch of time. A demand count
+    is compared with at most three such stretches: those of its own bin and of the two next to it.
+    """
+    time = F.col("ts_ms")
+    stretches = supply.groupBy(F.col("city").alias("covered_city"), _bin(time, tolerance_ms)).agg(
+        (F.min(time) - tolerance_ms).alias("from_ms"), (F.max(time) + tolerance_ms).alias("to_ms")
+    )
+    ends = (_bin(F.col(end), tolerance_ms) for end in ("from_ms", "to_ms"))
+    binned = stretches.withColumn("bin", F.explode(F.sequence(*ends, F.lit(_bin_width(tolerance_ms)))))
+    in_bin = (F.col("city") == F.col("covered_city")) & (_bin(time, tolerance_ms) == F.col("bin"))
+    return demand.join(binned, in_bin & time.between(F.col("from_ms"), F.col("to_ms")), "left_anti")
+
+
 def distance_ms() -> Column:
     return F.abs(F.col("supply_ts_ms") - F.col("demand_ts_ms"))
 
@@ -78,8 +94,12 @@ def city_totals(contributions: DataFrame, *further: Column) -> DataFrame:
     )
 
 
+def _bin_width(tolerance_ms: int) -> int:
+    return max(1, 2 * tolerance_ms)
+
+
 def _bin(ts_ms: Column, tolerance_ms: int) -> Column:
-    return floor_to(ts_ms, max(1, 2 * tolerance_ms))
+    return floor_to(ts_ms, _bin_width(tolerance_ms))
 
 
 def _prefixed(counts: DataFrame, prefix: str) -> list[Column]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cargotide.functions.columns import as_column
 from cargotide.functions.time import floor_to
 from cargotide.operators.joins import shuffle_partitions
+from cargotide.sources.workspace import materialize
 
 # Several slices per task even out the hashing of slices to tasks. The upper limit bounds both broadcasts.
 SLICES_PER_TASK = 4
@@ -140,6 +141,10 @@ class OrderedGroups:
         """Keep some rows. A further scan needs no further shuffle."""
         return replace(self, _sliced=self._sliced.where(condition))
 
+    def materialized(self) -> OrderedGroups:
+        """Store the rows with their slices, so that a further scan does not repeat the earlier ones."""
+        return replace(self, _sliced=materialize(self._sliced))
+
     def scan(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
         parts = [name for name in ("_is_cut", "_slice") if name in self._sliced.columns]

@@ -7,6 +7,8 @@ from cargotide.functions.columns import OK, computed_once, first_failure, unless
 from cargotide.functions.geo import valid_coordinates
 
 _LOCATION = r"\A-?[0-9]+(\.[0-9]+)?,-?[0-9]+(\.[0-9]+)?\z"
+# Nearly all payloads are just the two members without escapes. These can be cut at their quotes without a parser.
+_PLAIN_PAYLOAD = r'\A\{ ?"truckId": ?"[^"\\\x00-\x1f]*", ?"location": ?"[^"\\\x00-\x1f]*" ?\}\z'
 _MEMBERS = "array<struct<truckId: variant, location: variant, _end: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -20,15 +22,6 @@ def parse_positions(messages: DataFrame) -> DataFrame:
 
     The other verdicts are ``no_time``, ``bad_payload``, ``bad_location`` and ``out_of_range``.
     """
-    # from_json stops at the end of the first value. Inside a list, text after the object is a syntax error.
-    listed = F.concat(F.lit("["), F.col("payload"), F.lit(',{"_end":true}]'))
-    items = F.col("_items")
-    single_object = (F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull()
-
-    def text_member(name: str) -> Column:
-        member = F.get(items, 0)[name]
-        return F.when(single_object & (F.schema_of_variant(member) == "STRING"), member.try_cast("string"))
-
     truck_id, location = F.col("_truck_id"), F.col("_location")
     # Adding zero turns -0 into 0.
     latitude, longitude = (text.try_cast("double") + 0.0 for text in _coordinate_texts(location))
@@ -43,8 +36,7 @@ def parse_positions(messages: DataFrame) -> DataFrame:
         for name in ("truck_id", "location", "latitude", "longitude")
     ]
     return (
-        messages.withColumn("_items", F.from_json(listed, _MEMBERS, _STRICT_JSON))
-        .withColumns({"_truck_id": text_member("truckId"), "_location": text_member("location")})
+        _with_members(messages)
         .withColumns({"_latitude": latitude, "_longitude": longitude})
         .withColumn("_verdict", verdict)
         .select(
@@ -76,5 +68,25 @@ def map_cell(decimals: int) -> list[Column]:
     return [cell(latitude).alias("lat_cell"), cell(longitude).alias("lon_cell")]
 
 
+def _with_members(messages: DataFrame) -> DataFrame:
+    """Add ``_truck_id`` and ``_location``, each null unless the payload is an object that has it as a string."""
+    payload, is_plain, items = F.col("payload"), F.col("_is_plain"), F.col("_items")
+    # from_json stops at the end of the first value. Inside a list, text after the object is a syntax error.
+    listed = F.concat(F.lit("["), payload, F.lit(',{"_end":true}]'))
+    single_object = (F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull()
+
+    def text_member(name: str, closing_quote: int) -> Column:
+        quoted = F.substring_index(F.substring_index(payload, '"', closing_quote), '"', -1)
+        member = F.get(items, 0)[name]
+        is_text = single_object & (F.schema_of_variant(member) == "STRING")
+        return F.when(is_plain, quoted).when(is_text, member.try_cast("string"))
+
+    return (
+        messages.withColumn("_is_plain", payload.rlike(_PLAIN_PAYLOAD))
+        .withColumn("_items", F.from_json(F.when(~is_plain, listed), _MEMBERS, _STRICT_JSON))
+        .withColumns({"_truck_id": text_member("truckId", 4), "_location": text_member("location", 8)})
+    )
+
+
 def _coordinate_texts(location: Column) -> tuple[Column, Column]:
     return F.substring_index(location, ",", 1), F.substring_index(location, ",", -1)

@@ -17,7 +17,7 @@ from cargotide.functions.columns import sum_if
 from cargotide.functions.time import floor_to
 from cargotide.operators.feeds import DEMAND, SUPPLY, is_complete, is_kept, on_side
 from cargotide.operators.joins import look_up
-from cargotide.operators.ordered import OrderedGroups, running_min
+from cargotide.operators.ordered import OrderedGroups, earlier_max, running_min
 from cargotide.rules import WindowRule
 
 # The fates of an event.
@@ -33,15 +33,12 @@ def has_fate(*fates: str) -> Column:
     return F.col("fate").isin(*fates)
 
 
-def with_fate(
-    events: DataFrame, rule: WindowRule, clocks: Sequence[str] = ("side",), grace_ms: Column | None = None
-) -> DataFrame:
+def with_fate(events: DataFrame, rule: WindowRule, clocks: Sequence[str] = ("side",)) -> DataFrame:
     """Add each event's ``fate`` and, if it is kept, its ``window_start_ms``.
 
-    Events that agree in the ``clocks`` columns share a clock. ``grace_ms`` gives each clock a grace of its own.
+    Events that agree in the ``clocks`` columns share a clock.
     """
-    grace_ms = F.lit(rule.grace_ms) if grace_ms is None else grace_ms
-    closings = _closings(events.where(is_kept()), rule.window_ms, grace_ms, clocks)
+    closings = _closings(events.where(is_kept()), rule, clocks)
     windowed = events.withColumn("window_start_ms", F.when(is_kept(), floor_to("ts_ms", rule.window_ms)))
     fate = (
         F.when(~is_complete(), REJECTED)
@@ -54,6 +51,15 @@ def with_fate(
     return judged.withColumn("fate", fate).drop("closed_by")
 
 
+def with_clock(events: DataFrame) -> DataFrame:
+    """The kept events with ``clock_before_ms``, their side's clock when they arrived; null for the first.
+
+    This shuffles the events, so it is for the reports that need the clock's value and not just a fate.
+    """
+    arrivals = OrderedGroups.of(events.where(is_kept()), ["side"], ["seq"])
+    return arrivals.scan(clock_before_ms=earlier_max("ts_ms")).rows
+
+
 def tally(judged: DataFrame) -> DataFrame:
     """Sum judged events per side, fate, city and window.
 
@@ -72,7 +78,7 @@ def tally(judged: DataFrame) -> DataFrame:
 def fate_totals() -> list[Column]:
     """Aggregates over a tally: the events ``consumed``, those of each fate, and the final counts ``results``."""
     return [
-        sum_if(F.lit(True), "messages").alias("consumed"),
+        F.zeroifnull(F.sum("messages")).alias("consumed"),
         *(sum_if(has_fate(fate), "messages").alias(fate) for fate in FATES),
         F.count_if(has_fate(COUNTED)).alias("results"),
     ]
@@ -94,10 +100,10 @@ def balances(events: DataFrame, window_ms: int) -> DataFrame:
     )
 
 
-def _closings(kept: DataFrame, window_ms: int, grace_ms: Column, clocks: Sequence[str]) -> DataFrame:
+def _closings(kept: DataFrame, rule: WindowRule, clocks: Sequence[str]) -> DataFrame:
     """Per clock and window, in ``closed_by``, the ``seq`` of the first event far enough ahead to close it."""
-    own_window = floor_to("ts_ms", window_ms)
-    newest_closed = floor_to(F.col("ts_ms") - grace_ms, window_ms) - window_ms
+    own_window = floor_to("ts_ms", rule.window_ms)
+    newest_closed = floor_to(F.col("ts_ms") - rule.grace_ms, rule.window_ms) - rule.window_ms
     firsts = kept.groupBy(*clocks, own_window.alias("own"), newest_closed.alias("closes")).agg(
         F.min("seq").alias("seq")
     )
@@ -108,5 +114,5 @@ def _closings(kept: DataFrame, window_ms: int, grace_ms: Column, clocks: Sequenc
         .agg(F.min(F.when(F.col("window_start_ms") == F.col("closes"), F.col("seq"))).alias("seq"))
     )
     # Closing a window closes all before it, so go through the windows from the newest to the oldest.
-    newest_first = OrderedGroups.regular(marks, clocks, -F.col("window_start_ms"), window_ms)
+    newest_first = OrderedGroups.regular(marks, clocks, -F.col("window_start_ms"), rule.window_ms)
     return newest_first.scan(closed_by=running_min("seq")).rows.select(*clocks, "window_start_ms", "closed_by")

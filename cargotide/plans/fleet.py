@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cargotide.functions.columns import sum_if
 from cargotide.functions.time import DAY_MS, MINUTE_MS, floor_to
 from cargotide.operators.feeds import flat_statuses
-from cargotide.operators.histories import city_moves, number_runs, same_as_before, truck_histories
-from cargotide.operators.ordered import following, previous
+from cargotide.operators.histories import city_moves, truck_histories, truck_runs
+from cargotide.operators.ordered import previous
 from cargotide.results import JobResult
 from cargotide.sources.tables import CITIES, TRUCK_STATUSES, write_table
 from cargotide.sources.workspace import scratch_dir
@@ -16,15 +16,14 @@ from cargotide.sources.workspace import scratch_dir
 def run_spell_history(spark: SparkSession, statuses_path: str, output_dir: str) -> JobResult:
     """Write ``spells``: the intervals, without gaps or overlaps, in which a truck kept its city and availability."""
     statuses = flat_statuses(TRUCK_STATUSES.read(spark, statuses_path), "truck_id", "ts_ms", "available", "city")
-    histories = truck_histories(statuses).scan(before=previous("city", "available"), after=following("ts_ms"))
-    spells = (
-        number_runs(histories, "spell_no", continues=same_as_before("city", "available"))
-        .groupBy("truck_id", "spell_no", "city", "available")
-        .agg(
-            F.min("ts_ms").alias("valid_from_ms"),
-            F.when(F.every(F.isnotnull("after")), F.max("after.ts_ms")).alias("valid_to_ms"),
-            F.count("*").alias("reports"),
-        )
+    spells = truck_runs(statuses, ["city", "available"]).select(
+        "truck_id",
+        F.col("run_no").alias("spell_no"),
+        "city",
+        "available",
+        F.col("first_ms").alias("valid_from_ms"),
+        F.col("next_ms").alias("valid_to_ms"),
+        F.col("messages").alias("reports"),
     )
     return JobResult("spell history", write_table(spells, output_dir, "spells"))
 
@@ -92,10 +91,18 @@ def truck_daily_mileage(spark: SparkSession, data_dir: str, max_step_km: float =
 
 def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves from each city of the directory to each other, the trucks that made them and the empty ones."""
-    moves = city_moves(TRUCK_STATUSES.load(spark, data_dir), CITIES.load(spark, data_dir))
-    return moves.groupBy("from_city", "to_city").agg(
-        F.count("*").alias("moves"),
-        F.count_distinct("truck_id").alias("trucks"),
-        F.count_if("is_empty").alias("empty_moves"),
-        F.bool_or("cross_border").alias("cross_border"),
+    cities = CITIES.load(spark, data_dir).select("city", "country")
+    flows = (
+        city_moves(TRUCK_STATUSES.load(spark, data_dir), cities)
+        .groupBy("from_city", "to_city")
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("truck_id").alias("trucks"),
+            F.count_if("is_empty").alias("empty_moves"),
+        )
+    )
+    return (
+        flows.join(cities.toDF("from_city", "from_country"), "from_city")
+        .join(cities.toDF("to_city", "to_country"), "to_city")
+        .select(*flows.columns, (F.col("from_country") != F.col("to_country")).alias("cross_border"))
     )

@@ -26,6 +26,7 @@ from cargotide.operators.learning import (
 )
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult
+from cargotide.sources.folders import Folder
 from cargotide.sources.tables import CITIES, TRUCK_STATUSES, write_table
 from cargotide.sources.workspace import materialize, scratch_dir
 
@@ -163,7 +164,8 @@ def _classify(
 def _store(
     job: str, model: PipelineModel, held_out: DataFrame, output_dir: str, baselines: Mapping[str, str], power: int
 ) -> JobResult:
-    model.write().overwrite().save(f"{output_dir}/model")
+    with Folder(held_out.sparkSession, output_dir).replacing("model") as draft:
+        model.save(draft)
     saved = PipelineModel.load(f"{output_dir}/model")
     predictions = write_table(with_estimate(held_out, saved), output_dir, "predictions")
     guesses = {f"{name}_error": column for name, column in {"model": "estimate", **baselines}.items()}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cargotide.functions.columns import sum_if
 from cargotide.functions.time import floor_to
 from cargotide.operators.feeds import EVENT_TABLES, SIDES, SUPPLY, as_events, is_kept, load_events
-from cargotide.operators.ordered import OrderedGroups, earlier_max, following, running_count, running_max
-from cargotide.operators.rows import for_each, union_all, with_blank_rows
+from cargotide.operators.ordered import OrderedGroups, following, running_count, running_max
+from cargotide.operators.rows import union_all, with_blank_rows
 from cargotide.operators.windows import (
     COUNTED,
     LATE,
@@ -18,6 +18,7 @@ from cargotide.operators.windows import (
     final_counts,
     has_fate,
     tally,
+    with_clock,
     with_fate,
 )
 from cargotide.results import JobResult
@@ -42,8 +43,7 @@ def run_late_export(
     spark: SparkSession, data_dir: str, output_dir: str, window: WindowRule = WindowRule()
 ) -> JobResult:
     """Write the messages that counting drops as late to ``late_records``, from which counts can be corrected."""
-    events = load_events(spark, data_dir).where(is_kept())
-    clocked = OrderedGroups.of(events, ["side"], ["seq"]).scan(clock_ms=running_max("ts_ms")).rows
+    clocked = with_clock(load_events(spark, data_dir)).withColumnRenamed("clock_before_ms", "clock_ms")
     late = clocked.select(
         "side",
         "seq",
@@ -106,14 +106,19 @@ def window_count_updates(spark: SparkSession, data_dir: str, window: WindowRule
 
 
 def grace_sweep(
-    spark: SparkSession, data_dir: str, graces_ms: Sequence[int] = GRACES_MS, window: WindowRule = WindowRule()
+    spark: SparkSession, data_dir: str, graces_ms: Sequence[int] = GRACES_MS, window_ms: int = WindowRule.window_ms
 ) -> DataFrame:
     """Per side and candidate grace, the messages that would be late and the counts that would miss one."""
-    events = for_each(load_events(spark, data_dir).where(is_kept()), grace_ms=graces_ms)
+    overdue_ms = F.col("clock_before_ms") - floor_to("ts_ms", window_ms) - window_ms
+    outcomes = [
+        F.struct(F.lit(grace_ms).cast("long").alias("grace_ms"), F.count_if(overdue_ms >= grace_ms).alias("late"))
+        for grace_ms in graces_ms
+    ]
     windows = (
-        with_fate(events, window, clocks=["side", "grace_ms"], grace_ms=F.col("grace_ms"))
-        .groupBy("side", "grace_ms", "city", "window_start_ms")
-        .agg(F.count("*").alias("messages"), F.count_if(has_fate(LATE)).alias("late"))
+        with_clock(load_events(spark, data_dir))
+        .groupBy("side", "city", floor_to("ts_ms", window_ms))
+        .agg(F.count("*").alias("messages"), F.array(*outcomes).alias("outcomes"))
+        .select("side", "messages", F.inline("outcomes"))
     )
     hit = F.col("late") > 0
     return (
@@ -146,8 +151,7 @@ def clock_jumps(
     spark: SparkSession, data_dir: str, min_jump_ms: int = 5_000, window: WindowRule = WindowRule()
 ) -> DataFrame:
     """Statuses that move the clock by more than ``min_jump_ms``, and the messages late until it moves again."""
-    events = load_events(spark, data_dir, [SUPPLY]).where(is_kept())
-    clocked = OrderedGroups.of(events, ["side"], ["seq"]).scan(clock_before_ms=earlier_max("ts_ms")).rows
+    clocked = with_clock(load_events(spark, data_dir, [SUPPLY]))
     jump_ms = F.col("ts_ms") - F.col("clock_before_ms")
     is_jump, is_late = jump_ms > min_jump_ms, F.col("clock_before_ms") >= _closing_time(window)
     jump = F.struct("seq", F.col("message_id").alias("truck_id"), "city", "ts_ms", jump_ms.alias("jump_ms"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import sum_if
@@ -17,7 +17,7 @@ from cargotide.operators.matching import (
     pair_copies,
 )
 from cargotide.operators.ordered import OrderedGroups, as_of, running_count, running_sum
-from cargotide.operators.rows import for_each, with_blank_rows
+from cargotide.operators.rows import with_blank_rows
 from cargotide.results import JobResult
 from cargotide.rules import MatchRule, WindowRule
 from cargotide.sources.tables import SUPPLY_COUNTS, write_table
@@ -81,16 +81,28 @@ def match_tolerance_sweep(
 
     The feeds are joined once, at the widest tolerance.
     """
-    members = [
-        F.struct(F.lit(side).alias("side"), *(F.col(f"{side}_{c}").alias(c) for c in ("ts_ms", "trucks", "copies")))
+    identity = ["ts_ms", "trucks", "copies"]
+    members = (
+        F.struct(F.lit(side).alias("side"), *(F.col(f"{side}_{name}").alias(name) for name in identity))
         for side in SIDES
-    ]
+    )
+
+    def within(tolerance_ms: int) -> Column:
+        near = F.col("distance_ms") <= tolerance_ms
+        return F.struct(
+            F.lit(tolerance_ms).cast("long").alias("tolerance_ms"),
+            sum_if(near, "pairs").alias("pairs"),
+            sum_if(near, F.col("pairs") * F.col("servable")).alias("tasks"),
+        )
+
+    figures = [distance_ms().alias("distance_ms"), pair_copies().alias("pairs"), "servable"]
     matched_counts = (
-        for_each(_collapsed_pairs(spark, data_dir, max(tolerances_ms)), tolerance_ms=tolerances_ms)
-        .where(distance_ms() <= F.col("tolerance_ms"))
-        .select("tolerance_ms", "city", F.inline(F.array(*members)), pair_copies().alias("pairs"), "servable")
-        .groupBy("tolerance_ms", "side", "city", "ts_ms", "trucks", "copies")
-        .agg(F.sum("pairs").alias("pairs"), F.sum(F.col("pairs") * F.col("servable")).alias("tasks"))
+        _collapsed_pairs(spark, data_dir, max(tolerances_ms))
+        .select("city", F.inline(F.array(*members)), *figures)
+        .groupBy("side", "city", *identity)
+        .agg(F.array(*map(within, tolerances_ms)).alias("outcomes"))
+        .select("side", "copies", F.inline("outcomes"))
+        .where(F.col("pairs") > 0)
     )
     return (
         with_blank_rows(matched_counts, tolerance_ms=tolerances_ms)

@@ -1,13 +1,9 @@
 """Planning across cities: hubs, routes, moves of spare trucks and depot sites."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargotide.functions.geo import cartesian_km, distance_km, valid_coordinates
+from cargotide.functions.geo import distance_km, valid_coordinates
 from cargotide.functions.time import MINUTE_MS
 from cargotide.operators.city_graph import page_rank, shortest_routes
 from cargotide.operators.feeds import load_events
@@ -19,15 +15,13 @@ from cargotide.operators.proximity import (
     with_nearest_city,
 )
 from cargotide.operators.rows import union_all
+from cargotide.operators.sites import learn_sites, with_nearest_site
 from cargotide.operators.transport import best_moves
 from cargotide.operators.windows import balances
 from cargotide.results import JobResult
 from cargotide.sources.tables import CITIES, TRUCK_READINGS, TRUCK_STATUSES, write_table
 from cargotide.sources.workspace import materialize, scratch_dir
 
-# Depot sites are learned from weighted cubes of this width, whose number is bounded by the area of the cities.
-DEPOT_GRID_KM = 0.1
-
 
 def city_hub_rank(spark: SparkSession, data_dir: str, steps: int = 30, damping: float = 0.85) -> DataFrame:
     """Each city's moves in and out, and its PageRank in the graph of moves. The scores add up to 1."""
@@ -88,17 +82,11 @@ def depot_sites(spark: SparkSession, data_dir: str, max_sites: int = 60, radius_
     waiting = readings.select("reading_id", "latitude", "longitude").distinct()
     located = with_nearest_city(waiting, CITIES.load(spark, data_dir), radius_km)
     spots = materialize(located.where(F.isnotnull("city")).groupBy("latitude", "longitude").count())
-    sites = F.lit(_learn_sites(spots, max_sites)).cast("array<array<double>>")
-    nearest = F.array_min(
-        F.transform(sites, lambda site: F.array(distance_km("latitude", "longitude", site[0], site[1]), site[0], site[1]))
-    )
     served = (
-        spots.select("count", nearest.alias("nearest"))
-        .groupBy(F.col("nearest")[1].alias("latitude"), F.col("nearest")[2].alias("longitude"))
-        .agg(
-            F.sum("count").alias("points"),
-            (F.sum(F.col("nearest")[0] * F.col("count")) / F.sum("count")).alias("mean_km"),
-        )
+        with_nearest_site(spots, learn_sites(spots, max_sites))
+        .withColumn("km", distance_km("latitude", "longitude", "site_latitude", "site_longitude"))
+        .groupBy(F.col("site_latitude").alias("latitude"), F.col("site_longitude").alias("longitude"))
+        .agg(F.sum("count").alias("points"), (F.sum(F.col("km") * F.col("count")) / F.sum("count")).alias("mean_km"))
     )
     # At most max_sites rows are left to be numbered.
     listed = served.agg(F.sort_array(F.collect_list(F.struct(*served.columns))).alias("sites"))
@@ -108,19 +96,3 @@ def depot_sites(spark: SparkSession, data_dir: str, max_sites: int = 60, radius_
 def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = city_moves(TRUCK_STATUSES.load(spark, data_dir), CITIES.load(spark, data_dir))
     return moves.groupBy("from_city", "to_city").agg(F.count("*").alias("moves"))
-
-
-def _learn_sites(spots: DataFrame, max_sites: int) -> list[list[float]]:
-    """Latitude and longitude of each cluster. Clustering in space keeps both sides of longitude 180 together."""
-    point, weight = cartesian_km("latitude", "longitude"), F.sum("count")
-    centroid = F.array(*(F.sum(axis * F.col("count")) / weight for axis in point))
-    cubes = spots.groupBy(*(F.floor(axis / DEPOT_GRID_KM) for axis in point)).agg(
-        array_to_vector(centroid).alias("features"), weight.alias("weight")
-    )
-    if spots.isEmpty():
-        return []
-    model = KMeans(k=max_sites, weightCol="weight", tol=DEPOT_GRID_KM / 10, seed=1).fit(cubes)
-    return [
-        [math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))]
-        for x, y, z in model.clusterCenters()
-    ]

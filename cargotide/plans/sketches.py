@@ -69,19 +69,18 @@ def approx_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_chatty_trucks(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The trucks that sent at least ``share`` of all statuses, and perhaps some that came close, in one pass."""
-    tracked = F.lit(TRACKED_TRUCKS)
+    # Reporting from a little below the share leaves room for the error of the sketch.
     threshold = 0.75 * share
     partial = (
         flat_statuses(TRUCK_STATUSES.load(spark, data_dir), "truck_id")
         .withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
         .groupBy("merge_task")
-        .agg(F.count("*").alias("messages"), F.call_function("approx_top_k_accumulate", F.col("truck_id"), tracked).alias("sketch"))
+        .agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(truck_id, {TRACKED_TRUCKS}) AS sketch"))
     )
-    sketch = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    leaders = F.call_function("approx_top_k_estimate", sketch, F.lit(int(1 / threshold) + 1))
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_TRUCKS}), {int(1 / threshold) + 1})"
     return (
         partial.groupBy(F.lit("all"))
-        .agg(leaders.alias("leaders"), F.sum("messages").alias("total_messages"))
+        .agg(F.expr(leaders).alias("leaders"), F.sum("messages").alias("total_messages"))
         .select(F.inline("leaders").alias("truck_id", "messages"), "total_messages")
         .where(F.col("messages") >= threshold * F.col("total_messages"))
     )

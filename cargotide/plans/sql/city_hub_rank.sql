@@ -12,6 +12,10 @@ WITH RECURSIVE degrees AS (
 ), scores AS (
     SELECT 0 AS step, city, 1 / city_count AS score FROM degrees
     UNION ALL
-    SELECT step + 1, to_city, sum(score * share) FROM scores JOIN shares ON city = from_city WHERE step < 30 GROUP BY ALL
+    SELECT step + 1, to_city, sum(score * share)
+    FROM scores
+    JOIN shares ON city = from_city
+    WHERE step < 30
+    GROUP BY ALL
 )
 SELECT city, moves_in, moves_out, score FROM degrees JOIN scores USING (city) WHERE step = 30

@@ -3,7 +3,8 @@ WITH candidates AS (
     FROM readings
     WHERE ts_ms IS NOT NULL AND truck_id IS NOT NULL AND available IS NOT NULL
       AND abs(latitude) <= 90 AND abs(longitude) <= 180
-    QUALIFY row_number() OVER (PARTITION BY truck_id, minute_ms ORDER BY read_at DESC, reading_id DESC) = 1 AND available
+    QUALIFY row_number() OVER (PARTITION BY truck_id, minute_ms ORDER BY read_at DESC, reading_id DESC) = 1
+        AND available
 ), measured AS (
     SELECT c.city, minute_ms, truck_id, reading_id, 2 * 6371 * asin(sqrt(least(1,
                sin(radians(p.latitude - c.latitude) / 2) ** 2

@@ -1,5 +1,6 @@
 WITH RECURSIVE cells AS (
-    SELECT floor(lat_text::DECIMAL(28, 24) * 100)::INT AS lat_cell, floor(lon_text::DECIMAL(28, 24) * 100)::INT AS lon_cell,
+    SELECT floor(lat_text::DECIMAL(28, 24) * 100)::INT AS lat_cell,
+           floor(lon_text::DECIMAL(28, 24) * 100)::INT AS lon_cell,
            count(DISTINCT (truck_id, minute_ms)) AS truck_minutes
     FROM positions
     GROUP BY ALL

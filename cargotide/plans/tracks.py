@@ -9,7 +9,7 @@ from cargotide.functions.time import MINUTE_MS, SECOND_MS, floor_to
 from cargotide.operators.companions import companion_links
 from cargotide.operators.components import connected_components
 from cargotide.operators.feeds import flat_statuses
-from cargotide.operators.histories import number_runs, same_as_before, truck_histories
+from cargotide.operators.histories import same_as, truck_histories, truck_runs
 from cargotide.operators.ordered import as_of, previous
 from cargotide.operators.positions import map_cell, valid_positions
 from cargotide.operators.proximity import cities_within, city_centres, distance_to_centre, with_nearest_city
@@ -44,14 +44,13 @@ def truck_stops(
     spark: SparkSession, data_dir: str, min_duration_ms: int = 2 * MINUTE_MS, max_silence_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Where and when a truck kept reporting the same coordinates for at least ``min_duration_ms``."""
-    histories = truck_histories(_positions(spark, data_dir)).scan(before=previous("ts_ms", *_SPOT))
-    stands = same_as_before(*_SPOT) & (F.col("ts_ms") - F.col("before.ts_ms") <= max_silence_ms)
-    return (
-        number_runs(histories, "run_no", continues=stands)
-        .groupBy("truck_id", "run_no", *_SPOT)
-        .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count("*").alias("positions"))
-        .where(F.col("end_ms") - F.col("start_ms") >= min_duration_ms)
-        .select("truck_id", "start_ms", "end_ms", *_SPOT, "positions")
+    runs = truck_runs(_positions(spark, data_dir), _SPOT, max_silence_ms, singles=min_duration_ms <= 0)
+    return runs.where(F.col("last_ms") - F.col("first_ms") >= min_duration_ms).select(
+        "truck_id",
+        F.col("first_ms").alias("start_ms"),
+        F.col("last_ms").alias("end_ms"),
+        *_SPOT,
+        F.col("messages").alias("positions"),
     )
 
 
@@ -59,13 +58,9 @@ def city_visits(spark: SparkSession, data_dir: str, radius_km: float = 5.0) -> D
     """Each truck's visits to the zone around a city centre. A position outside ends a visit; silence does not."""
     positions = valid_positions(LOCATION_MESSAGES.load(spark, data_dir))
     located = with_nearest_city(positions, CITIES.load(spark, data_dir), radius_km)
-    histories = truck_histories(materialize(located.select("truck_id", "ts_ms", "seq", "city")))
-    in_town = histories.scan(before=previous("city")).where(F.isnotnull("city"))
-    return (
-        number_runs(in_town, "visit_no", continues=same_as_before("city"))
-        .groupBy("truck_id", "visit_no", "city")
-        .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"), F.count("*").alias("positions"))
-    )
+    visits = truck_runs(materialize(located.select("truck_id", "ts_ms", "seq", "city")), ["city"])
+    renamed = visits.withColumnsRenamed({"run_no": "visit_no", "messages": "positions"})
+    return renamed.select("truck_id", "visit_no", "city", "first_ms", "last_ms", "positions")
 
 
 def status_position_check(
@@ -116,7 +111,7 @@ def convoy_groups(
 ) -> DataFrame:
     """Trucks that arrive together at ``min_spots`` spots or more, grouped through any chain of such companions."""
     histories = truck_histories(_positions(spark, data_dir)).scan(before=previous(*_SPOT))
-    links = materialize(companion_links(histories.rows.where(~same_as_before(*_SPOT)), tolerance_ms, min_spots))
+    links = materialize(companion_links(histories.rows.where(~same_as("before", *_SPOT)), tolerance_ms, min_spots))
     companions = links.select(F.explode(F.array(*links.columns)).alias("truck_id")).groupBy("truck_id").count()
     convoys = connected_components(links).toDF("truck_id", "convoy_id", "convoy_size")
     return convoys.join(companions.withColumnRenamed("count", "companions"), "truck_id")

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargotide.sources.folders import Folder
+
 # The file format is part of Spark itself. Only its short name "avro" comes with the optional package.
 _FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def write_avro(rows: DataFrame, output_dir: str, name: str, schema: dict, partition_by: Sequence[str]) -> None:
     """Write ``rows`` under exactly this Avro schema, in place of an earlier run's. A forbidden null fails."""
-    writer = rows.write.format(_FORMAT).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.option("avroSchema", json.dumps(schema)).partitionBy(*partition_by).save(f"{output_dir}/{name}")
+    with Folder(rows.sparkSession, output_dir).replacing(name) as draft:
+        rows.write.format(_FORMAT).option("avroSchema", json.dumps(schema)).partitionBy(*partition_by).save(draft)
 
 
 def read_avro(spark: SparkSession, path: str, schema: dict) -> DataFrame:

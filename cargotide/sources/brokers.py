@@ -67,7 +67,9 @@ class KafkaBroker:
     def __init__(self, spark: SparkSession, properties: Mapping[str, str]) -> None:
         self._spark, self._properties = spark, properties
         self.options = {
-            f"kafka.{key}": value for key, value in properties.items() if value and not _NOT_FOR_THE_CLIENT.fullmatch(key)
+            f"kafka.{key}": value
+            for key, value in properties.items()
+            if value and not _NOT_FOR_THE_CLIENT.fullmatch(key)
         }
 
     def resolve(self, topic: Topic) -> Topic:

@@ -1,5 +1,10 @@
 """File and folder operations on whatever storage the session's Hadoop configuration reaches."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +40,20 @@ class Folder:
         if self.exists(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}; is another job writing there?")
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """Yield a path to write to, which becomes the entry ``name`` if the block succeeds.
+
+        So a failed rerun leaves the earlier result in place. A result that is replaced is not deleted but kept
+        under ``_previous``, where readers of the folder do not see it.
+        """
+        suffix = uuid.uuid4().hex
+        yield f"{self.path}/_draft-{suffix}"
+        if self.exists(name):
+            self._files.mkdirs(self._entry("_previous"))
+            self.rename(name, f"_previous/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{suffix}")
+        self.rename(f"_draft-{suffix}", name)
+
     def remove(self, name: str) -> None:
         """Remove an entry that the caller wrote earlier in this run."""
         if not name:

@@ -5,10 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType, TimestampType
 
 from cargotide.sources.folders import Folder
 
+# Stored types that are read as a declared type without loss. A time without a zone is taken as UTC.
+_READABLE_AS = [(IntegerType(), LongType()), (TimestampNTZType(), TimestampType())]
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it under another type."""
@@ -92,11 +95,9 @@ CITIES = Table(
 
 def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as the table ``name`` of a job's output, in place of an earlier run's, and read it back."""
-    path = f"{output_dir}/{name}"
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    with Folder(frame.sparkSession, output_dir).replacing(name) as draft:
+        frame.write.parquet(draft, partitionBy=list(partition_by))
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{output_dir}/{name}")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -113,5 +114,5 @@ def _mismatches(declared: StructType, stored: StructType, parent: str = "") -> I
         found = stored[field.name].dataType
         if isinstance(wanted, StructType) and isinstance(found, StructType):
             yield from _mismatches(wanted, found, f"{name}.")
-        elif found.simpleString() != wanted.simpleString() and (found, wanted) != (IntegerType(), LongType()):
+        elif found.simpleString() != wanted.simpleString() and (found, wanted) not in _READABLE_AS:
             yield f"column {name} is {found.simpleString()}, not {wanted.simpleString()}"

@@ -1,0 +1,24 @@
+"""Dropping the copies of a message from a stream."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of the rows with equal ``keys`` in each Arrow batch, where they are read and without any state.
+
+    This goes before ``dropDuplicates``, which on a stream has no such partial step and would shuffle every copy of
+    a message that is resent in a loop to the same task.
+    """
+    keys = list(keys)
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch if len(firsts) == len(batch) else batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(first_rows, stream.schema)

@@ -5,8 +5,6 @@ jobs apply the backfill's own per-message rule to each micro-batch instead. All
 windows, which also give the clock, because the newest message always lies in one of them.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +27,10 @@ from cargotide.rules import WindowRule
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import LOGISTIC_TASKS, TRUCK_STATUSES
 from cargotide.sources.workspace import materialize
-from cargotide.streaming.runner import Run, Stage, run_stages, scratch_run
-
-# The seq under which state from earlier micro-batches joins a new one: before all of its messages.
-BEFORE_ALL = -(1 << 63)
+from cargotide.streaming.runner import BEFORE_ALL, Publisher, Run, Stage, run_stages, scratch_run
 
 _TALLY = "side string, fate string, window_start_ms bigint, city string, messages bigint, ts_ms bigint, country string"
 
-Publisher = Callable[[DataFrame, int], None]
-
 
 def count_table(spark: SparkSession, output_dir: str, side: str) -> AppendedTable:
     """One side's published counts. They form a count feed, so every job that reads one can read them."""

@@ -11,7 +11,7 @@ from each city to each other, and then hands out the trucks and tasks of each ci
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import filled
@@ -59,17 +59,19 @@ def run_dispatcher(
     decisions = AppendedTable(spark, f"{output_dir}/decisions", _DECISIONS)
 
     def dispatch(batch: DataFrame, batch_id: int) -> dict:
+        batch = materialize(batch)
+        reports = batch.where(F.isnull("task")).drop("task")
+        tasks = batch.where(F.isnotnull("task")).select("task.*")
         # Decisions enter the state one batch later. Each of the three writes can then be repeated on its own.
         decided = decisions.read([batch_id - 1] if batch_id else [])
-        reports, tasks = batch.where(F.isnull("task")).drop("task"), batch.where(F.isnotnull("task")).select("task.*")
         fleet.apply(batch_id, lambda before: _updated_fleet(before, decided, reports))
         queue.apply(batch_id, lambda before: before.join(decided, "task_seq", "left_anti").unionByName(tasks))
-        newest_ms = F.max(F.greatest("status.ts_ms", "position.ts_ms", "task_ms", "decided_ms"))
-        now_ms = union_all([fleet.read(), queue.read(), decided]).agg(newest_ms).first()[0] or 0
+        newest_ms = F.zeroifnull(F.max(F.greatest("status.ts_ms", "position.ts_ms", "task_ms", "decided_ms")))
+        state = union_all([fleet.read(), queue.read(), decided.select("decided_ms")])
+        now_ms, queued = state.agg(newest_ms, F.count("task_seq")).first()
         decisions.add(_decide(fleet.read(), queue.read(), cities, now_ms, rule), batch_id)
         emitted, assigned = decisions.read([batch_id]).agg(F.count("*"), F.count("truck_id")).first()
-        waiting = queue.read().count() - emitted
-        return {"consumed": batch.count(), "emitted": emitted, "assigned": assigned, "held": waiting, "clock_ms": now_ms}
+        return dict(consumed=batch.count(), emitted=emitted, assigned=assigned, held=queued - emitted, clock_ms=now_ms)
 
     task = F.struct(F.col("seq").alias("task_seq"), "task_id", F.unix_millis("ts").alias("task_ms"), "city")
     requests = LOGISTIC_TASKS.stream(spark, tasks_path).where(filled("ts", "city")).select(task.alias("task"))
@@ -79,14 +81,16 @@ def run_dispatcher(
 
 
 def _updated_fleet(fleet: DataFrame, decided: DataFrame, reports: DataFrame) -> DataFrame:
+    """The fleet board, and when each truck was last reported busy and last reserved."""
     reserved = decided.where(F.isnotnull("truck_id")).select("truck_id", F.col("decided_ms").alias("reserved_ms"))
     reports = reports.withColumn("busy_ms", F.when(~F.col("status.available"), F.col("status.ts_ms")))
-    return updated_board(union_all([fleet, reserved]), reports, *(F.max(c).alias(c) for c in ("busy_ms", "reserved_ms")))
+    last_times = (F.max(name).alias(name) for name in ("busy_ms", "reserved_ms"))
+    return updated_board(union_all([fleet, reserved]), reports, *last_times)
 
 
 def _free_trucks(fleet: DataFrame, cities: DataFrame, now_ms: int, rule: DispatchRule) -> DataFrame:
     recent_ms, reserved_ms = now_ms - rule.report_life_ms, F.col("reserved_ms")
-    released = reserved_ms.isNull() | (F.col("busy_ms") >= reserved_ms) | (reserved_ms < now_ms - rule.reservation_ms)
+    released = reserved_ms.isNull() | (F.col("busy_ms") > reserved_ms) | (reserved_ms < now_ms - rule.reservation_ms)
     fix = F.when(F.col("position.ts_ms") >= recent_ms, F.col("position"))
     free = fleet.where(F.col("status.available") & (F.col("status.ts_ms") >= recent_ms) & released).select(
         "truck_id", "status.city", fix["latitude"].alias("latitude"), fix["longitude"].alias("longitude")
@@ -98,24 +102,35 @@ def _free_trucks(fleet: DataFrame, cities: DataFrame, now_ms: int, rule: Dispatc
 def _decide(fleet: DataFrame, queue: DataFrame, cities: DataFrame, now_ms: int, rule: DispatchRule) -> DataFrame:
     overdue = F.col("task_ms") < now_ms - rule.patience_ms
     everyone = union_all([_free_trucks(fleet, cities, now_ms, rule), queue.where(~overdue)])
-    lines = OrderedGroups.of(
-        everyone.withColumn("is_truck", F.isnotnull("truck_id")), ["is_truck", "city"], ["task_ms", "task_seq", "truck_id"]
-    )
-    placed = materialize(lines.scan(place=running_count()).rows)
-    stocks = placed.groupBy(F.lit(now_ms).alias("decided_ms"), "city").agg(
+    everyone = materialize(everyone.withColumn("is_truck", F.isnotnull("truck_id")))
+    stocks = everyone.groupBy(F.lit(now_ms).alias("decided_ms"), "city").agg(
         F.count("truck_id").alias("spare"), F.count("task_seq").alias("unmet")
     )
-    moves = best_moves(stocks, neighbouring_cities(cities, rule.radius_km), "decided_ms")
-    # Each move takes the next stretch of its first city's line of trucks and of its second city's line of tasks.
-    ahead = {
-        name: F.sum("trucks").over(Window.partitionBy(own).orderBy("distance_km", other)) - F.col("trucks")
-        for name, own, other in (("trucks_ahead", "from_city", "to_city"), ("tasks_ahead", "to_city", "from_city"))
-    }
-    nth = F.col("place") - F.col("trucks_ahead")
-    sent = (
-        placed.where("is_truck")
-        .join(moves.withColumns(ahead), (F.col("city") == F.col("from_city")) & nth.between(1, F.col("trucks")))
-        .select(F.col("to_city").alias("city"), (F.col("tasks_ahead") + nth).alias("place"), "truck_id", "from_city", "distance_km")
-    )
+    moves = materialize(best_moves(stocks, neighbouring_cities(cities, rule.radius_km), "decided_ms"))
+    lines = OrderedGroups.of(everyone, ["is_truck", "city"], ["task_ms", "task_seq", "truck_id"])
+    placed = lines.scan(place=running_count()).rows
+    sent = _sent_trucks(placed.where("is_truck"), moves)
     assigned = placed.where(~F.col("is_truck")).select(*queue.columns, "place").join(sent, ["city", "place"])
     return union_all([assigned, queue.where(overdue)]).withColumn("decided_ms", F.lit(now_ms))
+
+
+def _sent_trucks(trucks: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each truck that moves, with the ``city`` and the ``place`` in line of the task that it gets.
+
+    A move takes the next stretch of its first city's line of trucks and of its second city's line of tasks.
+    """
+
+    def taken_before(own_city: str, other_city: str) -> Column:
+        return F.sum("trucks").over(Window.partitionBy(own_city).orderBy("distance_km", other_city)) - F.col("trucks")
+
+    stretches = moves.withColumns(
+        {"trucks_before": taken_before("from_city", "to_city"), "tasks_before": taken_before("to_city", "from_city")}
+    )
+    nth = F.col("place") - F.col("trucks_before")
+    return trucks.join(stretches, (F.col("city") == F.col("from_city")) & nth.between(1, F.col("trucks"))).select(
+        F.col("to_city").alias("city"),
+        (F.col("tasks_before") + nth).alias("place"),
+        "truck_id",
+        "from_city",
+        "distance_km",
+    )

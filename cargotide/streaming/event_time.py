@@ -4,6 +4,7 @@ Spark's watermark starts at 1970 and drops whatever is not later, such as the re
 never set. Event time is therefore moved forward by a fixed span, and moved back wherever it is output.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,5 +32,11 @@ def window_start_ms() -> Column:
     return F.unix_millis("window.start") - _SHIFT_MS
 
 
+def newest_event_ms(progress: dict) -> int | None:
+    """The largest ``ts_ms`` that passed a watermark, from Spark's account of one trigger."""
+    newest = progress.get("eventTime", {}).get("max")
+    return int(np.datetime64(newest.strip("+Z"), "ms").astype(np.int64)) - _SHIFT_MS if newest else None
+
+
 def duration(ms: int) -> str:
     return f"{ms} milliseconds"

@@ -12,6 +12,7 @@ from cargotide.results import JobResult
 from cargotide.sources.quarantine import OUTCOME, accepted, is_ok, with_outcome
 from cargotide.sources.tables import CITIES, LOGISTIC_TASKS, TOPIC_LOG, TRUCK_STATUSES
 from cargotide.sources.topics import TASK_TOPIC, Topic, as_records
+from cargotide.streaming.copies import thin_out_copies
 from cargotide.streaming.event_time import EVENT_TIME, watermarked
 from cargotide.streaming.runner import Run, append_to_table, scratch_run
 
@@ -66,8 +67,9 @@ def run_live_ingest(spark: SparkSession, topic: Topic, log_path: str, output_dir
 
     A copy of a record can come at any time, so the state keeps the partition and offset of every record for good.
     """
-    records = decoded_records(TOPIC_LOG.stream(spark, log_path), topic)
-    return append_to_table(records.dropDuplicates(["log_partition", "log_offset"]), output_dir, topic.name, run, [OUTCOME])
+    place = ["log_partition", "log_offset"]
+    records = thin_out_copies(decoded_records(TOPIC_LOG.stream(spark, log_path), topic), place)
+    return append_to_table(records.dropDuplicates(place), output_dir, topic.name, run, [OUTCOME])
 
 
 def run_task_dedup(
@@ -79,7 +81,8 @@ def run_task_dedup(
     """
     verdict = first_failure(no_task_id=F.isnull("task_id"), no_time=F.isnull("ts"), no_city=F.isnull("city"))
     tasks = LOGISTIC_TASKS.stream(spark, tasks_path).withColumns({"ts_ms": F.unix_millis("ts"), "verdict": verdict})
-    requests = watermarked(tasks.where(is_ok()), memory_ms).dropDuplicates(["task_id", EVENT_TIME, "city"])
+    complete = thin_out_copies(tasks.where(is_ok()), ["task_id", "ts_ms", "city"])
+    requests = watermarked(complete, memory_ms).dropDuplicates(["task_id", EVENT_TIME, "city"])
     both = union_all([requests.drop(EVENT_TIME), tasks.where(~is_ok())]).drop("ts_ms")
     return append_to_table(with_outcome(both), output_dir, "requests", run, [OUTCOME])
 
@@ -98,7 +101,9 @@ def city_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_task_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable task record of the broker dump, once."""
     job = run_live_ingest(spark, TASK_TOPIC, TOPIC_LOG.path(data_dir), *scratch_run(spark, "task-ingest"))
-    return accepted(job.table).select("log_partition", "log_offset", F.unix_millis("ts").alias("ts_ms"), "task_id", "city")
+    return accepted(job.table).select(
+        "log_partition", "log_offset", F.unix_millis("ts").alias("ts_ms"), "task_id", "city"
+    )
 
 
 def task_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from cargotide.operators.rows import union_all
 from cargotide.results import JobResult
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import LOCATION_MESSAGES, TRUCK_STATUSES
-from cargotide.streaming.counting import BEFORE_ALL
-from cargotide.streaming.runner import Run, Stage, run_stages, scratch_run
+from cargotide.streaming.runner import BEFORE_ALL, Run, Stage, run_stages, scratch_run
 
 BOARD = (
     "truck_id string, status struct<ts_ms: bigint, seq: bigint, available: boolean, city: string>,"
@@ -36,18 +35,7 @@ def run_availability_changes(spark: SparkSession, statuses_path: str, output_dir
     def detect(reports: DataFrame, batch_id: int) -> dict:
         changes.add(_changes(trucks.read(), reports), batch_id)
         emitted = changes.read([batch_id])
-        news = [emitted.withColumnRenamed("ts_ms", "since_ms"), reports.withColumn("is_new", F.lit(True))]
-        trucks.apply(
-            batch_id,
-            lambda before: union_all([before, *news])
-            .groupBy("truck_id")
-            .agg(
-                F.max("ts_ms").alias("ts_ms"),
-                F.max_by("available", "since_ms").alias("available"),
-                F.max("since_ms").alias("since_ms"),
-                F.count("is_new").alias("new_messages"),
-            ),
-        )
+        trucks.apply(batch_id, lambda before: _updated_availability(before, reports, emitted))
         return {**_figures(trucks.read(), F.col("ts_ms")), "emitted": emitted.count()}
 
     reports = flat_statuses(TRUCK_STATUSES.stream(spark, statuses_path), "truck_id", "ts_ms", "available")
@@ -69,14 +57,14 @@ def board_updates(spark: SparkSession, statuses_path: str, messages_path: str) -
 
 def updated_board(board: DataFrame, updates: DataFrame, *further: Column) -> DataFrame:
     """One row per truck with its newest status and position, whenever they arrived."""
-    return (
-        union_all([board, updates.withColumn("is_new", F.lit(True))])
-        .groupBy("truck_id")
-        .agg(*(F.max(name).alias(name) for name in ("status", "position")), F.count("is_new").alias("new_messages"), *further)
-    )
+    trucks = union_all([board, updates.withColumn("is_new", F.lit(True))]).groupBy("truck_id")
+    newest = (F.max(name).alias(name) for name in ("status", "position"))
+    return trucks.agg(*newest, F.count("is_new").alias("new_messages"), *further)
 
 
-def run_fleet_board(spark: SparkSession, statuses_path: str, messages_path: str, output_dir: str, run: Run) -> JobResult:
+def run_fleet_board(
+    spark: SparkSession, statuses_path: str, messages_path: str, output_dir: str, run: Run
+) -> JobResult:
     """Upsert each truck's latest status and position into the table ``board``."""
     board = VersionedTable(spark, f"{output_dir}/board", BOARD)
 
@@ -120,12 +108,28 @@ def _changes(trucks: DataFrame, reports: DataFrame) -> DataFrame:
         OrderedGroups.of(arrivals, ["truck_id"], ["seq"])
         .scan(newest=earlier_max(newest))
         .where(F.isnull("newest") | turns)
+        .materialized()
         .scan(before=previous("since_ms"))
         .rows.where("is_new")
         .withColumn("previous_state_ms", F.col("ts_ms") - F.col("before.since_ms"))
     )
 
 
+def _updated_availability(trucks: DataFrame, reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per truck, the newest time that it has reported, and the state and time of its last change."""
+    news = changes.withColumnRenamed("ts_ms", "since_ms"), reports.withColumn("is_new", F.lit(True))
+    return (
+        union_all([trucks, *news])
+        .groupBy("truck_id")
+        .agg(
+            F.max("ts_ms").alias("ts_ms"),
+            F.max_by("available", "since_ms").alias("available"),
+            F.max("since_ms").alias("since_ms"),
+            F.count("is_new").alias("new_messages"),
+        )
+    )
+
+
 def _figures(trucks: DataFrame, newest_ms: Column) -> dict:
     figures = trucks.agg(
         F.zeroifnull(F.sum("new_messages")).alias("consumed"),

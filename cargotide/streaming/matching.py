@@ -1,10 +1,10 @@
-"""Matching the two count streams: each city's running total of servable tasks, and alerts for unserved demand."""
+"""Matching the two count streams into each city's running total of servable tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import sum_if
-from cargotide.operators.feeds import COUNT_TABLES, DEMAND, SIDES, SUPPLY, as_counts, is_usable_count, on_side
+from cargotide.operators.feeds import SIDES, is_usable_count, on_side, stream_counts
 from cargotide.operators.matching import binned_demand, binned_supply, city_totals, pair_contributions, valued
 from cargotide.operators.ordered import OrderedGroups, running_max
 from cargotide.operators.rows import union_all
@@ -13,17 +13,13 @@ from cargotide.results import JobResult
 from cargotide.rules import MatchRule
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import DEMAND_COUNTS, SUPPLY_COUNTS
-from cargotide.streaming.counting import BEFORE_ALL, Publisher
 from cargotide.streaming.event_time import EVENT_TIME, duration, watermarked
-from cargotide.streaming.runner import Run, Stage, append_to_table, run_stages, scratch_run
+from cargotide.streaming.runner import BEFORE_ALL, Publisher, Run, Stage, run_stages, scratch_run
 
 _TOTALS = "city string, pair_count bigint, number_of_tasks bigint, ts_ms bigint, new_pairs bigint"
 _CHANGELOG = "seq bigint, city string, number_of_tasks bigint, ts_ms bigint"
 _JUDGED_COUNTS = "side string, fate string, city string, ts_ms bigint, trucks bigint, copies bigint"
 
-# One state store per partition for the whole join, in place of four.
-_JOIN_SETTINGS = {"spark.sql.streaming.join.stateFormatVersion": "3"}
-
 
 def totals_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The latest total of each city."""
@@ -39,8 +35,6 @@ def matching_stage(
     supply: DataFrame, demand: DataFrame, totals: VersionedTable, publish: Publisher, match: MatchRule
 ) -> Stage:
     """Join two streams of counts with their ``copies``, add the pairs to ``totals`` and publish those that change."""
-    # Spark drops a row that lies exactly on the watermark, but a count exactly that far behind must still match.
-    pairs = _join_in_time(supply, demand, match.tolerance_ms, match.lateness_ms + 1, "inner")
 
     def add_batch(contributions: DataFrame, batch_id: int) -> dict:
         if not totals.apply(batch_id, lambda current: _with_new_pairs(current, contributions)):
@@ -55,8 +49,8 @@ def matching_stage(
         return figures.first().asDict()
 
     # An inner join emits nothing when only the watermark moves, so clearing its state can wait for the next input.
-    settings = {**_JOIN_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return Stage.per_batch("totals", pair_contributions(valued(pairs)), add_batch, settings)
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return Stage.per_batch("totals", pair_contributions(_joined_in_time(supply, demand, match)), add_batch, settings)
 
 
 def run_matching(
@@ -68,7 +62,7 @@ def run_matching(
     that the watermark of the join never has anything to drop and batching cannot change a total.
     """
     judged = AppendedTable(spark, f"{run.state_dir}/admission/counts", _JUDGED_COUNTS)
-    admission = _admission_stage(union_all(_count_streams(spark, supply_path, demand_path)), judged, run, match)
+    admission = _admission_stage(stream_counts(spark, supply_path, demand_path), judged, run, match)
     admitted = (judged.stream().where(has_fate(COUNTED) & on_side(side)).drop("fate") for side in SIDES)
     totals = totals_table(spark, output_dir)
     matching = matching_stage(*admitted, totals, changelog_table(spark, output_dir).add, match)
@@ -76,62 +70,34 @@ def run_matching(
     return JobResult("matching", totals.read(), figures)
 
 
-def run_unserved_alerts(
-    spark: SparkSession, supply_path: str, demand_path: str, output_dir: str, run: Run, match: MatchRule = MatchRule()
-) -> JobResult:
-    """Append to ``unserved_demand`` each demand count without a partner, once both feeds are too far on for one."""
-    supply, demand = (counts.where(is_usable_count()) for counts in _count_streams(spark, supply_path, demand_path))
-    joined = _join_in_time(supply.select("city", "ts_ms"), demand, match.tolerance_ms, match.lateness_ms, "left")
-    alerts = joined.where(F.isnull("supply_ts_ms")).select("demand_seq", "city", "demand_ts_ms", "demand_trucks")
-    alerts = alerts.toDF("seq", "city", "ts_ms", "required_fleet")
-    return append_to_table(alerts, output_dir, "unserved_demand", run, settings=_JOIN_SETTINGS)
-
-
 def possible_tasks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's final total of servable tasks from the two count streams, and the time of its latest pair."""
     paths = SUPPLY_COUNTS.path(data_dir), DEMAND_COUNTS.path(data_dir)
     return run_matching(spark, *paths, *scratch_run(spark, "matching")).table.select("city", "number_of_tasks", "ts_ms")
 
 
-def unserved_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand counts for which it is certain that no supply count matches them."""
-    paths = SUPPLY_COUNTS.path(data_dir), DEMAND_COUNTS.path(data_dir)
-    return run_unserved_alerts(spark, *paths, *scratch_run(spark, "unserved")).table
-
-
 def _with_new_pairs(totals: DataFrame, contributions: DataFrame) -> DataFrame:
     """The next totals. ``new_pairs`` is null for the cities that ``contributions`` leave unchanged."""
     both = union_all([totals.drop("new_pairs"), contributions.withColumn("new_pairs", F.col("pair_count"))])
     return city_totals(both, F.sum("new_pairs").alias("new_pairs"))
 
 
-def _count_streams(spark: SparkSession, supply_path: str, demand_path: str) -> list[DataFrame]:
-    paths = {SUPPLY: supply_path, DEMAND: demand_path}
-    return [as_counts(COUNT_TABLES[side].stream(spark, paths[side]), side) for side in SIDES]
-
-
-def _join_in_time(supply: DataFrame, demand: DataFrame, tolerance_ms: int, delay_ms: int, how: str) -> DataFrame:
-    """Join demand to supply. The range on event time tells Spark when it can forget a waiting count."""
-    left = binned_demand(watermarked(demand, delay_ms), tolerance_ms)
-    right = binned_supply(watermarked(supply, delay_ms), tolerance_ms)
-    right = right.withColumnsRenamed({"city": "supply_city", "bin": "supply_bin"})
-    own_time, reach = F.col(f"demand_{EVENT_TIME}"), F.expr(f"INTERVAL {duration(tolerance_ms)}")
+def _joined_in_time(supply: DataFrame, demand: DataFrame, match: MatchRule) -> DataFrame:
+    """The matching pairs of two streams. The range on event time tells Spark when it can forget a waiting count."""
+    # Spark drops a row that lies exactly on the watermark, but a count exactly that far behind must still match.
+    delay_ms = match.lateness_ms + 1
+    left = binned_supply(watermarked(supply, delay_ms), match.tolerance_ms)
+    right = binned_demand(watermarked(demand, delay_ms), match.tolerance_ms)
+    own_time, reach = F.col(f"demand_{EVENT_TIME}"), F.expr(f"INTERVAL {duration(match.tolerance_ms)}")
     near = F.col(f"supply_{EVENT_TIME}").between(own_time - reach, own_time + reach)
-    return left.join(right, (F.col("city") == F.col("supply_city")) & (F.col("bin") == F.col("supply_bin")) & near, how)
+    return valued(left.join(right, ["city", "bin"]).where(near))
 
 
 def _admission_stage(counts: DataFrame, judged: AppendedTable, run: Run, match: MatchRule) -> Stage:
     clocks = VersionedTable(counts.sparkSession, f"{run.state_dir}/admission/clocks", "side string, ts_ms bigint")
 
     def judge_batch(batch: DataFrame, batch_id: int) -> dict:
-        earlier = clocks.read().select("side", F.lit(BEFORE_ALL).alias("seq"), F.col("ts_ms").alias("tick_ms"))
-        arrivals = batch.withColumns({"tick_ms": F.when(is_usable_count(), F.col("ts_ms")), "is_new": F.lit(True)})
-        clocked = OrderedGroups.of(union_all([earlier, arrivals]), ["side"], ["seq"]).scan(clock_ms=running_max("tick_ms"))
-        is_late = F.col("clock_ms") - F.col("ts_ms") > match.lateness_ms
-        fate = F.when(~is_usable_count(), REJECTED).when(is_late, LATE).otherwise(COUNTED)
-        collapsed = clocked.rows.where("is_new").groupBy("side", fate.alias("fate"), "city", "ts_ms", "trucks")
-        judged.add(collapsed.agg(F.count("*").alias("copies")), batch_id)
-
+        judged.add(_judged(clocks.read(), batch, match), batch_id)
         stored = judged.read([batch_id])
         on_time = stored.where(has_fate(COUNTED)).select("side", "ts_ms")
         clocks.apply(batch_id, lambda before: before.union(on_time).groupBy("side").agg(F.max("ts_ms").alias("ts_ms")))
@@ -145,3 +111,17 @@ def _admission_stage(counts: DataFrame, judged: AppendedTable, run: Run, match:
         return figures.first().asDict()
 
     return Stage.per_batch("admission", counts, judge_batch)
+
+
+def _judged(clocks: DataFrame, counts: DataFrame, match: MatchRule) -> DataFrame:
+    """A micro-batch's counts with their ``fate``, collapsed into ``copies``. Each side's clock goes before them."""
+    earlier = clocks.select("side", F.lit(BEFORE_ALL).alias("seq"), F.col("ts_ms").alias("tick_ms"))
+    arrivals = counts.withColumns({"tick_ms": F.when(is_usable_count(), F.col("ts_ms")), "is_new": F.lit(True)})
+    clocked = OrderedGroups.of(union_all([earlier, arrivals]), ["side"], ["seq"]).scan(clock_ms=running_max("tick_ms"))
+    is_late = F.col("clock_ms") - F.col("ts_ms") > match.lateness_ms
+    fate = F.when(~is_usable_count(), REJECTED).when(is_late, LATE).otherwise(COUNTED)
+    return (
+        clocked.rows.where("is_new")
+        .groupBy("side", fate.alias("fate"), "city", "ts_ms", "trucks")
+        .agg(F.count("*").alias("copies"))
+    )

@@ -19,7 +19,12 @@ from cargotide.streaming.runner import Run, append_to_table, scratch_run
 
 
 def run_city_balance(
-    spark: SparkSession, statuses_path: str, tasks_path: str, output_dir: str, run: Run, window: WindowRule = WindowRule()
+    spark: SparkSession,
+    statuses_path: str,
+    tasks_path: str,
+    output_dir: str,
+    run: Run,
+    window: WindowRule = WindowRule(),
 ) -> JobResult:
     """Append supply, demand and shortage per city and window to ``city_balance`` when both feeds have passed it."""
     paths = {SUPPLY: statuses_path, DEMAND: tasks_path}
@@ -55,7 +60,12 @@ def run_country_demand(
 
 
 def run_truck_sessions(
-    spark: SparkSession, statuses_path: str, output_dir: str, run: Run, silence_ms: int = MINUTE_MS, lateness_ms: int = 0
+    spark: SparkSession,
+    statuses_path: str,
+    output_dir: str,
+    run: Run,
+    silence_ms: int = MINUTE_MS,
+    lateness_ms: int = 0,
 ) -> JobResult:
     """Append a truck's session to ``truck_sessions`` when the feed is ``silence_ms`` past its last report.
 

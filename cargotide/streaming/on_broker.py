@@ -59,7 +59,8 @@ def run_on_broker(
         )
 
     counting = [
-        counting_stage(typed_feed(EVENT_TOPICS[side]), side, publisher(COUNT_TOPICS[side]), run, window) for side in SIDES
+        counting_stage(typed_feed(EVENT_TOPICS[side]), side, publisher(COUNT_TOPICS[side]), run, window)
+        for side in SIDES
     ]
     counts = (as_counts(typed_feed(COUNT_TOPICS[side]), side).where(is_usable_count()) for side in SIDES)
     totals = totals_table(spark, output_dir)
@@ -104,4 +105,5 @@ def _producer_stage(spark: SparkSession, broker: Broker, records_path: str, topi
         broker.send(topic, records.dropDuplicates(PLACE), batch_id)
         return records.agg(F.count("*").alias("consumed"), F.count_distinct(*PLACE).alias("emitted")).first().asDict()
 
-    return Stage.per_batch(f"{topic}_producer", TOPIC_LOG.stream(spark, records_path).where(F.col("topic") == topic), send)
+    stored = TOPIC_LOG.stream(spark, records_path).where(F.col("topic") == topic)
+    return Stage.per_batch(f"{topic}_producer", stored, send)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cargotide.results import JobResult
 from cargotide.sources.folders import Folder
 from cargotide.sources.workspace import scratch_dir
+from cargotide.streaming.event_time import newest_event_ms
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,10 @@ POLL_SECONDS = 1.0
 # These figures describe a stage after a micro-batch. All others count rows of the micro-batch.
 _LEVELS = ("held", "clock_ms")
 
+# The seq under which state from earlier micro-batches joins a new one: before all of its messages.
+BEFORE_ALL = -(1 << 63)
+
+Publisher = Callable[[DataFrame, int], None]
 BatchHandler = Callable[[DataFrame, int], Mapping[str, int | None]]
 
 
@@ -153,7 +158,7 @@ def _progress_entry(stage: Stage, progress: dict) -> dict:
         "consumed": progress["numInputRows"],
         "emitted": progress.get("observedMetrics", {}).get("output", {}).get("emitted", 0),
         "held": sum(operator["numRowsTotal"] for operator in progress["stateOperators"]),
-        "clock_ms": None,
+        "clock_ms": newest_event_ms(progress),
         **stage.figures.pop(progress["batchId"] if "addBatch" in progress["durationMs"] else None, {}),
     }
     return {

@@ -24,9 +24,10 @@ _DIRECTORY = [
     city("OFF_THE_MAP", 95.0, 0.0),
 ]
 _CITIES = ["ALDER"] * 8 + ["BIRCH", "CEDAR", "ÖLBAUM", "EAST", "WEST"] * 2
-_CITIES += ["NOWHERE", "alder", "BIRCH ", "ÖLBAUM", "", 'say "hi"', "L" * 300]
-_TRUCKS = ["flood"] * 5 + ["a", "b", "c", "d", "A", "", "null", "é", "\U0001f69a", "￿", "t" * 200]
+_CITIES += ["NOWHERE", "alder", "BIRCH ", "O\u0308LBAUM", "", 'say "hi"', "L" * 300]
+_TRUCKS = ["flood"] * 5 + ["a", "b", "c", "d", "A", "", "null", "é", "\U0001f69a", "\uffff", "t" * 200]
 _ROUTE = ["10,-0.05", "10.01,-0.01", "10.01,-0", "10.02,0.01", "10.02,0.07", "10.29,0.3", "-20,180", "-20,-180", "90,0"]
+_BAD_LOCATIONS = ["1,5,2,5", "NaN,NaN", "1, 2", "1,2\n", "1.,2", "90.01,0", "0,-181"]
 _PAYLOADS = [
     None,
     "",
@@ -39,7 +40,7 @@ _PAYLOADS = [
     '{"truckid": "a", "location": "1,2"}',
     '{"truckId": "a", "location": null}',
     '{"extra": [1, {}], "location": "0.299,-0.001", "truckId": "\\u00e9"}',
-    *(position(0, "b", text)["payload"] for text in ("1,5,2,5", "NaN,NaN", "1, 2", "1,2\n", "1.,2", "90.01,0", "0,-181")),
+    *(position(0, "b", text)["payload"] for text in _BAD_LOCATIONS),
 ]
 _BAD_STAMPS = [None, b"\xff", b"1970-02-30T00:00:00Z", b"1970-01-01T24:00:00Z", b"1970-01-01T00:00:60Z", b"1970-01-01"]
 
@@ -48,7 +49,7 @@ def write_awkward_tables(tables: Tables, seed: int) -> Tables:
     maker = _Maker(seed)
     log = maker.log()
     contents = {
-        "cities": [{**row, "number_of_citizens": maker.pick([None, 0, 900]), "special_laws": maker.flag()} for row in _DIRECTORY],
+        "cities": maker.cities(),
         "truck_statuses": maker.feed(maker.statuses()),
         "logistic_tasks": maker.feed(maker.tasks()),
         "location_messages": maker.feed(maker.positions()),
@@ -82,11 +83,13 @@ class _Maker(random.Random):
         return [self.or_null(_START_MS + 1000 * s + self.choice(offsets) + self.choice(skews)) for s in seconds]
 
     def feed(self, messages: list[dict]) -> list[dict]:
-        arrivals = [(place, message) for place, message in enumerate(messages)]
-        arrivals += [(place + self.randrange(9), message) for place, message in self.sample(arrivals, len(messages) // 12)]
+        arrivals = list(enumerate(messages))
+        resent = self.sample(arrivals, len(messages) // 12)
+        arrivals += [(place + self.randrange(9), message) for place, message in resent]
         arrivals += [arrivals[len(messages) // 2]] * 25
+        arrivals.sort(key=lambda arrival: arrival[0])
         numbers = sorted(self.sample(range(-(10**12), 10**12), len(arrivals)))
-        return [{**message, "seq": seq} for seq, (_, message) in zip(numbers, sorted(arrivals, key=lambda pair: pair[0]))]
+        return [{**message, "seq": seq} for seq, (_, message) in zip(numbers, arrivals)]
 
     def with_copies(self, records: list[dict]) -> list[dict]:
         return records + self.sample(records, len(records) // 10) + [records[0]] * 20
@@ -94,11 +97,17 @@ class _Maker(random.Random):
     def count(self) -> tuple:
         return self.pick(_CITIES), self.pick([0, -3, 1, 2, 5, 64, 2**31 - 1, 2**31 - 1, -(2**31)])
 
+    def cities(self) -> list[dict]:
+        sizes = [None, 0, 900]
+        return [{**row, "number_of_citizens": self.pick(sizes), "special_laws": self.flag()} for row in _DIRECTORY]
+
     def statuses(self) -> list[dict]:
         reports = []
         for place, ts in enumerate(self.times(700)):
             mileage = self.pick([place / 4] * 12 + [0.0, -0.0, -1.0, 999999.99, _NAN, float("inf")])
-            report = status(ts, self.pick(_CITIES), self.flag(), self.pick(_TRUCKS), self.pick(["X", "X", "Y", ""]), mileage)
+            report = status(
+                ts, self.pick(_CITIES), self.flag(), self.pick(_TRUCKS), self.pick(["X", "X", "Y", ""]), mileage
+            )
             reports.append({**report, "location": self.or_null(report["location"])})
         return reports
 
@@ -136,11 +145,12 @@ class _Maker(random.Random):
     def log(self) -> list[dict]:
         records, offsets = [], {}
         for ts in self.times(900):
-            place = self.choice(["trucks_status", "trucks_status", "logistic_tasks", "LOCATION"]), self.choice([0, 0, 1, 2])
+            topic = self.choice(["trucks_status", "trucks_status", "logistic_tasks", "LOCATION"])
+            place = topic, self.choice([0, 0, 1, 2])
             offsets[place] = offsets.get(place, 65_500) + self.choice([1] * 20 + [2, 70_000])
-            value = self.damaged(self.value(place[0]))
+            value = self.damaged(self.value(topic))
             record = {"ts": ts, "log_offset": offsets[place], "msg_value": value, "headers": self.headers(ts)}
-            records.append({**record, "topic": place[0], "log_partition": place[1]})
+            records.append({**record, "topic": topic, "log_partition": place[1]})
         return records
 
     def value(self, topic: str) -> bytes:
@@ -158,7 +168,9 @@ class _Maker(random.Random):
         sent = datetime(1970, 1, 1) + timedelta(milliseconds=(ts or 0) + self.choice([0, 0, 1000, 1001, -1001]))
         text = f"{sent:%Y-%m-%dT%H:%M:%S.%f}999"[: self.choice([19, 21, 23, 26, 29])]
         good, bad = ({"key": "Timestamp", "value": value} for value in (f"{text}Z".encode(), self.choice(_BAD_STAMPS)))
-        return self.pick([[good]] * 5 + [[], [bad], [good, bad], [bad, good], [{**good, "key": "timestamp"}], [good, None]])
+        return self.pick(
+            [[good]] * 5 + [[], [bad], [good, bad], [bad, good], [{**good, "key": "timestamp"}], [good, None]]
+        )
 
     def receipts(self, log: list[dict]) -> list[dict]:
         return [

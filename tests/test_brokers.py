@@ -104,16 +104,22 @@ def test_event_time_survives_the_columns_of_the_kafka_connector(spark, tables):
 
 
 def test_on_single_partitions_the_chain_equals_the_backfill(spark, awkward, tables):
-    offers = [(row, row["location"]["city"]) for row in awkward.rows["truck_statuses"] if row["available"] and row["location"]]
+    offers = [
+        (row, row["location"]["city"]) for row in awkward.rows["truck_statuses"] if row["available"] and row["location"]
+    ]
     requests = [(row, row["city"]) for row in awkward.rows["logistic_tasks"]]
     for topic, messages in (("trucks_status", offers), ("logistic_tasks", requests)):
-        tables.add("topic_log", [record(topic, 0, row["seq"], row["ts"], city) for row, city in messages if city is not None])
+        tables.add(
+            "topic_log", [record(topic, 0, row["seq"], row["ts"], city) for row, city in messages if city is not None]
+        )
     tables.add("topic_log", [{**record("trucks_status", 0, 0, 10**9), "msg_value": b"damaged"}])
     totals = live_broker_run(spark, tables.dir)
     assert rows(totals, "city", "number_of_tasks") == rows(dispatch_end_to_end_backfill(spark, awkward.dir))
 
 
-def test_partitions_judge_lateness_alone_within_a_batch_and_together_across_batches(spark, tables, tmp_path, output_dir, run):
+def test_partitions_judge_lateness_alone_within_a_batch_and_together_across_batches(
+    spark, tables, tmp_path, output_dir, run
+):
     properties = tmp_path / "folders.properties"
     properties.write_text(f"topics.dir={tmp_path}/topics")
     tasks = [record("logistic_tasks", 0, offset, ts) for offset, ts in enumerate([1_000] * 9 + [90_000])]

@@ -77,7 +77,7 @@ EDGE_CASES = {
     "the end is exclusive": ([status(9999), status(10_000), CLOSER], [(0, 1, "X", 9999), (10_000, 1, "X", 10_000)]),
     "a busy truck moves no clock": ([status(0), status(50_000, available=False)], []),
     "a rejected status moves no clock": ([status(0), status(50_000, city=None)], []),
-    "age does not matter while the window is open": ([status(10_009, "B"), status(0), status(10_010)], [(0, 1, "X", 0)]),
+    "age is no matter in an open window": ([status(10_009, "B"), status(0), status(10_010)], [(0, 1, "X", 0)]),
     "a window can close before its first message": ([CLOSER, status(0)], []),
 }
 
@@ -116,14 +116,19 @@ def test_live_job_and_backfill_agree_under_other_settings(spark, awkward, tables
 def test_backfill_is_divided_by_date_and_replaced_by_a_rerun(spark, awkward, output_dir):
     for _ in range(2):
         backfill.run_count_backfill(spark, DEMAND, awkward.path("logistic_tasks"), output_dir)
-    assert sorted(path.name for path in Path(output_dir, "counts").glob("date=*")) == ["date=1969-12-31", "date=1970-01-01"]
+    dates = sorted(path.name for path in Path(output_dir, "counts").glob("date=*"))
+    assert dates == ["date=1969-12-31", "date=1970-01-01"]
     assert_as_defined(spark.read.parquet(f"{output_dir}/counts"), backfill.aggregated_tasks_backfill, awkward.dir)
 
 
 def test_measuring_leaves_the_counts_unchanged(spark, awkward, output_dir):
     run_measured_counts(spark, awkward.dir, output_dir)
-    assert_as_defined(spark.read.parquet(f"{output_dir}/supply_counts"), backfill.available_trucks_backfill, awkward.dir)
-    assert_as_defined(spark.read.parquet(f"{output_dir}/demand_counts"), backfill.aggregated_tasks_backfill, awkward.dir)
+    assert_as_defined(
+        spark.read.parquet(f"{output_dir}/supply_counts"), backfill.available_trucks_backfill, awkward.dir
+    )
+    assert_as_defined(
+        spark.read.parquet(f"{output_dir}/demand_counts"), backfill.aggregated_tasks_backfill, awkward.dir
+    )
 
 
 def test_senseless_settings_are_refused():

@@ -17,7 +17,8 @@ def dispatch(spark, tables, output_dir, run):
     def deliver_and_dispatch(statuses=(), tasks=(), positions=()) -> list[tuple]:
         for name, messages in zip(INPUTS, (statuses, tasks, positions)):
             tables.add(name, messages)
-        return rows(run_dispatcher(spark, *tables.paths(*INPUTS), output_dir, run).table, "task_id", "truck_id", "from_city")
+        decisions = run_dispatcher(spark, *tables.paths(*INPUTS), output_dir, run).table
+        return rows(decisions, "task_id", "truck_id", "from_city")
 
     return deliver_and_dispatch
 

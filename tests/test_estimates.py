@@ -55,7 +55,9 @@ def test_ack_latency(spark, data_dir):
         data_dir,
     )
     found = rows(sketches.approx_ack_latency(spark, data_dir))
-    assert [(*row[:3], row[6]) for row in found] == [(topic, producer, len(ms), max(ms)) for topic, producer, ms in exact]
+    assert [(*row[:3], row[6]) for row in found] == [
+        (topic, producer, len(ms), max(ms)) for topic, producer, ms in exact
+    ]
     for row, (*_, latencies) in zip(found, exact):
         for share, value in zip((0.5, 0.95, 0.99), row[3:6]):
             assert value in latencies
@@ -89,7 +91,8 @@ def test_shared_fleet(spark, data_dir):
 def test_depot_sites_are_closer_than_the_city_centres(spark, data_dir):
     valid = "isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180"
     _, centres = run_sql(f"SELECT latitude, longitude FROM cities WHERE {valid}", data_dir)
-    _, spots = run_sql(f"SELECT latitude, longitude FROM (SELECT DISTINCT * FROM truck_readings) WHERE available AND {valid}", data_dir)
+    readings = "SELECT DISTINCT * FROM truck_readings WHERE available"
+    _, spots = run_sql(f"SELECT latitude, longitude FROM ({readings}) WHERE {valid}", data_dir)
     to_centre = [(spot, min(great_circle_km(spot, centre) for centre in centres)) for spot in spots]
     points = [(spot, km) for spot, km in to_centre if km <= 25]
 
@@ -108,7 +111,8 @@ def test_depot_sites_are_closer_than_the_city_centres(spark, data_dir):
 def test_rebalancing_takes_a_longer_way_to_cover_more_tasks(spark, tables, output_dir):
     longitudes = {"FAR_SPARE": 0.0, "NEEDS": 0.2, "NEAR_SPARE": 0.25, "ALSO_NEEDS": 0.5, "ISLAND": 9.0}
     tables.add("cities", [city(name, 0.0, longitude) for name, longitude in longitudes.items()] + [city("LOST")])
-    tables.add("truck_statuses", [status(0, name) for name in ("FAR_SPARE", "NEAR_SPARE", "LOST")] + [status(300_000, "NEEDS")])
+    tables.add("truck_statuses", [status(0, name) for name in ("FAR_SPARE", "NEAR_SPARE", "LOST")])
+    tables.add("truck_statuses", [status(300_000, "NEEDS")])
     tables.add("logistic_tasks", [task(299_999, name) for name in ("NEEDS", "ALSO_NEEDS", "ISLAND", None)])
     summary = network.run_rebalancing(spark, tables.dir, output_dir).table
     assert rows(summary) == [(0, 2, 3, 2, pytest.approx(math.radians(0.45) * 6371)), (300_000, 1, 0, 0, 0.0)]

@@ -27,10 +27,12 @@ def split(minutes: set[int]) -> tuple[list[int], list[int]]:
 
 def city_minutes(data_dir: str) -> tuple[list[str], Counter, Counter]:
     def counts(source: str) -> Counter:
-        return Counter(run_sql(f"SELECT c.city, {MINUTE} FROM cities c JOIN {source} WHERE ts IS NOT NULL", data_dir)[1])
+        sql = f"SELECT c.city, {MINUTE} FROM cities c JOIN {source} WHERE ts IS NOT NULL"
+        return Counter(run_sql(sql, data_dir)[1])
 
     names = [name for (name,) in run_sql("SELECT city FROM cities", data_dir)[1]]
-    return names, counts("truck_statuses ON available AND c.city = location.city"), counts("logistic_tasks USING (city)")
+    supply = counts("truck_statuses ON available AND c.city = location.city")
+    return names, supply, counts("logistic_tasks USING (city)")
 
 
 def test_demand_forecast(spark, dataset, output_dir):
@@ -85,7 +87,9 @@ def test_availability_prediction(spark, dataset):
         assert error <= fmean(now != later for *_, now, later, _ in found)
 
 
-@pytest.mark.parametrize("query", [forecasts.demand_forecast, forecasts.shortage_risk, forecasts.availability_prediction])
+@pytest.mark.parametrize(
+    "query", [forecasts.demand_forecast, forecasts.shortage_risk, forecasts.availability_prediction]
+)
 def test_what_happens_in_the_predicted_minute_changes_no_prediction(spark, tables, query):
     tables.add("cities", [city("A"), city("B")])
     tables.add("logistic_tasks", [task(minute * 60_000, "A") for minute in range(20) for _ in range(1 + minute % 3)])

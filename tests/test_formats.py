@@ -13,7 +13,9 @@ from cargotide.operators.positions import map_cell, parse_positions
 from cargotide.sources.frames import Record, decode_frames, encode_frame
 from tests.tables import frame
 
-EVERY_TYPE = Record("Sample", {"text": "string", "number": "int", "inner": Record("Inner", {"real": "double", "flag": "boolean"})})
+EVERY_TYPE = Record(
+    "Sample", {"text": "string", "number": "int", "inner": Record("Inner", {"real": "double", "flag": "boolean"})}
+)
 
 
 def evaluate(spark, schema: str, values: list, expression) -> list:
@@ -76,23 +78,31 @@ def test_a_number_beyond_32_bits_is_refused(spark):
 
 
 def test_coordinates_are_rounded_from_their_exact_binary_value(spark):
-    values = [0.5, 12.0, 0.125, 0.375, 2.675, -0.001, -0.0, -179.996] + [tie / 1000 for tie in range(-180_005, 180_006, 70)]
+    values = [0.5, 12.0, 0.125, 0.375, 2.675, -0.001, -0.0, -179.996]
+    values += [tie / 1000 for tie in range(-180_005, 180_006, 70)]
     texts = evaluate(spark, "x double", values, location_text(F.col("x"), F.lit(1.0)))
     assert texts[:8] == [f"{text},1" for text in ("0.5", "12", "0.12", "0.38", "2.67", "-0", "-0", "-180")]
     assert texts == [f"{value:.2f}".rstrip("0").rstrip(".") + ",1" for value in values]
 
 
 def test_mileage_halves_go_up_and_zero_has_no_sign(spark):
-    scaled = evaluate(spark, "x double", [2.5, -2.5, -0.5, -0.0, 0.49999999999999994, 15000.49], scaled_mileage(F.col("x")))
+    scaled = evaluate(
+        spark, "x double", [2.5, -2.5, -0.5, -0.0, 0.49999999999999994, 15000.49], scaled_mileage(F.col("x"))
+    )
     assert list(map(repr, scaled)) == ["0.03", "-0.02", "0.0", "0.0", "0.0", "150.0"]
 
 
 def test_instants_are_written_and_read_in_utc(spark):
-    instants = {1577934245060: "2020-01-02T03:04:05.060Z", 1583634600000: "2020-03-08T02:30:00Z", -1: "1969-12-31T23:59:59.999Z"}
+    instants = {
+        1577934245060: "2020-01-02T03:04:05.060Z",
+        1583634600000: "2020-03-08T02:30:00Z",
+        -1: "1969-12-31T23:59:59.999Z",
+    }
     assert evaluate(spark, "ms bigint", list(instants), iso_instant("ms")) == list(instants.values())
     unreal = ["2021-02-29T00:00:00Z", "2020-01-02T03:04:05", "2020-01-02T03:04:05.Z", "2020-01-02T03:04:05Z\n"]
     texts = [*instants.values(), "1969-12-31T23:59:59.999999999Z", *unreal]
-    assert evaluate(spark, "text string", texts, parse_iso_instant(F.col("text"))) == [*instants, -1, None, None, None, None]
+    parsed = evaluate(spark, "text string", texts, parse_iso_instant(F.col("text")))
+    assert parsed == [*instants, -1, None, None, None, None]
 
 
 def test_only_one_whole_json_object_is_a_position(spark):

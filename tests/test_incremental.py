@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargotide.plans import incremental, lateness
 from cargotide.sources import outputs
 from cargotide.sources.outputs import AppendedTable, VersionedTable
-from cargotide.sources.tables import TRUCK_STATUSES
+from cargotide.sources.tables import TRUCK_STATUSES, write_table
 from tests.comparison import assert_as_defined, rows
 from tests.tables import demand, status, supply
 
@@ -22,7 +22,9 @@ def test_a_load_of_counts_is_applied_only_once(spark, tables, output_dir):
     tables.add("supply_counts", [supply(1, "A", 2)])
     tables.add("demand_counts", [demand(2, "A", 3)])
     for applied in (True, False):
-        result = incremental.run_count_merge(spark, *tables.paths("supply_counts", "demand_counts"), output_dir, "a/b c")
+        result = incremental.run_count_merge(
+            spark, *tables.paths("supply_counts", "demand_counts"), output_dir, "a/b c"
+        )
         assert result.figures == {"applied": applied, "loads": 1}
         assert rows(result.table) == [("A", 1, 2, 2)]
 
@@ -62,7 +64,18 @@ def test_a_run_prunes_only_old_versions_that_it_wrote_itself(spark, output_dir,
     table = VersionedTable(spark, output_dir, "id bigint")
     for load in "abcd":
         table.apply(load, lambda current: current.withColumn("id", F.col("id") + 1))
-    assert sorted(path.parent.name.partition("-")[2] for path in Path(output_dir).glob("*/rows")) == ["c", "d", "earlier"]
+    kept = sorted(path.parent.name.partition("-")[2] for path in Path(output_dir).glob("*/rows"))
+    assert kept == ["c", "d", "earlier"]
     reopened = VersionedTable(spark, output_dir, "id bigint")
     assert reopened.loads == ["earlier", *"abcd"]
     assert (rows(reopened.read()), rows(reopened.read(back=1))) == ([(4,)], [(3,)])
+
+
+def test_a_table_is_replaced_only_by_a_complete_rerun_and_never_deleted(spark, output_dir):
+    write_table(spark.range(1), output_dir, "result")
+    with pytest.raises(Exception, match="planned crash"):
+        write_table(spark.range(1).where(F.raise_error("planned crash").isNull()), output_dir, "result")
+    assert rows(spark.read.parquet(f"{output_dir}/result")) == [(0,)]
+    assert rows(write_table(spark.range(5, 6), output_dir, "result")) == [(5,)]
+    (previous,) = Path(output_dir, "_previous").glob("result-*")
+    assert rows(spark.read.parquet(str(previous))) == [(0,)]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cargotide.plans import matching
 from cargotide.rules import MatchRule
-from cargotide.streaming.matching import changelog_table, run_matching, run_unserved_alerts
+from cargotide.streaming.alerts import run_unserved_alerts
+from cargotide.streaming.matching import changelog_table, run_matching
 from tests.comparison import rows
 from tests.tables import demand, supply
 
@@ -13,10 +14,37 @@ FEEDS = "supply_counts", "demand_counts"
 
 # Four deliveries. The last one is out of order, and one of its counts is exactly five seconds from its partner.
 DELIVERIES = [
-    ("supply_counts", [supply(500, "GDANSK", 7), supply(1300, "KRAKOW", 6), supply(2400, "WARSAW", 3), supply(4000, "BERLIN", 5, "GERMANY")]),
-    ("demand_counts", [demand(1000, "WARSAW", 2), demand(2000, "KRAKOW", 4), demand(3000, "GDANSK", 3), demand(4100, "BERLIN", 5)]),
-    ("demand_counts", [demand(10500, "BERLIN", 2), demand(11200, "GDANSK", 4), demand(15000, "KRAKOW", 2), demand(18000, "WARSAW", 2)]),
-    ("supply_counts", [supply(17100, "WARSAW", 1), supply(16100, "GDANSK", 2), supply(15500, "BERLIN", 5, "POLAND"), supply(15100, "KRAKOW", 2)]),
+    (
+        "supply_counts",
+        [
+            supply(500, "GDANSK", 7),
+            supply(1300, "KRAKOW", 6),
+            supply(2400, "WARSAW", 3),
+            supply(4000, "BERLIN", 5, "GERMANY"),
+        ],
+    ),
+    (
+        "demand_counts",
+        [demand(1000, "WARSAW", 2), demand(2000, "KRAKOW", 4), demand(3000, "GDANSK", 3), demand(4100, "BERLIN", 5)],
+    ),
+    (
+        "demand_counts",
+        [
+            demand(10500, "BERLIN", 2),
+            demand(11200, "GDANSK", 4),
+            demand(15000, "KRAKOW", 2),
+            demand(18000, "WARSAW", 2),
+        ],
+    ),
+    (
+        "supply_counts",
+        [
+            supply(17100, "WARSAW", 1),
+            supply(16100, "GDANSK", 2),
+            supply(15500, "BERLIN", 5, "POLAND"),
+            supply(15100, "KRAKOW", 2),
+        ],
+    ),
 ]
 TOTALS = [("BERLIN", 7), ("GDANSK", 5), ("KRAKOW", 6), ("WARSAW", 3)]
 

@@ -34,22 +34,26 @@ def largest_share_of_one_task(frame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("cut", ["sampled", "regular"])
-def test_scans_equal_plain_windows(unmerged, cut):
+@pytest.mark.parametrize(("cut", "order"), [(OrderedGroups.of, ["at"]), (OrderedGroups.regular, "at")])
+def test_scans_equal_plain_windows(unmerged, cut, order):
     draw = random.Random(3)
+    keys, gaps = ["hot"] * 9 + ["warm"], [None] * 9
     data = [
-        (draw.choice(["hot"] * 9 + ["warm", f"cold-{at % 400}"]), at * 2_000, draw.choice([None] * 9 + [draw.randint(-9, 9)]))
+        (draw.choice([*keys, f"cold-{at % 400}"]), at * 2_000, draw.choice([*gaps, draw.randint(-9, 9)]))
         for at in range(-1500, 1500)
     ]
     frame = unmerged.createDataFrame(data, "key string, at bigint, value bigint")
-    groups = OrderedGroups.of(frame, ["key"], ["at"]) if cut == "sampled" else OrderedGroups.regular(frame, ["key"], "at")
+    groups = cut(frame, ["key"], order)
     plain = Window.partitionBy("key").orderBy("at")
     pairs = {
         "count": (ordered.running_count(), F.row_number().over(plain)),
         "sum": (ordered.running_sum("value"), F.zeroifnull(F.sum("value").over(plain))),
         "max": (ordered.running_max("value"), F.max("value").over(plain)),
         "min": (ordered.running_min("value"), F.min("value").over(plain)),
-        "max_before": (ordered.earlier_max("value"), F.max("value").over(plain.rowsBetween(Window.unboundedPreceding, -1))),
+        "max_before": (
+            ordered.earlier_max("value"),
+            F.max("value").over(plain.rowsBetween(Window.unboundedPreceding, -1)),
+        ),
         "latest": (ordered.latest("value"), F.last("value", ignorenulls=True).over(plain)),
         "before": (ordered.previous("value"), F.lag(F.struct("value")).over(plain)),
         "after": (ordered.following("value"), F.lead(F.struct("value")).over(plain)),
@@ -60,12 +64,15 @@ def test_scans_equal_plain_windows(unmerged, cut):
 
     rare = F.col("value") > 5
     rescanned = scanned.where(rare).scan(rare_before=ordered.previous("count")).rows
-    assert Counter(rescanned.collect()) == Counter(expected.where(rare).select("*", F.lag(F.struct("count")).over(plain)).collect())
+    expected = expected.where(rare).select("*", F.lag(F.struct("count")).over(plain))
+    assert Counter(rescanned.collect()) == Counter(expected.collect())
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_time_is_spread_over_tasks(unmerged):
     is_hot = F.col("id") % 3 == 0
-    frame = unmerged.range(30_000).withColumns({name: F.when(is_hot, 0).otherwise(F.col("id")) for name in ("key", "ts")})
+    frame = unmerged.range(30_000).withColumns(
+        {name: F.when(is_hot, 0).otherwise(F.col("id")) for name in ("key", "ts")}
+    )
     numbered = OrderedGroups.of(frame, ["key"], ["ts", "id"]).scan(nth=ordered.running_count()).rows
     assert largest_share_of_one_task(numbered) < 0.1
     assert numbered.where(is_hot & (F.col("nth") != F.col("id") / 3 + 1)).isEmpty()
@@ -93,7 +100,8 @@ def test_a_large_directory_gives_the_same_rows_as_a_listed_one(spark, monkeypatc
     cities = spark.createDataFrame([(name,) for name in "abcde"], "city string")
     listed = rows(directory.for_each_city(spark.range(2), cities), "id", "city")
     monkeypatch.setattr(directory, "MAX_LISTED_CITIES", 2)
-    assert rows(directory.for_each_city(spark.range(2), cities), "id", "city") == listed == list(product((0, 1), "abcde"))
+    assert rows(directory.for_each_city(spark.range(2), cities), "id", "city") == listed
+    assert listed == list(product((0, 1), "abcde"))
 
 
 def test_nearby_cities_are_found_across_longitude_180_and_at_the_pole(spark):
@@ -104,11 +112,16 @@ def test_nearby_cities_are_found_across_longitude_180_and_at_the_pole(spark):
         return near_seam + [(draw.uniform(89.6, 90), draw.uniform(-180, 180)) for _ in range(count)]
 
     centres, spots = dict(zip("abcdefghij", scattered(5))), scattered(200)
-    cities = spark.createDataFrame([(name, *at) for name, at in centres.items()], "city string, latitude double, longitude double")
+    cities = spark.createDataFrame(
+        [(name, *at) for name, at in centres.items()], "city string, latitude double, longitude double"
+    )
     points = spark.createDataFrame([(n, *at) for n, at in enumerate(spots)], "n int, latitude double, longitude double")
-    near = [sorted((km, name) for name in centres if (km := great_circle_km(spot, centres[name])) <= 20) for spot in spots]
-    assert rows(cities_within(points, cities, 20), "n", "city") == sorted((n, name) for n in range(400) for _, name in near[n])
-    assert rows(with_nearest_city(points, cities, 20), "n", "city") == [(n, near[n][0][1] if near[n] else None) for n in range(400)]
+    near = [
+        sorted((km, name) for name in centres if (km := great_circle_km(spot, centres[name])) <= 20) for spot in spots
+    ]
+    within, nearest = cities_within(points, cities, 20), with_nearest_city(points, cities, 20)
+    assert rows(within, "n", "city") == sorted((n, name) for n in range(400) for _, name in near[n])
+    assert rows(nearest, "n", "city") == [(n, near[n][0][1] if near[n] else None) for n in range(400)]
 
 
 @pytest.mark.parametrize("edges_per_chunk", [1, 1_000_000], ids=["joins alone", "with contraction"])
@@ -124,7 +137,9 @@ def test_components_of_long_chains_stars_and_cycles(spark, edges_per_chunk):
 def test_setting_crowded_spots_aside_loses_no_link(spark, crowd_size):
     draw = random.Random(11)
     spots = [0.0] * 6 + [1.0] * 4 + [2.0, 2.0, 3.0, 4.0, 5.0]
-    arrivals = [(f"t{draw.randrange(20)}", draw.choice(spots), 0.0, 10_000 * draw.randrange(-20, 20)) for _ in range(400)]
+    arrivals = [
+        (f"t{draw.randrange(20)}", draw.choice(spots), 0.0, 10_000 * draw.randrange(-20, 20)) for _ in range(400)
+    ]
     met = defaultdict(set)
     for one, other in combinations(sorted(arrivals), 2):
         if one[0] != other[0] and one[1] == other[1] and abs(one[3] - other[3]) <= 30_000:
@@ -147,7 +162,11 @@ def test_best_moves_equal_an_exhaustive_search(spark):
     draw = random.Random(13)
     roads = [("a", "x", 1.0), ("a", "y", 2.5), ("b", "x", 1.25), ("b", "z", 9.0), ("c", "y", 1.0), ("c", "z", 1.5)]
     plans = [{name: draw.randrange(4) for name in "abcxyz"} for _ in range(60)]
-    stocks = [(n, name, size * (name in "abc"), size * (name in "xyz")) for n, plan in enumerate(plans) for name, size in plan.items()]
+    stocks = [
+        (n, name, size * (name in "abc"), size * (name in "xyz"))
+        for n, plan in enumerate(plans)
+        for name, size in plan.items()
+    ]
     moves = best_moves(
         spark.createDataFrame(stocks, "plan int, city string, spare bigint, unmet bigint"),
         spark.createDataFrame(roads, "from_city string, to_city string, distance_km double"),
@@ -171,9 +190,13 @@ def test_best_moves_equal_an_exhaustive_search(spark):
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_equals_a_search_through_all_facts(spark, forward):
     draw = random.Random(17)
-    probes, facts = ([(draw.choice("aaab" + extra), draw.randrange(-9, 9), seq) for seq in range(150)] for extra in "cd")
+    probes, facts = (
+        [(draw.choice("aaab" + extra), draw.randrange(-9, 9), seq) for seq in range(150)] for extra in "cd"
+    )
     schema = "key string, ts_ms bigint, seq bigint"
-    found = ordered.as_of(spark.createDataFrame(probes, schema), spark.createDataFrame(facts, schema), ["key"], "fact", forward)
+    found = ordered.as_of(
+        spark.createDataFrame(probes, schema), spark.createDataFrame(facts, schema), ["key"], "fact", forward
+    )
     expected = []
     for key, ts, seq in probes:
         eligible = [fact for fact in facts if fact[0] == key and (fact[1] >= ts if forward else fact[1] <= ts)]

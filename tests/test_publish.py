@@ -90,7 +90,11 @@ def test_bad_positions_are_quarantined_with_their_payload(spark, tables, output_
 
 def test_the_log_backfill_has_a_clock_per_partition_and_writes_keyed_frames(spark, tables, output_dir):
     offer, request = frame(100001, "t", 1.0, True, "A", "X"), frame(100002, "t", "A")
-    records = [("trucks_status", 0, 90_000, offer), ("trucks_status", 0, 1_000, offer), ("trucks_status", 1, 1_000, offer)]
+    records = [
+        ("trucks_status", 0, 90_000, offer),
+        ("trucks_status", 0, 1_000, offer),
+        ("trucks_status", 1, 1_000, offer),
+    ]
     records += [("logistic_tasks", 0, 2_000, value) for value in (request, request, offer)]
     names = "topic", "log_partition", "ts", "msg_value"
     tables.add("topic_log", [{**dict(zip(names, record)), "log_offset": at} for at, record in enumerate(records)])

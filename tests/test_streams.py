@@ -13,7 +13,7 @@ from cargotide.operators.feeds import DEMAND, SUPPLY
 from cargotide.sources.quarantine import accepted
 from cargotide.sources.tables import LOGISTIC_TASKS
 from cargotide.sources.topics import TASK_TOPIC
-from cargotide.streaming import chain, counting, feeds, fleet, matching, monitors
+from cargotide.streaming import alerts, chain, counting, feeds, fleet, matching, monitors
 from cargotide.streaming.health import stream_health
 from cargotide.streaming.runner import STATE_SETTINGS, Run, Stage, run_stages
 from tests.comparison import assert_as_defined, rows
@@ -28,8 +28,10 @@ EXACT_JOBS = {
     "changes": ([STATUSES], fleet.run_availability_changes, fleet.availability_changes_stream),
     "board": ([STATUSES, POSITIONS], fleet.run_fleet_board, fleet.fleet_board_stream),
 }
-# Jobs that Spark's own watermark and file sink keep right, as long as no message is late.
+# Jobs whose results do not depend on batches as long as no message is late: the feeds, the static tables, the job
+# and the query.
 WATERMARKED_JOBS = {
+    "alerts": (["supply_counts", "demand_counts"], [], alerts.run_unserved_alerts, alerts.unserved_demand_stream),
     "balance": ([STATUSES, TASKS], [], monitors.run_city_balance, monitors.city_balance_stream),
     "countries": ([TASKS], ["cities"], monitors.run_country_demand, monitors.sliding_country_demand_stream),
     "sessions": ([STATUSES], [], monitors.run_truck_sessions, monitors.truck_sessions_stream),
@@ -80,7 +82,8 @@ def test_watermarked_jobs_resume_with_their_state(spark, awkward, tables, tmp_pa
 
 
 def test_sessions_split_after_more_than_a_minute_and_end_after_exactly_one(spark, tables):
-    tables.add(STATUSES, [status(ts) for ts in (0, 60_000, 120_001)] + [status(120_002, truck_id="b"), status(180_001, truck_id="c")])
+    tables.add(STATUSES, [status(ts) for ts in (0, 60_000, 120_001)])
+    tables.add(STATUSES, [status(120_002, truck_id="b"), status(180_001, truck_id="c")])
     sessions = monitors.truck_sessions_stream(spark, tables.dir)
     assert rows(sessions, "truck_id", "start_ms", "last_ms") == [("truck", 0, 60_000), ("truck", 120_001, 120_001)]
 
