@@ -32,9 +32,14 @@ def unless(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
+def total(value: Column | str) -> Column:
+    """Aggregate: the sum of ``value``, 0 if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of ``value`` where ``condition`` holds, 0 if it never does."""
-    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+    return total(F.when(condition, as_column(value)))
 
 
 def computed_once(*columns: Column) -> Column:

@@ -3,9 +3,11 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cargotide.operators.ordered import OrderedGroups, running_count
 from cargotide.operators.rows import for_each
 
 HELD_OUT_PARTS = 5
+REGULARIZATION = 0.001
 
 
 def seen_from_later_minutes(minutes: DataFrame, horizon: int) -> DataFrame:
@@ -40,22 +43,41 @@ def is_held_out(examples: DataFrame) -> Column:
     return F.col("minute_ms") >= (newest["minute_ms"] if newest else 0)
 
 
-def fit(training: DataFrame, features: Sequence[str], learner: Estimator, fallback: str) -> PipelineModel:
-    """Fit ``learner`` to the column ``label``. With nothing to learn from, the model is the SQL ``fallback``."""
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({fallback}) AS prediction FROM __THIS__")])
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), learner]).fit(training)
+def fit_counts(training: DataFrame, features: Sequence[str], fallback: str) -> PipelineModel:
+    """A model of the count in ``label``. It is fitted to logarithms, so that one flooded minute cannot bend it."""
+    learner = LinearRegression(labelCol="log_label", predictionCol="log_count", regParam=REGULARIZATION)
+    as_count = _computing("greatest(expm1(log_count), 0) AS prediction")
+    return _fit(training.withColumn("log_label", F.log1p("label")), features, [learner, as_count], fallback)
+
+
+def fit_chances(training: DataFrame, features: Sequence[str], fallback: str) -> PipelineModel:
+    """A model of the chance that ``label`` is 1."""
+    return _fit(training, features, [LogisticRegression(regParam=REGULARIZATION, tol=1e-4)], fallback)
 
 
 def with_estimate(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the model's ``estimate`` of the label: a chance for a classifier, and never a negative number."""
+    """Add the model's ``estimate`` of the label, which is a count or a chance."""
     scored = model.transform(examples)
-    raw = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
-    return scored.select(*examples.columns, F.greatest(raw, F.lit(0.0)).alias("estimate"))
+    estimate = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*examples.columns, estimate.alias("estimate"))
 
 
 def mean_errors(scored: DataFrame, guesses: Mapping[str, str], power: int) -> DataFrame:
     """One row with the number of ``examples`` and each guess's mean absolute (1) or squared (2) error."""
     errors = (F.avg(F.abs(F.col(column) - F.col("label")) ** power).alias(name) for name, column in guesses.items())
     return scored.agg(F.count("*").alias("examples"), *errors)
+
+
+def _fit(training: DataFrame, features: Sequence[str], stages: list, fallback: str) -> PipelineModel:
+    """Features are SQL expressions, saved with the model. With nothing to learn from, it predicts ``fallback``."""
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return PipelineModel([_computing(f"double({fallback}) AS prediction")])
+    inputs = {f"input_{place}": feature for place, feature in enumerate(features)}
+    computed = _computing(*(f"{feature} AS {name}" for name, feature in inputs.items()))
+    assembled = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    return Pipeline(stages=[computed, assembled, *stages]).fit(training)
+
+
+def _computing(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargotide.functions.columns import sum_if
+from cargotide.functions.columns import sum_if, total
 from cargotide.functions.time import floor_to
 from cargotide.operators.feeds import DEMAND, SUPPLY, is_complete, is_kept, on_side
 from cargotide.operators.joins import look_up
@@ -78,7 +78,7 @@ def tally(judged: DataFrame) -> DataFrame:
 def fate_totals() -> list[Column]:
     """Aggregates over a tally: the events ``consumed``, those of each fate, and the final counts ``results``."""
     return [
-        F.zeroifnull(F.sum("messages")).alias("consumed"),
+        total("messages").alias("consumed"),
         *(sum_if(has_fate(fate), "messages").alias(fate) for fate in FATES),
         F.count_if(has_fate(COUNTED)).alias("results"),
     ]

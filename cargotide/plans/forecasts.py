@@ -7,17 +7,16 @@ fifth, and an ``evaluation`` of their error beside that of simple baselines.
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import sum_if
 from cargotide.functions.time import MINUTE_MS, floor_to
 from cargotide.operators.directory import for_each_city
-from cargotide.operators.feeds import DEMAND, SIDES, flat_statuses, is_kept, load_events, on_side
+from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, flat_statuses, is_kept, load_events, on_side
 from cargotide.operators.learning import (
-    fit,
+    fit_chances,
+    fit_counts,
     is_held_out,
     mean_errors,
     seen_from_later_minutes,
@@ -34,26 +33,25 @@ from cargotide.sources.workspace import materialize, scratch_dir
 SPANS = ((1, 1), (2, 2), (3, 5), (6, 10))
 LAST_QUARTER_MS = 45_000
 TRUCK_HISTORY_MINUTES = 3
-REGULARIZATION = 0.001
 
 
 def run_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
-    """Ridge regression of a city's tasks on its recent counts. The baseline is the city's mean in training."""
+    """Ridge regression of a city's tasks on its recent and usual counts. The baseline is its mean in training."""
     minutes = _city_minutes(spark, data_dir, [DEMAND]).withColumn("label", F.col(DEMAND).cast("double"))
     held_out = is_held_out(minutes)
-    means = minutes.where(~held_out).groupBy("city").agg(F.avg("label").alias("baseline"))
-    examples = minutes.join(means, "city", "left").fillna(0.0, ["baseline"])
-    learner = LinearRegression(solver="normal", regParam=REGULARIZATION)
-    model = fit(examples.where(~held_out), [*_history(DEMAND), "baseline"], learner, fallback="demand_1_1")
+    usual = F.expm1(F.avg(F.log1p("label"))).alias("usual")
+    means = minutes.where(~held_out).groupBy("city").agg(F.avg("label").alias("baseline"), usual)
+    examples = minutes.join(means, "city", "left").fillna(0.0, ["baseline", "usual"])
+    features = [f"log1p({name})" for name in (*_history(DEMAND), "usual")]
+    model = fit_counts(examples.where(~held_out), features, fallback="demand_1_1")
     return _store("demand forecast", model, examples.where(held_out), output_dir, {"baseline": "baseline"}, power=1)
 
 
 def run_shortage_risk(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
     """Logistic regression of a shortage on the logarithms of recent counts. The baseline is the training share."""
-    features = [name for side in SIDES for name in _history(side)]
-    examples = _city_minutes(spark, data_dir, SIDES).withColumns(
-        {"label": (F.col("demand") > F.col("supply")).cast("double"), **{name: F.log1p(name) for name in features}}
-    )
+    features = [f"log1p({name})" for side in SIDES for name in _history(side)]
+    is_short = F.col(DEMAND) > F.col(SUPPLY)
+    examples = _city_minutes(spark, data_dir, SIDES).withColumn("label", is_short.cast("double"))
     return _classify("shortage risk", examples, features, "demand_1_1 > supply_1_1", output_dir, {})
 
 
@@ -156,7 +154,7 @@ def _classify(
 ) -> JobResult:
     held_out = is_held_out(examples)
     training = examples.where(~held_out)
-    model = fit(training, features, LogisticRegression(regParam=REGULARIZATION, tol=1e-4), fallback)
+    model = fit_chances(training, features, fallback)
     tested = examples.where(held_out).withColumn("baseline", training.agg(F.avg("label")).scalar())
     return _store(job, model, tested, output_dir, {"baseline": "baseline", **baselines}, power=2)
 

@@ -10,7 +10,7 @@ from cargotide.functions.time import utc_date
 from cargotide.operators.positions import parse_positions
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult
-from cargotide.sources.quarantine import OUTCOME, with_outcome
+from cargotide.sources.quarantine import OUTCOME, verdict_counts, with_outcome
 from cargotide.sources.tables import (
     DEMAND_COUNTS,
     LOCATION_MESSAGES,
@@ -42,18 +42,20 @@ def run_topic_ingest(spark: SparkSession, topic: Topic, log_path: str, output_di
     """Decode one topic of a broker dump into a table named after it, each record once."""
     records = decoded_records(TOPIC_LOG.read(spark, log_path), topic)
     once = records.dropDuplicates(["log_partition", "log_offset"])
-    return JobResult(f"{topic.name} ingest", write_table(once, output_dir, topic.name, [OUTCOME]))
+    stored = write_table(once, output_dir, topic.name, [OUTCOME])
+    return JobResult(f"{topic.name} ingest", stored, verdict_counts(stored))
 
 
 def run_location_ingest(spark: SparkSession, messages_path: str, output_dir: str) -> JobResult:
     """Parse position messages into the table ``positions``, divided by UTC date."""
     parsed = parse_positions(LOCATION_MESSAGES.read(spark, messages_path)).drop("ts", "location")
     dated = with_outcome(parsed, "payload").withColumn("date", utc_date("ts_ms"))
-    return JobResult("location ingest", write_table(dated, output_dir, "positions", [OUTCOME, "date"]))
+    stored = write_table(dated, output_dir, "positions", [OUTCOME, "date"])
+    return JobResult("location ingest", stored, verdict_counts(stored))
 
 
 def run_feed_validation(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
-    """Copy the four typed feeds, split into usable and rejected rows. The result counts them by verdict.
+    """Copy the four typed feeds, split into usable and rejected rows, and count these in ``verdicts``.
 
     All four schemas are checked before anything is written.
     """
@@ -68,7 +70,7 @@ def run_feed_validation(spark: SparkSession, data_dir: str, output_dir: str) ->
         .groupBy("feed", "verdict")
         .agg(F.count("*").alias("row_count"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     )
-    return JobResult("feed validation", summary)
+    return JobResult("feed validation", write_table(summary, output_dir, "verdicts"))
 
 
 def truck_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotide.functions.columns import sum_if
+from cargotide.functions.columns import sum_if, total
 from cargotide.functions.time import floor_to
 from cargotide.operators.feeds import EVENT_TABLES, SIDES, SUPPLY, as_events, is_kept, load_events
 from cargotide.operators.ordered import OrderedGroups, following, running_count, running_max
@@ -32,11 +32,12 @@ GRACES_MS = (0, 10, 100, 1_000, 10_000, 60_000)
 def run_measured_counts(
     spark: SparkSession, data_dir: str, output_dir: str, window: WindowRule = WindowRule()
 ) -> JobResult:
-    """Write ``supply_counts`` and ``demand_counts``. The result says per side what became of every message."""
+    """Write ``supply_counts`` and ``demand_counts``, and per side in ``metrics`` what became of every message."""
     tallied = materialize(tally(with_fate(load_events(spark, data_dir), window)))
     for side in SIDES:
         write_table(final_counts(tallied, side), output_dir, f"{side}_counts")
-    return JobResult("measured counts", with_blank_rows(tallied, side=SIDES).groupBy("side").agg(*fate_totals()))
+    metrics = with_blank_rows(tallied, side=SIDES).groupBy("side").agg(*fate_totals())
+    return JobResult("measured counts", write_table(metrics, output_dir, "metrics"))
 
 
 def run_late_export(
@@ -125,7 +126,7 @@ def grace_sweep(
         with_blank_rows(windows, side=SIDES, grace_ms=graces_ms)
         .groupBy("side", "grace_ms")
         .agg(
-            F.zeroifnull(F.sum("messages")).alias("messages"),
+            total("messages").alias("messages"),
             sum_if(hit, "late").alias("late_messages"),
             F.count_if(hit).alias("windows_hit"),
         )

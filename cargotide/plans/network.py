@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cargotide.functions.columns import total
 from cargotide.functions.geo import distance_km, valid_coordinates
 from cargotide.functions.time import MINUTE_MS
 from cargotide.operators.city_graph import page_rank, shortest_routes
@@ -65,8 +66,8 @@ def run_rebalancing(
     summary = periods.agg(
         F.sum("spare").alias("spare"),
         F.sum("unmet").alias("unmet"),
-        F.zeroifnull(F.sum("trucks")).alias("moved"),
-        F.zeroifnull(F.sum(F.col("trucks") * F.col("distance_km"))).alias("truck_km"),
+        total("trucks").alias("moved"),
+        total(F.col("trucks") * F.col("distance_km")).alias("truck_km"),
     )
     return JobResult("rebalancing", summary)
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargotide.functions.columns import sum_if
+from cargotide.functions.columns import sum_if, total
 from cargotide.functions.time import HOUR_MS, MINUTE_MS, floor_to
 from cargotide.operators.feeds import DEMAND, SUPPLY, is_kept, load_events, on_side
 from cargotide.operators.ordered import OrderedGroups, as_of, running_count, running_min, running_sum
@@ -63,7 +63,7 @@ def window_size_sweep(
         .agg(
             F.count("city").alias("city_windows"),
             F.count_if(_shortfall() > 0).alias("short_windows"),
-            F.zeroifnull(F.sum(F.least("supply", "demand"))).alias("served"),
+            total(F.least("supply", "demand")).alias("served"),
         )
     )
 

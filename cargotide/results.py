@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 log = logging.getLogger(__name__)
 
@@ -18,3 +18,8 @@ class JobResult:
 
     def __post_init__(self) -> None:
         log.info("%s finished: %s", self.job, self.figures)
+
+
+def measure(rows: DataFrame, **aggregates: Column) -> dict:
+    """Compute named figures over all ``rows`` in one pass."""
+    return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()

@@ -67,6 +67,12 @@ def encode_frame(record: Record, schema_id: int) -> Column:
     return F.concat(F.lit(_header(schema_id)), *body)
 
 
+def reframe(value: Column, old_id: int, new_id: int) -> Column:
+    """``value`` under another schema id if it is framed under ``old_id``, and otherwise as it is."""
+    moved = F.overlay(value, F.lit(_header(new_id)), 1)
+    return F.when(F.substring(value, 1, HEADER_BYTES) == F.lit(_header(old_id)), moved).otherwise(value)
+
+
 def decode_frames(messages: DataFrame, record: Record, schema_id: int) -> DataFrame:
     """Add a ``verdict`` on ``msg_value``, and the record's fields, which are null unless it is ``'ok'``.
 

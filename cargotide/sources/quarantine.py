@@ -24,3 +24,7 @@ def with_outcome(checked: DataFrame, *evidence: str) -> DataFrame:
 
 def accepted(stored: DataFrame) -> DataFrame:
     return stored.where(F.col(OUTCOME) == "accepted")
+
+
+def verdict_counts(checked: DataFrame) -> dict[str, int]:
+    return dict(sorted(checked.groupBy("verdict").count().collect()))

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType, TimestampType
@@ -52,7 +53,13 @@ class Table:
 
     def _checked_schema(self, spark: SparkSession, path: str) -> StructType:
         declared = StructType.fromDDL(self.schema)
-        problems = list(_mismatches(declared, spark.read.parquet(path).schema))
+        try:
+            problems = list(_mismatches(declared, spark.read.parquet(path).schema))
+        except AnalysisException as error:
+            # A folder without files is a table that has no rows yet.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return declared
+            raise
         if problems:
             raise SchemaMismatch(f"{path} is not a {self.name} table: {'; '.join(problems)}")
         return declared

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, is_usable_count, on_side, stream_counts
 from cargotide.operators.matching import without_partner
 from cargotide.operators.rows import union_all
-from cargotide.results import JobResult
+from cargotide.results import JobResult, measure
 from cargotide.rules import MatchRule
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import DEMAND_COUNTS, SUPPLY_COUNTS
@@ -34,16 +34,13 @@ def run_unserved_alerts(
     def decide(batch: DataFrame, batch_id: int) -> dict:
         is_new, time = F.isnotnull("is_new"), F.col("ts_ms")
         known = union_all([waiting.read(), batch.withColumn("is_new", F.lit(True))])
-        figures = (
-            known.agg(
-                _decided_before(~is_new, match).alias("from_ms"),
-                _decided_before(is_usable_count(), match).alias("until_ms"),
-                F.count_if(is_new).alias("consumed"),
-                F.count_if(~is_usable_count()).alias("rejected"),
-                F.max(F.when(is_usable_count(), time)).alias("clock_ms"),
-            )
-            .first()
-            .asDict()
+        figures = measure(
+            known,
+            from_ms=_decided_before(~is_new, match),
+            until_ms=_decided_before(is_usable_count(), match),
+            consumed=F.count_if(is_new),
+            rejected=F.count_if(~is_usable_count()),
+            clock_ms=F.max(F.when(is_usable_count(), time)),
         )
         from_ms, until_ms = figures.pop("from_ms"), figures.pop("until_ms")
         supply, demand = (known.where(is_usable_count() & on_side(side)) for side in SIDES)

@@ -8,7 +8,7 @@ windows, which also give the clock, because the newest message always lies in on
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotide.functions.columns import sum_if
+from cargotide.functions.columns import sum_if, total
 from cargotide.operators.feeds import COUNT_TABLES, DEMAND, EVENT_TABLES, SUPPLY, as_events
 from cargotide.operators.rows import union_all
 from cargotide.operators.windows import (
@@ -22,7 +22,7 @@ from cargotide.operators.windows import (
     tally,
     with_fate,
 )
-from cargotide.results import JobResult
+from cargotide.results import JobResult, measure
 from cargotide.rules import WindowRule
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import LOGISTIC_TASKS, TRUCK_STATUSES
@@ -45,10 +45,12 @@ def counting_stage(feed: DataFrame, side: str, publish: Publisher, run: Run, win
 
     def count_batch(events: DataFrame, batch_id: int) -> dict:
         tallies.apply(batch_id, lambda before: _advance(before, events, window))
-        counts = final_counts(tallies.read(), side)
-        # Windows close in the order of their starts, so the start serves as the counts' order of arrival.
-        publish(counts.withColumns({"seq": F.col("window_start_ms"), "ts": F.timestamp_millis("ts_ms")}), batch_id)
-        return _figures(tallies.read(), tallies.read(back=1))
+        figures = _figures(tallies.read(), tallies.read(back=1))
+        if figures["emitted"]:
+            # Windows close in the order of their starts, so the start serves as the counts' order of arrival.
+            stamps = {"seq": F.col("window_start_ms"), "ts": F.timestamp_millis("ts_ms")}
+            publish(final_counts(tallies.read(), side).withColumns(stamps), batch_id)
+        return figures
 
     return Stage.per_batch(name, as_events(feed, side).drop("message_id"), count_batch)
 
@@ -94,12 +96,13 @@ def _reopened(tallied: DataFrame, seq: int) -> DataFrame:
 
 
 def _figures(tallied: DataFrame, before: DataFrame) -> dict:
+    """A tally also holds the messages that were carried over in open windows, which this batch did not consume."""
     carried = before.where(has_fate(STILL_OPEN)).select((-F.col("messages")).alias("messages"))
-    figures = union_all([tallied, carried]).agg(
-        F.zeroifnull(F.sum("messages")).alias("consumed"),
-        *(sum_if(has_fate(fate), "messages").alias(fate) for fate in (REJECTED, FILTERED, LATE)),
-        F.count_if(has_fate(COUNTED)).alias("emitted"),
-        F.count_if(has_fate(STILL_OPEN)).alias("held"),
-        F.max(F.when(has_fate(STILL_OPEN), F.col("ts_ms"))).alias("clock_ms"),
+    return measure(
+        union_all([tallied, carried]),
+        consumed=total("messages"),
+        **{fate: sum_if(has_fate(fate), "messages") for fate in (REJECTED, FILTERED, LATE)},
+        emitted=F.count_if(has_fate(COUNTED)),
+        held=F.count_if(has_fate(STILL_OPEN)),
+        clock_ms=F.max(F.when(has_fate(STILL_OPEN), F.col("ts_ms"))),
     )
-    return figures.first().asDict()

@@ -7,11 +7,12 @@ table instead and merge each micro-batch into it with operators that split such
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargotide.functions.columns import total
 from cargotide.operators.feeds import flat_statuses
 from cargotide.operators.ordered import OrderedGroups, earlier_max, previous
 from cargotide.operators.positions import valid_positions
 from cargotide.operators.rows import union_all
-from cargotide.results import JobResult
+from cargotide.results import JobResult, measure
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import LOCATION_MESSAGES, TRUCK_STATUSES
 from cargotide.streaming.runner import BEFORE_ALL, Run, Stage, run_stages, scratch_run
@@ -131,10 +132,10 @@ def _updated_availability(trucks: DataFrame, reports: DataFrame, changes: DataFr
 
 
 def _figures(trucks: DataFrame, newest_ms: Column) -> dict:
-    figures = trucks.agg(
-        F.zeroifnull(F.sum("new_messages")).alias("consumed"),
-        F.count_if(F.col("new_messages") > 0).alias("emitted"),
-        F.count("*").alias("held"),
-        F.max(newest_ms).alias("clock_ms"),
+    return measure(
+        trucks,
+        consumed=total("new_messages"),
+        emitted=F.count_if(F.col("new_messages") > 0),
+        held=F.count("*"),
+        clock_ms=F.max(newest_ms),
     )
-    return figures.first().asDict()

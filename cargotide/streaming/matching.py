@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotide.functions.columns import sum_if
+from cargotide.functions.columns import sum_if, total
 from cargotide.operators.feeds import SIDES, is_usable_count, on_side, stream_counts
 from cargotide.operators.matching import binned_demand, binned_supply, city_totals, pair_contributions, valued
 from cargotide.operators.ordered import OrderedGroups, running_max
 from cargotide.operators.rows import union_all
 from cargotide.operators.windows import COUNTED, LATE, REJECTED, has_fate
-from cargotide.results import JobResult
+from cargotide.results import JobResult, measure
 from cargotide.rules import MatchRule
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import DEMAND_COUNTS, SUPPLY_COUNTS
@@ -40,13 +40,11 @@ def matching_stage(
         if not totals.apply(batch_id, lambda current: _with_new_pairs(current, contributions)):
             # The totals already hold this batch, but the join stores its own state only while it is being read.
             contributions.write.format("noop").mode("append").save()
-        publish(totals.read().where(F.isnotnull("new_pairs")).withColumn("seq", F.lit(batch_id)), batch_id)
-        figures = totals.read().agg(
-            F.zeroifnull(F.sum("new_pairs")).alias("pairs"),
-            F.count("new_pairs").alias("emitted"),
-            F.max("ts_ms").alias("clock_ms"),
-        )
-        return figures.first().asDict()
+        changed = totals.read().where(F.isnotnull("new_pairs"))
+        figures = measure(changed, pairs=total("new_pairs"), emitted=F.count("*"), clock_ms=F.max("ts_ms"))
+        if figures["emitted"]:
+            publish(changed.withColumn("seq", F.lit(batch_id)), batch_id)
+        return figures
 
     # An inner join emits nothing when only the watermark moves, so clearing its state can wait for the next input.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -101,14 +99,14 @@ def _admission_stage(counts: DataFrame, judged: AppendedTable, run: Run, match:
         stored = judged.read([batch_id])
         on_time = stored.where(has_fate(COUNTED)).select("side", "ts_ms")
         clocks.apply(batch_id, lambda before: before.union(on_time).groupBy("side").agg(F.max("ts_ms").alias("ts_ms")))
-        figures = stored.agg(
-            F.zeroifnull(F.sum("copies")).alias("consumed"),
-            sum_if(has_fate(REJECTED), "copies").alias("rejected"),
-            sum_if(has_fate(LATE), "copies").alias("late"),
-            sum_if(has_fate(COUNTED), "copies").alias("emitted"),
-            F.max(F.when(has_fate(COUNTED), F.col("ts_ms"))).alias("clock_ms"),
+        return measure(
+            stored,
+            consumed=total("copies"),
+            rejected=sum_if(has_fate(REJECTED), "copies"),
+            late=sum_if(has_fate(LATE), "copies"),
+            emitted=sum_if(has_fate(COUNTED), "copies"),
+            clock_ms=F.max(F.when(has_fate(COUNTED), F.col("ts_ms"))),
         )
-        return figures.first().asDict()
 
     return Stage.per_batch("admission", counts, judge_batch)
 

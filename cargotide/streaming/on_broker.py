@@ -1,13 +1,16 @@
 """The live chain with a broker between its stages, where every hand-off is a topic of framed Avro records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.time import DAY_MS
 from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, as_counts, is_usable_count
-from cargotide.results import JobResult
+from cargotide.results import JobResult, measure
 from cargotide.rules import MatchRule, WindowRule
 from cargotide.sources.brokers import Broker, FolderBroker, connect, read_properties
+from cargotide.sources.frames import reframe
 from cargotide.sources.tables import TOPIC_LOG
 from cargotide.sources.topics import (
     DEFAULT_PARTITIONS,
@@ -21,13 +24,13 @@ from cargotide.sources.topics import (
     Topic,
     as_records,
 )
-from cargotide.streaming.counting import Publisher, counting_stage
+from cargotide.streaming.counting import counting_stage
 from cargotide.streaming.matching import matching_stage, totals_table
-from cargotide.streaming.runner import Run, Stage, run_stages, scratch_run
+from cargotide.streaming.runner import Publisher, Run, Stage, run_stages, scratch_run
 
 EVENT_TOPICS = {SUPPLY: STATUS_TOPIC, DEMAND: TASK_TOPIC}
 COUNT_TOPICS = {SUPPLY: SUPPLY_TOPIC, DEMAND: DEMAND_TOPIC}
-PRODUCED_TOPICS = (STATUS_TOPIC.name, TASK_TOPIC.name, POSITION_TOPIC_NAME)
+ALL_PARTS = (SUPPLY, DEMAND, "matching")
 
 # While a backlog is worked off, one partition of a count topic can be hours ahead of another.
 PATIENT_MATCHING = MatchRule(grace_ms=DAY_MS)
@@ -39,38 +42,43 @@ def run_on_broker(
     output_dir: str,
     run: Run,
     records_path: str | None = None,
+    parts: Sequence[str] = ALL_PARTS,
     window: WindowRule = WindowRule(),
     match: MatchRule = PATIENT_MATCHING,
     partitions: int = DEFAULT_PARTITIONS,
 ) -> JobResult:
     """Count the status and task topics into the count topics, and match those into the topic of totals.
 
-    With ``records_path``, three producers first send the statuses, tasks and positions stored there.
+    The three ``parts`` meet only through topics, so each can also be deployed alone. With ``records_path``, three
+    producers first send the statuses, tasks and positions stored there.
     """
+    if unknown := set(parts) - set(ALL_PARTS):
+        raise ValueError(f"the parts of the chain are {ALL_PARTS}, not {sorted(unknown)}")
 
     def typed_feed(topic: Topic) -> DataFrame:
         # An unreadable record has only null fields, so counting and matching reject it.
         return broker.resolve(topic).decode(broker.subscribe(topic.name)).withColumnRenamed("log_offset", "seq")
 
+    def count_feed(side: str) -> DataFrame:
+        counts = as_counts(typed_feed(COUNT_TOPICS[side]), side).where(is_usable_count())
+        return counts.drop("seq").withColumn("copies", F.lit(1))
+
     def publisher(topic: Topic) -> Publisher:
         value = broker.resolve(topic).encoded()
         return lambda rows, batch_id: broker.send(
             topic.name, as_records(rows, topic.name, value, key="city", partitions=partitions), batch_id
         )
 
+    producing = _producer_stages(TOPIC_LOG.stream(spark, records_path), broker) if records_path else []
     counting = [
         counting_stage(typed_feed(EVENT_TOPICS[side]), side, publisher(COUNT_TOPICS[side]), run, window)
         for side in SIDES
+        if side in parts
     ]
-    counts = (as_counts(typed_feed(COUNT_TOPICS[side]), side).where(is_usable_count()) for side in SIDES)
-    totals = totals_table(spark, output_dir)
-    matching = matching_stage(
-        *(feed.drop("seq").withColumn("copies", F.lit(1)) for feed in counts), totals, publisher(TOTALS_TOPIC), match
-    )
-    tiers = [counting, [matching]]
-    if records_path:
-        tiers.insert(0, [_producer_stage(spark, broker, records_path, topic) for topic in PRODUCED_TOPICS])
-    figures = run_stages(spark, run, *tiers)
+    totals, matching = totals_table(spark, output_dir), []
+    if "matching" in parts:
+        matching.append(matching_stage(*map(count_feed, SIDES), totals, publisher(TOTALS_TOPIC), match))
+    figures = run_stages(spark, run, producing, counting, matching)
     return JobResult("chain on a broker", totals.read(), figures)
 
 
@@ -80,13 +88,14 @@ def run_from_properties(
     output_dir: str,
     run: Run,
     records_path: str | None = None,
+    parts: Sequence[str] = ALL_PARTS,
     window: WindowRule = WindowRule(),
     match: MatchRule = PATIENT_MATCHING,
     partitions: int = DEFAULT_PARTITIONS,
 ) -> JobResult:
     """Run the producers and the chain against the broker and schema registry that a properties file names."""
     broker = connect(spark, read_properties(properties_path))
-    return run_on_broker(spark, broker, output_dir, run, records_path, window, match, partitions)
+    return run_on_broker(spark, broker, output_dir, run, records_path, parts, window, match, partitions)
 
 
 def live_broker_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +104,22 @@ def live_broker_run(spark: SparkSession, data_dir: str) -> DataFrame:
     This is a rehearsal: its topics are scratch folders, so it needs no cluster and sends nothing anywhere.
     """
     output_dir, run = scratch_run(spark, "on-broker")
-    broker = FolderBroker(spark, f"{output_dir}/topics")
-    job = run_on_broker(spark, broker, output_dir, run, TOPIC_LOG.path(data_dir))
+    job = run_on_broker(spark, FolderBroker(spark, f"{output_dir}/topics"), output_dir, run, TOPIC_LOG.path(data_dir))
     return job.table.select("city", "number_of_tasks", "ts_ms")
 
 
-def _producer_stage(spark: SparkSession, broker: Broker, records_path: str, topic: str) -> Stage:
-    def send(records: DataFrame, batch_id: int) -> dict:
-        broker.send(topic, records.dropDuplicates(PLACE), batch_id)
-        return records.agg(F.count("*").alias("consumed"), F.count_distinct(*PLACE).alias("emitted")).first().asDict()
+def _producer_stages(stored: DataFrame, broker: Broker) -> list[Stage]:
+    """One stage per raw topic. Stored frames carry the default schema ids, and are sent under the broker's."""
+    value = F.col("msg_value")
+    values = {POSITION_TOPIC_NAME: value}
+    for topic in EVENT_TOPICS.values():
+        values[topic.name] = reframe(value, topic.schema_id, broker.resolve(topic).schema_id)
+
+    def stage(name: str) -> Stage:
+        def send(records: DataFrame, batch_id: int) -> dict:
+            broker.send(name, records.dropDuplicates(PLACE).withColumn("msg_value", values[name]), batch_id)
+            return measure(records, consumed=F.count("*"), emitted=F.count_distinct(*PLACE))
+
+        return Stage.per_batch(f"{name}_producer", stored.where(F.col("topic") == name), send)
 
-    stored = TOPIC_LOG.stream(spark, records_path).where(F.col("topic") == topic)
-    return Stage.per_batch(f"{topic}_producer", stored, send)
+    return [stage(name) for name in values]

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cargotide.results import JobResult
 from cargotide.sources.folders import Folder
@@ -89,10 +90,12 @@ def run_stages(spark: SparkSession, run: Run, *tiers: Sequence[Stage]) -> dict[s
 
     Returns the rows that each stage consumed, emitted or set aside during this run.
     """
-    totals: dict[str, Counter] = {stage.name: Counter() for tier in tiers for stage in tier}
-    for stages in [[stage for tier in tiers for stage in tier]] if run.follow else tiers:
-        _run_together(spark, run, stages, totals)
-    return {name: dict(counts) for name, counts in totals.items()}
+    recorder = _ProgressRecorder(Folder(spark, f"{run.state_dir}/{PROGRESS_FOLDER}"))
+    if run.follow:
+        tiers = ([stage for tier in tiers for stage in tier],)
+    for stages in filter(None, tiers):
+        _run_together(spark, run, stages, recorder)
+    return {name: dict(counts) for name, counts in recorder.totals.items()}
 
 
 def append_to_table(
@@ -111,28 +114,48 @@ def append_to_table(
     return JobResult(name, spark.read.schema(stream.schema).parquet(path), figures)
 
 
-def _run_together(spark: SparkSession, run: Run, stages: Sequence[Stage], totals: dict[str, Counter]) -> None:
-    folder = Folder(spark, f"{run.state_dir}/{PROGRESS_FOLDER}")
-    recorded_until = dict.fromkeys(totals, "")
+class _ProgressRecorder:
+    """Logs each trigger of each stage, stores it for the health report and adds up its rows."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.totals: dict[str, Counter] = {}
+        self._folder = folder
+        self._last: dict[str, StreamingQueryProgress] = {}
+
+    def record(self, stage: Stage, query: StreamingQuery) -> None:
+        totals = self.totals.setdefault(stage.name, Counter())
+        for progress in self._new_triggers(stage.name, query):
+            entry = _progress_entry(stage, json.loads(progress.json))
+            totals.update(entry["rows"])
+            log.info("progress: %s", entry)
+            self._folder.write_text(f"{stage.name}-{uuid.uuid4().hex}.json", json.dumps(entry))
+
+    def _new_triggers(self, name: str, query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
+        """Of several idle triggers in a row, only the first says anything."""
+        for progress in query.recentProgress:
+            last = self._last.get(name)
+            if last is None or (progress.timestamp > last.timestamp and (_ran(progress) or _ran(last))):
+                self._last[name] = progress
+                yield progress
+
+
+def _ran(progress: Mapping) -> bool:
+    return "addBatch" in progress["durationMs"]
+
+
+def _run_together(spark: SparkSession, run: Run, stages: Sequence[Stage], recorder: _ProgressRecorder) -> None:
     with ExitStack() as stack:
         queries = [stack.enter_context(_started(spark, stage, run)) for stage in stages]
-        running = True
-        while running:
-            next((query for query in queries if query.isActive), queries[0]).awaitTermination(POLL_SECONDS)
-            active = [query.isActive for query in queries]
-            running = (all(active) if run.follow else any(active)) and not run.stop.is_set()
-            entries = []
+        active = queries
+        while active and not run.stop.is_set():
+            active[0].awaitTermination(POLL_SECONDS)
+            active = [query for query in queries if query.isActive]
             for stage, query in zip(stages, queries):
+                recorder.record(stage, query)
                 if error := query.exception():
                     raise error
-                for progress in query.recentProgress:
-                    if progress.timestamp > recorded_until[stage.name]:
-                        recorded_until[stage.name] = progress.timestamp
-                        entries.append(_progress_entry(stage, json.loads(progress.json)))
-                        totals[stage.name].update(entries[-1]["rows"])
-                        log.info("%s: %s", stage.name, entries[-1])
-            if entries:
-                folder.write_text(f"{uuid.uuid4().hex}.json", "\n".join(map(json.dumps, entries)))
+            if run.follow and len(active) < len(queries):
+                raise RuntimeError("a stage was stopped from outside, so the others are stopped too")
 
 
 @contextmanager
@@ -159,7 +182,7 @@ def _progress_entry(stage: Stage, progress: dict) -> dict:
         "emitted": progress.get("observedMetrics", {}).get("output", {}).get("emitted", 0),
         "held": sum(operator["numRowsTotal"] for operator in progress["stateOperators"]),
         "clock_ms": newest_event_ms(progress),
-        **stage.figures.pop(progress["batchId"] if "addBatch" in progress["durationMs"] else None, {}),
+        **stage.figures.pop(progress["batchId"] if _ran(progress) else None, {}),
     }
     return {
         "stage": stage.name,

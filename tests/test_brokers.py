@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from urllib.error import HTTPError
 
 import pytest
@@ -12,7 +13,8 @@ from cargotide.sources import brokers
 from cargotide.sources.brokers import FolderBroker, KafkaBroker, connect, from_kafka, read_properties, to_kafka
 from cargotide.sources.tables import TOPIC_LOG
 from cargotide.sources.topics import TASK_TOPIC, TOTALS_TOPIC
-from cargotide.streaming.on_broker import live_broker_run, run_from_properties
+from cargotide.streaming.on_broker import ALL_PARTS, live_broker_run, run_from_properties, run_on_broker
+from cargotide.streaming.runner import Run
 from tests.comparison import rows
 from tests.tables import frame
 
@@ -131,3 +133,14 @@ def test_partitions_judge_lateness_alone_within_a_batch_and_together_across_batc
         tasks = []
     published = FolderBroker(spark, f"{tmp_path}/topics").log(TOTALS_TOPIC.name).read()
     assert rows(published, "msg_key", "msg_value") == [(b"A", frame(100005, 2, "A"))]
+
+
+def test_the_parts_run_alone_and_under_the_schema_ids_of_the_broker(spark, tables, tmp_path, output_dir, monkeypatch):
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    monkeypatch.setattr(broker, "resolve", lambda topic: replace(topic, schema_id=topic.schema_id % 10))
+    for topic in ("trucks_status", "logistic_tasks"):
+        tables.add("topic_log", [record(topic, 0, 0, 1_000), record(topic, 0, 1, 90_000)])
+    run_on_broker(spark, broker, output_dir, Run(str(tmp_path / "producers")), tables.path("topic_log"), parts=[])
+    for part in ALL_PARTS:
+        assert len(run_on_broker(spark, broker, output_dir, Run(str(tmp_path / part)), parts=[part]).figures) == 1
+    assert rows(broker.log(TOTALS_TOPIC.name).read(), "msg_value") == [(frame(5, 1, "A"),)]

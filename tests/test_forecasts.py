@@ -48,7 +48,7 @@ def test_demand_forecast(spark, dataset, output_dir):
     baseline = fmean(abs(actual - fmean(demand[name, minute] for minute in training)) for name, _, actual, _ in found)
     assert result.figures == pytest.approx({"examples": len(found), "model_error": error, "baseline_error": baseline})
     assert error <= 0.9 * baseline or not learnable
-    assert len(PipelineModel.load(f"{output_dir}/model").stages[-1].coefficients) > 0
+    assert len(PipelineModel.load(f"{output_dir}/model").stages[-2].coefficients) > 0
 
 
 def test_shortage_risk(spark, dataset):
@@ -107,3 +107,13 @@ def test_a_single_minute_leaves_nothing_to_train_on_but_still_gets_a_forecast(sp
     tables.add("logistic_tasks", [task(0, "A")])
     assert rows(forecasts.demand_forecast(spark, tables.dir)) == [("A", 0, 1, 0.0)]
     assert rows(forecasts.shortage_risk(spark, tables.dir)) == [("A", 0, True, 0.0)]
+
+
+def test_a_flood_of_resends_in_training_does_not_spoil_the_forecast(spark, tables):
+    levels = {"A": 2, "B": 10, "C": 30}
+    tables.add("cities", [city(name) for name in levels])
+    for name, level in levels.items():
+        tables.add("logistic_tasks", [task(minute * 60_000, name) for minute in range(100) for _ in range(level)])
+    tables.add("logistic_tasks", [task(20 * 60_000, "A")] * 5_000)
+    forecast = rows(forecasts.demand_forecast(spark, tables.dir), "actual", "predicted")
+    assert all(predicted == pytest.approx(actual, rel=0.25) for actual, predicted in forecast)
