@@ -5,82 +5,63 @@ therefore cut into bins as wide as the range of partners. That range touches at
 the city as an equality key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargotide.functions.time import floor_to
+from cargotide.functions.time import MINUTE_MS, floor_to
+from cargotide.operators.feeds import SIDES, on_side
 from cargotide.operators.joins import spread_join
 
+# Distances are measured within stretches of at least this length, which have at most a row per millisecond.
+_STRETCH_MS = 10 * MINUTE_MS
 
-def collapse_copies(counts: DataFrame) -> DataFrame:
-    """Merge equal counts into one row with their number in ``copies``, so that resends do not multiply pairs."""
-    return counts.groupBy("side", "city", "ts_ms", "trucks").agg(F.count("*").alias("copies"))
 
+def bin_width(tolerance_ms: int) -> int:
+    return max(1, 2 * tolerance_ms)
 
-def binned_supply(supply: DataFrame, tolerance_ms: int) -> DataFrame:
-    """Each supply count once per bin in which it can have a partner, its columns prefixed with ``supply_``."""
-    first, last = (_bin(F.col("ts_ms") + shift, tolerance_ms) for shift in (-tolerance_ms, tolerance_ms))
-    bins = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
-    return supply.select("city", F.explode(bins).alias("bin"), *_prefixed(supply, "supply"))
 
+def own_bin(tolerance_ms: int, time: Column | str = "ts_ms") -> Column:
+    return floor_to(time, bin_width(tolerance_ms))
 
-def binned_demand(demand: DataFrame, tolerance_ms: int) -> DataFrame:
-    """Each demand count with its own bin, its columns prefixed with ``demand_``."""
-    return demand.select("city", _bin(F.col("ts_ms"), tolerance_ms).alias("bin"), *_prefixed(demand, "demand"))
 
+def partner_bins(tolerance_ms: int, width_ms: int | None = None) -> Column:
+    """The one or two bins in which a count at ``ts_ms`` can have a partner."""
+    width_ms = width_ms or bin_width(tolerance_ms)
+    first, last = (floor_to(F.col("ts_ms") + shift, width_ms) for shift in (-tolerance_ms, tolerance_ms))
+    return F.when(first == last, F.array(first)).otherwise(F.array(first, last))
 
-def near_pairs(supply: DataFrame, demand: DataFrame, tolerance_ms: int, sparse: bool = False) -> DataFrame:
-    """Every supply and demand count of one city at most ``tolerance_ms`` apart, inclusive.
 
-    ``sparse`` promises that a city has only a few counts in any bin, which saves looking for crowded bins.
-    """
-    left, right = binned_supply(supply, tolerance_ms), binned_demand(demand, tolerance_ms)
-    joined = left.join(right, ["city", "bin"]) if sparse else spread_join(left, right, ["city", "bin"])
-    return valued(joined.where(distance_ms() <= tolerance_ms).drop("bin"))
+def collapse_copies(counts: DataFrame, *further_keys: str) -> DataFrame:
+    """Merge equal counts into one row with their number in ``copies``, so that resends do not multiply pairs."""
+    return counts.groupBy("side", "city", "ts_ms", "trucks", *further_keys).agg(F.count("*").alias("copies"))
 
 
-def without_partner(demand: DataFrame, supply: DataFrame, tolerance_ms: int) -> DataFrame:
-    """The demand counts that no supply count matches, found without listing any pairs.
+def binned_sides(supply: DataFrame, demand: DataFrame, tolerance_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides ready to be joined on ``city`` and ``bin``, their other columns prefixed with their side."""
 
-    The supply counts in one bin are so close that together they cover one unbroken stretch of time. A demand count
-    is compared with at most three such stretches: those of its own bin and of the two next to it.
-    """
-    time = F.col("ts_ms")
-    stretches = supply.groupBy(F.col("city").alias("covered_city"), _bin(time, tolerance_ms)).agg(
-        (F.min(time) - tolerance_ms).alias("from_ms"), (F.max(time) + tolerance_ms).alias("to_ms")
+    def prefixed(counts: DataFrame, side: str) -> list[Column]:
+        return [F.col(name).alias(f"{side}_{name}") for name in counts.columns if name not in ("side", "city")]
+
+    return (
+        supply.select("city", F.explode(partner_bins(tolerance_ms)).alias("bin"), *prefixed(supply, "supply")),
+        demand.select("city", own_bin(tolerance_ms).alias("bin"), *prefixed(demand, "demand")),
     )
-    ends = (_bin(F.col(end), tolerance_ms) for end in ("from_ms", "to_ms"))
-    binned = stretches.withColumn("bin", F.explode(F.sequence(*ends, F.lit(_bin_width(tolerance_ms)))))
-    in_bin = (F.col("city") == F.col("covered_city")) & (_bin(time, tolerance_ms) == F.col("bin"))
-    return demand.join(binned, in_bin & time.between(F.col("from_ms"), F.col("to_ms")), "left_anti")
 
 
-def distance_ms() -> Column:
-    return F.abs(F.col("supply_ts_ms") - F.col("demand_ts_ms"))
+def near_pairs(supply: DataFrame, demand: DataFrame, tolerance_ms: int, sparse: bool = False) -> DataFrame:
+    """Every supply and demand count of one city at most ``tolerance_ms`` apart, inclusive.
+
+    ``sparse`` promises that a city has only a few counts in any bin, which saves looking for crowded bins.
+    """
+    left, right = binned_sides(supply, demand, tolerance_ms)
+    joined = left.join(right, ["city", "bin"]) if sparse else spread_join(left, right, ["city", "bin"])
+    return valued(joined.where(F.abs(F.col("supply_ts_ms") - F.col("demand_ts_ms")) <= tolerance_ms).drop("bin"))
 
 
 def valued(pairs: DataFrame) -> DataFrame:
     """Add a pair's ``ts_ms``, the later of its times, and its ``servable`` tasks, the smaller of its counts."""
     return pairs.withColumns(
-        {
-            "ts_ms": F.greatest("supply_ts_ms", "demand_ts_ms"),
-            "servable": F.least("supply_trucks", "demand_trucks"),
-        }
-    )
-
-
-def pair_copies() -> Column:
-    """How many pairs of messages a pair of collapsed counts stands for."""
-    return F.col("supply_copies") * F.col("demand_copies")
-
-
-def pair_contributions(pairs: DataFrame) -> DataFrame:
-    """What each pair of collapsed counts adds to its city's totals."""
-    return pairs.select(
-        "city",
-        pair_copies().alias("pair_count"),
-        (pair_copies() * F.col("servable")).alias("number_of_tasks"),
-        "ts_ms",
+        {"ts_ms": F.greatest("supply_ts_ms", "demand_ts_ms"), "servable": F.least("supply_trucks", "demand_trucks")}
     )
 
 
@@ -94,13 +75,40 @@ def city_totals(contributions: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def _bin_width(tolerance_ms: int) -> int:
-    return max(1, 2 * tolerance_ms)
+def without_partner(demand: DataFrame, supply: DataFrame, tolerance_ms: int) -> DataFrame:
+    """The demand counts that no supply count matches, found without listing any pairs.
 
+    The supply counts in one bin are so close that together they cover one unbroken span of time. A demand count is
+    compared with at most three such spans: those of its own bin and of the two next to it.
+    """
+    time = F.col("ts_ms")
+    spans = supply.groupBy(F.col("city").alias("covered_city"), own_bin(tolerance_ms)).agg(
+        (F.min(time) - tolerance_ms).alias("from_ms"), (F.max(time) + tolerance_ms).alias("to_ms")
+    )
+    ends = (own_bin(tolerance_ms, end) for end in ("from_ms", "to_ms"))
+    binned = spans.withColumn("bin", F.explode(F.sequence(*ends, F.lit(bin_width(tolerance_ms)))))
+    in_bin = (F.col("city") == F.col("covered_city")) & (own_bin(tolerance_ms) == F.col("bin"))
+    return demand.join(binned, in_bin & time.between(F.col("from_ms"), F.col("to_ms")), "left_anti")
 
-def _bin(ts_ms: Column, tolerance_ms: int) -> Column:
-    return floor_to(ts_ms, _bin_width(tolerance_ms))
 
+def nearest_counts(counts: DataFrame, reach_ms: int) -> DataFrame:
+    """Per city and time with counts: how many are ``supply`` and ``demand``, and how far the nearest of each is.
 
-def _prefixed(counts: DataFrame, prefix: str) -> list[Column]:
-    return [F.col(name).alias(f"{prefix}_{name}") for name in counts.columns if name not in ("side", "city")]
+    ``to_supply_ms`` and ``to_demand_ms`` are exact up to ``reach_ms``, and beyond that larger or null.
+    """
+    time, length_ms = F.col("ts_ms"), max(_STRETCH_MS, bin_width(reach_ms))
+    stretch = Window.partitionBy("city", "stretch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def distance_to(side: str) -> Column:
+        seen = F.when(F.col(side) > 0, time)
+        before, after = F.max(seen).over(stretch.orderBy(time)), F.min(seen).over(stretch.orderBy(time.desc()))
+        return F.least(time - before, after - time).alias(f"to_{side}_ms")
+
+    return (
+        counts.groupBy("city", "ts_ms")
+        .agg(*(F.count_if(on_side(side)).alias(side) for side in SIDES))
+        .withColumn("stretch", F.explode(partner_bins(reach_ms, length_ms)))
+        .select("*", *map(distance_to, SIDES))
+        .where(F.col("stretch") == floor_to(time, length_ms))
+        .drop("stretch")
+    )

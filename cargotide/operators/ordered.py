@@ -56,7 +56,7 @@ def _folded(value: Column | str, aggregate: Callable, merge: Callable, frame: Ca
 
 def running_sum(value: Column | str) -> Measure:
     """The sum up to and including this row; 0 while there are only nulls."""
-    return _folded(value, F.sum, lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried))
+    return _folded(F.zeroifnull(value), F.sum, lambda inside, carried: inside + F.zeroifnull(carried))
 
 
 def running_count() -> Measure:

@@ -17,9 +17,9 @@ from cargotide.operators.feeds import (
     as_events,
     flat_statuses,
     is_usable_count,
-    on_side,
 )
-from cargotide.operators.matching import city_totals, collapse_copies, near_pairs, pair_contributions
+from cargotide.operators.matching import city_totals, collapse_copies
+from cargotide.operators.partner_sums import new_contributions
 from cargotide.operators.rows import union_all
 from cargotide.operators.windows import LATE, final_counts, has_fate, tally, with_fate
 from cargotide.results import JobResult
@@ -49,13 +49,8 @@ def merge_count_load(
     def add_pairs(current: DataFrame) -> DataFrame:
         counts = union_all([as_counts(supply_counts, SUPPLY), as_counts(demand_counts, DEMAND)])
         seen.add(collapse_copies(counts.where(is_usable_count())), load)
-        new = seen.read([load])
-        # Literal bounds let Parquet skip the history that is out of the load's reach.
-        first, last = new.agg(F.min("ts_ms") - match.tolerance_ms, F.max("ts_ms") + match.tolerance_ms).first()
-        earlier = seen.read(totals.loads).where(F.col("ts_ms").between(F.lit(first), F.lit(last)))
-        both = union_all([new.withColumn("is_new", F.lit(True)), earlier])
-        pairs = near_pairs(both.where(on_side(SUPPLY)), both.where(on_side(DEMAND)), match.tolerance_ms)
-        return city_totals(current.unionByName(pair_contributions(pairs.where("supply_is_new OR demand_is_new"))))
+        added = new_contributions(seen.read([load]), seen.read(totals.loads), match.tolerance_ms)
+        return city_totals(current.unionByName(added))
 
     return _merged("count load", totals, totals.apply(load, add_pairs))
 

@@ -5,19 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotide.functions.columns import sum_if
+from cargotide.functions.columns import sum_if, total
 from cargotide.functions.time import floor_to
-from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, load_counts, on_side
-from cargotide.operators.matching import (
-    city_totals,
-    collapse_copies,
-    distance_ms,
-    near_pairs,
-    pair_contributions,
-    pair_copies,
-)
+from cargotide.operators.feeds import DEMAND, SUPPLY, load_counts
+from cargotide.operators.matching import city_totals, collapse_copies, near_pairs, nearest_counts
 from cargotide.operators.ordered import OrderedGroups, as_of, running_count, running_sum
-from cargotide.operators.rows import with_blank_rows
+from cargotide.operators.partner_sums import contributions, partner_sums, time_range, within
+from cargotide.operators.rows import union_all
 from cargotide.results import JobResult
 from cargotide.rules import MatchRule, WindowRule
 from cargotide.sources.tables import SUPPLY_COUNTS, write_table
@@ -43,7 +37,8 @@ def matched_pairs(spark: SparkSession, data_dir: str, match: MatchRule = MatchRu
 
 def possible_tasks(spark: SparkSession, data_dir: str, match: MatchRule = MatchRule()) -> DataFrame:
     """Each city's pairs and all-time servable tasks, recomputed at once to check the running totals against."""
-    return city_totals(pair_contributions(_collapsed_pairs(spark, data_dir, match.tolerance_ms)))
+    supply, demand = map(collapse_copies, load_counts(spark, data_dir))
+    return city_totals(contributions(partner_sums(supply, demand, match.tolerance_ms)))
 
 
 def possible_tasks_changelog(spark: SparkSession, data_dir: str, match: MatchRule = MatchRule()) -> DataFrame:
@@ -77,42 +72,23 @@ def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_tolerance_sweep(
     spark: SparkSession, data_dir: str, tolerances_ms: Sequence[int] = TOLERANCES_MS
 ) -> DataFrame:
-    """Per candidate tolerance, the pairs, their servable tasks and the counts of each side that find a partner.
-
-    The feeds are joined once, at the widest tolerance.
-    """
-    identity = ["ts_ms", "trucks", "copies"]
-    members = (
-        F.struct(F.lit(side).alias("side"), *(F.col(f"{side}_{name}").alias(name) for name in identity))
-        for side in SIDES
-    )
+    """Per candidate tolerance, the pairs, their servable tasks and the counts of each side that find a partner."""
+    feeds = load_counts(spark, data_dir)
+    sums = partner_sums(*map(collapse_copies, feeds), max(tolerances_ms), [within(ms) for ms in tolerances_ms])
 
-    def within(tolerance_ms: int) -> Column:
-        near = F.col("distance_ms") <= tolerance_ms
+    def coverage(tolerance_ms: int) -> Column:
         return F.struct(
-            F.lit(tolerance_ms).cast("long").alias("tolerance_ms"),
-            sum_if(near, "pairs").alias("pairs"),
-            sum_if(near, F.col("pairs") * F.col("servable")).alias("tasks"),
+            F.lit(tolerance_ms).alias("label"),
+            sum_if(F.col("to_demand_ms") <= tolerance_ms, SUPPLY).alias("supply_matched"),
+            sum_if(F.col("to_supply_ms") <= tolerance_ms, DEMAND).alias("demand_matched"),
         )
 
-    figures = [distance_ms().alias("distance_ms"), pair_copies().alias("pairs"), "servable"]
-    matched_counts = (
-        _collapsed_pairs(spark, data_dir, max(tolerances_ms))
-        .select("city", F.inline(F.array(*members)), *figures)
-        .groupBy("side", "city", *identity)
-        .agg(F.array(*map(within, tolerances_ms)).alias("outcomes"))
-        .select("side", "copies", F.inline("outcomes"))
-        .where(F.col("pairs") > 0)
-    )
+    covered = nearest_counts(union_all(feeds), max(tolerances_ms)).agg(F.inline(F.array(*map(coverage, tolerances_ms))))
+    figures = "pair_count", "number_of_tasks", "supply_matched", "demand_matched"
     return (
-        with_blank_rows(matched_counts, tolerance_ms=tolerances_ms)
-        .groupBy("tolerance_ms")
-        .agg(
-            sum_if(on_side(SUPPLY), "pairs").alias("pair_count"),
-            sum_if(on_side(SUPPLY), "tasks").alias("number_of_tasks"),
-            sum_if(on_side(SUPPLY), "copies").alias("supply_matched"),
-            sum_if(on_side(DEMAND), "copies").alias("demand_matched"),
-        )
+        union_all([contributions(sums), covered])
+        .groupBy(F.col("label").cast("long").alias("tolerance_ms"))
+        .agg(*(total(name).alias(name) for name in figures))
     )
 
 
@@ -120,20 +96,30 @@ def window_match_comparison(
     spark: SparkSession, data_dir: str, window: WindowRule = WindowRule(), match: MatchRule = MatchRule()
 ) -> DataFrame:
     """Each city's pairs and total when counts match by time distance, beside those when they match by window."""
-    pairs = _collapsed_pairs(spark, data_dir, max(match.tolerance_ms, window.window_ms))
-    near = distance_ms() <= match.tolerance_ms
-    same_window = floor_to("supply_ts_ms", window.window_ms) == floor_to("demand_ts_ms", window.window_ms)
-    tasks = pair_copies() * F.col("servable")
+    earliest, latest = F.col("ts_ms") - match.tolerance_ms, F.col("ts_ms") + match.tolerance_ms
+    start = floor_to("ts_ms", window.window_ms)
+    end = start + (window.window_ms - 1)
+    ranges = [
+        time_range("near", earliest, latest),
+        time_range("window", start, end),
+        time_range("both", F.greatest(earliest, start), F.least(latest, end)),
+    ]
+    supply, demand = map(collapse_copies, load_counts(spark, data_dir))
+    sums = partner_sums(supply, demand, max(match.tolerance_ms, window.window_ms), ranges)
+
+    def of_kind(label: str, figure: str = "pair_count") -> Column:
+        return sum_if(F.col("label") == label, figure)
+
     return (
-        pairs.where(near | same_window)
+        contributions(sums)
         .groupBy("city")
         .agg(
-            sum_if(near, pair_copies()).alias("near_pairs"),
-            sum_if(near, tasks).alias("near_total"),
-            sum_if(same_window, pair_copies()).alias("window_pairs"),
-            sum_if(same_window, tasks).alias("window_total"),
-            sum_if(near & ~same_window, pair_copies()).alias("cross_window_pairs"),
-            sum_if(same_window & ~near, pair_copies()).alias("missed_pairs"),
+            of_kind("near").alias("near_pairs"),
+            of_kind("near", "number_of_tasks").alias("near_total"),
+            of_kind("window").alias("window_pairs"),
+            of_kind("window", "number_of_tasks").alias("window_total"),
+            (of_kind("near") - of_kind("both")).alias("cross_window_pairs"),
+            (of_kind("window") - of_kind("both")).alias("missed_pairs"),
         )
     )
 
@@ -142,12 +128,9 @@ def double_counted_supply(spark: SparkSession, data_dir: str, match: MatchRule =
     """Supply counts with several partners, and by how much the tasks credited to them exceed their trucks."""
     supply, demand = load_counts(spark, data_dir)
     shared = (
-        near_pairs(collapse_copies(supply), collapse_copies(demand), match.tolerance_ms)
-        .groupBy("city", F.col("supply_ts_ms").alias("ts_ms"), F.col("supply_trucks").alias("trucks"))
-        .agg(
-            F.sum("demand_copies").alias("partners"),
-            F.sum(F.col("demand_copies") * F.col("servable")).alias("credited"),
-        )
+        partner_sums(collapse_copies(supply), collapse_copies(demand), match.tolerance_ms)
+        .groupBy("city", "ts_ms", "trucks")
+        .agg(F.sum("partners").alias("partners"), F.sum("credited").alias("credited"))
         .where(F.col("partners") > 1)
     )
     excess = F.greatest(F.col("credited") - F.col("trucks"), F.lit(0))
@@ -169,7 +152,3 @@ def demand_with_latest_supply(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("ts_ms") - F.col("supply.ts_ms")).alias("age_ms"),
         F.when(F.isnotnull("supply"), F.least("trucks", "supply.trucks")).alias("servable"),
     )
-
-
-def _collapsed_pairs(spark: SparkSession, data_dir: str, tolerance_ms: int) -> DataFrame:
-    return near_pairs(*map(collapse_copies, load_counts(spark, data_dir)), tolerance_ms)

@@ -4,21 +4,21 @@ An outer join would list every matching pair just to find the rows without one.
 count lies in a stretch of time that its city's supply covers, so its work stays linear however dense the feeds are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, is_usable_count, on_side, stream_counts
+from cargotide.operators.feeds import SIDES, SUPPLY, is_usable_count, on_side, stream_counts
 from cargotide.operators.matching import without_partner
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult, measure
 from cargotide.rules import MatchRule
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import DEMAND_COUNTS, SUPPLY_COUNTS
+from cargotide.streaming.matching import settled_before
 from cargotide.streaming.runner import Run, Stage, run_stages, scratch_run
 
 _WAITING = "side string, seq bigint, ts_ms bigint, city string, trucks bigint"
 _ALERTS = "seq bigint, city string, ts_ms bigint, required_fleet bigint"
-_BEFORE_ANY_TIME_MS = -(1 << 62)
 
 
 def run_unserved_alerts(
@@ -36,8 +36,8 @@ def run_unserved_alerts(
         known = union_all([waiting.read(), batch.withColumn("is_new", F.lit(True))])
         figures = measure(
             known,
-            from_ms=_decided_before(~is_new, match),
-            until_ms=_decided_before(is_usable_count(), match),
+            from_ms=settled_before(~is_new, match),
+            until_ms=settled_before(is_usable_count(), match),
             consumed=F.count_if(is_new),
             rejected=F.count_if(~is_usable_count()),
             clock_ms=F.max(F.when(is_usable_count(), time)),
@@ -59,10 +59,3 @@ def unserved_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand counts for which it is certain that no supply count matches them."""
     paths = SUPPLY_COUNTS.path(data_dir), DEMAND_COUNTS.path(data_dir)
     return run_unserved_alerts(spark, *paths, *scratch_run(spark, "unserved")).table
-
-
-def _decided_before(seen: Column, match: MatchRule) -> Column:
-    """Aggregate: the time before which demand can get no further partner, going by the counts that are ``seen``."""
-    clocks = (F.max(F.when(seen & on_side(side), F.col("ts_ms"))) for side in (SUPPLY, DEMAND))
-    slower = F.least(*(F.coalesce(clock, F.lit(_BEFORE_ANY_TIME_MS)) for clock in clocks))
-    return slower - (match.lateness_ms + match.tolerance_ms)

@@ -1,14 +1,13 @@
 """The whole live chain: statuses and tasks to window counts, and counts to servable tasks per city."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cargotide.operators.feeds import DEMAND, EVENT_TABLES, SIDES, SUPPLY, as_counts
 from cargotide.results import JobResult
 from cargotide.rules import MatchRule, WindowRule
 from cargotide.sources.tables import LOGISTIC_TASKS, TRUCK_STATUSES
 from cargotide.streaming.counting import count_table, counting_stage
-from cargotide.streaming.matching import changelog_table, matching_stage, totals_table
+from cargotide.streaming.matching import changelog_table, joining_stage, totals_table
 from cargotide.streaming.runner import Run, run_stages, scratch_run
 
 
@@ -31,9 +30,9 @@ def run_chain(
         counting_stage(EVENT_TABLES[side].stream(spark, paths[side]), side, counts[side].add, run, window)
         for side in SIDES
     ]
-    feeds = (as_counts(counts[side].stream(), side).drop("seq").withColumn("copies", F.lit(1)) for side in SIDES)
+    feeds = (as_counts(counts[side].stream(), side) for side in SIDES)
     totals = totals_table(spark, output_dir)
-    matching = matching_stage(*feeds, totals, changelog_table(spark, output_dir).add, match)
+    matching = joining_stage(*feeds, totals, changelog_table(spark, output_dir).add, match)
     figures = run_stages(spark, run, counting, [matching])
     return JobResult("chain", totals.read(), figures)
 

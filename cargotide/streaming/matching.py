@@ -1,24 +1,32 @@
-"""Matching the two count streams into each city's running total of servable tasks."""
+"""Matching the two count streams into each city's running total of servable tasks.
 
-from pyspark.sql import DataFrame, SparkSession
+Counts that come straight from the counting stages are in order and one per city and window, so a watermarked
+stream-stream join matches them exactly. Counts from elsewhere can be late, resent or crowded. The stand-alone job
+therefore judges each one itself, which a watermark cannot do within a micro-batch, and sums without listing pairs.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import sum_if, total
 from cargotide.operators.feeds import SIDES, is_usable_count, on_side, stream_counts
-from cargotide.operators.matching import binned_demand, binned_supply, city_totals, pair_contributions, valued
+from cargotide.operators.matching import binned_sides, city_totals, collapse_copies, valued
 from cargotide.operators.ordered import OrderedGroups, running_max
+from cargotide.operators.partner_sums import new_contributions
 from cargotide.operators.rows import union_all
 from cargotide.operators.windows import COUNTED, LATE, REJECTED, has_fate
 from cargotide.results import JobResult, measure
 from cargotide.rules import MatchRule
 from cargotide.sources.outputs import AppendedTable, VersionedTable
 from cargotide.sources.tables import DEMAND_COUNTS, SUPPLY_COUNTS
+from cargotide.sources.workspace import materialize
 from cargotide.streaming.event_time import EVENT_TIME, duration, watermarked
 from cargotide.streaming.runner import BEFORE_ALL, Publisher, Run, Stage, run_stages, scratch_run
 
 _TOTALS = "city string, pair_count bigint, number_of_tasks bigint, ts_ms bigint, new_pairs bigint"
 _CHANGELOG = "seq bigint, city string, number_of_tasks bigint, ts_ms bigint"
-_JUDGED_COUNTS = "side string, fate string, city string, ts_ms bigint, trucks bigint, copies bigint"
+_WAITING = "side string, city string, ts_ms bigint, trucks bigint, copies bigint"
+_BEFORE_ANY_TIME_MS = -(1 << 62)
 
 
 def totals_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -31,40 +39,65 @@ def changelog_table(spark: SparkSession, output_dir: str) -> AppendedTable:
     return AppendedTable(spark, f"{output_dir}/changelog", _CHANGELOG)
 
 
-def matching_stage(
+def settled_before(seen: Column, match: MatchRule) -> Column:
+    """Aggregate: the time before which a count can get no further partner, going by the counts that are ``seen``."""
+    clocks = (F.max(F.when(seen & on_side(side), F.col("ts_ms"))) for side in SIDES)
+    slower = F.least(*(F.coalesce(clock, F.lit(_BEFORE_ANY_TIME_MS)) for clock in clocks))
+    return slower - (match.lateness_ms + match.tolerance_ms)
+
+
+def joining_stage(
     supply: DataFrame, demand: DataFrame, totals: VersionedTable, publish: Publisher, match: MatchRule
 ) -> Stage:
-    """Join two streams of counts with their ``copies``, add the pairs to ``totals`` and publish those that change."""
+    """Join the counts of the two counting stages, add the pairs to ``totals`` and publish those that change."""
+    # Spark drops a row that lies exactly on the watermark, but a count exactly that far behind must still match.
+    sides = (watermarked(counts.drop("seq"), match.lateness_ms + 1) for counts in (supply, demand))
+    left, right = binned_sides(*sides, match.tolerance_ms)
+    # The range on event time also tells Spark when it can forget a waiting count.
+    own_time, reach = F.col(f"demand_{EVENT_TIME}"), F.expr(f"INTERVAL {duration(match.tolerance_ms)}")
+    near = F.col(f"supply_{EVENT_TIME}").between(own_time - reach, own_time + reach)
+    pairs = valued(left.join(right, ["city", "bin"]).where(near)).select(
+        "city", F.lit(1).alias("pair_count"), F.col("servable").alias("number_of_tasks"), "ts_ms"
+    )
 
-    def add_batch(contributions: DataFrame, batch_id: int) -> dict:
-        if not totals.apply(batch_id, lambda current: _with_new_pairs(current, contributions)):
+    def add_batch(batch: DataFrame, batch_id: int) -> dict:
+        if not totals.apply(batch_id, lambda current: _with_new_pairs(current, batch)):
             # The totals already hold this batch, but the join stores its own state only while it is being read.
-            contributions.write.format("noop").mode("append").save()
-        changed = totals.read().where(F.isnotnull("new_pairs"))
-        figures = measure(changed, pairs=total("new_pairs"), emitted=F.count("*"), clock_ms=F.max("ts_ms"))
-        if figures["emitted"]:
-            publish(changed.withColumn("seq", F.lit(batch_id)), batch_id)
-        return figures
+            batch.write.format("noop").mode("append").save()
+        return _publish_changes(totals, publish, batch_id)
 
     # An inner join emits nothing when only the watermark moves, so clearing its state can wait for the next input.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return Stage.per_batch("totals", pair_contributions(_joined_in_time(supply, demand, match)), add_batch, settings)
+    return Stage.per_batch("totals", pairs, add_batch, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 
 def run_matching(
     spark: SparkSession, supply_path: str, demand_path: str, output_dir: str, run: Run, match: MatchRule = MatchRule()
 ) -> JobResult:
-    """Keep ``totals`` and their ``changelog`` from two count feeds.
+    """Keep ``totals`` and their ``changelog`` from two count feeds, however these are batched.
 
-    A first stage drops each count that lags its own feed by more than ``match.lateness_ms``, message by message, so
-    that the watermark of the join never has anything to drop and batching cannot change a total.
+    A count that lags its own feed by more than twice the tolerance plus the grace is dropped as late.
     """
-    judged = AppendedTable(spark, f"{run.state_dir}/admission/counts", _JUDGED_COUNTS)
-    admission = _admission_stage(stream_counts(spark, supply_path, demand_path), judged, run, match)
-    admitted = (judged.stream().where(has_fate(COUNTED) & on_side(side)).drop("fate") for side in SIDES)
-    totals = totals_table(spark, output_dir)
-    matching = matching_stage(*admitted, totals, changelog_table(spark, output_dir).add, match)
-    figures = run_stages(spark, run, [admission], [matching])
+    totals, changelog = totals_table(spark, output_dir), changelog_table(spark, output_dir)
+    waiting = VersionedTable(spark, f"{run.state_dir}/totals/waiting", _WAITING)
+
+    def match_batch(batch: DataFrame, batch_id: int) -> dict:
+        earlier = waiting.read()
+        judged = materialize(_judged(earlier, batch, match))
+        new = judged.where(has_fate(COUNTED)).drop("fate")
+        figures = measure(
+            union_all([judged, earlier.drop("copies").withColumn("fate", F.lit(COUNTED))]),
+            consumed=total("copies"),
+            **{fate: sum_if(has_fate(fate), "copies") for fate in (REJECTED, LATE)},
+            settled_ms=settled_before(has_fate(COUNTED), match),
+        )
+        # The totals come first, because they need the waiting counts as they were before this batch.
+        totals.apply(batch_id, lambda sums: _with_new_pairs(sums, new_contributions(new, earlier, match.tolerance_ms)))
+        unsettled = F.col("ts_ms") >= figures.pop("settled_ms")
+        waiting.apply(batch_id, lambda _: earlier.unionByName(new).where(unsettled))
+        return {**figures, **_publish_changes(totals, changelog.add, batch_id), "held": waiting.read().count()}
+
+    stage = Stage.per_batch("totals", stream_counts(spark, supply_path, demand_path), match_batch)
+    figures = run_stages(spark, run, [stage])
     return JobResult("matching", totals.read(), figures)
 
 
@@ -74,52 +107,25 @@ def possible_tasks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_matching(spark, *paths, *scratch_run(spark, "matching")).table.select("city", "number_of_tasks", "ts_ms")
 
 
+def _judged(earlier: DataFrame, counts: DataFrame, match: MatchRule) -> DataFrame:
+    """A micro-batch's counts with their ``fate``, collapsed. Each side's newest count is always still waiting."""
+    clocks = earlier.groupBy("side").agg(F.max("ts_ms").alias("tick_ms")).withColumn("seq", F.lit(BEFORE_ALL))
+    arrivals = counts.withColumns({"tick_ms": F.when(is_usable_count(), F.col("ts_ms")), "is_new": F.lit(True)})
+    clocked = OrderedGroups.of(union_all([clocks, arrivals]), ["side"], ["seq"]).scan(clock_ms=running_max("tick_ms"))
+    is_late = F.col("clock_ms") - F.col("ts_ms") > match.lateness_ms
+    fate = F.when(~is_usable_count(), REJECTED).when(is_late, LATE).otherwise(COUNTED)
+    return collapse_copies(clocked.rows.where("is_new").withColumn("fate", fate), "fate")
+
+
 def _with_new_pairs(totals: DataFrame, contributions: DataFrame) -> DataFrame:
     """The next totals. ``new_pairs`` is null for the cities that ``contributions`` leave unchanged."""
     both = union_all([totals.drop("new_pairs"), contributions.withColumn("new_pairs", F.col("pair_count"))])
     return city_totals(both, F.sum("new_pairs").alias("new_pairs"))
 
 
-def _joined_in_time(supply: DataFrame, demand: DataFrame, match: MatchRule) -> DataFrame:
-    """The matching pairs of two streams. The range on event time tells Spark when it can forget a waiting count."""
-    # Spark drops a row that lies exactly on the watermark, but a count exactly that far behind must still match.
-    delay_ms = match.lateness_ms + 1
-    left = binned_supply(watermarked(supply, delay_ms), match.tolerance_ms)
-    right = binned_demand(watermarked(demand, delay_ms), match.tolerance_ms)
-    own_time, reach = F.col(f"demand_{EVENT_TIME}"), F.expr(f"INTERVAL {duration(match.tolerance_ms)}")
-    near = F.col(f"supply_{EVENT_TIME}").between(own_time - reach, own_time + reach)
-    return valued(left.join(right, ["city", "bin"]).where(near))
-
-
-def _admission_stage(counts: DataFrame, judged: AppendedTable, run: Run, match: MatchRule) -> Stage:
-    clocks = VersionedTable(counts.sparkSession, f"{run.state_dir}/admission/clocks", "side string, ts_ms bigint")
-
-    def judge_batch(batch: DataFrame, batch_id: int) -> dict:
-        judged.add(_judged(clocks.read(), batch, match), batch_id)
-        stored = judged.read([batch_id])
-        on_time = stored.where(has_fate(COUNTED)).select("side", "ts_ms")
-        clocks.apply(batch_id, lambda before: before.union(on_time).groupBy("side").agg(F.max("ts_ms").alias("ts_ms")))
-        return measure(
-            stored,
-            consumed=total("copies"),
-            rejected=sum_if(has_fate(REJECTED), "copies"),
-            late=sum_if(has_fate(LATE), "copies"),
-            emitted=sum_if(has_fate(COUNTED), "copies"),
-            clock_ms=F.max(F.when(has_fate(COUNTED), F.col("ts_ms"))),
-        )
-
-    return Stage.per_batch("admission", counts, judge_batch)
-
-
-def _judged(clocks: DataFrame, counts: DataFrame, match: MatchRule) -> DataFrame:
-    """A micro-batch's counts with their ``fate``, collapsed into ``copies``. Each side's clock goes before them."""
-    earlier = clocks.select("side", F.lit(BEFORE_ALL).alias("seq"), F.col("ts_ms").alias("tick_ms"))
-    arrivals = counts.withColumns({"tick_ms": F.when(is_usable_count(), F.col("ts_ms")), "is_new": F.lit(True)})
-    clocked = OrderedGroups.of(union_all([earlier, arrivals]), ["side"], ["seq"]).scan(clock_ms=running_max("tick_ms"))
-    is_late = F.col("clock_ms") - F.col("ts_ms") > match.lateness_ms
-    fate = F.when(~is_usable_count(), REJECTED).when(is_late, LATE).otherwise(COUNTED)
-    return (
-        clocked.rows.where("is_new")
-        .groupBy("side", fate.alias("fate"), "city", "ts_ms", "trucks")
-        .agg(F.count("*").alias("copies"))
-    )
+def _publish_changes(totals: VersionedTable, publish: Publisher, batch_id: int) -> dict:
+    changed = totals.read().where(F.isnotnull("new_pairs"))
+    figures = measure(changed, pairs=total("new_pairs"), emitted=F.count("*"), clock_ms=F.max("ts_ms"))
+    if figures["emitted"]:
+        publish(changed.withColumn("seq", F.lit(batch_id)), batch_id)
+    return figures

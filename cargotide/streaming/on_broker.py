@@ -25,7 +25,7 @@ from cargotide.sources.topics import (
     as_records,
 )
 from cargotide.streaming.counting import counting_stage
-from cargotide.streaming.matching import matching_stage, totals_table
+from cargotide.streaming.matching import joining_stage, totals_table
 from cargotide.streaming.runner import Publisher, Run, Stage, run_stages, scratch_run
 
 EVENT_TOPICS = {SUPPLY: STATUS_TOPIC, DEMAND: TASK_TOPIC}
@@ -60,8 +60,7 @@ def run_on_broker(
         return broker.resolve(topic).decode(broker.subscribe(topic.name)).withColumnRenamed("log_offset", "seq")
 
     def count_feed(side: str) -> DataFrame:
-        counts = as_counts(typed_feed(COUNT_TOPICS[side]), side).where(is_usable_count())
-        return counts.drop("seq").withColumn("copies", F.lit(1))
+        return as_counts(typed_feed(COUNT_TOPICS[side]), side).where(is_usable_count())
 
     def publisher(topic: Topic) -> Publisher:
         value = broker.resolve(topic).encoded()
@@ -77,7 +76,7 @@ def run_on_broker(
     ]
     totals, matching = totals_table(spark, output_dir), []
     if "matching" in parts:
-        matching.append(matching_stage(*map(count_feed, SIDES), totals, publisher(TOTALS_TOPIC), match))
+        matching.append(joining_stage(*map(count_feed, SIDES), totals, publisher(TOTALS_TOPIC), match))
     figures = run_stages(spark, run, producing, counting, matching)
     return JobResult("chain on a broker", totals.read(), figures)
 

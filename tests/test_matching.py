@@ -1,13 +1,17 @@
 """Matching counts into totals: in one go, live and load by load."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from cargotide.operators import partner_sums
 from cargotide.plans import matching
+from cargotide.plans.incremental import possible_tasks_incremental
 from cargotide.rules import MatchRule
 from cargotide.streaming.alerts import run_unserved_alerts
 from cargotide.streaming.matching import changelog_table, run_matching
-from tests.comparison import rows
+from tests.comparison import assert_as_defined, rows
 from tests.tables import demand, supply
 
 FEEDS = "supply_counts", "demand_counts"
@@ -94,8 +98,8 @@ def test_a_count_may_lag_its_own_feed_by_exactly_eleven_seconds(spark, tables, o
     tables.add("supply_counts", [supply(9_000, "KEPT", 2), supply(8_999, "LATE", 3)])
     result = run_matching(spark, *tables.paths(*FEEDS), output_dir, run)
     assert rows(result.table, "city", "number_of_tasks") == [("KEPT", 2)]
-    assert (result.figures["admission"]["late"], result.figures["totals"]["pairs"]) == (1, 1)
-    assert result.figures["admission"]["rejected"] == (0 if restart else 1)
+    assert (result.figures["totals"]["late"], result.figures["totals"]["pairs"]) == (1, 1)
+    assert result.figures["totals"]["rejected"] == (0 if restart else 1)
 
 
 def test_a_feed_far_behind_the_other_still_finds_its_partners(spark, tables, output_dir, run):
@@ -118,3 +122,22 @@ def test_unserved_demand_is_reported_once_and_only_when_certain(spark, tables, o
     assert alerts_at(26_000) == []
     assert alerts_at(26_001) == [("MISSED", 10_000)]
     assert alerts_at(99_000) == [("MISSED", 10_000)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        matching.possible_tasks,
+        matching.match_tolerance_sweep,
+        matching.window_match_comparison,
+        matching.double_counted_supply,
+        possible_tasks_incremental,
+    ],
+)
+def test_sums_over_crowded_bins_equal_those_over_their_pairs(spark, awkward, tables, monkeypatch, query):
+    monkeypatch.setattr(partner_sums, "MAX_PAIRED_COUNTS", 1)
+    draw = random.Random(19)
+    for table, message in zip(FEEDS, (supply, demand)):
+        crowd = [message(draw.randrange(-40_000, 40_000), "ALDER", draw.randrange(-9, 99)) for _ in range(300)]
+        tables.add(table, awkward.rows[table] + crowd)
+    assert_as_defined(query(spark, tables.dir), query, tables.dir)

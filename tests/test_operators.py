@@ -34,10 +34,11 @@ def largest_share_of_one_task(frame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+@pytest.mark.parametrize("keys", [["hot"] * 9 + ["warm"], []], ids=["large groups", "only small groups"])
 @pytest.mark.parametrize(("cut", "order"), [(OrderedGroups.of, ["at"]), (OrderedGroups.regular, "at")])
-def test_scans_equal_plain_windows(unmerged, cut, order):
+def test_scans_equal_plain_windows(unmerged, keys, cut, order):
     draw = random.Random(3)
-    keys, gaps = ["hot"] * 9 + ["warm"], [None] * 9
+    gaps = [None] * 9
     data = [
         (draw.choice([*keys, f"cold-{at % 400}"]), at * 2_000, draw.choice([*gaps, draw.randint(-9, 9)]))
         for at in range(-1500, 1500)
