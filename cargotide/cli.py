@@ -32,6 +32,7 @@ from cargotide.results import JobResult
 from cargotide.session import build_session
 from cargotide.sources.tables import write_table
 from cargotide.sources.topics import STATUS_TOPIC, TASK_TOPIC
+from cargotide.sources.workspace import scratch_scope
 from cargotide.streaming import alerts, chain, counting, dispatcher, feeds, health, monitors, on_broker
 from cargotide.streaming import fleet as live_fleet
 from cargotide.streaming import matching as live_matching
@@ -91,10 +92,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cargotide").setLevel(logging.INFO)
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(options.function)}
     spark = build_session(f"cargotide {options.job}")
-    if options.job == "query":
-        result = _write_query(spark, options.function, arguments, options.output_dir)
-    else:
-        result = options.function(spark=spark, **arguments)
+    with scratch_scope(spark):
+        if options.job == "query":
+            result = _write_query(spark, options.function, arguments, options.output_dir)
+        else:
+            result = options.function(spark=spark, **arguments)
     print(json.dumps(result.figures))
 
 

@@ -3,13 +3,34 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargotide.sources.folders import Folder
+
+_scope_dir: ContextVar[str | None] = ContextVar("scope_dir", default=None)
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, under the folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    parent = _scope_dir.get() or f"{_shared_root(spark)}/{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch data into a new folder of its own, and remove that folder when the block ends."""
+    own_dir = scratch_dir(spark, "scope")
+    parent, _, name = own_dir.rpartition("/")
+    token = _scope_dir.set(own_dir)
+    try:
+        yield
+    finally:
+        _scope_dir.reset(token)
+        Folder(spark, parent).remove(name)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

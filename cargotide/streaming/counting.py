@@ -83,8 +83,8 @@ def _advance(before: DataFrame, events: DataFrame, window: WindowRule) -> DataFr
     if "log_partition" not in events.columns:
         return tally(with_fate(union_all([held, events]), window))
     # Records of different partitions have no order among them. Each is judged by its own partition first, and
-    # then all meet the shared clock as if they had arrived at the same moment.
-    judged_apart = with_fate(events, window, clocks=["side", "log_partition"])
+    # then all meet the shared clock as if they had arrived at the same moment. Storing them saves a second decoding.
+    judged_apart = with_fate(materialize(events), window, clocks=["side", "log_partition"])
     apart = materialize(tally(judged_apart.replace(COUNTED, STILL_OPEN, "fate")))
     together = tally(with_fate(union_all([held, _reopened(apart, 0)]), window))
     return union_all([together, apart.where(~has_fate(STILL_OPEN))])

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cargotide.results import JobResult
 from cargotide.sources.folders import Folder
-from cargotide.sources.workspace import scratch_dir
+from cargotide.sources.workspace import scratch_dir, scratch_scope
 from cargotide.streaming.event_time import newest_event_ms
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,8 @@ class Stage:
         figures: dict[int, Mapping[str, int | None]] = {}
 
         def handle_and_note(batch: DataFrame, batch_id: int) -> None:
-            figures[batch_id] = handle(batch, batch_id)
+            with scratch_scope(stream.sparkSession):
+                figures[batch_id] = handle(batch, batch_id)
 
         return cls(name, stream.writeStream.foreachBatch(handle_and_note), settings or {}, figures)
 
@@ -180,6 +181,7 @@ def _progress_entry(stage: Stage, progress: dict) -> dict:
     figures = {
         "consumed": progress["numInputRows"],
         "emitted": progress.get("observedMetrics", {}).get("output", {}).get("emitted", 0),
+        "late": sum(operator["numRowsDroppedByWatermark"] for operator in progress["stateOperators"]),
         "held": sum(operator["numRowsTotal"] for operator in progress["stateOperators"]),
         "clock_ms": newest_event_ms(progress),
         **stage.figures.pop(progress["batchId"] if _ran(progress) else None, {}),

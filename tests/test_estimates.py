@@ -2,8 +2,9 @@
 
 import math
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
 from cargotide.plans import network, sketches
@@ -118,3 +119,42 @@ def test_rebalancing_takes_a_longer_way_to_cover_more_tasks(spark, tables, outpu
     assert rows(summary) == [(0, 2, 3, 2, pytest.approx(math.radians(0.45) * 6371)), (300_000, 1, 0, 0, 0.0)]
     moves = rows(spark.read.parquet(f"{output_dir}/moves"), "period_ms", "from_city", "to_city", "trucks")
     assert moves == [(0, "FAR_SPARE", "NEEDS", 1), (0, "NEAR_SPARE", "ALSO_NEEDS", 1)]
+
+
+@pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
+def test_no_rebalancing_plan_can_be_improved(spark, data_dir, output_dir):
+    """A plan is best if no further truck can reach a short city and no cycle of changes shortens it."""
+    _, stocks = run_sql(
+        """SELECT floor(epoch_us(ts) / 3e8)::BIGINT * 300000, city, latitude, longitude, sum(trucks)
+           FROM (SELECT ts, location.city AS city, 1 AS trucks FROM truck_statuses WHERE available
+                 UNION ALL SELECT ts, city, -1 FROM logistic_tasks)
+           JOIN cities USING (city) WHERE ts IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
+           GROUP BY ALL""",
+        data_dir,
+    )
+    summary = rows(network.run_rebalancing(spark, data_dir, output_dir).table)
+    moves = {tuple(move[:3]): move.trucks for move in spark.read.parquet(f"{output_dir}/moves").collect()}
+    assert [row[0] for row in summary] == sorted({stock[0] for stock in stocks})
+
+    for period, *figures in summary:
+        _, names, latitudes, longitudes, excess = zip(*(stock for stock in stocks if stock[0] == period))
+        source, sink, left, truck_km = len(names), len(names) + 1, list(excess), 0.0
+        change_km = np.full((sink + 1, sink + 1), np.inf)
+        for a, b in permutations(range(len(names)), 2):
+            km = great_circle_km((latitudes[a], longitudes[a]), (latitudes[b], longitudes[b]))
+            if excess[a] > 0 > excess[b] and km <= 30:
+                trucks = moves.pop((period, names[a], names[b]), 0)
+                left[a], left[b], truck_km = left[a] - trucks, left[b] + trucks, truck_km + trucks * km
+                change_km[a, b], change_km[b, a] = km, -km if trucks else np.inf
+        for a, (had, has) in enumerate(zip(excess, left)):
+            assert min(had, 0) <= has <= max(had, 0)
+            edge = (source, a) if had > 0 else (a, sink)
+            change_km[edge], change_km[edge[::-1]] = 0 if has else np.inf, 0 if has != had else np.inf
+        change_km += 1e-7
+        for via in range(sink + 1):
+            change_km = np.minimum(change_km, change_km[:, [via]] + change_km[via])
+        assert change_km[source, sink] == np.inf and change_km.diagonal().min() >= 0
+
+        spare, still_spare = (sum(trucks for trucks in stock if trucks > 0) for stock in (excess, left))
+        assert figures == [spare, spare - sum(excess), spare - still_spare, pytest.approx(truck_km)]
+    assert moves == {}

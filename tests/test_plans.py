@@ -13,9 +13,10 @@ from cargotide.operators.positions import valid_positions
 from cargotide.operators.windows import tally, with_fate
 from cargotide.plans import lateness, matching, service, tracks
 from cargotide.rules import WindowRule
+from cargotide.sources.folders import Folder
 from cargotide.sources.tables import LOCATION_MESSAGES, TOPIC_LOG, TRUCK_STATUSES
 from cargotide.sources.topics import STATUS_TOPIC, as_records
-from cargotide.sources.workspace import materialize, scratch_dir
+from cargotide.sources.workspace import materialize, scratch_dir, scratch_scope
 from cargotide.streaming.copies import thin_out_copies
 
 # The JVM interprets, and never compiles, a method with more bytecode than this.
@@ -89,6 +90,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    assert outside.count() == 3
+    assert inside and not any(Folder(spark, path).exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
