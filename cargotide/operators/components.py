@@ -3,7 +3,7 @@
 The edges are rewired, without changing what is connected, until each component is a star around its smallest
 node. The large-star and small-star steps are those of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014), which need a logarithmic number of passes and no node's whole neighbourhood in one place. Between
-them each task also contracts the edges that it holds, a bounded chunk at a time, which saves most of the passes.
+them each task also turns the edges that it holds into stars, a bounded chunk at a time, which saves most passes.
 """
 
 import sys
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     while True:
-        edges = materialize(edges.mapInPandas(lambda batches: _contract(batches, edges_per_chunk), edges.schema))
+        edges = materialize(edges.mapInPandas(lambda batches: _merge_chunks(batches, edges_per_chunk), edges.schema))
         if _is_star_forest(edges):
             break
         edges = _small_star(materialize(_large_star(edges)))
@@ -63,7 +63,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where(F.col("edges_if_high") > 1).isEmpty()
 
 
-def _contract(batches: Iterator[pd.DataFrame], edges_per_chunk: int) -> Iterator[pd.DataFrame]:
+def _merge_chunks(batches: Iterator[pd.DataFrame], edges_per_chunk: int) -> Iterator[pd.DataFrame]:
     held: list[pd.DataFrame] = []
     for batch in batches:
         for start in range(0, len(batch), edges_per_chunk):

@@ -7,10 +7,10 @@ from cargotide.functions.columns import sum_if
 from cargotide.functions.time import DAY_MS, MINUTE_MS, floor_to
 from cargotide.operators.feeds import flat_statuses
 from cargotide.operators.histories import city_moves, truck_histories, truck_runs
-from cargotide.operators.ordered import previous
+from cargotide.operators.ordered import OrderedGroups, following, previous
 from cargotide.results import JobResult
 from cargotide.sources.tables import CITIES, TRUCK_STATUSES, write_table
-from cargotide.sources.workspace import scratch_dir
+from cargotide.sources.workspace import materialize, scratch_dir
 
 
 def run_spell_history(spark: SparkSession, statuses_path: str, output_dir: str) -> JobResult:
@@ -37,14 +37,15 @@ def fleet_snapshots(spark: SparkSession, data_dir: str, expiry_minutes: int = 5)
     """The trucks present and available in each city at every full minute, by reports that have not expired."""
     statuses = flat_statuses(TRUCK_STATUSES.load(spark, data_dir), "truck_id", "ts_ms", "available", "city")
     next_minute = floor_to(F.col("ts_ms") + (MINUTE_MS - 1), MINUTE_MS)
-    shown_at = F.sequence("first_ms", F.col("first_ms") + (expiry_minutes - 1) * MINUTE_MS, F.lit(MINUTE_MS))
-    # Only a truck's last report before each minute can ever be shown, so the rest are dropped before it is copied.
+    # Only a truck's last report before each minute can ever be shown, so the others are dropped where they are read.
+    last_reports = statuses.groupBy("truck_id", next_minute.alias("from_ms")).agg(
+        F.max(F.struct("ts_ms", "seq", "city", "available")).alias("state")
+    )
+    until_ms = F.least("after.from_ms", F.col("from_ms") + expiry_minutes * MINUTE_MS)
     return (
-        statuses.groupBy("truck_id", next_minute.alias("first_ms"))
-        .agg(F.max(F.struct("ts_ms", "seq", "city", "available")).alias("state"))
-        .select("truck_id", "state", F.explode(shown_at).alias("snapshot_ms"))
-        .groupBy("truck_id", "snapshot_ms")
-        .agg(F.max("state").alias("state"))
+        OrderedGroups.regular(materialize(last_reports), ["truck_id"], "from_ms", MINUTE_MS)
+        .scan(after=following("from_ms"))
+        .rows.withColumn("snapshot_ms", F.explode(F.sequence("from_ms", until_ms - 1, F.lit(MINUTE_MS))))
         .groupBy("snapshot_ms", "state.city")
         .agg(F.count("*").alias("trucks"), F.count_if("state.available").alias("available_trucks"))
     )

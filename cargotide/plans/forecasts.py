@@ -23,6 +23,7 @@ from cargotide.operators.learning import (
     trailing_mean,
     with_estimate,
 )
+from cargotide.operators.ordered import OrderedGroups, following, previous
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult
 from cargotide.sources.folders import Folder
@@ -32,7 +33,6 @@ from cargotide.sources.workspace import materialize, scratch_dir
 # A city's features are its mean counts over these spans of minutes ago, and its count in the last quarter minute.
 SPANS = ((1, 1), (2, 2), (3, 5), (6, 10))
 LAST_QUARTER_MS = 45_000
-TRUCK_HISTORY_MINUTES = 3
 
 
 def run_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
@@ -56,7 +56,7 @@ def run_shortage_risk(spark: SparkSession, data_dir: str, output_dir: str) -> Jo
 
 
 def run_availability_prediction(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
-    """Logistic regression of a truck's next state on its present one and on how long that has lasted.
+    """Logistic regression of a truck's next state on its present one and on how often it was available lately.
 
     The baselines are the training share and the present state.
     """
@@ -64,31 +64,23 @@ def run_availability_prediction(spark: SparkSession, data_dir: str, output_dir:
         flat_statuses(TRUCK_STATUSES.load(spark, data_dir), "truck_id", "ts_ms", "available")
         .groupBy("truck_id", floor_to("ts_ms", MINUTE_MS).alias("minute_ms"))
         .agg(
-            F.max_by("available", F.struct("ts_ms", "seq")).cast("double").alias("state"),
+            F.max_by("available", F.struct("ts_ms", "seq")).cast("double").alias("now"),
             F.avg(F.col("available").cast("int")).alias("share"),
         )
     )
-
-    def mean_of(value: str, nearest: int, farthest: int) -> Column:
-        return F.avg(F.when(F.col("ago").between(nearest, farthest), F.col(value)))
-
-    # An example is put together in the minute that it predicts, in which its own minute is one minute ago.
-    now, share_now = mean_of("state", 1, 1), mean_of("share", 1, 1)
-    share_before = F.coalesce(mean_of("share", 2, TRUCK_HISTORY_MINUTES), share_now)
-    features = {
-        "now": now,
-        "share_if_available": now * share_now,
-        "share_if_busy": (1 - now) * share_now,
-        "share_before_if_available": now * share_before,
-        "share_before_if_busy": (1 - now) * share_before,
-    }
+    neighbours = OrderedGroups.regular(minutes, ["truck_id"], "minute_ms", MINUTE_MS).scan(
+        before=previous("share"), after=following("minute_ms", "now")
+    )
     examples = materialize(
-        seen_from_later_minutes(minutes, TRUCK_HISTORY_MINUTES)
-        .groupBy("truck_id", (F.col("minute_ms") - MINUTE_MS).alias("minute_ms"))
-        .agg(mean_of("state", 0, 0).alias("label"), *(value.alias(name) for name, value in features.items()))
-        .dropna(subset=["label", "now"])
+        neighbours.rows.where(F.col("after.minute_ms") == F.col("minute_ms") + MINUTE_MS).select(
+            *minutes.columns,
+            F.coalesce("before.share", "share").alias("share_before"),
+            F.col("after.now").alias("label"),
+        )
     )
-    return _classify("availability prediction", examples, list(features), "now", output_dir, {"unchanged": "now"})
+    # The shares of available reports get one weight for trucks that are available now and another for the busy ones.
+    features = ["now", *(f"{state} * {share}" for state in ("now", "(1 - now)") for share in ("share", "share_before"))]
+    return _classify("availability prediction", examples, features, "now", output_dir, {"unchanged": "now"})
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

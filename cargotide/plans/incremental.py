@@ -113,12 +113,12 @@ def run_status_merge(spark: SparkSession, statuses_path: str, table_dir: str, lo
 
 
 def run_demand_correction(
-    spark: SparkSession, tasks_path: str, table_dir: str, load: str, window: WindowRule = WindowRule()
+    spark: SparkSession, tasks_path: str, table_dir: str, window: WindowRule = WindowRule()
 ) -> JobResult:
-    """Store the on-time counts of one stored period of tasks, then merge in the tasks that came too late for them."""
+    """Start the demand table from a stored task feed: first its on-time counts, then the tasks that were late."""
     judged = with_fate(as_events(LOGISTIC_TASKS.read(spark, tasks_path), DEMAND), window)
-    merge_published_demand(final_counts(tally(judged), DEMAND), table_dir, f"{load}-on-time")
-    return merge_late_tasks(judged.where(has_fate(LATE)), table_dir, f"{load}-late")
+    merge_published_demand(final_counts(tally(judged), DEMAND), table_dir, "on-time")
+    return merge_late_tasks(judged.where(has_fate(LATE)), table_dir, "late")
 
 
 def split_by_arrival(feed: DataFrame, loads: int) -> list[DataFrame]:
@@ -147,7 +147,7 @@ def truck_state_upsert(spark: SparkSession, data_dir: str, loads: int = 2) -> Da
 
 def late_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand of each city and closed window as it was published and as the late tasks correct it."""
-    corrected = run_demand_correction(spark, LOGISTIC_TASKS.path(data_dir), scratch_dir(spark, "demand"), "all").table
+    corrected = run_demand_correction(spark, LOGISTIC_TASKS.path(data_dir), scratch_dir(spark, "demand")).table
     published = F.col("published_fleet")
     kind = F.when(published == F.col("required_fleet"), "unchanged").when(published == 0, "inserted")
     return corrected.withColumn("correction", kind.otherwise("updated"))

@@ -47,8 +47,8 @@ def counting_stage(feed: DataFrame, side: str, publish: Publisher, run: Run, win
         tallies.apply(batch_id, lambda before: _advance(before, events, window))
         figures = _figures(tallies.read(), tallies.read(back=1))
         if figures["emitted"]:
-            # Windows close in the order of their starts, so the start serves as the counts' order of arrival.
-            stamps = {"seq": F.col("window_start_ms"), "ts": F.timestamp_millis("ts_ms")}
+            # Windows close in the order of time, so a count's time also serves as its order of arrival.
+            stamps = {"seq": F.col("ts_ms"), "ts": F.timestamp_millis("ts_ms")}
             publish(final_counts(tallies.read(), side).withColumns(stamps), batch_id)
         return figures
 

@@ -34,6 +34,8 @@ STATE_SETTINGS = {
 PROGRESS_FOLDER = "progress"
 POLL_SECONDS = 1.0
 
+_STARTING = threading.Lock()
+
 # These figures describe a stage after a micro-batch. All others count rows of the micro-batch.
 _LEVELS = ("held", "clock_ms")
 
@@ -164,7 +166,7 @@ def _started(spark: SparkSession, stage: Stage, run: Run) -> Iterator[StreamingQ
     trigger = {"processingTime": run.trigger} if run.follow else {"availableNow": True}
     writer = stage.writer.trigger(**trigger).option("checkpointLocation", f"{run.state_dir}/{stage.name}/checkpoint")
     # A query copies the session's settings when it starts, so they need to be there only for that moment.
-    with ExitStack() as borrowed:
+    with _STARTING, ExitStack() as borrowed:
         for key, value in {**STATE_SETTINGS, **stage.settings}.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)

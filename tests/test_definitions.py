@@ -9,21 +9,14 @@ QUERIES = all_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert assert_as_defined(QUERIES[name](spark, data_dir), QUERIES[name], data_dir) > 0
+def test_a_query_gives_the_rows_of_its_definition(spark, data_root, awkward, tables, name, kind):
+    data_dir = {"sample": str(data_root / "sf0.01"), "awkward": awkward.dir, "empty": tables.dir}[kind]
+    compared = assert_as_defined(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+    assert compared > 0 or kind == "empty"
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward, name):
-    assert assert_as_defined(QUERIES[name](spark, awkward.dir), QUERIES[name], awkward.dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tables, name):
-    result = QUERIES[name](spark, tables.dir)
-    if name in DEFINED:
-        assert_as_defined(result, QUERIES[name], tables.dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_any_other_query_gives_no_rows_for_empty_tables(spark, tables, name):
+    assert QUERIES[name](spark, tables.dir).collect() == []

@@ -43,7 +43,7 @@ def test_a_failed_load_leaves_the_last_state_and_can_be_repeated(spark, tables,
 
 
 def test_late_tasks_count_once_under_whatever_name_they_come(spark, awkward, output_dir):
-    corrected = rows(incremental.run_demand_correction(spark, awkward.path("logistic_tasks"), output_dir, "all").table)
+    corrected = rows(incremental.run_demand_correction(spark, awkward.path("logistic_tasks"), output_dir).table)
     exported = lateness.late_records(spark, awkward.dir).where("side = 'demand'")
     assert exported.count() > 0
     assert rows(incremental.merge_late_tasks(exported, output_dir, "again").table) == corrected

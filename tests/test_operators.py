@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -79,6 +80,20 @@ def test_a_key_with_a_third_of_the_rows_at_one_time_is_spread_over_tasks(unmerge
     assert numbered.where(is_hot & (F.col("nth") != F.col("id") / 3 + 1)).isEmpty()
 
 
+def test_tasks_that_fail_midway_and_see_another_row_order_when_retried_change_nothing(spark):
+    def unreliable(batches):
+        first_attempt = TaskContext.get().attemptNumber() == 0
+        for batch in batches:
+            yield batch.sample(frac=1)
+            if first_attempt:
+                raise OSError("planned crash")
+
+    steady = spark.range(0, 2_000, 1, 4).withColumn("key", F.col("id") % 2)
+    groups = OrderedGroups.of(steady.mapInPandas(unreliable, steady.schema), ["key"], ["id"])
+    numbered = groups.scan(nth=ordered.running_count()).materialized().rows
+    assert rows(numbered, "id", "nth") == [(number, number // 2 + 1) for number in range(2_000)]
+
+
 def test_a_lookup_table_too_large_to_broadcast_is_joined_in_salted_pieces(unmerged, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     facts = unmerged.range(3_000).withColumn("key", F.least(F.col("id"), F.lit(2)))
@@ -125,7 +140,7 @@ def test_nearby_cities_are_found_across_longitude_180_and_at_the_pole(spark):
     assert rows(nearest, "n", "city") == [(n, near[n][0][1] if near[n] else None) for n in range(400)]
 
 
-@pytest.mark.parametrize("edges_per_chunk", [1, 1_000_000], ids=["joins alone", "with contraction"])
+@pytest.mark.parametrize("edges_per_chunk", [1, 1_000_000], ids=["joins alone", "with merging in tasks"])
 def test_components_of_long_chains_stars_and_cycles(spark, edges_per_chunk):
     nodes = random.Random(9).sample(range(-500, 500), 130)
     chain, star, cycle = nodes[:80], nodes[80:120], nodes[120:]
