@@ -205,7 +205,7 @@ def _publish(job: str, records: DataFrame, output_dir: str) -> JobResult:
         return {f"{topic}/{partition}": size for topic, partition, size in sorted(partitions)}
 
     new, before = records, {}
-    if Folder(spark, path).names():
+    if any(Folder(spark, path).names()):
         published = spark.read.schema(records.schema).parquet(path)
         new, before = records.join(published, ["topic", "log_offset"], "left_anti"), sizes(published)
     in_order = new.sortWithinPartitions("topic", "log_partition", "log_offset")

@@ -122,13 +122,16 @@ def connect(spark: SparkSession, properties: Mapping[str, str]) -> Broker:
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Records in the columns of Spark's Kafka sink. Those of a partition are sent by one task, in their order."""
+    """Records in the columns of Spark's Kafka sink. Those of a partition are sent by one task, in their order.
+
+    Kafka places the keyed ones itself, so that they land where any other producer of the same keys puts them.
+    """
     event_time = header(EVENT_TIME_HEADER, F.unix_millis("ts").cast("string"))
     return (
         records.repartition("log_partition")
         .sortWithinPartitions("log_partition", "log_offset")
         .select(
-            F.col("log_partition").alias("partition"),
+            F.when(F.isnull("msg_key"), F.col("log_partition")).alias("partition"),
             F.col("msg_key").alias("key"),
             F.col("msg_value").alias("value"),
             F.coalesce(F.array_append("headers", event_time), F.array(event_time)).alias("headers"),

@@ -28,12 +28,15 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries that Spark would read, so not those starting with ``_`` or ``.``."""
+    def names(self) -> Iterator[str]:
+        """The names of the entries that Spark would read, so not those that start with ``_`` or ``.``."""
         if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._entry()))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+            return
+        entries = self._files.listStatusIterator(self._entry())
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry in one step. It never replaces another entry."""

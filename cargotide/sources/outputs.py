@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from cargotide.sources.folders import Folder
 from cargotide.sources.tables import empty_table
 
-# A long run keeps this many of the versions it wrote, for readers that are still busy with an older one.
+# A stream keeps this many of the versions that it wrote, for readers that are still busy with an older one.
 KEPT_VERSIONS = 10
 
 
@@ -27,9 +27,9 @@ class _Output:
         self._folder = Folder(spark, path)
         self._folder.create()
 
-    def _publish(self, rows: DataFrame, name: str, inside: str = "") -> None:
+    def _publish(self, rows: DataFrame, name: str) -> None:
         draft = f"_draft-{uuid.uuid4().hex}"
-        rows.to(self._schema.toNullable()).write.parquet(f"{self._folder.path}/{draft}/{inside}")
+        rows.to(self._schema.toNullable()).write.parquet(f"{self._folder.path}/{draft}")
         self._folder.rename(draft, name)
 
     def _read(self, names: Iterable[str]) -> DataFrame:
@@ -65,12 +65,12 @@ class AppendedTable(_Output):
 
 
 class VersionedTable(_Output):
-    """A table that each load rewrites as ``<number>-<load>/rows``. The highest number is the current table."""
+    """A table that each load rewrites into a folder ``<number>-<load>``. The highest number is the current table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema)
-        self._versions = {unquote(name.partition("-")[2]): name for name in self._folder.names()}
-        self._written_here: deque[str] = deque()
+        self._versions = {unquote(name.partition("-")[2]): name for name in sorted(self._folder.names())}
+        self._own_batches: deque[str] = deque()
 
     @property
     def loads(self) -> list[str]:
@@ -79,17 +79,23 @@ class VersionedTable(_Output):
 
     def read(self, back: int = 0) -> DataFrame:
         """The table after the last complete load, or as it was ``back`` loads earlier; empty before the first."""
-        return self._read(f"{name}/rows" for name in islice(reversed(self._versions.values()), back, back + 1))
+        return self._read(islice(reversed(self._versions.values()), back, back + 1))
 
     def apply(self, load: int | str, change: Callable[[DataFrame], DataFrame]) -> bool:
-        """Store ``change(current table)`` as the next version. Returns False if ``load`` was applied before."""
-        load = str(load)
-        if load in self._versions:
+        """Store ``change(current table)`` as the next version. Returns False if ``load`` was applied before.
+
+        A load is a name, which is remembered for good, or the number of a micro-batch. Spark repeats only its last
+        micro-batch, so older versions of that kind are removed by the run that wrote them.
+        """
+        if str(load) in self._versions:
             return False
-        name = f"{len(self._versions):010d}-{quote(load, safe='')}"
-        self._publish(change(self.read()), name, "rows")
-        self._versions[load] = name
-        self._written_here.append(name)
-        if len(self._written_here) > KEPT_VERSIONS:
-            self._folder.remove(f"{self._written_here.popleft()}/rows")
+        last = next(reversed(self._versions.values()), None)
+        number = int(last.partition("-")[0]) + 1 if last else 0
+        name = f"{number:010d}-{quote(str(load), safe='')}"
+        self._publish(change(self.read()), name)
+        self._versions[str(load)] = name
+        if isinstance(load, int):
+            self._own_batches.append(str(load))
+            if len(self._own_batches) > KEPT_VERSIONS:
+                self._folder.remove(self._versions.pop(self._own_batches.popleft()))
         return True

@@ -42,7 +42,7 @@ class Table:
         A micro-batch takes every waiting file, because the files of a stored table overlap in arrival order.
         """
         stored = Folder(spark, path)
-        if not stored.names():
+        if not any(stored.names()):
             # Partition folders that appear only after the start must not add columns to the stream.
             return spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(path)
         declared = self._checked_schema(spark, path)

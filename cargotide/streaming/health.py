@@ -14,7 +14,7 @@ _PROGRESS = (
 
 
 def stream_health(spark: SparkSession, state_dir: str, growth_batches: int = 5) -> DataFrame:
-    """One row per stage of the job that uses ``state_dir``, whether it is running or not.
+    """One row per stage of the job that uses ``state_dir``, over the triggers that are on record there.
 
     ``clock_lag_ms`` is how far the stage's event time is behind that of the job's most advanced stage, and
     ``idle_inputs`` counts the inputs that had nothing new at its last trigger. ``held`` is its rows of state.

@@ -6,7 +6,7 @@ import json
 import logging
 import threading
 import uuid
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -32,6 +32,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 PROGRESS_FOLDER = "progress"
+KEPT_TRIGGERS = 1_000
 POLL_SECONDS = 1.0
 
 _STARTING = threading.Lock()
@@ -123,6 +124,7 @@ class _ProgressRecorder:
     def __init__(self, folder: Folder) -> None:
         self.totals: dict[str, Counter] = {}
         self._folder = folder
+        self._own_files: deque[str] = deque()
         self._last: dict[str, StreamingQueryProgress] = {}
 
     def record(self, stage: Stage, query: StreamingQuery) -> None:
@@ -131,7 +133,10 @@ class _ProgressRecorder:
             entry = _progress_entry(stage, json.loads(progress.json))
             totals.update(entry["rows"])
             log.info("progress: %s", entry)
-            self._folder.write_text(f"{stage.name}-{uuid.uuid4().hex}.json", json.dumps(entry))
+            self._own_files.append(f"{stage.name}-{uuid.uuid4().hex}.json")
+            self._folder.write_text(self._own_files[-1], json.dumps(entry))
+            if len(self._own_files) > KEPT_TRIGGERS:
+                self._folder.remove(self._own_files.popleft())
 
     def _new_triggers(self, name: str, query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
         """Of several idle triggers in a row, only the first says anything."""

@@ -58,17 +58,16 @@ def test_an_appended_load_is_stored_once(spark, output_dir):
     assert rows(spark.read.parquet(output_dir), "load", "id") == [(0, 0), (0, 1), (1, 0)]
 
 
-def test_a_run_prunes_only_old_versions_that_it_wrote_itself(spark, output_dir, monkeypatch):
+def test_a_run_prunes_only_old_batches_that_it_wrote_itself(spark, output_dir, monkeypatch):
     monkeypatch.setattr(outputs, "KEPT_VERSIONS", 2)
-    VersionedTable(spark, output_dir, "id bigint").apply("earlier", lambda _: spark.range(1))
-    table = VersionedTable(spark, output_dir, "id bigint")
-    for load in "abcd":
-        table.apply(load, lambda current: current.withColumn("id", F.col("id") + 1))
-    kept = sorted(path.parent.name.partition("-")[2] for path in Path(output_dir).glob("*/rows"))
-    assert kept == ["c", "d", "earlier"]
+    VersionedTable(spark, output_dir, "id bigint").apply(0, lambda _: spark.range(1))
+    for loads in (["named", 1, 2, 3, 4], [5]):
+        table = VersionedTable(spark, output_dir, "id bigint")
+        for load in loads:
+            table.apply(load, lambda current: current.withColumn("id", F.col("id") + 1))
     reopened = VersionedTable(spark, output_dir, "id bigint")
-    assert reopened.loads == ["earlier", *"abcd"]
-    assert (rows(reopened.read()), rows(reopened.read(back=1))) == ([(4,)], [(3,)])
+    assert reopened.loads == ["0", "named", "3", "4", "5"]
+    assert (rows(reopened.read()), rows(reopened.read(back=1))) == ([(6,)], [(5,)])
 
 
 def test_a_table_is_replaced_only_by_a_complete_rerun_and_never_deleted(spark, output_dir):
