@@ -117,3 +117,12 @@ def test_a_table_without_a_declared_column_or_type_is_refused(spark, tmp_path, t
     for read in (table.read, table.stream):
         with pytest.raises(SchemaMismatch, match=problem):
             read(spark, table.path(str(tmp_path)))
+
+
+def test_times_without_a_zone_are_read_as_utc_and_a_folder_without_files_as_empty(spark, tmp_path):
+    path = LOGISTIC_TASKS.path(str(tmp_path))
+    Path(path).mkdir()
+    assert rows(LOGISTIC_TASKS.read(spark, path)) == []
+    naive = pa.table({"seq": [1], "ts": pa.array([7_000], pa.timestamp("us")), "task_id": ["t"], "city": ["A"]})
+    pq.write_table(naive, f"{path}/part.parquet")
+    assert rows(LOGISTIC_TASKS.read(spark, path).select(F.unix_millis("ts"))) == [(7,)]
