@@ -12,9 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import fields, is_dataclass, replace
 from functools import partial
 
-from pyspark.sql import SparkSession
-
-from cargotide.catalog import Query, all_queries
+from cargotide.catalog import all_queries
 from cargotide.operators.feeds import DEMAND, SUPPLY
 from cargotide.plans import (
     backfill,
@@ -94,10 +92,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"cargotide {options.job}")
     with scratch_scope(spark):
         if options.job == "query":
-            result = _write_query(spark, options.function, arguments, options.output_dir)
+            name = options.function.__name__
+            result = JobResult(name, write_table(options.function(spark, **arguments), options.output_dir, name))
         else:
             result = options.function(spark=spark, **arguments)
-    print(json.dumps(result.figures))
+        print(json.dumps(result.figures or {"rows": result.table.count()}))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -114,11 +113,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _write_query(spark: SparkSession, query: Query, arguments: dict, output_dir: str) -> JobResult:
-    stored = write_table(query(spark, **arguments), output_dir, query.__name__)
-    return JobResult(query.__name__, stored, {"rows": stored.count()})
-
-
 def _description(function: Callable) -> dict[str, str]:
     text = inspect.getdoc(getattr(function, "func", function)).replace("``", "")
     return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}

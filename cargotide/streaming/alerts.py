@@ -7,7 +7,7 @@ count lies in a stretch of time that its city's supply covers, so its work stays
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotide.operators.feeds import SIDES, SUPPLY, is_usable_count, on_side, stream_counts
+from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, is_usable_count, on_side, stream_counts
 from cargotide.operators.matching import without_partner
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult, measure
@@ -33,16 +33,17 @@ def run_unserved_alerts(
 
     def decide(batch: DataFrame, batch_id: int) -> dict:
         is_new, time = F.isnotnull("is_new"), F.col("ts_ms")
+        (from_ms,) = waiting.read().agg(settled_before(is_usable_count(), match)).first()
         known = union_all([waiting.read(), batch.withColumn("is_new", F.lit(True))])
         figures = measure(
             known,
-            from_ms=settled_before(~is_new, match),
             until_ms=settled_before(is_usable_count(), match),
             consumed=F.count_if(is_new),
             rejected=F.count_if(~is_usable_count()),
+            late=F.count_if(is_usable_count() & on_side(DEMAND) & (time < from_ms)),
             clock_ms=F.max(F.when(is_usable_count(), time)),
         )
-        from_ms, until_ms = figures.pop("from_ms"), figures.pop("until_ms")
+        until_ms = figures.pop("until_ms")
         supply, demand = (known.where(is_usable_count() & on_side(side)) for side in SIDES)
         unserved = without_partner(demand.where((time >= from_ms) & (time < until_ms)), supply, match.tolerance_ms)
         alerts.add(unserved.withColumnRenamed("trucks", "required_fleet"), batch_id)

@@ -83,7 +83,8 @@ def run_task_dedup(
     tasks = LOGISTIC_TASKS.stream(spark, tasks_path).withColumns({"ts_ms": F.unix_millis("ts"), "verdict": verdict})
     complete = thin_out_copies(tasks.where(is_ok()), ["task_id", "ts_ms", "city"])
     requests = watermarked(complete, memory_ms).dropDuplicates(["task_id", EVENT_TIME, "city"])
-    both = union_all([requests.drop(EVENT_TIME), tasks.where(~is_ok())]).drop("ts_ms")
+    counted = tasks.observe("input", F.count(F.lit(1)).alias("consumed"), F.count_if(~is_ok()).alias("rejected"))
+    both = union_all([requests.drop(EVENT_TIME), counted.where(~is_ok())]).drop("ts_ms")
     return append_to_table(with_outcome(both), output_dir, "requests", run, [OUTCOME])
 
 

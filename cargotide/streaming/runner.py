@@ -184,13 +184,14 @@ def _started(spark: SparkSession, stage: Stage, run: Run) -> Iterator[StreamingQ
 
 
 def _progress_entry(stage: Stage, progress: dict) -> dict:
-    """Spark's account of one trigger, overruled by the stage's own figures where it has them."""
+    """Spark's account of one trigger, overruled by what the stage observed or counted itself."""
     figures = {
         "consumed": progress["numInputRows"],
-        "emitted": progress.get("observedMetrics", {}).get("output", {}).get("emitted", 0),
+        "emitted": 0,
         "late": sum(operator["numRowsDroppedByWatermark"] for operator in progress["stateOperators"]),
         "held": sum(operator["numRowsTotal"] for operator in progress["stateOperators"]),
         "clock_ms": newest_event_ms(progress),
+        **{name: value for taps in progress.get("observedMetrics", {}).values() for name, value in taps.items()},
         **stage.figures.pop(progress["batchId"] if _ran(progress) else None, {}),
     }
     return {

@@ -123,6 +123,10 @@ def test_unserved_demand_is_reported_once_and_only_when_certain(spark, tables, o
     assert alerts_at(26_001) == [("MISSED", 10_000)]
     assert alerts_at(99_000) == [("MISSED", 10_000)]
 
+    tables.add("demand_counts", [demand(10_000, "SERVED", 1)])
+    result = run_unserved_alerts(spark, *tables.paths(*FEEDS), output_dir, run)
+    assert (result.table.count(), result.figures["unserved_demand"]["late"]) == (1, 1)
+
 
 @pytest.mark.parametrize(
     "query",

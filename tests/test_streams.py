@@ -98,7 +98,9 @@ def test_copies_of_a_task_are_recognized_after_a_restart(spark, awkward, tables,
     for _ in tables.deliveries(awkward, [TASKS], 2):
         feeds.run_task_dedup(spark, tables.path(TASKS), output_dir, run)
     tables.add(TASKS, [{**row, "seq": row["seq"] + 10**13} for row in awkward.rows[TASKS]])
-    stored = feeds.run_task_dedup(spark, tables.path(TASKS), output_dir, run).table
+    result = feeds.run_task_dedup(spark, tables.path(TASKS), output_dir, run)
+    stored, figures = result.table, result.figures["requests"]
+    assert figures["consumed"] == len(awkward.rows[TASKS]) and figures["emitted"] == figures["rejected"] > 0
 
     complete = [row for row in tables.rows[TASKS] if None not in row.values()]
     request_of = {row["seq"]: (row["task_id"], floor(row["ts"]), row["city"]) for row in complete}
