@@ -43,9 +43,9 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 
 
 def computed_once(*columns: Column) -> Column:
-    """Select ``columns`` so that a later filter on them reads their values and does not compute them again.
+    """Select ``columns`` so that later filters and joins use their values and not their expressions.
 
-    Catalyst moves a filter below a projection by pasting the projected expressions into it, which repeats a
-    parse for each of its mentions. It leaves filters on a generator's output where they are.
+    Catalyst follows a condition below a projection by pasting the projected expressions into it, which repeats a
+    parse for each of its mentions. It does not look behind the output of a generator.
     """
     return F.inline(F.array(F.struct(*columns)))

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cargotide.functions.columns import as_column
+from cargotide.functions.columns import as_column, computed_once
 from cargotide.functions.time import floor_to
 from cargotide.operators.joins import shuffle_partitions
 from cargotide.sources.workspace import materialize
@@ -217,4 +217,5 @@ def _cut_large_groups(rows: DataFrame, keys: list[str], position: Column) -> Dat
         further = F.col("_slice") + (1 << bit)
         passed = F.get("_cuts", further - 1) <= F.col("_at")
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts", "_at")
+    # Pasted into one another, as Catalyst does to trace a join key, these steps would triple in size with each bit.
+    return sliced.select(*rows.columns, "_is_cut", computed_once(F.col("_slice")))

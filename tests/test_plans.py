@@ -2,6 +2,7 @@
 
 import io
 import re
+import time
 from contextlib import redirect_stdout
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargotide.operators.feeds import SUPPLY, load_events
+from cargotide.operators.ordered import OrderedGroups, running_count
 from cargotide.operators.positions import valid_positions
 from cargotide.operators.windows import tally, with_fate
 from cargotide.plans import lateness, matching, service, tracks
@@ -78,6 +80,17 @@ def test_frames_are_coded_in_the_jvm_by_methods_that_it_compiles(spark, data_dir
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(coded, "codegen")))) < JIT_LIMIT_BYTES
 
 
+def test_the_slices_of_a_large_cluster_are_planned_quickly(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4000")
+    feed = materialize(session.range(100_000).withColumn("key", F.lit(0)))
+    numbered = OrderedGroups.of(feed, ["key"], ["id"]).scan(nth=running_count()).rows
+    started = time.monotonic()
+    plan_of(numbered)
+    assert time.monotonic() - started < 10
+    assert numbered.where("nth <> id + 1").count() == 0
+
+
 def test_a_flood_of_copies_is_thinned_out_where_it_is_read(spark):
     flood = spark.range(0, 30_000, 1, 2).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
     thinned = thin_out_copies(flood, ["key"])
