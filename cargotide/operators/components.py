@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargotide.operators.joins import salted_join
 from cargotide.sources.workspace import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -28,6 +29,14 @@ def connected_components(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     ``component`` is the smallest of the nodes connected with it and ``size`` is their number.
     """
+    leaves = component_stars(links, edges_per_chunk)
+    sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    members = salted_join(leaves, sizes, ["component"], ["node"]).select("node", "component", "size")
+    return members.union(sizes.select("component", "component", "size"))
+
+
+def component_stars(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """``node, component`` for each node that ``links`` connect with a smaller one; ``component`` is the smallest."""
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
@@ -35,17 +44,14 @@ def connected_components(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while True:
         edges = materialize(edges.mapInPandas(lambda batches: _merge_chunks(batches, edges_per_chunk), edges.schema))
         if _is_star_forest(edges):
-            break
+            return edges.toDF("node", "component")
         edges = _small_star(materialize(_large_star(edges)))
-    sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    members = edges.join(sizes, "low").select("high", "low", "size").union(sizes.select("low", "low", "size"))
-    return members.toDF("node", "component", "size")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
     smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    moved = edges.join(smallest.withColumnRenamed("node", "low"), "low", "left")
+    moved = salted_join(edges, smallest.withColumnRenamed("node", "low"), ["low"], ["high"], "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 

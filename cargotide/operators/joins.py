@@ -1,68 +1,141 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from cargotide.sources.workspace import materialize
 
-MAX_BROADCAST_ROWS = 2_000_000
-LOOKUP_SALTS = 32
+MAX_BROADCAST_BYTES = 64 << 20
 PAIRS_PER_TASK = 1_000_000
-MAX_HEAVY_KEYS = 100_000
+SAMPLES_PER_TASK = 100
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@dataclass(frozen=True)
+class CrowdedKeys:
+    """The keys that hold more than one task's share of some rows, and over how many tasks to spread each.
+
+    There cannot be more such keys than shuffle partitions, which bounds their broadcast. They are found in a sample;
+    that decides only where rows go, never what comes of them. The object is false if no key is crowded.
+    """
+
+    _keys: tuple[str, ...]
+    _ways: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
+        """``rows`` is read twice, so materialize it if it is costly."""
+        spark = rows.sparkSession
+        total = rows.count()
+        if total <= SAMPLES_PER_TASK:
+            return cls(tuple(keys), None)
+        ways = (
+            rows.select(F.xxhash64(*keys).alias("_key"))
+            .sample(min(1.0, SAMPLES_PER_TASK * shuffle_partitions(spark) / total), seed=0)
+            .groupBy("_key")
+            .count()
+            .where(F.col("count") > SAMPLES_PER_TASK)
+            .select("_key", F.ceil(4 * F.col("count") / SAMPLES_PER_TASK).cast("int").alias("_ways"))
+            .toArrow()
+        )
+        return cls(tuple(keys), spark.createDataFrame(ways) if ways.num_rows else None)
+
+    def __bool__(self) -> bool:
+        return self._ways is not None
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``_ways``, the number of pieces of the row's key: more than 1 if it is crowded."""
+        if not self:
+            return rows.withColumn("_ways", F.lit(1))
+        found = rows.withColumn("_key", F.xxhash64(*self._keys)).join(F.broadcast(self._ways), "_key", "left")
+        return found.select(*rows.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
+
+    def divided(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Add ``_ways`` and ``_piece``, the one piece of its key that a row belongs to by its columns ``by``."""
+        return self.marked(rows).withColumn("_piece", F.pmod(F.hash(*by), "_ways"))
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Add ``_ways`` and ``_piece``, repeating a row for every piece of its key."""
+        return self.marked(rows).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a ``table`` that has few rows per key. A crowded key's ``rows`` go to several tasks."""
+    crowded = CrowdedKeys.of(rows, on)
+    if not crowded:
+        return rows.join(table, list(on), how)
+    # Keys are recognized by their hash, which depends on their type.
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
+    rows, table = crowded.divided(rows, salt_by).drop("_ways"), crowded.copied(table).drop("_ways")
+    return rows.join(table, [*on, "_piece"], how).drop("_piece")
+
+
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
     """Left join of many ``rows`` with a narrow ``table`` that has one row per key.
 
-    The table is computed and counted first. If it is small it is broadcast and ``rows`` are never shuffled.
-    Otherwise the rows of each key are spread over several tasks by their ``salt_by`` column.
+    The table is computed and measured first. If it is small it is broadcast and ``rows`` are never shuffled.
+    Otherwise the rows of a crowded key are spread over several tasks by their ``salt_by`` column.
     """
     table = materialize(table)
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(on), "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(LOOKUP_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    return _looked_up(rows, table, size_in_memory(table), on, [salt_by])
+
+
+def size_in_memory(table: DataFrame) -> int:
+    """About how many bytes the rows of ``table`` take once they are read."""
+    width = F.lit(8 + 8 * len(table.columns)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
+            width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return table.agg(F.sum(width)).collect()[0][0] or 0
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which the work of a key with very many matches is shared between tasks.
 
     Spark's own skew handling looks at the size of a join's input, so it misses a key whose modest input makes a
-    huge output. For the heaviest keys, the larger side is divided and the smaller side copied to each piece.
+    huge output. For every such key, the larger side is divided and the smaller side copied to each piece.
     """
     on = list(on)
-    spark = left.sparkSession
+    tasks = shuffle_partitions(left.sparkSession)
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
     lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
-    heavy = (
+    heavy = materialize(
         sides.groupBy(*on)
         .agg((lefts / PAIRS_PER_TASK * rights).alias("_tasks"), (lefts >= rights).alias("_divide_left"))
         .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"))
-        .limit(MAX_HEAVY_KEYS)
-        .toArrow()
     )
-    if not heavy.num_rows:
+    size = size_in_memory(heavy)
+    if not size:
         return left.join(right, on)
-    plan = F.broadcast(spark.createDataFrame(heavy))
-    ways = F.ceil(F.least(F.coalesce("_tasks", F.lit(1)), F.lit(shuffle_partitions(spark))))
+    ways = F.ceil(F.least(F.coalesce("_tasks", F.lit(1)), F.lit(tasks)))
 
     def in_pieces(side: DataFrame, divided: Column) -> DataFrame:
         one_piece = F.array(F.pmod(F.xxhash64(*side.columns), ways))
         pieces = F.when(divided, one_piece).otherwise(F.sequence(F.lit(0), ways - 1))
-        return side.join(plan, on, "left").select(*side.columns, F.explode(pieces).alias("_piece"))
+        planned = _looked_up(side, heavy, size, on, side.columns)
+        return planned.select(*side.columns, F.explode(pieces).alias("_piece"))
 
     # An explicit partition count keeps Spark from merging the pieces again because their input is small.
     divide_left = F.col("_divide_left")
     left, right = (
-        side.repartition(shuffle_partitions(spark), *on, "_piece")
+        side.repartition(tasks, *on, "_piece")
         for side in (in_pieces(left, divide_left), in_pieces(right, ~divide_left))
     )
     return left.join(right, [*on, "_piece"]).drop("_piece")
+
+
+def _looked_up(rows: DataFrame, table: DataFrame, size: int, on: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), "left")
+    return salted_join(rows, table, on, salt_by, "left")

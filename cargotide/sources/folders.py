@@ -19,6 +19,11 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for clients other than Hadoop."""
+        return self._files.makeQualified(self._entry()).toUri().toASCIIString()
+
     def create(self) -> None:
         self._files.mkdirs(self._entry())
 

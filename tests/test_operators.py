@@ -95,7 +95,7 @@ def test_tasks_that_fail_midway_and_see_another_row_order_when_retried_change_no
 
 
 def test_a_lookup_table_too_large_to_broadcast_is_joined_in_salted_pieces(unmerged, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
     facts = unmerged.range(3_000).withColumn("key", F.least(F.col("id"), F.lit(2)))
     table = unmerged.createDataFrame([(1, "one"), (2, "two")], "key bigint, name string")
     joined = joins.look_up(facts, table, ["key"], salt_by="id")
