@@ -109,10 +109,11 @@ class Network:
         padded = np.full(starts[-1], self.lexicon.end_id, ids.dtype)
         padded[ranges(starts[:-1] + overlap + 1, lengths)] = ids
         firsts = np.repeat(starts[:-1], windows) + ranges(0, windows) * stride
-        logs, rows = np.empty((len(firsts), stride)), TOKENS_PER_STEP // context
-        for at in range(0, len(firsts), rows):
-            batch = sliding_window_view(padded, context + 1)[firsts[at : at + rows]]
-            logs[at : at + rows] = self.log_probabilities(batch, overlap)
+        # The last batch is filled up, because a matrix product of another size would round differently.
+        rows = TOKENS_PER_STEP // context
+        batches = np.pad(firsts, (0, -len(firsts) % rows)).reshape(-1, rows)
+        every_window = sliding_window_view(padded, context + 1)
+        logs = np.concatenate([self.log_probabilities(every_window[batch], overlap) for batch in batches])[: len(firsts)]
         ends = offsets_of(windows * stride)
         logs.ravel()[ranges(ends[:-1] + lengths, windows * stride - lengths)] = 0
         return row_sums(logs.ravel(), ends) / math.log(10)

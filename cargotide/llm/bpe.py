@@ -9,7 +9,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain, islice
 from pathlib import Path
 from typing import Self
 
@@ -212,7 +212,8 @@ def _split_by_pattern(texts: pa.Array) -> Parts:
     apart[::TEXTS_PER_SEARCH] = True
     strings = as_binaries(data, offsets[apart]).view(pa.string()).to_numpy(zero_copy_only=False)
     matches = chain.from_iterable(map(regex.compile(PATTERN).findall, strings))
-    pieces = pa.chunked_array([pa.array(some) for some in batched(matches, 1 << 14)], pa.string()).combine_chunks()
+    portions = iter(lambda: list(islice(matches, 1 << 14)), [])
+    pieces = pa.chunked_array(map(pa.array, portions), pa.string()).combine_chunks()
     return Parts.of(pieces, np.searchsorted(as_bytes(pieces)[1], offsets))
 
 

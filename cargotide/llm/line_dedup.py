@@ -11,41 +11,26 @@ and has no verified match yet.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import computed_once
-from cargotide.llm.arrays import (
-    as_binaries,
-    as_bytes,
-    hash_words,
-    mix,
-    offsets_of,
-    parity_sketches,
-    ranges,
-    rows_of,
-    set_digests,
-)
 from cargotide.llm.corpus import Chunks, Columns, count_cells, identified, map_chunks, stored, texts_of
-from cargotide.llm.line_join import POSTING, PROBES, SEES_ONLY_PART, SKETCH_WORDS, WAITS, PostingLists, prefix_lengths
+from cargotide.llm.line_join import PROBES, WAITS, PrefixIndex, prefix_counters, search_lists, word_counters
 from cargotide.operators.joins import look_up, salted_join, shuffle_partitions
 
 POSTINGS_PER_TASK = 400_000
 FIRST_PASS_PARTNERS = 2
 FIRST_PASS_PATIENCE = 2_000
-# Word counts are kept as levels, this many to a doubling.
-LEVELS_PER_OCTAVE = 4
 
 _LINE = ["doc_id", "line"]
 _OTHER = ["other_id", "other_line"]
 _DIGEST = ["digest_a", "digest_b"]
+_DEALT = "task int, postings binary"
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, rarity_bits: int = 22) -> DataFrame:
@@ -76,11 +61,10 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, rarity_bits: int = 2
     if not 1 <= percent <= 100:
         raise ValueError("the similarity must be from 1 to 100 percent")
     texts = texts_of(identified(docs))
-    counts = count_cells(texts.select("text"), partial(_word_counters, rarity_bits), 1 << rarity_bits)
-    levels = np.ceil(LEVELS_PER_OCTAVE * np.log2(np.maximum(counts, 1, dtype=np.float32))).astype(np.uint8)
-    join = _Join(percent, rarity_bits, levels, POSTINGS_PER_TASK)
+    counts = count_cells(texts.select("text"), partial(word_counters, rarity_bits), 1 << rarity_bits)
+    index = PrefixIndex.of(counts, percent, POSTINGS_PER_TASK)
     schema = "doc_id long, line int, digest_a long, digest_b long, size int, sketch binary, prefix binary"
-    lines = stored(map_chunks(texts, join.describe_lines, schema))
+    lines = stored(map_chunks(texts, index.describe_lines, schema))
 
     first = F.min(F.struct(*_LINE, "size", "sketch", "prefix")).alias("first")
     sets = stored(lines.groupBy(*_DIGEST).agg(first, F.count("*").alias("n")).select("first.*", "n", *_DIGEST))
@@ -88,149 +72,34 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, rarity_bits: int = 2
     copies = look_up(lines.select(*_LINE, *_DIGEST), originals, _DIGEST, "doc_id")
     repeats = copies.where(F.col("original") < F.struct(*_LINE)).select(*_LINE)
 
-    candidates = stored(join.first_pass(sets))
+    postings = sets.agg(F.sum(F.col("size") * (100 - percent) / 100 + 1)).first()[0] or 0
+    tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(postings / POSTINGS_PER_TASK))
+    dealt = map_chunks(sets, partial(index.deal_to_own_piece, tasks), _DEALT)
+    candidates = _candidates(dealt, tasks, percent, FIRST_PASS_PARTNERS, FIRST_PASS_PATIENCE)
     matched = stored(_verified(candidates.where(F.col("other_id").isNotNull()), texts, percent))
     undecided = candidates.where(F.col("other_id").isNull()).join(matched, _LINE, "left_anti")
     undecided = stored(undecided.select(*_LINE, F.lit(True).alias("is_undecided")))
     if not undecided.isEmpty():
         probes = stored(look_up(sets, undecided, _LINE, "doc_id").where("is_undecided"))
-        repeats = repeats.union(_verified(stored(join.second_pass(probes, sets)), texts, percent))
+        repeats = repeats.union(_verified(_all_candidates(probes, sets, index, tasks), texts, percent))
     return repeats.union(matched)
 
 
-@dataclass(frozen=True)
-class _Join:
-    percent: int
-    rarity_bits: int
-    levels: np.ndarray
-    postings_per_task: int
-
-    def describe_lines(self, chunks: Chunks) -> Iterator[Columns]:
-        """The digest, size, sketch and rarest words of each line that has a word."""
-        for chunk in chunks:
-            data, offsets = as_bytes(pc.ascii_lower(chunk["text"]))
-            starts = np.union1d(offsets, np.flatnonzero(data == 0x0A) + 1)
-            words, word_offsets = hash_words(data, starts)
-            numbers, distinct = pd.factorize(words)
-            order = np.argsort(distinct)
-            order = order[np.argsort(self._levels_of(distinct[order] >> 32), kind="stable")]
-            rarity = np.empty_like(order)
-            rarity[order] = np.arange(len(order))
-            members = np.sort(rows_of(np.diff(word_offsets)) << 32 | rarity[numbers])
-            members = members[np.diff(members, prepend=-1) > 0]
-            sizes = np.diff(np.searchsorted(members, np.arange(len(starts)) << 32))
-            worded = np.flatnonzero(sizes)
-            words, sizes = distinct[order][members & 0xFFFFFFFF], sizes[worded]
-            rows = np.searchsorted(offsets, starts[worded], "right") - 1
-            set_offsets, lengths = offsets_of(sizes), prefix_lengths(sizes, self.percent)
-            prefixes = (words[ranges(set_offsets[:-1], lengths)] >> 32).astype("<u4")
-            yield [
-                chunk["doc_id"].take(rows),
-                worded - np.searchsorted(starts, offsets[rows]),
-                *set_digests(words, set_offsets),
-                sizes,
-                as_binaries(parity_sketches(words, sizes, SKETCH_WORDS).ravel(), np.arange(len(rows) + 1) * SKETCH_WORDS),
-                as_binaries(prefixes, offsets_of(lengths)),
-            ]
-
-    def first_pass(self, sets: DataFrame) -> DataFrame:
-        """The list of a frequent word is divided into pieces, and a line sees only its own piece."""
-
-        def deal(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            postings, ways, lots = self._postings(chunk)
-            postings["role"] = PROBES | SEES_ONLY_PART * (ways > 1)
-            return postings, lots % ways
-
-        tasks = self._tasks(sets)
-        return self._candidates(self._dealt(sets, deal, tasks), tasks, FIRST_PASS_PARTNERS, FIRST_PASS_PATIENCE)
-
-    def second_pass(self, probes: DataFrame, sets: DataFrame) -> DataFrame:
-        """Every piece of a word's probes meets every piece of its list. Lists that nothing probes are not sent."""
-        wanted = count_cells(probes, lambda chunk: self._counters(_tokens(chunk)[0]), len(self.levels))
-        probe_ways = -(-wanted // self.postings_per_task)
-        probe_ways = probe_ways.astype(np.min_scalar_type(probe_ways.max()))
-
-        def deal(role: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            postings, down, lots = self._postings(chunk)
-            postings["role"] = role
-            across = probe_ways[self._counters(postings["token"])].astype(np.int64)
-            rows = rows_of(down if role == PROBES else across)
-            if role == PROBES:
-                return postings.take(rows), lots[rows] % across[rows] * down[rows] + ranges(0, down)
-            return postings.take(rows), ranges(0, across) * down[rows] + lots[rows] % down[rows]
-
-        tasks = self._tasks(sets)
-        dealt = self._dealt(probes, partial(deal, PROBES), tasks).union(self._dealt(sets, partial(deal, WAITS), tasks))
-        return self._candidates(dealt, tasks, math.inf, math.inf)
-
-    def _counters(self, tokens: np.ndarray) -> np.ndarray:
-        return (tokens >> (32 - self.rarity_bits)).astype(np.int64)
-
-    def _levels_of(self, tokens: np.ndarray) -> np.ndarray:
-        return self.levels.take(self._counters(tokens))
-
-    def _tasks(self, sets: DataFrame) -> int:
-        tokens = sets.agg(F.sum(F.col("size") * (100 - self.percent) / 100 + 1)).first()[0] or 0
-        return max(shuffle_partitions(sets.sparkSession), math.ceil(tokens / self.postings_per_task))
-
-    def _postings(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The postings of words that occur more than once, the pieces that each list needs, and a lot for each line."""
-        tokens, lengths = _tokens(chunk)
-        levels = self._levels_of(tokens)
-        lines = np.zeros(chunk.num_rows, POSTING)
-        for name in ("doc_id", "line", "size"):
-            lines[name] = chunk[name].to_numpy()
-        lines["sketch"] = as_bytes(chunk["sketch"])[0].view("<u8").reshape(-1, SKETCH_WORDS)
-        shared = np.flatnonzero(levels)
-        rows = rows_of(lengths)[shared]
-        postings = lines.take(rows)
-        postings["token"], postings["position"] = tokens[shared], ranges(0, lengths)[shared]
-        ways = np.ceil(np.exp2(np.arange(256) / LEVELS_PER_OCTAVE) / self.postings_per_task)
-        return postings, ways[levels[shared]].astype(np.int64), chunk["digest_a"].to_numpy()[rows]
-
-    @staticmethod
-    def _dealt(sets: DataFrame, deal, tasks: int) -> DataFrame:
-        """``task, postings``. The postings of a chunk for one task travel as one value: rows would cost far more."""
-
-        def pack(chunks: Chunks) -> Iterator[Columns]:
-            for postings, tiles in map(deal, chunks):
-                # Each tile of a word becomes a word of its own, so that tiles in one task stay apart.
-                postings["token"] += (tiles * 0x9E3779B1).astype(np.uint32)
-                targets = (mix(postings["token"].astype(np.uint64)) % tasks).astype(np.min_scalar_type(tasks))
-                counts = np.bincount(targets)
-                in_order = postings.take(np.argsort(targets, kind="stable")).view(np.uint8)
-                yield [np.flatnonzero(counts), as_binaries(in_order, offsets_of(counts[counts > 0]) * POSTING.itemsize)]
-
-        return map_chunks(sets.select(*_LINE, "size", "sketch", "prefix", "digest_a"), pack, "task int, postings binary")
-
-    def _candidates(self, dealt: DataFrame, tasks: int, enough: float, patience: float) -> DataFrame:
-        """Pairs of a line and an earlier one. A row without the other line marks a search that is unfinished."""
-        percent = self.percent
-
-        def search(chunks: Chunks) -> Iterator[Columns]:
-            packed = [as_bytes(chunk["postings"])[0] for chunk in chunks]
-            if not packed:
-                return
-            lists = PostingLists(np.concatenate(packed).view(POSTING), percent)
-            for probes, others in lists.partners(enough, patience):
-                one, other = lists.postings.take(probes), lists.postings.take(others)
-                yield [one["doc_id"], one["line"], other["doc_id"], other["line"], lists.tokens_needed(probes, others)]
-            left = lists.postings[lists.unfinished]
-            yield [left["doc_id"], left["line"], pa.nulls(len(left)), pa.nulls(len(left)), np.zeros(len(left), int)]
-
-        schema = "doc_id long, line int, other_id long, other_line int, needed int"
-        found = map_chunks(dealt.repartitionById(tasks, "task"), search, schema)
-        return found.groupBy(*_LINE, *_OTHER, "needed").count().where("count >= needed").select(*_LINE, *_OTHER)
-
-
-def _word_counters(rarity_bits: int, chunk: pa.RecordBatch) -> np.ndarray:
-    return (hash_words(*as_bytes(pc.ascii_lower(chunk["text"])))[0] >> (64 - rarity_bits)).view(np.int64)
+def _all_candidates(probes: DataFrame, sets: DataFrame, index: PrefixIndex, tasks: int) -> DataFrame:
+    pieces = -(-count_cells(probes, partial(prefix_counters, index.bits), 1 << index.bits) // index.piece_size)
+    pieces = pieces.astype(np.min_scalar_type(pieces.max()))
+    probing, waiting = (
+        map_chunks(lines, partial(index.deal_to_grid, role, pieces, tasks), _DEALT)
+        for lines, role in ((probes, PROBES), (sets, WAITS))
+    )
+    return _candidates(probing.union(waiting), tasks, index.percent, math.inf, math.inf)
 
 
-def _tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The prefix tokens of a chunk's lines, and their number for each line."""
-    data, offsets = as_bytes(chunk["prefix"])
-    return data.view("<u4"), np.diff(offsets) // 4
+def _candidates(dealt: DataFrame, tasks: int, percent: int, enough: float, patience: float) -> DataFrame:
+    """Pairs of a line and an earlier one. A row without the earlier line marks a search that is unfinished."""
+    schema = "doc_id long, line int, other_id long, other_line int, needed int"
+    found = map_chunks(dealt.repartitionById(tasks, "task"), partial(search_lists, percent, enough, patience), schema)
+    return stored(found.groupBy(*_LINE, *_OTHER, "needed").count().where("count >= needed").select(*_LINE, *_OTHER))
 
 
 def _with_line_numbers(texts: DataFrame, lines: DataFrame) -> DataFrame:

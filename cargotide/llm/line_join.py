@@ -1,4 +1,4 @@
-"""The part of the set-similarity join of lines that runs inside a task: filtering the pairs of shared prefix tokens.
+"""The steps of the set-similarity join of lines that run inside tasks: making prefixes, and filtering their pairs.
 
 The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Two sets that
 must share ``overlap`` tokens have their k-th common token within the first ``size - overlap + k`` of both. Long lines
@@ -6,10 +6,30 @@ meet by chance too often, so they must show one common token more for every ``TO
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cargotide.llm.arrays import (
+    as_binaries,
+    as_bytes,
+    hash_words,
+    mix,
+    offsets_of,
+    parity_sketches,
+    ranges,
+    rows_of,
+    set_digests,
+)
+from cargotide.llm.corpus import Chunks, Columns
 
 TOKENS_PER_EXTRA = 100
+# Word counts are kept as levels, this many to a doubling.
+LEVELS_PER_OCTAVE = 4
 SKETCH_WORDS = 2
 
 # One prefix token of one line. Any posting can be found; its role says whether it also looks for partners.
@@ -27,8 +47,114 @@ POSTING = np.dtype(
 WAITS, PROBES, SEES_ONLY_PART = 0, 1, 2
 
 
-def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
-    return np.minimum(sizes, sizes - _divide_up(sizes * percent, 100) + 1 + sizes // TOKENS_PER_EXTRA)
+def word_counters(bits: int, chunk: pa.RecordBatch) -> np.ndarray:
+    """Which of ``2 ** bits`` counters each word of the texts belongs to."""
+    return _counters(hash_words(*as_bytes(pc.ascii_lower(chunk["text"])))[0] >> 32, bits)
+
+
+def prefix_counters(bits: int, chunk: pa.RecordBatch) -> np.ndarray:
+    """The same for the tokens of the lines' prefixes."""
+    return _counters(as_bytes(chunk["prefix"])[0].view("<u4"), bits)
+
+
+@dataclass(frozen=True)
+class PrefixIndex:
+    """An order of the words by rarity, and the size up to which the list of one word stays in one piece."""
+
+    percent: int
+    levels: np.ndarray
+    piece_size: int
+
+    @classmethod
+    def of(cls, word_counts: np.ndarray, percent: int, piece_size: int) -> Self:
+        octaves = np.log2(np.maximum(word_counts, 1, dtype=np.float32))
+        return cls(percent, np.ceil(LEVELS_PER_OCTAVE * octaves).astype(np.uint8), piece_size)
+
+    @property
+    def bits(self) -> int:
+        return len(self.levels).bit_length() - 1
+
+    def describe_lines(self, chunks: Chunks) -> Iterator[Columns]:
+        """The id, number, digest, size, sketch and prefix of each line that has a word."""
+        for chunk in chunks:
+            data, offsets = as_bytes(pc.ascii_lower(chunk["text"]))
+            starts = np.union1d(offsets, np.flatnonzero(data == 0x0A) + 1)
+            words, sizes = self._rarest_first(*hash_words(data, starts))
+            worded = np.flatnonzero(sizes)
+            sizes, rows = sizes[worded], np.searchsorted(offsets, starts[worded], "right") - 1
+            lengths = np.minimum(sizes, sizes - _divide_up(sizes * self.percent, 100) + 1 + sizes // TOKENS_PER_EXTRA)
+            prefixes = (words[ranges(offsets_of(sizes)[:-1], lengths)] >> 32).astype("<u4")
+            sketches = parity_sketches(words, sizes, SKETCH_WORDS).ravel()
+            yield [
+                chunk["doc_id"].take(rows),
+                worded - np.searchsorted(starts, offsets[rows]),
+                *set_digests(words, offsets_of(sizes)),
+                sizes,
+                as_binaries(sketches, np.arange(len(rows) + 1) * SKETCH_WORDS),
+                as_binaries(prefixes, offsets_of(lengths)),
+            ]
+
+    def deal_to_own_piece(self, tasks: int, chunks: Chunks) -> Iterator[Columns]:
+        """Every line probes and can be found, but of a list in several pieces it sees only its own."""
+        for postings, pieces, lots in map(self._postings, chunks):
+            postings["role"] = PROBES | SEES_ONLY_PART * (pieces > 1)
+            yield _packed(postings, lots % pieces, tasks)
+
+    def deal_to_grid(self, role: int, probe_pieces: np.ndarray, tasks: int, chunks: Chunks) -> Iterator[Columns]:
+        """Each piece of a word's probes meets each piece of its list. A list that nothing probes is not sent."""
+        for postings, down, lots in map(self._postings, chunks):
+            postings["role"] = role
+            across = probe_pieces[_counters(postings["token"], self.bits)].astype(np.int64)
+            copies = rows_of(down if role == PROBES else across)
+            if role == PROBES:
+                column, row = lots[copies] % across[copies], ranges(0, down)
+            else:
+                column, row = ranges(0, across), lots[copies] % down[copies]
+            yield _packed(postings.take(copies), column * down[copies] + row, tasks)
+
+    def _rarest_first(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct words of each line by level and then by hash, and their number."""
+        numbers, distinct = pd.factorize(words)
+        order = np.argsort(distinct)
+        order = order[np.argsort(self.levels.take(_counters(distinct[order] >> 32, self.bits)), kind="stable")]
+        rarity = np.empty_like(order)
+        rarity[order] = np.arange(len(order))
+        members = np.sort(rows_of(np.diff(offsets)) << 32 | rarity[numbers])
+        members = members[np.diff(members, prepend=-1) > 0]
+        return distinct[order][members & 0xFFFFFFFF], np.diff(np.searchsorted(members, np.arange(len(offsets)) << 32))
+
+    def _postings(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The postings of words that occur more than once, the pieces that each list needs, and each line's lot."""
+        data, offsets = as_bytes(chunk["prefix"])
+        tokens, lengths = data.view("<u4"), np.diff(offsets) // 4
+        levels = self.levels.take(_counters(tokens, self.bits))
+        lines = np.zeros(chunk.num_rows, POSTING)
+        for name in ("doc_id", "line", "size"):
+            lines[name] = chunk[name].to_numpy()
+        lines["sketch"] = as_bytes(chunk["sketch"])[0].view("<u8").reshape(-1, SKETCH_WORDS)
+        shared = np.flatnonzero(levels)
+        rows = rows_of(lengths)[shared]
+        postings = lines.take(rows)
+        postings["token"], postings["position"] = tokens[shared], ranges(0, lengths)[shared]
+        pieces = np.ceil(np.exp2(np.arange(256) / LEVELS_PER_OCTAVE) / self.piece_size)
+        return postings, pieces[levels[shared]].astype(np.int64), chunk["digest_a"].to_numpy()[rows]
+
+
+def search_lists(percent: int, enough: float, patience: float, chunks: Chunks) -> Iterator[Columns]:
+    """A line, an earlier one and the tokens that they need, once for each list in which the two pass the filters.
+
+    A row without the earlier line marks a search that is unfinished.
+    """
+    packed = [as_bytes(chunk["postings"])[0] for chunk in chunks]
+    if not packed:
+        return
+    lists = PostingLists(np.concatenate(packed).view(POSTING), percent)
+    if found := list(lists.partners(enough, patience)):
+        probes, others = map(np.concatenate, zip(*found))
+        one, other = lists.postings.take(probes), lists.postings.take(others)
+        yield [one["doc_id"], one["line"], other["doc_id"], other["line"], lists.tokens_needed(probes, others)]
+    left = lists.postings[lists.unfinished]
+    yield [left["doc_id"], left["line"], pa.nulls(len(left)), pa.nulls(len(left)), np.zeros(len(left), int)]
 
 
 class PostingLists:
@@ -88,5 +214,20 @@ class PostingLists:
         return near[in_reach & np.where(same_text, other["line"] < one["line"], other["doc_id"] < one["doc_id"])]
 
 
+def _packed(postings: np.ndarray, tiles: np.ndarray, tasks: int) -> Columns:
+    """``task, postings``. A chunk's postings for one task travel as one value, since rows would cost far more."""
+    # Each tile of a word becomes a word of its own, so that tiles stay apart even in one task.
+    postings["token"] += (tiles * 0x9E3779B1).astype(np.uint32)
+    targets = (mix(postings["token"].astype(np.uint64)) % tasks).astype(np.min_scalar_type(tasks))
+    counts = np.bincount(targets)
+    in_order = postings.take(np.argsort(targets, kind="stable")).view(np.uint8)
+    return [np.flatnonzero(counts), as_binaries(in_order, offsets_of(counts[counts > 0]) * POSTING.itemsize)]
+
+
+def _counters(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """A token is the upper half of a word's hash, and its counter the upper ``bits`` of that."""
+    return (tokens >> (32 - bits)).astype(np.int64)
+
+
 def _divide_up(dividend: np.ndarray, divisor: int) -> np.ndarray:
     return -(-dividend // divisor)
