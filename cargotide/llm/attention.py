@@ -113,8 +113,8 @@ class Network:
         rows = TOKENS_PER_STEP // context
         batches = np.pad(firsts, (0, -len(firsts) % rows)).reshape(-1, rows)
         every_window = sliding_window_view(padded, context + 1)
-        logs = np.concatenate([self.log_probabilities(every_window[batch], overlap) for batch in batches])[: len(firsts)]
-        ends = offsets_of(windows * stride)
+        logs = np.concatenate([self.log_probabilities(every_window[batch], overlap) for batch in batches])
+        logs, ends = logs[: len(firsts)], offsets_of(windows * stride)
         logs.ravel()[ranges(ends[:-1] + lengths, windows * stride - lengths)] = 0
         return row_sums(logs.ravel(), ends) / math.log(10)
 
@@ -126,7 +126,7 @@ class Network:
         return self.lexicon.log_unigram.take(targets) + np.log(boost).reshape(targets.shape)
 
     def learn(self, stream: np.ndarray, rates: tuple[float, float], seed: int) -> None:
-        """Go once over every token of ``stream`` with Adam, in shuffled windows, as the rate moves between ``rates``."""
+        """Go once over every token of ``stream`` with Adam, in shuffled windows, at a rate between ``rates``."""
         context, rows = self.shape.context, TOKENS_PER_STEP // self.shape.context
         padded = np.pad(stream, (1, -len(stream) % context), constant_values=self.lexicon.end_id)
         windows = sliding_window_view(padded, context + 1)[::context]

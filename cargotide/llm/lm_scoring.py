@@ -70,8 +70,9 @@ def score_documents(
     documents = table.where(F.col("doc.n_tokens").isNotNull()).select("stretch", "doc.*")
     words = table.where(F.col("word.number").isNotNull()).select("stretch", "word.*")
     network = train_network(documents.where(~F.col("held_out")), vocabulary.size, shape, training)
-    scored = _with_base_scores(documents, words, network)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+    return _with_base_scores(documents, words, network).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    )
 
 
 def train_network(documents: DataFrame, end_id: int, shape: Shape, training: Training) -> Network:

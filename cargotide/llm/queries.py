@@ -43,7 +43,8 @@ def stratified_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> D
     )
     # Every shard changes when one is added, so no row has a place of its own in a grown layout.
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(sized, shards).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+    placed = assign_shards(sized, shards)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,9 @@ def test_mixtures_are_recovered_and_a_stray_word_adds_no_language(spark, labelle
     wanted = [{"aa": 1}, {"bb": 700, "aa": 300}, {"cc": 100, "aa": 60, "bb": 40}, {"cc": 300_000, "bb": 100_000}]
     texts = [" ".join(prose(50, words, lang) for lang, words in mixture.items()) for mixture in wanted]
     texts[0] = f"{prose(51, 2_000).upper()} {prose(52, 1, 'bb')}"
-    found = rows(identify_languages(documents(spark, enumerate(texts)), fit_profiles(labelled)), "doc.doc_id", "mixture")
+    found = rows(
+        identify_languages(documents(spark, enumerate(texts)), fit_profiles(labelled)), "doc.doc_id", "mixture"
+    )
     for (_, mixture), words in zip(found, wanted, strict=True):
         assert [lang for lang, _ in mixture] == list(words)
         assert dict(mixture) == pytest.approx({lang: n / sum(words.values()) for lang, n in words.items()}, abs=0.02)

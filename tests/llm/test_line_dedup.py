@@ -1,6 +1,7 @@
 """Line deduplication against comparing every line with every earlier one."""
 
 import random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from cargotide.llm import line_dedup, queries
 from cargotide.llm.arrays import as_bytes, hash_words
 from cargotide.llm.line_dedup import remove_repeated_lines
+from cargotide.llm.line_join import PrefixIndex
 from tests.comparison import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, altered, documents, lowered, numbered, prose, words_in
 
@@ -52,8 +54,8 @@ def test_lines_of_all_lengths_around_the_threshold(spark, percent):
 
 def test_nothing_is_lost_if_lists_are_split_searches_stop_early_and_counters_collide(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "FIRST_PASS_PATIENCE", 2)
-    whole = line_dedup.PrefixIndex.of
-    monkeypatch.setattr(line_dedup, "PrefixIndex", type("Split", (), {"of": lambda counts, p, _: whole(counts, p, 500)}))
+    in_small_pieces = SimpleNamespace(of=lambda counts, percent, _: PrefixIndex.of(counts, percent, 500))
+    monkeypatch.setattr(line_dedup, "PrefixIndex", in_small_pieces)
     table = awkward_corpus()
     assert rows(remove_repeated_lines(documents(spark, table), rarity_bits=8)) == brute_force(table)
 

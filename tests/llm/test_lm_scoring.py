@@ -85,7 +85,9 @@ def test_the_baseline_is_exact_and_the_network_learns_word_order(spark, vocabula
     assert_same_rows([row[:6] for row in found], expected)
     per_token = {doc_id: score / n_subwords for doc_id, *_, score, n_subwords in found}
     assert 0 > per_token[-1] > -0.4 and per_token[-2] < 2 * per_token[-1] and per_token[-3] < per_token[-2]
-    assert_same_rows(rows(score_documents(docs.repartition(2), vocabulary, F.col("doc_id") < 0, training=training)), found)
+    assert_same_rows(
+        rows(score_documents(docs.repartition(2), vocabulary, F.col("doc_id") < 0, training=training)), found
+    )
 
 
 def test_without_training_rows_all_ids_are_equally_likely(spark, vocabulary):

@@ -48,9 +48,9 @@ def test_the_plan_from_a_histogram_equals_packing_piece_by_piece():
         lengths = draw.choices(choices, k=draw.randint(0, 80))
         plan = plan_packing(Counter(lengths), capacity)
         placed = [
-            (run.first_sequence + n // run.per_sequence, run.first_offset + n % run.per_sequence * run.length, run.length)
-            for run in plan
-            for n in range(run.pieces)
+            (sequence + n // each, offset + n % each * length, length)
+            for length, _, pieces, sequence, each, offset in plan
+            for n in range(pieces)
         ]
         ranks = sorted((run.length, run.first_rank + n) for run in plan for n in range(run.pieces))
         assert ranks == sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))

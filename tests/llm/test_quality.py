@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cargotide.llm.corpus import DOCUMENTS, LABELS
 from cargotide.llm.quality import fit_log_ratios, judge_quality

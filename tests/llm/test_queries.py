@@ -46,9 +46,10 @@ def test_each_stage_of_the_pipeline_drops_its_own_kind_of_fault(spark, tmp_path)
     spam = [(100 + n, prose(100 + n, 80).replace(" ", "$$$ "), "aa") for n in range(5)]
     short = list(enumerate(ODD_TEXTS, 110))
     babel = (120, " ".join(prose(120, 40, lang) for lang in SYLLABLES), None)
-    copy, near_copy, nameless = (130, clean[0][1].upper(), "aa"), (140, altered(clean[3][1], 1, 1)), (None, prose(7, 99))
+    copy, near_copy = (130, clean[0][1].upper(), "aa"), (140, altered(clean[3][1], 1, 1))
+    nameless = (None, prose(7, 99))
     docs = documents(spark, [*clean, *spam, *short, babel, copy, near_copy, nameless, clean[1]])
-    write_labels(spark, str(tmp_path), [(n, 1, n % 2 or None) for n in range(0, 60, 2)] + [(100, 0, 0), (None, 1, 0)] * 2)
+    write_labels(spark, str(tmp_path), [(n, 1, None) for n in range(0, 60, 2)] + [(100, 0, 0), (None, 1, 0)] * 2)
 
     dropped, original, columns = {}, set(rows(docs, "doc_id", "text", "lang")), docs.columns
     *filters, (_, pack) = corpus_pipeline.STAGES

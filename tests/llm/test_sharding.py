@@ -25,7 +25,9 @@ def test_every_shard_has_the_mixture_however_the_input_is_partitioned(spark):
     placed = rows(assign_shards(docs, 10), "shard", "slot", "source", "doc_id")
     assert_even_and_gapless([row[:2] for row in placed], 10)
     found = Counter((shard, source) for shard, _, source, _ in placed)
-    assert all(abs(found[shard, name] - size / 10) <= 2 for shard in range(10) for name, size in Counter(SOURCES).items())
+    assert all(
+        abs(found[shard, name] - size / 10) <= 2 for shard in range(10) for name, size in Counter(SOURCES).items()
+    )
     assert rows(assign_shards(docs.repartition(5), 10), "shard", "slot", "source", "doc_id") == placed
     reseeded = rows(assign_shards(docs, 10, seed=1), "shard", "slot", "source", "doc_id")
     assert len(set(reseeded) & set(placed)) < 30
