@@ -1,4 +1,4 @@
-"""Avro's binary forms of strings, ints, doubles and booleans, as built-in Spark expressions.
+"""Avro's binary forms of strings, numbers and booleans, as built-in Spark expressions.
 
 ``to_avro`` and ``from_avro`` need a package that is not part of Spark, and ``from_avro`` lets through bytes left
 over, invalid UTF-8 and stray booleans, all of which ingest has to quarantine.
@@ -20,6 +20,7 @@ _SIGN_BIT = -(1 << 63)
 # A 32-bit number takes up to five bytes of seven bits each. A writer may pad it with zero bits to ten bytes.
 _VARINT_BYTES = 5
 _VARINT_HEX = r"\A(?:(?:[89A-F].){0,4}[0-7].|(?:[89A-F].){5}(?:80){0,4}00)"
+_LONG_VARINT_HEX = r"\A(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
 
 
 def write_int(value: Column) -> Column:
@@ -54,17 +55,19 @@ def write_double(value: Column) -> Column:
     return _reversed(F.unhex(F.lpad(F.hex(signed), 16, "0")))
 
 
-def leading_varint(data: Column) -> Column:
-    """The varint that ``data`` starts with, as hex text; null if it is cut off or too large."""
-    return F.regexp_substr(F.hex(F.substring(data, 1, 2 * _VARINT_BYTES)), F.lit(_VARINT_HEX))
+def leading_varint(data: Column, wide: bool = False) -> Column:
+    """The varint that ``data`` starts with, as hex text; null if cut off or too large. ``wide`` allows 64 bits."""
+    pattern = _LONG_VARINT_HEX if wide else _VARINT_HEX
+    return F.regexp_substr(F.hex(F.substring(data, 1, 2 * _VARINT_BYTES)), F.lit(pattern))
 
 
-def read_varint(varint: Column) -> Column:
+def read_varint(varint: Column, wide: bool = False) -> Column:
     """The signed number in a result of :func:`leading_varint`."""
-    packed = F.conv(F.rpad(varint, 2 * _VARINT_BYTES, "0"), 16, 10).cast("long")
-    groups = (F.shiftright(packed, 8 * shift).bitwiseAND(0x7F) for shift in reversed(range(_VARINT_BYTES)))
-    zigzag = reduce(add, (F.shiftleft(group, 7 * place) for place, group in enumerate(groups)))
-    return F.shiftright(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
+    zigzag = _seven_bit_groups(varint)
+    if wide:
+        upper = _seven_bit_groups(F.substring(varint, 2 * _VARINT_BYTES + 1, 2 * _VARINT_BYTES))
+        zigzag = zigzag.bitwiseOR(F.shiftleft(upper, 7 * _VARINT_BYTES))
+    return F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
 
 
 def read_string(data: Column) -> Column:
@@ -91,6 +94,22 @@ def read_double(bits: Column) -> Column:
     return F.when(unsigned > _INFINITY_BITS, float("nan")).when(bits < 0, -size).otherwise(size)
 
 
+def read_float(bits: Column) -> Column:
+    """The 32-bit float in the :func:`double_bits` of four bytes, as a double."""
+    unsigned = bits.bitwiseAND(0x7FFFFFFF)
+    steps = F.greatest(F.shiftright(unsigned, 23) - 1, F.lit(0))
+    finite = (unsigned - F.shiftleft(steps, 23)) * F.pow(2.0, steps - 149)
+    size = F.when(unsigned < 0x7F800000, finite).when(unsigned == 0x7F800000, float("inf"))
+    return F.when(unsigned > 0x7F800000, float("nan")).when(bits > unsigned, -size).otherwise(size)
+
+
+def _seven_bit_groups(varint: Column) -> Column:
+    """The unsigned number in the first five bytes of a varint."""
+    packed = F.conv(F.rpad(varint, 2 * _VARINT_BYTES, "0"), 16, 10).cast("long")
+    groups = (F.shiftright(packed, 8 * shift).bitwiseAND(0x7F) for shift in reversed(range(_VARINT_BYTES)))
+    return reduce(add, (F.shiftleft(group, 7 * place) for place, group in enumerate(groups)))
+
+
 def _varint(number: Column) -> Column:
     """Seven bits of ``number`` per byte, lowest first, with the top bit set in every byte but the last."""
     packed = number.bitwiseAND(0x7F)

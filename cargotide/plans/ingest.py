@@ -11,10 +11,13 @@ from cargotide.operators.positions import parse_positions
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult
 from cargotide.sources.quarantine import OUTCOME, verdict_counts, with_outcome
+from cargotide.sources.schemas import decode_versions, registered_layouts
 from cargotide.sources.tables import (
     DEMAND_COUNTS,
     LOCATION_MESSAGES,
     LOGISTIC_TASKS,
+    SCHEMA_REGISTRY,
+    STATUS_LOG,
     SUPPLY_COUNTS,
     TOPIC_LOG,
     TRUCK_STATUSES,
@@ -46,6 +49,18 @@ def run_topic_ingest(spark: SparkSession, topic: Topic, log_path: str, output_di
     return JobResult(f"{topic.name} ingest", stored, verdict_counts(stored))
 
 
+def run_versioned_status_ingest(spark: SparkSession, log_path: str, registry_path: str, output_dir: str) -> JobResult:
+    """Decode a dump of the status topic into ``statuses``, each record once and by the schema of its own id.
+
+    The registry is read at each run, so a new version needs no change here.
+    """
+    versions = registered_layouts(SCHEMA_REGISTRY.read(spark, registry_path))
+    decoded = decode_versions(STATUS_LOG.read(spark, log_path), STATUS_TOPIC.record, versions)
+    once = with_outcome(decoded, "msg_value").dropDuplicates(["log_partition", "log_offset"])
+    stored = write_table(once, output_dir, "statuses", [OUTCOME])
+    return JobResult("versioned status ingest", stored, verdict_counts(stored))
+
+
 def run_location_ingest(spark: SparkSession, messages_path: str, output_dir: str) -> JobResult:
     """Parse position messages into the table ``positions``, divided by UTC date."""
     parsed = parse_positions(LOCATION_MESSAGES.read(spark, messages_path)).drop("ts", "location")
@@ -80,6 +95,14 @@ def truck_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.select("log_partition", "log_offset", F.unix_millis("ts").alias("ts_ms"), "verdict", *fields)
 
 
+def status_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of a status topic with several schema versions: its schema id, its verdict and its fields."""
+    paths = STATUS_LOG.path(data_dir), SCHEMA_REGISTRY.path(data_dir)
+    records = run_versioned_status_ingest(spark, *paths, scratch_dir(spark, "status-versions")).table
+    fields = "schema_id", "verdict", "truck_id", "mileage", "available", "location.*"
+    return records.select("log_partition", "log_offset", F.unix_millis("ts").alias("ts_ms"), *fields)
+
+
 def location_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position message with its verdict and, if it is valid, its truck and coordinates."""
     job = run_location_ingest(spark, LOCATION_MESSAGES.path(data_dir), scratch_dir(spark, "location-ingest"))

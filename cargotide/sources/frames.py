@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,10 +67,10 @@ def encode_frame(record: Record, schema_id: int) -> Column:
     return F.concat(F.lit(_header(schema_id)), *body)
 
 
-def reframe(value: Column, old_id: int, new_id: int) -> Column:
-    """``value`` under another schema id if it is framed under ``old_id``, and otherwise as it is."""
+def reframe(value: Column, old_ids: Sequence[int], new_id: int) -> Column:
+    """``value`` under another schema id if it is framed under one of ``old_ids``, and otherwise as it is."""
     moved = F.overlay(value, F.lit(_header(new_id)), 1)
-    return F.when(F.substring(value, 1, HEADER_BYTES) == F.lit(_header(old_id)), moved).otherwise(value)
+    return F.when(is_framed(value) & schema_id_of(value).isin(*old_ids), moved).otherwise(value)
 
 
 def decode_frames(messages: DataFrame, record: Record, schema_id: int) -> DataFrame:
@@ -92,6 +92,13 @@ def decode_frames(messages: DataFrame, record: Record, schema_id: int) -> DataFr
         wrong_schema=F.substring(value, 1, HEADER_BYTES) != F.lit(_header(schema_id)),
         bad_body=unless(whole),
     )
+    return judged_records(messages, read, verdict, record, leaves)
+
+
+def judged_records(
+    messages: DataFrame, read: DataFrame, verdict: Column, record: Record, leaves: Sequence[Column]
+) -> DataFrame:
+    """From the working frame ``read``: the columns of ``messages``, the verdict and, if it is ``'ok'``, the fields."""
     fields = [
         F.when(F.col("_verdict") == OK, field).alias(name)
         for name, field in zip(record.fields, record.nest(iter(leaves)))
@@ -100,6 +107,18 @@ def decode_frames(messages: DataFrame, record: Record, schema_id: int) -> DataFr
     return judged.select(*messages.columns, computed_once(F.col("_verdict").alias("verdict"), *fields))
 
 
+def front(size: Column | int) -> Column:
+    """The first ``size`` of the bytes in ``_rest``; null if there are not so many."""
+    rest = F.col("_rest")
+    return F.when(F.lit(size).between(0, F.length(rest)), F.substring(rest, 1, F.lit(size).cast("int")))
+
+
+def behind(size: Column | int) -> Column:
+    """The bytes in ``_rest`` after the first ``size``; null if there are not so many."""
+    rest = F.col("_rest")
+    return F.when(F.lit(size).between(0, F.length(rest)), F.substr(rest, F.lit(size).cast("int") + 1))
+
+
 def _header(schema_id: int) -> bytes:
     return schema_id.to_bytes(HEADER_BYTES, "big")
 
@@ -107,13 +126,6 @@ def _header(schema_id: int) -> bytes:
 def _read_leaf(frame: DataFrame, kind: str, name: str) -> DataFrame:
     """Move one value from the front of the bytes in ``_rest`` into the column ``name``."""
     rest, number = F.col("_rest"), F.col("_number")
-
-    def front(size: Column | int) -> Column:
-        return F.when(F.lit(size).between(0, F.length(rest)), F.substring(rest, 1, F.lit(size).cast("int")))
-
-    def behind(size: Column | int) -> Column:
-        return F.when(F.lit(size).between(0, F.length(rest)), F.substr(rest, F.lit(size).cast("int") + 1))
-
     if kind == "boolean":
         return frame.withColumns({name: avro.read_boolean(front(1)), "_rest": behind(1)})
     if kind == "double":

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType, TimestampType
 
 from cargotide.sources.folders import Folder
@@ -44,12 +45,12 @@ class Table:
         stored = Folder(spark, path)
         if not any(stored.names()):
             # Partition folders that appear only after the start must not add columns to the stream.
-            return spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(path)
+            return file_stream(spark, self.schema).option("recursiveFileLookup", True).parquet(path)
         declared = self._checked_schema(spark, path)
         if stored.is_file():
             # The file source takes a folder or a pattern, but not the name of one file.
             path = f"{path[:-1]}[{path[-1]}]"
-        return spark.readStream.schema(declared).parquet(path).select(*declared.names)
+        return file_stream(spark, declared).parquet(path).select(*declared.names)
 
     def _checked_schema(self, spark: SparkSession, path: str) -> StructType:
         declared = StructType.fromDDL(self.schema)
@@ -98,6 +99,17 @@ CITIES = Table(
     "city string, country string, number_of_citizens int, description string, special_laws boolean,"
     " latitude double, longitude double",
 )
+STATUS_LOG = Table("status_log", "log_partition int, log_offset bigint, ts timestamp_ltz, msg_value binary")
+SCHEMA_REGISTRY = Table("schema_registry", "schema_id bigint, subject string, version int, schema_text string")
+FEED_DELIVERIES = Table(
+    "feed_deliveries",
+    "delivery_no bigint, delivered_at timestamp_ltz, status_seq bigint, task_seq bigint, position_seq bigint",
+)
+
+
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one that is dated a week before the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "100000000d")
 
 
 def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """The topics, and broker records as rows in the layout of the ``topic_log`` table."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cargotide.functions.time import iso_instant
 from cargotide.sources.frames import Record, decode_frames, encode_frame
+from cargotide.sources.schemas import Layout, decode_versions
 
 # These three columns identify a record. Rows that agree in them are copies.
 PLACE = ["topic", "log_partition", "log_offset"]
@@ -16,18 +18,25 @@ DEFAULT_PARTITIONS = 6
 
 @dataclass(frozen=True)
 class Topic:
-    """A topic of framed Avro values. The schema ids below are defaults; a schema registry assigns its own."""
+    """A topic of framed Avro values. The schema ids below are defaults; a schema registry assigns its own.
+
+    Values are written as ``record`` under ``schema_id``. With ``versions``, each is read by the layout of its own id.
+    """
 
     name: str
     schema_id: int
     record: Record
+    versions: Mapping[int, Layout | None] | None = None
 
     def encoded(self) -> Column:
         return encode_frame(self.record, self.schema_id)
 
     def decode(self, log: DataFrame) -> DataFrame:
         """This topic's records in ``log``, each with a ``verdict`` and the decoded fields."""
-        return decode_frames(log.where(F.col("topic") == self.name), self.record, self.schema_id)
+        own = log.where(F.col("topic") == self.name)
+        if self.versions is None:
+            return decode_frames(own, self.record, self.schema_id)
+        return decode_versions(own, self.record, self.versions)
 
 
 _LOCATION = Record("BasicLocation", {"city": "string", "country": "string"})

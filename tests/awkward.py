@@ -63,6 +63,7 @@ def write_awkward_tables(tables: Tables, seed: int) -> Tables:
         maker.shuffle(content)
         for part in range(3):
             tables.add(name, content[part::3])
+    tables.add("feed_deliveries", maker.deliveries(contents))
     return tables
 
 
@@ -172,6 +173,17 @@ class _Maker(random.Random):
             [[good]] * 5 + [[], [bad], [good, bad], [bad, good], [{**good, "key": "timestamp"}], [good, None]]
         )
 
+    def deliveries(self, contents: dict[str, list[dict]]) -> list[dict]:
+        feeds = {"status_seq": "truck_statuses", "task_seq": "logistic_tasks", "position_seq": "location_messages"}
+        return [
+            {
+                "delivery_no": number * 50_000,
+                "delivered_at": _START_MS + number * 100_000.5,
+                **{column: self.choice(contents[feed])["seq"] for column, feed in feeds.items()},
+            }
+            for number in range(9)
+        ]
+
     def receipts(self, log: list[dict]) -> list[dict]:
         return [
             {

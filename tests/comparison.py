@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cargotide.catalog import Query, sql_definition
@@ -15,6 +16,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in frame.select(*columns or frame.columns).collect())
 
 
+def stored_rows(folder: str | Path) -> int:
+    """The rows of all Parquet files under a folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def in_order(unordered: Iterable[tuple]) -> list[tuple]:
     def sortable(value: object) -> tuple:
         if isinstance(value, float):

@@ -63,6 +63,15 @@ COLUMNS = {
         "latitude": _DOUBLE,
         "longitude": _DOUBLE,
     },
+    "status_log": {"log_offset": _LONG, "log_partition": _INT, "ts": _TIME, "msg_value": pa.binary()},
+    "schema_registry": {"schema_id": _LONG, "subject": _TEXT, "version": _INT, "schema_text": _TEXT},
+    "feed_deliveries": {
+        "delivery_no": _LONG,
+        "delivered_at": _TIME,
+        "status_seq": _LONG,
+        "task_seq": _LONG,
+        "position_seq": _LONG,
+    },
 }
 
 
@@ -149,6 +158,12 @@ def frame(schema_id: int, *fields: str | bool | int | float) -> bytes:
     return struct.pack(">BI", 0, schema_id) + b"".join(map(avro_bytes, fields))
 
 
+def record(topic: str, partition: int, offset: int, ts: float | None, city: str = "A") -> dict:
+    """A sound record of the status or the task topic."""
+    value = frame(100001, "t", 1.0, True, city, "X") if topic == "trucks_status" else frame(100002, "t", city)
+    return {"topic": topic, "log_partition": partition, "log_offset": offset, "ts": ts, "msg_value": value}
+
+
 def great_circle_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     def unit_vector(latitude: float, longitude: float) -> list[float]:
         latitude, longitude = math.radians(latitude), math.radians(longitude)
