@@ -1,21 +1,14 @@
 """Rows for every city of the directory, or for every two, where a report must also list those without data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargotide.operators.ordered import OrderedGroups, running_count
-
-# A directory up to this size is listed inside the plan. A larger one is numbered and joined by its numbers.
-MAX_LISTED_CITIES = 1_000
+# The directory is dealt into this many parts, so that no single task pairs a row with all of it.
+PARTS = 16
 
 
 def for_each_city(rows: DataFrame, cities: DataFrame, name: str = "city") -> DataFrame:
     """Repeat each of a few ``rows``, such as the minutes of a report, for every city, named in column ``name``."""
-    names = cities.select(F.col("city").alias(name))
-    listed = [row[name] for row in names.take(MAX_LISTED_CITIES + 1)]
-    if len(listed) <= MAX_LISTED_CITIES:
-        return rows.withColumn(name, F.explode(F.lit(listed).cast("array<string>")))
-    in_order = OrderedGroups.of(names.withColumn("_all", F.lit(0)), ["_all"], [name])
-    numbered = in_order.scan(_number=running_count()).rows.drop("_all")
-    numbers: Column = F.explode(F.sequence(F.lit(1), F.lit(names.count())))
-    return rows.withColumn("_number", numbers).join(numbered, "_number").drop("_number")
+    names = cities.select(F.col("city").alias(name), F.pmod(F.hash("city"), F.lit(PARTS)).alias("_part"))
+    each_part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    return rows.withColumn("_part", each_part).join(names, "_part").drop("_part")

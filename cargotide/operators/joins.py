@@ -7,11 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from cargotide.sources.workspace import materialize
+from cargotide.sources.workspace import materialize_measured
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 PAIRS_PER_TASK = 1_000_000
 SAMPLES_PER_TASK = 100
 
@@ -87,17 +86,13 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: str)
     The table is computed and measured first. If it is small it is broadcast and ``rows`` are never shuffled.
     Otherwise the rows of a crowded key are spread over several tasks by their ``salt_by`` column.
     """
-    table = materialize(table)
-    return _looked_up(rows, table, size_in_memory(table), on, [salt_by])
+    return _looked_up(rows, *materialize_measured(table), on, [salt_by])
 
 
-def size_in_memory(table: DataFrame) -> int:
-    """About how many bytes the rows of ``table`` take once they are read."""
-    width = F.lit(8 + 8 * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
-            width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return table.agg(F.sum(width)).collect()[0][0] or 0
+def restricted_to(rows: DataFrame, keys: DataFrame, salt_by: str) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` in all its columns. Few keys need no shuffle of ``rows``."""
+    wanted = keys.distinct().withColumn("_wanted", F.lit(True))
+    return look_up(rows, wanted, keys.columns, salt_by).where("_wanted").select(*rows.columns)
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -110,14 +105,14 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     tasks = shuffle_partitions(left.sparkSession)
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
     lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
-    heavy = materialize(
+    heavy = (
         sides.groupBy(*on)
         .agg((lefts / PAIRS_PER_TASK * rights).alias("_tasks"), (lefts >= rights).alias("_divide_left"))
         .where(F.col("_tasks") > 1)
     )
-    size = size_in_memory(heavy)
-    if not size:
+    if heavy.isEmpty():
         return left.join(right, on)
+    heavy, size = materialize_measured(heavy)
     ways = F.ceil(F.least(F.coalesce("_tasks", F.lit(1)), F.lit(tasks)))
 
     def in_pieces(side: DataFrame, divided: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cargotide.functions.columns import filled
 from cargotide.functions.time import MINUTE_MS, floor_to, parse_iso_instant
+from cargotide.operators.joins import spread_join
 from cargotide.operators.ordered import (
     OrderedGroups,
     previous,
@@ -145,7 +146,7 @@ def replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     restart_points = minutes.select("topic", "minute_ms").where(F.isnotnull("minute_ms")).distinct()
-    wanted = minutes.select(*_PARTITION).distinct().join(restart_points, "topic")
+    wanted = spread_join(minutes.select(*_PARTITION).distinct(), restart_points, ["topic"])
     newest_first = OrderedGroups.regular(
         wanted.join(minutes, [*_PARTITION, "minute_ms"], "left"), _PARTITION, -F.col("minute_ms"), MINUTE_MS
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cargotide.functions.columns import sum_if, total
 from cargotide.functions.time import floor_to
 from cargotide.operators.feeds import DEMAND, SUPPLY, load_counts
+from cargotide.operators.joins import salted_join
 from cargotide.operators.matching import city_totals, collapse_copies, near_pairs, nearest_counts
 from cargotide.operators.ordered import OrderedGroups, as_of, running_count, running_sum
 from cargotide.operators.partner_sums import contributions, partner_sums, time_range, within
@@ -134,7 +135,7 @@ def double_counted_supply(spark: SparkSession, data_dir: str, match: MatchRule =
         .where(F.col("partners") > 1)
     )
     excess = F.greatest(F.col("credited") - F.col("trucks"), F.lit(0))
-    return supply.join(shared, ["city", "ts_ms", "trucks"]).select(
+    return salted_join(supply, shared, ["city", "ts_ms", "trucks"], salt_by=["seq"]).select(
         "seq", "city", "ts_ms", F.col("trucks").alias("fleet_size"), "partners", "credited", excess.alias("excess")
     )
 

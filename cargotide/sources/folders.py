@@ -33,6 +33,10 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._entry(name))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of an entry and all that is in it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def names(self) -> Iterator[str]:
         """The names of the entries that Spark would read, so not those that start with ``_`` or ``.``."""
         if not self.exists():

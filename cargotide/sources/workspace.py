@@ -44,6 +44,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the bytes of all values. They are stored as they are, so the files tell."""
+    spark = frame.sparkSession
+    path = scratch_dir(spark, "step")
+    frame.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    return spark.read.schema(frame.schema).parquet(path), Folder(spark, path).size()
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
