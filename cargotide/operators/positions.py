@@ -7,9 +7,13 @@ from cargotide.functions.columns import OK, computed_once, first_failure, unless
 from cargotide.functions.geo import valid_coordinates
 
 _LOCATION = r"\A-?[0-9]+(\.[0-9]+)?,-?[0-9]+(\.[0-9]+)?\z"
+# These exceed their limit by less than a double can show.
+_JUST_OUT_OF_RANGE = r"\A-?0*90\.0*[1-9]|,-?0*180\.0*[1-9]"
+# A whole string, or the start of a very long run of digits outside any string.
+_STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{30})[0-9]+'
 # Nearly all payloads are just the two members without escapes. These can be cut at their quotes without a parser.
 _PLAIN_PAYLOAD = r'\A\{ ?"truckId": ?"[^"\\\x00-\x1f]*", ?"location": ?"[^"\\\x00-\x1f]*" ?\}\z'
-_MEMBERS = "array<struct<truckId: variant, location: variant, _end: variant>>"
+_MEMBERS = "array<struct<truckId: variant, location: variant, _end: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -29,7 +33,7 @@ def parse_positions(messages: DataFrame) -> DataFrame:
         no_time=F.isnull("ts"),
         bad_payload=truck_id.isNull() | location.isNull(),
         bad_location=~location.rlike(_LOCATION),
-        out_of_range=unless(valid_coordinates("_latitude", "_longitude")),
+        out_of_range=unless(valid_coordinates("_latitude", "_longitude")) | location.rlike(_JUST_OUT_OF_RANGE),
     )
     fields = [
         F.when(F.col("_verdict") == OK, F.col(f"_{name}")).alias(name)
@@ -71,9 +75,13 @@ def map_cell(decimals: int) -> list[Column]:
 def _with_members(messages: DataFrame) -> DataFrame:
     """Add ``_truck_id`` and ``_location``, each null unless the payload is an object that has it as a string."""
     payload, is_plain, items = F.col("payload"), F.col("_is_plain"), F.col("_items")
-    # from_json stops at the end of the first value. Inside a list, text after the object is a syntax error.
-    listed = F.concat(F.lit("["), payload, F.lit(',{"_end":true}]'))
-    single_object = (F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull()
+    # The parser refuses numbers of over a thousand digits, although their value is of no interest here.
+    shortened = F.regexp_replace(payload, _STRING_OR_LONG_NUMBER, "$1$2")
+    # from_json stops at the end of the first value, so the payload goes into a list with an end marker after it.
+    # The marker is the payload's own digest, which the payload cannot contain.
+    marker = F.sha2(payload, 256)
+    listed = F.concat(F.lit("["), shortened, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    single_object = (F.size(items) == 2) & (F.get(items, 1)["_end"] == marker)
 
     def text_member(name: str, closing_quote: int) -> Column:
         quoted = F.substring_index(F.substring_index(payload, '"', closing_quote), '"', -1)

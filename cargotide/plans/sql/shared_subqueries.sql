@@ -72,6 +72,7 @@ WITH statuses AS (
            CASE WHEN ts_ms IS NULL THEN 'no_time'
                 WHEN truck_id IS NULL OR location IS NULL THEN 'bad_payload'
                 WHEN NOT regexp_full_match(location, '-?[0-9]+(\.[0-9]+)?,-?[0-9]+(\.[0-9]+)?') THEN 'bad_location'
+                WHEN regexp_matches(location, '^-?0*90\.0*[1-9]|,-?0*180\.0*[1-9]') THEN 'out_of_range'
                 WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 THEN 'ok'
                 ELSE 'out_of_range' END AS verdict
     FROM position_members

@@ -112,6 +112,12 @@ def test_only_one_whole_json_object_is_a_position(spark):
         f'{{{members}, "x": {{"y": 1, "y": 2}}, "_end": 1}}': "ok",
         f"{{{members}}}{{}}": "bad_payload",
         f"{{{members}}},{{}}]": "bad_payload",
+        f'{{{members}}},{{"_end":1}}] junk': "bad_payload",
+        f'{{{members}, "x": {"7" * 1200}, "y": -0.{"7" * 1200}e5, "z": "\\\\\\"{"7" * 99_999}"}}': "ok",
+        f'{{{members}, "x": 0{"7" * 1200}}}': "bad_payload",
+        '{"truckId": "a", "location": "-090.000000000000000000000,0"}': "ok",
+        '{"truckId": "a", "location": "90.00000000000000000001,0"}': "out_of_range",
+        '{"truckId": "a", "location": "0,-180.00000000000000000001"}': "out_of_range",
         f"{{{members},}}": "bad_payload",
         f'{{{members}, "x": NaN}}': "bad_payload",
         f'{{{members}, "x": [1 2]}}': "bad_payload",
@@ -127,6 +133,12 @@ def test_only_one_whole_json_object_is_a_position(spark):
         assert repr(row.longitude) == ("0.0" if row.verdict == "ok" else "None")
 
 
+def test_long_runs_of_digits_inside_strings_are_left_whole(spark):
+    payload = f'{{"location": "1,2", "truckId": "{"7" * 1200}"}}'
+    messages = spark.range(1).select(F.lit(payload).alias("payload"), F.timestamp_millis("id").alias("ts"))
+    assert parse_positions(messages).first().truck_id == "7" * 1200
+
+
 @pytest.mark.parametrize("decimals", [1, 2])
 def test_map_cells_follow_the_decimal_digits(spark, decimals):
     texts = ["0.29", "0.3", "-0.01", "-0", "-0.000", "-1.10", "007.5", "-180", "1.999", "-1.1000000000000000000001"]
