@@ -1,34 +1,77 @@
-"""Finding trucks that keep arriving at the same spots at nearly the same time."""
+"""Finding trucks that keep arriving at the same spots at nearly the same time.
+
+Meetings grow with the square of the traffic, so as few as possible are listed, and those as pairs of integers: trucks
+with the very same visits are paired as one, trucks with too few shared spots not at all, and depots only on demand.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargotide.functions.time import floor_to
-from cargotide.operators.joins import spread_join
+from cargotide.operators.components import component_stars
+from cargotide.operators.joins import restricted_to, salted_join, spread_join
 from cargotide.sources.workspace import materialize
 
 # A spot is crowded if more trucks than this arrive there within one span of the tolerance.
 CROWD_SIZE = 100
 
 _SPOT = ["latitude", "longitude"]
-_PAIR = ["truck_id", "other_id"]
+_VISIT = [*_SPOT, "span", "first_ms", "last_ms"]
+_PAIR = ["party", "other_party"]
 
 
-def companion_links(
-    arrivals: DataFrame, tolerance_ms: int, min_spots: int, crowd_size: int = CROWD_SIZE
-) -> DataFrame:
-    """``truck_id, other_id`` once for each two trucks that meet at ``min_spots`` distinct spots or more.
+def convoys(arrivals: DataFrame, tolerance_ms: int, min_spots: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """``truck_id, convoy_id, convoy_size, companions`` for each truck that has a companion.
 
-    Trucks meet when they arrive at a spot at most ``tolerance_ms`` apart. Nearly all meetings at a depot lead
-    nowhere, so they are not listed: each truck sets aside its ``min_spots - 1`` most crowded spots. Two linked
-    trucks still meet at the quietest spot that they share, and only such pairs are looked up at the other spots.
+    Trucks meet when they arrive at a spot at most ``tolerance_ms`` apart, and are companions if they meet at
+    ``min_spots`` distinct spots or more. A convoy is all trucks connected that way, and is named after the smallest id.
     """
     span_ms = tolerance_ms + 1
+    visits = _promising_visits(arrivals, span_ms, min_spots)
+    # A party is all trucks with the same visits, which two sums of their 64-bit hashes stand for.
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *_VISIT)).alias(f"sum_{seed}") for seed in (0, 1)))
+    itineraries = materialize(visits.groupBy("truck_id").agg(fingerprint.alias("itinerary")))
+    parties = itineraries.groupBy("itinerary").agg(F.min("truck_id").alias("leader"), F.count("*").alias("trucks"))
+    parties = materialize(parties.withColumn("party", F.monotonically_increasing_id()))
+    led = visits.join(parties.select(F.col("leader").alias("truck_id"), "party"), "truck_id").drop("truck_id")
+    links = materialize(_links(materialize(led), span_ms, min_spots, crowd_size))
+
+    ends = links.union(links.select(*reversed(_PAIR))).join(parties.select("party", "trucks"), "party")
+    beside = ends.groupBy(F.col("other_party").alias("party")).agg(F.sum("trucks").alias("beside"))
+    linked = materialize(
+        parties.join(beside, "party", "left")
+        .join(component_stars(links).toDF("party", "convoy"), "party", "left")
+        .withColumn("convoy", F.coalesce("convoy", "party"))
+        .withColumn("companions", F.zeroifnull("beside") + F.col("trucks") - 1)
+        .where("companions > 0")
+    )
+    whole = linked.groupBy("convoy").agg(F.min("leader").alias("convoy_id"), F.sum("trucks").alias("convoy_size"))
+    members = salted_join(itineraries, salted_join(linked, whole, ["convoy"], ["party"]), ["itinerary"], ["truck_id"])
+    return members.select("truck_id", "convoy_id", "convoy_size", "companions")
+
+
+def _promising_visits(arrivals: DataFrame, span_ms: int, min_spots: int) -> DataFrame:
+    """Each truck's arrivals per spot and span, where another truck is near, of the trucks with enough such spots."""
     visits = materialize(
         arrivals.groupBy("truck_id", *_SPOT, floor_to("ts_ms", span_ms).alias("span")).agg(
             F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
         )
     )
+    # A truck has one visit per span, so a visit with no other in the three spans around it meets nobody.
+    sizes = visits.groupBy(*_SPOT, "span").agg(F.count("*").alias("visits"))
+    around = Window.partitionBy(*_SPOT).orderBy("span").rangeBetween(-span_ms, span_ms)
+    lively = sizes.withColumn("visits", F.sum("visits").over(around)).where("visits > 1").drop("visits")
+    shared = restricted_to(visits, lively, salt_by="truck_id")
+    spots = shared.select("truck_id", *_SPOT).distinct().groupBy("truck_id").count()
+    return restricted_to(shared, spots.where(F.col("count") >= min_spots).drop("count"), salt_by="span")
+
+
+def _links(visits: DataFrame, span_ms: int, min_spots: int, crowd_size: int) -> DataFrame:
+    """``party, other_party`` once for each two that meet at enough spots.
+
+    Nearly all meetings at a depot lead nowhere, so each party sets aside its ``min_spots - 1`` most crowded spots. Two
+    linked parties still meet at the quietest spot that they share, and only such pairs are looked up at the others.
+    """
     crowds = visits.groupBy(*_SPOT, "span").count().where(F.col("count") > crowd_size)
     loads = materialize(crowds.groupBy(*_SPOT).agg(F.sum(F.col("count") ** 2).alias("load")))
     crowded_spots = loads.count()
@@ -36,7 +79,7 @@ def companion_links(
         return _sharing(_all_meetings(visits, span_ms), min_spots)
 
     aside = materialize(_most_crowded_spots(visits, loads, min_spots - 1))
-    quiet, crowded = (visits.join(aside, ["truck_id", *_SPOT], how) for how in ("left_anti", "left_semi"))
+    quiet, crowded = (visits.join(aside, ["party", *_SPOT], how) for how in ("left_anti", "left_semi"))
     found = materialize(_all_meetings(materialize(quiet), span_ms))
     candidates = _sharing(found, min_spots - crowded_spots)
     looked_up = _meetings_of(candidates, crowded, visits.join(loads, _SPOT, "left_semi"), span_ms)
@@ -44,30 +87,31 @@ def companion_links(
 
 
 def _sharing(meetings: DataFrame, min_spots: int) -> DataFrame:
-    spots = meetings.distinct().groupBy(*_PAIR).count()
+    # One shuffle by the pair serves both the removal of repeated spots and their count.
+    spots = meetings.repartition(*_PAIR).distinct().groupBy(*_PAIR).count()
     return spots.where(F.col("count") >= min_spots).drop("count")
 
 
-def _most_crowded_spots(visits: DataFrame, loads: DataFrame, per_truck: int) -> DataFrame:
-    """All trucks rank the crowded spots alike, which is what guarantees two linked trucks a common quiet spot."""
-    rank = F.row_number().over(Window.partitionBy("truck_id").orderBy(F.desc("load"), *_SPOT))
-    visited = visits.join(loads, _SPOT).select("truck_id", *_SPOT, "load").distinct()
-    return visited.withColumn("rank", rank).where(F.col("rank") <= per_truck).select("truck_id", *_SPOT)
+def _most_crowded_spots(visits: DataFrame, loads: DataFrame, per_party: int) -> DataFrame:
+    """All parties rank the crowded spots alike, which is what guarantees two linked ones a common quiet spot."""
+    rank = F.row_number().over(Window.partitionBy("party").orderBy(F.desc("load"), *_SPOT))
+    visited = visits.join(loads, _SPOT).select("party", *_SPOT, "load").distinct()
+    return visited.withColumn("rank", rank).where(F.col("rank") <= per_party).select("party", *_SPOT)
 
 
 def _all_meetings(visits: DataFrame, span_ms: int) -> DataFrame:
     # Visits in one span always meet, and visits further apart than the next span never do.
     pairs = spread_join(_into_spans(visits, 0, span_ms), _as_others(visits), [*_SPOT, "span"])
-    once = (F.col("first_ms") < F.col("span")) | (F.col("truck_id") < F.col("other_id"))
+    once = (F.col("first_ms") < F.col("span")) | (F.col("party") < F.col("other_party"))
     return _meetings(pairs.where(once), span_ms)
 
 
 def _meetings_of(pairs: DataFrame, chosen: DataFrame, visits: DataFrame, span_ms: int) -> DataFrame:
-    """The meetings of the given pairs of trucks in which either one makes one of the ``chosen`` visits."""
-    swapped = F.struct(F.col("other_id").alias("truck_id"), F.col("truck_id").alias("other_id"))
-    mine = pairs.select(F.inline(F.array(F.struct(*_PAIR), swapped))).join(chosen, "truck_id")
+    """The meetings of the given pairs in which either one makes one of the ``chosen`` visits."""
+    swapped = F.struct(F.col("other_party").alias("party"), F.col("party").alias("other_party"))
+    mine = pairs.select(F.inline(F.array(F.struct(*_PAIR), swapped))).join(chosen, "party")
     theirs = _as_others(_into_spans(visits, -span_ms, 0, span_ms))
-    return _meetings(mine.join(theirs, ["other_id", *_SPOT, "span"]), span_ms)
+    return _meetings(mine.join(theirs, ["other_party", *_SPOT, "span"]), span_ms)
 
 
 def _into_spans(visits: DataFrame, *shifts_ms: int) -> DataFrame:
@@ -75,10 +119,10 @@ def _into_spans(visits: DataFrame, *shifts_ms: int) -> DataFrame:
 
 
 def _as_others(visits: DataFrame) -> DataFrame:
-    return visits.withColumnsRenamed({"truck_id": "other_id", "first_ms": "other_first_ms", "last_ms": "other_last_ms"})
+    return visits.withColumnsRenamed({name: f"other_{name}" for name in ("party", "first_ms", "last_ms")})
 
 
 def _meetings(pairs: DataFrame, span_ms: int) -> DataFrame:
     gap_ms = F.greatest("first_ms", "other_first_ms") - F.least("last_ms", "other_last_ms")
-    met = pairs.where((gap_ms < span_ms) & (F.col("truck_id") != F.col("other_id")))
-    return met.select(F.least(*_PAIR).alias("truck_id"), F.greatest(*_PAIR).alias("other_id"), *_SPOT)
+    met = pairs.where((gap_ms < span_ms) & (F.col("party") != F.col("other_party")))
+    return met.select(F.least(*_PAIR).alias("party"), F.greatest(*_PAIR).alias("other_party"), *_SPOT)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cargotide.functions.columns import filled, sum_if
 from cargotide.functions.geo import distance_km, valid_coordinates
 from cargotide.functions.time import MINUTE_MS, SECOND_MS, floor_to
-from cargotide.operators.companions import companion_links
+from cargotide.operators.companions import convoys
 from cargotide.operators.components import connected_components
 from cargotide.operators.feeds import flat_statuses
 from cargotide.operators.histories import same_as, truck_histories, truck_runs
@@ -111,10 +111,7 @@ def convoy_groups(
 ) -> DataFrame:
     """Trucks that arrive together at ``min_spots`` spots or more, grouped through any chain of such companions."""
     histories = truck_histories(_positions(spark, data_dir)).scan(before=previous(*_SPOT))
-    links = materialize(companion_links(histories.rows.where(~same_as("before", *_SPOT)), tolerance_ms, min_spots))
-    companions = links.select(F.explode(F.array(*links.columns)).alias("truck_id")).groupBy("truck_id").count()
-    convoys = connected_components(links).toDF("truck_id", "convoy_id", "convoy_size")
-    return convoys.join(companions.withColumnRenamed("count", "companions"), "truck_id")
+    return convoys(histories.rows.where(~same_as("before", *_SPOT)), tolerance_ms, min_spots)
 
 
 def position_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cargotide.operators import directory, joins, ordered
 from cargotide.operators.city_graph import shortest_routes
-from cargotide.operators.companions import companion_links
+from cargotide.operators.companions import convoys
 from cargotide.operators.components import connected_components
 from cargotide.operators.ordered import OrderedGroups
 from cargotide.operators.proximity import cities_within, with_nearest_city
@@ -112,12 +112,20 @@ def test_the_pairs_of_a_heavy_key_are_all_there_and_spread_over_tasks(unmerged,
     assert largest_share_of_one_task(spread) < 0.25
 
 
-def test_a_large_directory_gives_the_same_rows_as_a_listed_one(spark, monkeypatch):
-    cities = spark.createDataFrame([(name,) for name in "abcde"], "city string")
-    listed = rows(directory.for_each_city(spark.range(2), cities), "id", "city")
-    monkeypatch.setattr(directory, "MAX_LISTED_CITIES", 2)
-    assert rows(directory.for_each_city(spark.range(2), cities), "id", "city") == listed
-    assert listed == list(product((0, 1), "abcde"))
+def test_every_one_of_many_heavy_keys_is_spread_without_a_broadcast(unmerged, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
+    left, right = (unmerged.range(size).select((F.col("id") % 100).alias("key"), "id") for size in (800, 200))
+    spread = joins.spread_join(left, right.withColumnRenamed("id", "other"), ["key"])
+    pairs = rows(spread.withColumn("task", F.spark_partition_id()), "key", "id", "other", "task")
+    assert [pair[:3] for pair in pairs] == rows(left.join(right.withColumnRenamed("id", "other"), "key"))
+    assert min(Counter(key for key, _ in {(key, task) for key, *_, task in pairs}).values()) > 1
+
+
+def test_each_row_is_repeated_for_every_city_of_a_large_directory(spark):
+    cities = spark.range(2_000).select(F.col("id").cast("string").alias("city"))
+    repeated = directory.for_each_city(spark.range(2), cities)
+    assert rows(repeated, "id", "city") == sorted(product((0, 1), map(str, range(2_000))))
 
 
 def test_nearby_cities_are_found_across_longitude_180_and_at_the_pole(spark):
@@ -156,14 +164,24 @@ def test_setting_crowded_spots_aside_loses_no_link(spark, crowd_size):
     arrivals = [
         (f"t{draw.randrange(20)}", draw.choice(spots), 0.0, 10_000 * draw.randrange(-20, 20)) for _ in range(400)
     ]
-    met = defaultdict(set)
+    arrivals += [(f"twin {n} of {truck}", *rest) for truck, *rest in arrivals if truck in ("t1", "t2") for n in (1, 2)]
+    arrivals += [(truck, 50.0 + n, 0.0, n) for truck in ("pair a", "pair b") for n in range(3)]
+    arrivals += [(truck, 60.0 + n % 2, 0.0, n * 10**6) for truck in ("short a", "short b") for n in range(5)]
+    arrivals += [("alone", 70.0 + n % 3, 0.0, n * 10_000) for n in range(9)]
+    met, companions = defaultdict(set), defaultdict(set)
     for one, other in combinations(sorted(arrivals), 2):
         if one[0] != other[0] and one[1] == other[1] and abs(one[3] - other[3]) <= 30_000:
             met[one[0], other[0]].add(one[1])
+    links = [pair for pair, shared in met.items() if len(shared) >= 3]
+    assert 0 < len(links) < len(met)
+    convoy_of = {truck: {truck} for pair in links for truck in pair}
+    for one, other in links:
+        companions[one].add(other)
+        companions[other].add(one)
+        convoy_of |= dict.fromkeys(joined := convoy_of[one] | convoy_of[other], joined)
     frame = spark.createDataFrame(arrivals, "truck_id string, latitude double, longitude double, ts_ms bigint")
-    expected = sorted(pair for pair, shared in met.items() if len(shared) >= 3)
-    assert 0 < len(expected) < len(met)
-    assert rows(companion_links(frame, 30_000, 3, crowd_size)) == expected
+    expected = sorted((truck, min(convoy), len(convoy), len(companions[truck])) for truck, convoy in convoy_of.items())
+    assert rows(convoys(frame, 30_000, 3, crowd_size)) == expected
 
 
 def test_the_shortest_route_and_the_fewest_links_can_differ(spark):
