@@ -18,7 +18,9 @@ from cargotide.functions.time import floor_to
 from cargotide.operators.feeds import DEMAND, SUPPLY, is_complete, is_kept, on_side
 from cargotide.operators.joins import look_up
 from cargotide.operators.ordered import OrderedGroups, earlier_max, running_min
+from cargotide.operators.rows import union_all
 from cargotide.rules import WindowRule
+from cargotide.sources.workspace import materialize
 
 # The fates of an event.
 REJECTED = "rejected"
@@ -51,13 +53,22 @@ def with_fate(events: DataFrame, rule: WindowRule, clocks: Sequence[str] = ("sid
     return judged.withColumn("fate", fate).drop("closed_by")
 
 
-def with_clock(events: DataFrame) -> DataFrame:
-    """The kept events with ``clock_before_ms``, their side's clock when they arrived; null for the first.
+def closing_time(rule: WindowRule) -> Column:
+    """The value of the clock that closes the window of ``ts_ms``."""
+    return floor_to("ts_ms", rule.window_ms) + (rule.window_ms + rule.grace_ms)
 
-    This shuffles the events, so it is for the reports that need the clock's value and not just a fate.
+
+def clock_history(events: DataFrame, rule: WindowRule) -> DataFrame:
+    """The late events, and a row of just ``side, seq, ts_ms`` for each event that moved a clock that was already set.
+
+    Both kinds have ``clock_ms``, their side's clock when they arrived, and ``is_late`` tells them apart. Only the
+    first arrival of each millisecond can move a clock, so however dense the feed, few rows are put in order.
     """
-    arrivals = OrderedGroups.of(events.where(is_kept()), ["side"], ["seq"])
-    return arrivals.scan(clock_before_ms=earlier_max("ts_ms")).rows
+    kept = events.where(is_kept())
+    late = with_fate(kept, rule).where(has_fate(LATE)).drop("fate").withColumn("is_late", F.lit(True))
+    firsts = kept.groupBy("side", "ts_ms").agg(F.min("seq").alias("seq"), F.lit(False).alias("is_late"))
+    arrivals = OrderedGroups.of(materialize(union_all([late, firsts])), ["side"], ["seq"])
+    return arrivals.scan(clock_ms=earlier_max("ts_ms")).rows.where("is_late OR ts_ms > clock_ms")
 
 
 def tally(judged: DataFrame) -> DataFrame:
@@ -104,14 +115,11 @@ def _closings(kept: DataFrame, rule: WindowRule, clocks: Sequence[str]) -> DataF
     """Per clock and window, in ``closed_by``, the ``seq`` of the first event far enough ahead to close it."""
     own_window = floor_to("ts_ms", rule.window_ms)
     newest_closed = floor_to(F.col("ts_ms") - rule.grace_ms, rule.window_ms) - rule.window_ms
-    firsts = kept.groupBy(*clocks, own_window.alias("own"), newest_closed.alias("closes")).agg(
-        F.min("seq").alias("seq")
-    )
     # An event's own window needs a row too, because only an event several windows later may close it.
     marks = (
-        firsts.withColumn("window_start_ms", F.explode(F.array("own", "closes")))
+        kept.select(*clocks, "seq", F.posexplode(F.array(own_window, newest_closed)).alias("closes", "window_start_ms"))
         .groupBy(*clocks, "window_start_ms")
-        .agg(F.min(F.when(F.col("window_start_ms") == F.col("closes"), F.col("seq"))).alias("seq"))
+        .agg(F.min(F.when(F.col("closes") == 1, F.col("seq"))).alias("seq"))
     )
     # Closing a window closes all before it, so go through the windows from the newest to the oldest.
     newest_first = OrderedGroups.regular(marks, clocks, -F.col("window_start_ms"), rule.window_ms)

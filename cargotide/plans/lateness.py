@@ -2,23 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import sum_if, total
 from cargotide.functions.time import floor_to
 from cargotide.operators.feeds import EVENT_TABLES, SIDES, SUPPLY, as_events, is_kept, load_events
+from cargotide.operators.joins import look_up
 from cargotide.operators.ordered import OrderedGroups, following, running_count, running_max
-from cargotide.operators.rows import union_all, with_blank_rows
+from cargotide.operators.rows import for_each, union_all, with_blank_rows
 from cargotide.operators.windows import (
     COUNTED,
     LATE,
     STILL_OPEN,
+    clock_history,
+    closing_time,
     fate_totals,
     final_counts,
     has_fate,
     tally,
-    with_clock,
     with_fate,
 )
 from cargotide.results import JobResult
@@ -44,17 +46,12 @@ def run_late_export(
     spark: SparkSession, data_dir: str, output_dir: str, window: WindowRule = WindowRule()
 ) -> JobResult:
     """Write the messages that counting drops as late to ``late_records``, from which counts can be corrected."""
-    clocked = with_clock(load_events(spark, data_dir)).withColumnRenamed("clock_before_ms", "clock_ms")
-    late = clocked.select(
-        "side",
-        "seq",
-        "message_id",
-        "city",
-        "ts_ms",
-        floor_to("ts_ms", window.window_ms).alias("window_start_ms"),
-        "clock_ms",
-        (F.col("clock_ms") - _closing_time(window)).alias("missed_by_ms"),
-    ).where(F.col("missed_by_ms") >= 0)
+    missed_by_ms = (F.col("clock_ms") - closing_time(window)).alias("missed_by_ms")
+    late = (
+        clock_history(load_events(spark, data_dir), window)
+        .where("is_late")
+        .select("side", "seq", "message_id", "city", "ts_ms", "window_start_ms", "clock_ms", missed_by_ms)
+    )
     return JobResult("late export", write_table(late, output_dir, "late_records"))
 
 
@@ -81,7 +78,7 @@ def open_windows(spark: SparkSession, data_dir: str, window: WindowRule = Window
             .where(is_kept())
             .groupBy("side", "city", floor_to("ts_ms", window.window_ms).alias("window_start_ms"))
             .agg(F.count("*").alias("pending"), F.max("ts_ms").alias("ts_ms"))
-            .withColumn("closes_in_ms", _closing_time(window) - clock_ms)
+            .withColumn("closes_in_ms", closing_time(window) - clock_ms)
         )
 
     return union_all(map(held_back, SIDES))
@@ -110,20 +107,24 @@ def grace_sweep(
     spark: SparkSession, data_dir: str, graces_ms: Sequence[int] = GRACES_MS, window_ms: int = WindowRule.window_ms
 ) -> DataFrame:
     """Per side and candidate grace, the messages that would be late and the counts that would miss one."""
-    overdue_ms = F.col("clock_before_ms") - floor_to("ts_ms", window_ms) - window_ms
+    overdue_ms = F.col("clock_ms") - F.col("window_start_ms") - window_ms
     outcomes = [
         F.struct(F.lit(grace_ms).cast("long").alias("grace_ms"), F.count_if(overdue_ms >= grace_ms).alias("late"))
         for grace_ms in graces_ms
     ]
+    events = load_events(spark, data_dir).drop("message_id")
+    # Whatever is late under any grace is late under the shortest.
     windows = (
-        with_clock(load_events(spark, data_dir))
-        .groupBy("side", "city", floor_to("ts_ms", window_ms))
-        .agg(F.count("*").alias("messages"), F.array(*outcomes).alias("outcomes"))
-        .select("side", "messages", F.inline("outcomes"))
+        clock_history(events, WindowRule(window_ms, min(graces_ms)))
+        .where("is_late")
+        .groupBy("side", "city", "window_start_ms")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("side", F.inline("outcomes"))
     )
+    sizes = with_blank_rows(events.where(is_kept()).groupBy("side").agg(F.count("*").alias("messages")), side=SIDES)
     hit = F.col("late") > 0
     return (
-        with_blank_rows(windows, side=SIDES, grace_ms=graces_ms)
+        union_all([windows, for_each(sizes, grace_ms=graces_ms)])
         .groupBy("side", "grace_ms")
         .agg(
             total("messages").alias("messages"),
@@ -152,20 +153,17 @@ def clock_jumps(
     spark: SparkSession, data_dir: str, min_jump_ms: int = 5_000, window: WindowRule = WindowRule()
 ) -> DataFrame:
     """Statuses that move the clock by more than ``min_jump_ms``, and the messages late until it moves again."""
-    clocked = with_clock(load_events(spark, data_dir, [SUPPLY]))
-    jump_ms = F.col("ts_ms") - F.col("clock_before_ms")
-    is_jump, is_late = jump_ms > min_jump_ms, F.col("clock_before_ms") >= _closing_time(window)
-    jump = F.struct("seq", F.col("message_id").alias("truck_id"), "city", "ts_ms", jump_ms.alias("jump_ms"))
+    events = load_events(spark, data_dir, [SUPPLY])
+    jump_ms = F.col("ts_ms") - F.col("clock_ms")
+    jump = F.when(jump_ms > max(min_jump_ms, 0), F.struct("seq", jump_ms.alias("jump_ms")))
     # Only one status ever moves the clock to a given value, so that value ties the late rows to their cause.
-    return (
-        clocked.where(is_jump | is_late)
-        .groupBy(F.greatest("ts_ms", "clock_before_ms"))
-        .agg(F.max(F.when(is_jump, jump)).alias("jump"), F.count_if(is_late).alias("late_rows"))
+    jumps = (
+        clock_history(events.drop("message_id"), window)
+        .where(jump.isNotNull() | F.col("is_late"))
+        .groupBy(F.greatest("ts_ms", "clock_ms"))
+        .agg(F.max(jump).alias("jump"), F.count_if("is_late").alias("late_rows"))
         .where(F.isnotnull("jump"))
         .select("jump.*", "late_rows")
     )
-
-
-def _closing_time(window: WindowRule) -> Column:
-    """The value of the clock that closes the window of ``ts_ms``."""
-    return floor_to("ts_ms", window.window_ms) + (window.window_ms + window.grace_ms)
+    found = look_up(events, jumps, ["seq"], salt_by="seq").where(F.isnotnull("jump_ms"))
+    return found.select("seq", F.col("message_id").alias("truck_id"), "city", "ts_ms", "jump_ms", "late_rows")

@@ -4,6 +4,8 @@ Records go to the table ``records`` in the layout of a broker dump, so every job
 and :mod:`cargotide.streaming.on_broker` can forward them. Rows that do not fit go to ``quarantine``.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,19 +201,20 @@ def _publish(job: str, records: DataFrame, output_dir: str) -> JobResult:
     just what is missing.
     """
     spark, path = records.sparkSession, f"{output_dir}/records"
-
-    def sizes(stored: DataFrame) -> dict[str, int]:
-        partitions = stored.groupBy("topic", "log_partition").count().collect()
-        return {f"{topic}/{partition}": size for topic, partition, size in sorted(partitions)}
-
-    new, before = records, {}
+    new, earlier_files = records, set()
     if any(Folder(spark, path).names()):
         published = spark.read.schema(records.schema).parquet(path)
-        new, before = records.join(published, ["topic", "log_offset"], "left_anti"), sizes(published)
+        # Literal bounds let Parquet skip the history that lies outside this input.
+        first, last = records.agg(F.min("log_offset"), F.max("log_offset")).first()
+        in_range = published.where(F.col("log_offset").between(F.lit(first), F.lit(last)))
+        new, earlier_files = records.join(in_range, ["topic", "log_offset"], "left_anti"), set(published.inputFiles())
     in_order = new.sortWithinPartitions("topic", "log_partition", "log_offset")
     in_order.write.mode("append").partitionBy("topic", "log_partition").parquet(path)
     stored = spark.read.schema(records.schema).parquet(path)
-    return JobResult(job, stored, {name: size - before.get(name, 0) for name, size in sizes(stored).items()})
+    new_files = set(stored.inputFiles()) - earlier_files
+    added = spark.read.schema(records.schema).option("basePath", path).parquet(*map(unquote, new_files))
+    sizes = sorted(added.groupBy("topic", "log_partition").count().collect())
+    return JobResult(job, stored, {f"{topic}/{partition}": size for topic, partition, size in sizes})
 
 
 def _origin(id_name: str) -> list[Column]:
