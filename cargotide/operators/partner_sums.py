@@ -74,11 +74,16 @@ def contributions(sums: DataFrame) -> DataFrame:
     )
 
 
-def new_contributions(new: DataFrame, earlier: DataFrame, tolerance_ms: int) -> DataFrame:
-    """What ``new`` collapsed counts of both sides add to the totals, among themselves and with ``earlier`` ones."""
+def new_contributions(
+    new: DataFrame, earlier: DataFrame, tolerance_ms: int, span_ms: Sequence[int | None] | None = None
+) -> DataFrame:
+    """What ``new`` collapsed counts of both sides add to the totals, among themselves and with ``earlier`` ones.
+
+    ``span_ms`` is the first and last time in ``new``, if the caller knows them already.
+    """
     # Literal bounds let Parquet skip the history that is out of reach.
-    first, last = new.agg(F.min("ts_ms") - tolerance_ms, F.max("ts_ms") + tolerance_ms).first()
-    earlier = earlier.where(F.col("ts_ms").between(F.lit(first), F.lit(last)))
+    first, last = (F.lit(ms).cast("long") for ms in span_ms or new.agg(F.min("ts_ms"), F.max("ts_ms")).first())
+    earlier = earlier.where(F.col("ts_ms").between(first - tolerance_ms, last + tolerance_ms))
     # New supply meets all demand, and earlier supply only the new demand.
     meetings = F.when(on_side(SUPPLY), F.lit([True])).otherwise(F.lit([True, False]))
     both = union_all(

@@ -1,6 +1,7 @@
 """Tables that are kept current by merging one named load at a time.
 
-A load that was applied before changes nothing, and a merge that stops midway leaves the table as it was.
+A load that was applied before changes nothing, and a merge that stops midway leaves the table as it was. A table
+that grows with the fleet or with time takes only each load's changes, so a small load writes little.
 """
 
 from itertools import pairwise
@@ -24,7 +25,7 @@ from cargotide.operators.rows import union_all
 from cargotide.operators.windows import LATE, final_counts, has_fate, tally, with_fate
 from cargotide.results import JobResult
 from cargotide.rules import MatchRule, WindowRule
-from cargotide.sources.outputs import AppendedTable, VersionedTable
+from cargotide.sources.outputs import AppendedTable, DeltaTable, VersionedTable
 from cargotide.sources.tables import DEMAND_COUNTS, LOGISTIC_TASKS, SUPPLY_COUNTS, TRUCK_STATUSES
 from cargotide.sources.workspace import scratch_dir
 
@@ -55,30 +56,30 @@ def merge_count_load(
     return _merged("count load", totals, totals.apply(load, add_pairs))
 
 
+def truck_state_table(spark: SparkSession, table_dir: str) -> DeltaTable:
+    """Each truck's newest report, its first sighting and its number of reports."""
+    return DeltaTable(spark, f"{table_dir}/trucks", _TRUCK_STATE, _newest_reports)
+
+
+def demand_table(spark: SparkSession, table_dir: str) -> DeltaTable:
+    """The demand of each city and closed window, as published and as corrected."""
+    return DeltaTable(spark, f"{table_dir}/demand", _DEMAND, _summed_demand)
+
+
 def merge_status_load(statuses: DataFrame, table_dir: str, load: str) -> JobResult:
     """Upsert a load of statuses into the table of each truck's newest report. A stale report replaces nothing."""
-    state = VersionedTable(statuses.sparkSession, f"{table_dir}/trucks", _TRUCK_STATE)
+    state = truck_state_table(statuses.sparkSession, table_dir)
     reports = flat_statuses(statuses, "truck_id", "ts_ms", "available").withColumns(
         {"first_seen_ms": F.col("ts_ms"), "reports": F.lit(1)}
     )
-
-    def upsert(current: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("ts_ms", "seq", "available", "mileage", "city", "country")).alias("newest")
-        return (
-            current.unionByName(reports)
-            .groupBy("truck_id")
-            .agg(newest, F.min("first_seen_ms").alias("first_seen_ms"), F.sum("reports").alias("reports"))
-            .select("truck_id", "newest.*", "first_seen_ms", "reports")
-        )
-
-    return _merged("status load", state, state.apply(load, upsert))
+    return _merged("status load", state, state.add(load, lambda: _newest_reports(reports)))
 
 
 def merge_published_demand(counts: DataFrame, table_dir: str, load: str) -> JobResult:
     """Add a load of the live job's demand counts to the table that late tasks will correct."""
-    demand = VersionedTable(counts.sparkSession, f"{table_dir}/demand", _DEMAND)
+    demand = demand_table(counts.sparkSession, table_dir)
     published = counts.withColumn("published_fleet", F.col("required_fleet"))
-    return _merged("published demand", demand, demand.apply(load, lambda current: _add_demand(current, published)))
+    return _merged("published demand", demand, demand.add(load, lambda: published))
 
 
 def merge_late_tasks(late_tasks: DataFrame, table_dir: str, load: str) -> JobResult:
@@ -87,16 +88,16 @@ def merge_late_tasks(late_tasks: DataFrame, table_dir: str, load: str) -> JobRes
     The table remembers the ``seq`` of each merged task, so one that comes again in another load is skipped.
     """
     spark = late_tasks.sparkSession
-    demand = VersionedTable(spark, f"{table_dir}/demand", _DEMAND)
+    demand = demand_table(spark, table_dir)
     merged = AppendedTable(spark, f"{table_dir}/late_tasks", _MERGED_TASKS)
 
-    def correct(current: DataFrame) -> DataFrame:
+    def corrections() -> DataFrame:
         known = merged.read(set(demand.loads) & set(merged.loads))
         merged.add(late_tasks.join(known, "seq", "left_anti"), load)
         counted = {"published_fleet": F.lit(0), "required_fleet": F.lit(1)}
-        return _add_demand(current, merged.read([load]).withColumns(counted))
+        return _summed_demand(merged.read([load]).withColumns(counted))
 
-    return _merged("late tasks", demand, demand.apply(load, correct))
+    return _merged("late tasks", demand, demand.add(load, corrections))
 
 
 def run_count_merge(
@@ -115,10 +116,19 @@ def run_status_merge(spark: SparkSession, statuses_path: str, table_dir: str, lo
 def run_demand_correction(
     spark: SparkSession, tasks_path: str, table_dir: str, window: WindowRule = WindowRule()
 ) -> JobResult:
-    """Start the demand table from a stored task feed: first its on-time counts, then the tasks that were late."""
-    judged = with_fate(as_events(LOGISTIC_TASKS.read(spark, tasks_path), DEMAND), window)
-    merge_published_demand(final_counts(tally(judged), DEMAND), table_dir, "on-time")
-    return merge_late_tasks(judged.where(has_fate(LATE)), table_dir, "late")
+    """Bring the demand table up to a stored task feed: first its on-time counts, then the tasks that were late.
+
+    A later run over a longer feed adds just the windows that have closed and the tasks that have come late since.
+    """
+    tasks = LOGISTIC_TASKS.read(spark, tasks_path)
+    span = "{} to {}".format(*tasks.agg(F.min("seq"), F.max("seq")).first())
+    judged = with_fate(as_events(tasks, DEMAND), window)
+    # Windows close in the order of time, so the new ones are those after the last that was published.
+    published = demand_table(spark, table_dir).unmerged().where(F.col("published_fleet") > 0)
+    (newest_ms,) = published.agg(F.max("window_start_ms")).first()
+    unpublished = judged if newest_ms is None else judged.where(F.col("window_start_ms") > newest_ms)
+    merge_published_demand(final_counts(tally(unpublished), DEMAND), table_dir, f"on time {span}")
+    return merge_late_tasks(judged.where(has_fate(LATE)), table_dir, f"late {span}")
 
 
 def split_by_arrival(feed: DataFrame, loads: int) -> list[DataFrame]:
@@ -153,11 +163,19 @@ def late_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected.withColumn("correction", kind.otherwise("updated"))
 
 
-def _add_demand(current: DataFrame, more: DataFrame) -> DataFrame:
+def _newest_reports(reports: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("ts_ms", "seq", "available", "mileage", "city", "country")).alias("newest")
+    return (
+        reports.groupBy("truck_id")
+        .agg(newest, F.min("first_seen_ms").alias("first_seen_ms"), F.sum("reports").alias("reports"))
+        .select("truck_id", "newest.*", "first_seen_ms", "reports")
+    )
+
+
+def _summed_demand(counts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("published_fleet", "required_fleet"))
-    both = current.unionByName(more.select(*current.columns))
-    return both.groupBy("city", "window_start_ms").agg(*sums, F.max("ts_ms").alias("ts_ms"))
+    return counts.groupBy("city", "window_start_ms").agg(*sums, F.max("ts_ms").alias("ts_ms"))
 
 
-def _merged(job: str, table: VersionedTable, applied: bool) -> JobResult:
+def _merged(job: str, table: VersionedTable | DeltaTable, applied: bool) -> JobResult:
     return JobResult(job, table.read(), {"applied": applied, "loads": len(table.loads)})

@@ -6,18 +6,20 @@ recognized by its name. Like Spark's own checkpoints, this needs storage with at
 
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargotide.sources.folders import Folder
-from cargotide.sources.tables import empty_table
+from cargotide.sources.tables import empty_table, file_stream
 
 # A stream keeps this many of the versions that it wrote, for readers that are still busy with an older one.
 KEPT_VERSIONS = 10
+MAX_SEGMENTS = 16
 
 
 class _Output:
@@ -27,9 +29,9 @@ class _Output:
         self._folder = Folder(spark, path)
         self._folder.create()
 
-    def _publish(self, rows: DataFrame, name: str) -> None:
+    def _publish(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         draft = f"_draft-{uuid.uuid4().hex}"
-        rows.to(self._schema.toNullable()).write.parquet(f"{self._folder.path}/{draft}")
+        rows.to(self._schema.toNullable()).write.parquet(f"{self._folder.path}/{draft}", partitionBy=partition_by)
         self._folder.rename(draft, name)
 
     def _read(self, names: Iterable[str]) -> DataFrame:
@@ -56,16 +58,33 @@ class AppendedTable(_Output):
         return self._read([""] if loads is None else map(self._name, loads))
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._folder.path)
+        return file_stream(self._spark, self._schema).option("recursiveFileLookup", True).parquet(self._folder.path)
 
     @staticmethod
     def _name(load: int | str) -> str:
         return f"load={quote(str(load), safe='')}"
 
 
+class DatedTable(_Output):
+    """A table that grows by one folder per micro-batch, each divided by ``date``, so that a lookup reads few files."""
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add ``rows``, unless this micro-batch is there already."""
+        if not self._folder.exists(f"load={batch_id}"):
+            self._publish(rows, f"load={batch_id}", ["date"])
+
+    def read(self) -> DataFrame:
+        """All rows, with the number of their micro-batch in ``load``."""
+        return self._spark.read.schema(StructType([*self._schema]).add("load", "long")).parquet(self._folder.path)
+
+    def on_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of every ``date`` that occurs in ``rows``."""
+        dates = [date for (date,) in rows.select("date").distinct().collect()]
+        return self.read().where(F.col("date").isin(dates))
+
+
 class VersionedTable(_Output):
-    """A table that each load rewrites into a folder ``<number>-<load>``. The highest number is the current table."""
+    """A small table that each load rewrites into a folder ``<number>-<load>``. The highest number is current."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema)
@@ -99,3 +118,84 @@ class VersionedTable(_Output):
             if len(self._own_batches) > KEPT_VERSIONS:
                 self._folder.remove(self._versions.pop(self._own_batches.popleft()))
         return True
+
+
+class DeltaTable(_Output):
+    """A large table to which a load adds only its changes, in a folder ``<number>-<number>-<load>``.
+
+    ``merge`` turns the rows of any run of loads into one row per key, and its result can be merged again. Once there
+    are many folders, the newest are merged into one named ``<first>-<last>-``, together with the older ones that are
+    no larger. So a row is rewritten only a logarithmic number of times.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._merge = merge
+        self._loads: dict[str, str] = {}
+        self._segments: list[str] = []
+        self._own: set[str] = set()
+        self._superseded: list[str] = []
+        for name in sorted(self._folder.names(), key=lambda name: (_span(name)[0], -_span(name)[1])):
+            if load := name.split("-", 2)[2]:
+                self._loads[unquote(load)] = name
+            if _span(name)[0] >= self._next_number:
+                self._segments.append(name)
+
+    @property
+    def loads(self) -> list[str]:
+        return list(self._loads)
+
+    def read(self) -> DataFrame:
+        """The table after the last complete load."""
+        return self._merge(self.unmerged())
+
+    def unmerged(self, without: int | None = None) -> DataFrame:
+        """All stored changes. A micro-batch asks ``without`` its own number, in case it is being repeated."""
+        return self._read(name for name in self._segments if name != self._loads.get(str(without)))
+
+    def changes(self, load: int | str) -> DataFrame:
+        return self._read([self._loads[str(load)]])
+
+    def add(self, load: int | str, changes: Callable[[], DataFrame]) -> bool:
+        """Store ``changes()``. Returns False if ``load``, a name or the number of a micro-batch, was added before."""
+        if load == "":
+            raise ValueError("a load needs a name")
+        if str(load) in self._loads:
+            return False
+        if len(self._segments) >= MAX_SEGMENTS:
+            self._compact()
+        name = f"{self._next_number:010d}-{self._next_number:010d}-{quote(str(load), safe='')}"
+        self._publish(changes(), name)
+        self._loads[str(load)] = name
+        self._segments.append(name)
+        if isinstance(load, int):
+            self._own.add(name)
+        return True
+
+    @property
+    def _next_number(self) -> int:
+        return _span(self._segments[-1])[1] + 1 if self._segments else 0
+
+    def _compact(self) -> None:
+        """What this run wrote and no longer needs is removed one compaction later, when no reader is left."""
+        sizes = [self._folder.size(name) for name in self._segments]
+        start = min(len(sizes) - 2, len(sizes) * 3 // 4)
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        merged = self._segments[start:]
+        name = f"{_span(merged[0])[0]:010d}-{_span(merged[-1])[1]:010d}-"
+        self._publish(self._merge(self._read(merged)), name)
+        self._segments[start:] = [name]
+        self._own.add(name)
+        for old in self._own.intersection(self._superseded):
+            self._folder.remove(old)
+            self._own.remove(old)
+            self._loads.pop(old.split("-", 2)[2], None)
+        self._superseded = merged
+
+
+def _span(name: str) -> tuple[int, int]:
+    first, last, _ = name.split("-", 2)
+    return int(first), int(last)

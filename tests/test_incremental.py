@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cargotide.plans import incremental, lateness
 from cargotide.sources import outputs
-from cargotide.sources.outputs import AppendedTable, VersionedTable
+from cargotide.sources.outputs import AppendedTable, DeltaTable, VersionedTable
 from cargotide.sources.tables import TRUCK_STATUSES, write_table
-from tests.comparison import assert_as_defined, rows
-from tests.tables import demand, status, supply
+from tests.comparison import assert_as_defined, rows, stored_rows
+from tests.tables import demand, status, supply, task
 
 
 @pytest.mark.parametrize("query", [incremental.possible_tasks_incremental, incremental.truck_state_upsert])
@@ -49,6 +49,45 @@ def test_late_tasks_count_once_under_whatever_name_they_come(spark, awkward, out
     assert rows(incremental.merge_late_tasks(exported, output_dir, "again").table) == corrected
 
 
+def test_a_correction_over_a_longer_feed_adds_only_what_is_new(spark, tables, output_dir):
+    def corrected() -> tuple[bool, list[tuple]]:
+        result = incremental.run_demand_correction(spark, tables.path("logistic_tasks"), output_dir)
+        return result.figures["applied"], rows(result.table, "window_start_ms", "published_fleet", "required_fleet")
+
+    tables.add("logistic_tasks", [task(1_000), task(21_000), task(2_000)])
+    assert corrected() == (True, [(0, 1, 2)])
+    tables.add("logistic_tasks", [task(22_000), task(3_000), task(41_000), task(11_000)])
+    longer = [(0, 1, 3), (10_000, 0, 1), (20_000, 2, 2)]
+    assert [corrected(), corrected()] == [(True, longer), (False, longer)]
+
+
+def test_a_load_of_one_row_into_a_large_state_writes_one_row(spark, tables, output_dir):
+    tables.add("truck_statuses", [status(n, truck_id=str(n % 5_000)) for n in range(5_001)])
+    statuses = TRUCK_STATUSES.load(spark, tables.dir)
+    incremental.merge_status_load(statuses.where("seq < 5000"), output_dir, "large")
+    state = incremental.merge_status_load(statuses.where("seq = 5000"), output_dir, "small").table
+    assert stored_rows(output_dir) == 5_001 and state.count() == 5_000
+    assert rows(state.where("reports > 1"), "truck_id", "first_seen_ms", "ts_ms") == [("0", 0, 5_000)]
+
+
+def test_changes_are_compacted_and_only_this_runs_batches_are_removed(spark, output_dir, monkeypatch):
+    def opened() -> DeltaTable:
+        return DeltaTable(
+            spark, output_dir, "id bigint, n bigint", lambda part: part.groupBy("id").agg(F.sum("n").alias("n"))
+        )
+
+    monkeypatch.setattr(outputs, "MAX_SEGMENTS", 3)
+    opened().add(0, lambda: spark.range(0, 5_000, 1, 1).withColumn("n", F.lit(1)))
+    table = opened()
+    for load in ["a-name", *range(1, 8)]:
+        assert table.add(load, lambda: spark.range(0, 1, 1, 1).withColumn("n", F.lit(1)))
+    for each in (table, opened()):
+        assert not each.add("a-name", pytest.fail) and not each.add(7, pytest.fail)
+        assert rows(each.read().where("id < 2")) == [(0, 9), (1, 1)]
+        assert each.unmerged().count() == 5_002 and each.unmerged(without=7).agg(F.sum("n")).first()[0] == 5_007
+    assert "0" in opened().loads and stored_rows(output_dir) < 5_007
+
+
 def test_an_appended_load_is_stored_once(spark, output_dir):
     table = AppendedTable(spark, output_dir, "id bigint")
     assert rows(table.read()) == []
