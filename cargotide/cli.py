@@ -24,6 +24,7 @@ from cargotide.plans import (
     matching,
     network,
     publish,
+    recovery,
     sketches,
 )
 from cargotide.results import JobResult
@@ -41,6 +42,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "count-tasks": partial(counting.run_counts, side=DEMAND),
     "match-counts": live_matching.run_matching,
     "run-chain": chain.run_chain,
+    "run-log-chain": chain.run_log_chain,
     "run-on-broker": on_broker.run_from_properties,
     "check-health": health.run_health_check,
     "dispatch": dispatcher.run_dispatcher,
@@ -67,6 +69,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "archive-statuses": publish.run_status_archive,
     "ingest-statuses": partial(ingest.run_topic_ingest, topic=STATUS_TOPIC),
     "ingest-tasks": partial(ingest.run_topic_ingest, topic=TASK_TOPIC),
+    "ingest-status-versions": ingest.run_versioned_status_ingest,
+    "recover-records": recovery.run_recovery,
     "ingest-locations": ingest.run_location_ingest,
     "validate-feeds": ingest.run_feed_validation,
     "merge-counts": incremental.run_count_merge,

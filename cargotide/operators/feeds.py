@@ -40,11 +40,9 @@ def as_events(feed: DataFrame, side: str) -> DataFrame:
         own = F.col("truck_id"), F.col("location.city"), F.col("location.country"), F.col("available")
     else:
         own = F.col("task_id"), F.col("city"), F.lit(None).cast("string"), F.lit(True)
-    # A feed decoded from a topic keeps its partition, because its seq is an offset into that partition.
-    partition = ["log_partition"] if "log_partition" in feed.columns else []
     return feed.select(
         F.lit(side).alias("side"),
-        *partition,
+        *_partition_of(feed),
         "seq",
         F.unix_millis("ts").alias("ts_ms"),
         *(column.alias(name) for column, name in zip(own, ("message_id", "city", "country", "active"))),
@@ -69,7 +67,8 @@ def is_kept() -> Column:
 def as_counts(feed: DataFrame, side: str) -> DataFrame:
     """Every message of a count feed as a count."""
     trucks = F.col(COUNT_COLUMNS[side]).cast("long").alias("trucks")
-    return feed.select(F.lit(side).alias("side"), "seq", F.unix_millis("ts").alias("ts_ms"), "city", trucks)
+    time = F.unix_millis("ts").alias("ts_ms")
+    return feed.select(F.lit(side).alias("side"), *_partition_of(feed), "seq", time, "city", trucks)
 
 
 def is_usable_count() -> Column:
@@ -86,3 +85,8 @@ def stream_counts(spark: SparkSession, supply_path: str, demand_path: str) -> Da
     """All messages of both count feeds as one stream."""
     paths = zip(SIDES, (supply_path, demand_path))
     return union_all(as_counts(COUNT_TABLES[side].stream(spark, path), side) for side, path in paths)
+
+
+def _partition_of(feed: DataFrame) -> list[str]:
+    """A feed decoded from a topic keeps its partition, because its seq is an offset into that partition."""
+    return ["log_partition"] if "log_partition" in feed.columns else []

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,14 @@ def for_each(rows: DataFrame, **choices: Sequence[int | str]) -> DataFrame:
 def with_blank_rows(rows: DataFrame, **groups: Sequence[int | str]) -> DataFrame:
     """Add one row of nulls per group, so that an aggregate also reports the groups that have no data."""
     return union_all([rows, for_each(rows.sparkSession.range(0, 1, 1, 1).select(), **groups)])
+
+
+def with_seq(rows: DataFrame, block: Column, block_size: int, order: Sequence[str]) -> DataFrame:
+    """Add a unique ``seq`` that rises with the number ``block``, and within one block with ``order``.
+
+    Each block has its own range of numbers, so no counter passes between tasks or micro-batches. A block with more
+    than ``block_size`` rows fails the job.
+    """
+    place = F.row_number().over(Window.partitionBy(block).orderBy(*order))
+    checked = F.when(place <= block_size, place - 1).otherwise(F.raise_error(f"over {block_size} rows to number"))
+    return rows.withColumn("seq", block.cast("long") * block_size + checked)

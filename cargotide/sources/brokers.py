@@ -1,4 +1,4 @@
-"""Where topics live: on a Kafka cluster with a schema registry, or in folders where there is none."""
+"""Topics on a Kafka cluster with a schema registry."""
 
 import base64
 import json
@@ -14,8 +14,7 @@ from urllib.request import Request, urlopen
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotide.sources.outputs import AppendedTable
-from cargotide.sources.tables import TOPIC_LOG
+from cargotide.sources.schemas import layout_of, parse_layout
 from cargotide.sources.topics import Topic, header, last_header
 
 # Spark's Kafka sink cannot set a record's timestamp, so event time travels in this header, in epoch milliseconds.
@@ -33,7 +32,7 @@ class Broker(Protocol):
     """Records go in and come out as rows in the layout of the ``topic_log`` table."""
 
     def resolve(self, topic: Topic) -> Topic:
-        """The topic with the schema id under which its values are framed here."""
+        """The topic with the schema ids under which its values are framed here."""
 
     def subscribe(self, topic: str) -> DataFrame:
         """A stream of the topic's records, from its first."""
@@ -42,29 +41,12 @@ class Broker(Protocol):
         """Add the records of one micro-batch to the topic."""
 
 
-class FolderBroker:
-    """Each topic is a folder of records with a single writer. A batch that is sent again is stored only once."""
-
-    def __init__(self, spark: SparkSession, topics_dir: str) -> None:
-        self._spark, self._topics_dir = spark, topics_dir
-
-    def log(self, topic: str) -> AppendedTable:
-        return AppendedTable(self._spark, f"{self._topics_dir}/{topic}", TOPIC_LOG.schema)
-
-    def resolve(self, topic: Topic) -> Topic:
-        return topic
-
-    def subscribe(self, topic: str) -> DataFrame:
-        return self.log(topic).stream()
-
-    def send(self, topic: str, records: DataFrame, batch_id: int) -> None:
-        self.log(topic).add(records, batch_id)
-
-
 class KafkaBroker:
     """Needs Spark's ``spark-sql-kafka`` package. A batch that is sent again after a failure arrives again."""
 
     def __init__(self, spark: SparkSession, properties: Mapping[str, str]) -> None:
+        if not properties.get("bootstrap.servers"):
+            raise ValueError("the properties name no bootstrap.servers")
         self._spark, self._properties = spark, properties
         self.options = {
             f"kafka.{key}": value
@@ -73,20 +55,22 @@ class KafkaBroker:
         }
 
     def resolve(self, topic: Topic) -> Topic:
-        """Use the newest schema of the topic's subject, and register ours if the subject is new."""
+        """Read every version of the topic's subject. Write under one with our layout, registering it if need be."""
         if not self._properties.get("schema.registry.url"):
             return topic
-        versions = f"subjects/{quote(topic.name, safe='')}-value/versions"
+        subject = f"subjects/{quote(topic.name, safe='')}-value/versions"
         try:
-            answer = self._ask_registry(f"{versions}/latest")
+            numbers = self._ask_registry(subject)
         except HTTPError as error:
             if error.code != 404:
                 raise
-            answer = self._ask_registry(versions, {"schema": json.dumps(topic.record.avro_schema())})
-        else:
-            if _layout(json.loads(answer["schema"])) != _layout(topic.record.avro_schema()):
-                raise ValueError(f"the registered schema of {topic.name} has other fields than {topic.record.name}")
-        return replace(topic, schema_id=answer["id"])
+            numbers = []
+        answers = (self._ask_registry(f"{subject}/{number}") for number in numbers)
+        versions, ours = {answer["id"]: parse_layout(answer["schema"]) for answer in answers}, layout_of(topic.record)
+        if ours not in versions.values():
+            versions[self._ask_registry(subject, {"schema": json.dumps(topic.record.avro_schema())})["id"]] = ours
+        own_id = max(schema_id for schema_id, layout in versions.items() if layout == ours)
+        return replace(topic, schema_id=own_id, versions=versions)
 
     def subscribe(self, topic: str) -> DataFrame:
         reader = self._spark.readStream.format("kafka").options(**self.options)
@@ -95,7 +79,7 @@ class KafkaBroker:
     def send(self, topic: str, records: DataFrame, batch_id: int) -> None:
         to_kafka(records).write.format("kafka").options(**self.options, topic=topic).save()
 
-    def _ask_registry(self, resource: str, body: dict | None = None) -> dict:
+    def _ask_registry(self, resource: str, body: dict | None = None) -> dict | list:
         request = Request(f"{self._properties['schema.registry.url'].rstrip('/')}/{resource}")
         if body is not None:
             request.data = json.dumps(body).encode()
@@ -112,26 +96,20 @@ def read_properties(path: str) -> dict[str, str]:
     return dict(re.findall(r"^[ \t]*([^\s#!=:][^\s=:]*)[ \t]*[=:][ \t]*(.*?)[ \t]*$", text, re.MULTILINE))
 
 
-def connect(spark: SparkSession, properties: Mapping[str, str]) -> Broker:
-    """Kafka if the properties name ``bootstrap.servers``, folders if they name ``topics.dir``."""
-    if properties.get("bootstrap.servers"):
-        return KafkaBroker(spark, properties)
-    if properties.get("topics.dir"):
-        return FolderBroker(spark, properties["topics.dir"])
-    raise ValueError("the properties name neither bootstrap.servers nor topics.dir")
-
-
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Records in the columns of Spark's Kafka sink. Those of a partition are sent by one task, in their order.
+    """Records in the columns of Spark's Kafka sink.
 
-    Kafka places the keyed ones itself, so that they land where any other producer of the same keys puts them.
+    Those of one key are sent by one task, in their order, and Kafka places them where any other producer of that key
+    does. Those without a key are not shuffled: each task sends the ones that it holds, in their order.
     """
-    event_time = header(EVENT_TIME_HEADER, F.unix_millis("ts").cast("string"))
+    event_time, is_keyed = header(EVENT_TIME_HEADER, F.unix_millis("ts").cast("string")), F.isnotnull("msg_key")
     return (
-        records.repartition("log_partition")
+        records.where(is_keyed)
+        .repartition("msg_key")
+        .union(records.where(~is_keyed))
         .sortWithinPartitions("log_partition", "log_offset")
         .select(
-            F.when(F.isnull("msg_key"), F.col("log_partition")).alias("partition"),
+            F.when(~is_keyed, F.col("log_partition")).alias("partition"),
             F.col("msg_key").alias("key"),
             F.col("msg_value").alias("value"),
             F.coalesce(F.array_append("headers", event_time), F.array(event_time)).alias("headers"),
@@ -152,12 +130,3 @@ def from_kafka(consumed: DataFrame) -> DataFrame:
         F.col("value").alias("msg_value"),
         "headers",
     )
-
-
-def _layout(schema: dict | list | str) -> list | str:
-    """What decides the bytes of an Avro type: the names, order and types of its fields."""
-    if not isinstance(schema, dict):
-        return schema
-    if schema["type"] != "record":
-        return _layout(schema["type"])
-    return [(field["name"], _layout(field["type"])) for field in schema["fields"]]

@@ -1,8 +1,8 @@
 """Keeping unusable rows aside with their ``verdict``, without a second pass over the input.
 
-A job writes its checked rows once, partitioned by ``outcome``. The folder ``outcome=accepted`` is then the clean
-table and ``outcome=quarantined`` holds the rest. Read a streaming job's table from its top folder and filter it with
-:func:`accepted`, because only there does Spark find the log that tells committed files from those of a failed batch.
+A batch job writes its checked rows once, partitioned by ``outcome``. The folder ``outcome=accepted`` is then the clean
+table and ``outcome=quarantined`` holds the rest. In a streaming job's table the outcome is a column, to be filtered
+with :func:`accepted`.
 """
 
 from pyspark.sql import Column, DataFrame

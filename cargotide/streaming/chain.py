@@ -1,14 +1,22 @@
 """The whole live chain: statuses and tasks to window counts, and counts to servable tasks per city."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cargotide.operators.feeds import DEMAND, EVENT_TABLES, SIDES, SUPPLY, as_counts
+from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, as_counts
 from cargotide.results import JobResult
 from cargotide.rules import MatchRule, WindowRule
-from cargotide.sources.tables import LOGISTIC_TASKS, TRUCK_STATUSES
+from cargotide.sources.quarantine import accepted
+from cargotide.sources.tables import LOGISTIC_TASKS, TOPIC_LOG, TRUCK_STATUSES
+from cargotide.sources.topics import DEFAULT_PARTITIONS, STATUS_TOPIC, TASK_TOPIC, Topic
 from cargotide.streaming.counting import count_table, counting_stage
+from cargotide.streaming.feeds import ingest_stage
 from cargotide.streaming.matching import changelog_table, joining_stage, totals_table
-from cargotide.streaming.runner import Run, run_stages, scratch_run
+from cargotide.streaming.runner import Run, Stage, run_stages, scratch_run
+
+EVENT_TOPICS = {SUPPLY: STATUS_TOPIC, DEMAND: TASK_TOPIC}
 
 
 def run_chain(
@@ -24,20 +32,67 @@ def run_chain(
 
     Counts are stored in the order of their windows, so none is ever too late to match.
     """
-    paths = {SUPPLY: statuses_path, DEMAND: tasks_path}
-    counts = {side: count_table(spark, output_dir, side) for side in SIDES}
-    counting = [
-        counting_stage(EVENT_TABLES[side].stream(spark, paths[side]), side, counts[side].add, run, window)
-        for side in SIDES
-    ]
-    feeds = (as_counts(counts[side].stream(), side) for side in SIDES)
-    totals = totals_table(spark, output_dir)
-    matching = joining_stage(*feeds, totals, changelog_table(spark, output_dir).add, match)
-    figures = run_stages(spark, run, counting, [matching])
-    return JobResult("chain", totals.read(), figures)
+    feeds = {SUPPLY: TRUCK_STATUSES.stream(spark, statuses_path), DEMAND: LOGISTIC_TASKS.stream(spark, tasks_path)}
+    figures = run_stages(spark, run, *_tiers(spark, feeds, {}, output_dir, run, window, match))
+    return JobResult("chain", totals_table(spark, output_dir).read(), figures)
+
+
+def run_log_chain(
+    spark: SparkSession,
+    log_path: str,
+    output_dir: str,
+    run: Run,
+    status_partitions: int = DEFAULT_PARTITIONS,
+    task_partitions: int = DEFAULT_PARTITIONS,
+    window: WindowRule = WindowRule(),
+    match: MatchRule = MatchRule(),
+) -> JobResult:
+    """Run the chain from a growing dump of undecoded records, dropping copies and quarantining what is unreadable.
+
+    Each partition judges lateness by its own clock, and a window closes once all partitions of its topic have passed
+    it. So the partitions may be delivered in any order, but a silent one holds the counts back.
+    """
+    log, decoding, feeds = TOPIC_LOG.stream(spark, log_path), {}, {}
+    for side, topic in EVENT_TOPICS.items():
+        decoding[side], feeds[side] = decoded_feed(log, topic, output_dir, run)
+    tiers = _tiers(spark, feeds, {SUPPLY: status_partitions, DEMAND: task_partitions}, output_dir, run, window, match)
+    figures = run_stages(spark, run, list(decoding.values()), *tiers)
+    return JobResult("log chain", totals_table(spark, output_dir).read(), figures)
+
+
+def decoded_feed(log: DataFrame, topic: Topic, output_dir: str, run: Run) -> tuple[Stage, DataFrame]:
+    """The stage that decodes one topic of ``log``, and the stream of its readable records as a typed feed."""
+    stage, table = ingest_stage(log, topic, output_dir, run)
+    return stage, accepted(table.stream()).withColumnRenamed("log_offset", "seq")
 
 
 def dispatch_end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's servable tasks after the live chain has worked off all stored statuses and tasks."""
     paths = TRUCK_STATUSES.path(data_dir), LOGISTIC_TASKS.path(data_dir)
     return run_chain(spark, *paths, *scratch_run(spark, "chain")).table.select("city", "number_of_tasks")
+
+
+def possible_tasks_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's servable tasks over the closed windows, after the live chain has worked off the broker dump."""
+    own = (F.when(F.col("topic") == topic.name, F.col("log_partition")) for topic in EVENT_TOPICS.values())
+    partitions = TOPIC_LOG.load(spark, data_dir).select("topic", "log_partition").distinct().agg(*map(F.count, own))
+    job = run_log_chain(spark, TOPIC_LOG.path(data_dir), *scratch_run(spark, "log-chain"), *partitions.first())
+    return job.table.select("city", "number_of_tasks")
+
+
+def _tiers(
+    spark: SparkSession,
+    feeds: Mapping[str, DataFrame],
+    partitions: Mapping[str, int],
+    output_dir: str,
+    run: Run,
+    window: WindowRule,
+    match: MatchRule,
+) -> list[list[Stage]]:
+    counts = {side: count_table(spark, output_dir, side) for side in SIDES}
+    counting = [
+        counting_stage(feeds[side], side, counts[side].add, run, window, partitions.get(side)) for side in SIDES
+    ]
+    streams = (as_counts(counts[side].stream(), side) for side in SIDES)
+    totals, changelog = totals_table(spark, output_dir), changelog_table(spark, output_dir)
+    return [counting, [joining_stage(*streams, totals, changelog.add, match)]]

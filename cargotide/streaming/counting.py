@@ -2,21 +2,25 @@
 
 A watermark moves only between micro-batches, so the rows that it drops depend on how the input was batched. These
 jobs apply the backfill's own per-message rule to each micro-batch instead. All they keep in between is the open
-windows, which also give the clock, because the newest message always lies in one of them.
+windows, which also give the clock, because the newest message always lies in one of them. A topic's partitions
+have no order among them, so there each keeps a clock of its own, and a window closes when all of them have passed it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import sum_if, total
-from cargotide.operators.feeds import COUNT_TABLES, DEMAND, EVENT_TABLES, SUPPLY, as_events
-from cargotide.operators.rows import union_all
+from cargotide.operators.feeds import COUNT_TABLES, DEMAND, EVENT_TABLES, SUPPLY, as_events, is_kept
+from cargotide.operators.rows import union_all, with_seq
 from cargotide.operators.windows import (
     COUNTED,
     FILTERED,
     LATE,
     REJECTED,
     STILL_OPEN,
+    closing_time,
     final_counts,
     has_fate,
     tally,
@@ -29,7 +33,12 @@ from cargotide.sources.tables import LOGISTIC_TASKS, TRUCK_STATUSES
 from cargotide.sources.workspace import materialize
 from cargotide.streaming.runner import BEFORE_ALL, Publisher, Run, Stage, run_stages, scratch_run
 
-_TALLY = "side string, fate string, window_start_ms bigint, city string, messages bigint, ts_ms bigint, country string"
+_TALLY = (
+    "side string, fate string, window_start_ms bigint, city string, messages bigint, ts_ms bigint, country string,"
+    " log_partition int"
+)
+# Rows of a topic's tally that hold no messages but the clock of one partition, and the clock that closes windows.
+_OWN_CLOCK, _SHARED_CLOCK = "own_clock", "shared_clock"
 
 
 def count_table(spark: SparkSession, output_dir: str, side: str) -> AppendedTable:
@@ -38,18 +47,26 @@ def count_table(spark: SparkSession, output_dir: str, side: str) -> AppendedTabl
     return AppendedTable(spark, feed.path(output_dir), f"{feed.schema}, window_start_ms bigint")
 
 
-def counting_stage(feed: DataFrame, side: str, publish: Publisher, run: Run, window: WindowRule) -> Stage:
-    """Count a stream of statuses or tasks, and hand each micro-batch's final counts to ``publish``."""
+def counting_stage(
+    feed: DataFrame, side: str, publish: Publisher, run: Run, window: WindowRule, partitions: int | None = None
+) -> Stage:
+    """Count a stream of statuses or tasks, and hand each micro-batch's final counts to ``publish``.
+
+    If the feed was decoded from a topic, ``partitions`` says how many that has. A count's ``seq`` is unique, rises
+    with its time and does not depend on the batches.
+    """
     name = f"{side}_counts"
     tallies = VersionedTable(feed.sparkSession, f"{run.state_dir}/{name}/tally", _TALLY)
+    advance = _advance if partitions is None else partial(_advance_partitions, partitions)
 
     def count_batch(events: DataFrame, batch_id: int) -> dict:
-        tallies.apply(batch_id, lambda before: _advance(before, events, window))
+        tallies.apply(batch_id, lambda before: advance(before, events, window))
         figures = _figures(tallies.read(), tallies.read(back=1))
         if figures["emitted"]:
-            # Windows close in the order of time, so a count's time also serves as its order of arrival.
-            stamps = {"seq": F.col("ts_ms"), "ts": F.timestamp_millis("ts_ms")}
-            publish(final_counts(tallies.read(), side).withColumns(stamps), batch_id)
+            counts = final_counts(tallies.read(), side).withColumn("ts", F.timestamp_millis("ts_ms"))
+            # A window's counts are numbered from its start in microseconds.
+            number = F.expr(f"window_start_ms div {window.window_ms}")
+            publish(with_seq(counts, number, 1_000 * window.window_ms, ["ts_ms", "city"]), batch_id)
         return figures
 
     return Stage.per_batch(name, as_events(feed, side).drop("message_id"), count_batch)
@@ -79,20 +96,39 @@ def aggregated_tasks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _advance(before: DataFrame, events: DataFrame, window: WindowRule) -> DataFrame:
     """The tally of a micro-batch's events together with the windows that were open before it."""
-    held = _reopened(before, BEFORE_ALL)
-    if "log_partition" not in events.columns:
-        return tally(with_fate(union_all([held, events]), window))
-    # Records of different partitions have no order among them. Each is judged by its own partition first, and
-    # then all meet the shared clock as if they had arrived at the same moment. Storing them saves a second decoding.
-    judged_apart = with_fate(materialize(events), window, clocks=["side", "log_partition"])
-    apart = materialize(tally(judged_apart.replace(COUNTED, STILL_OPEN, "fate")))
-    together = tally(with_fate(union_all([held, _reopened(apart, 0)]), window))
-    return union_all([together, apart.where(~has_fate(STILL_OPEN))])
-
-
-def _reopened(tallied: DataFrame, seq: int) -> DataFrame:
-    """Each open window as one event that weighs as much as its messages."""
-    return tallied.where(has_fate(STILL_OPEN)).withColumns({"seq": F.lit(seq).cast("long"), "active": F.lit(True)})
+    # Each open window goes first, as one event that weighs as much as its messages.
+    held = before.where(has_fate(STILL_OPEN)).withColumns({"seq": F.lit(BEFORE_ALL), "active": F.lit(True)})
+    return tally(with_fate(union_all([held, events]), window))
+
+
+def _advance_partitions(partitions: int, before: DataFrame, events: DataFrame, window: WindowRule) -> DataFrame:
+    """The same for a topic, in whatever order its partitions are delivered."""
+    ahead = {"seq": F.lit(BEFORE_ALL), "active": F.lit(True), "city": F.lit("")}
+    arrivals = union_all([before.where(has_fate(_OWN_CLOCK)).withColumns(ahead), events])
+    clocks = materialize(arrivals.where(is_kept()).groupBy("side", "log_partition").agg(F.max("ts_ms").alias("ts_ms")))
+    was = F.max(F.when(has_fate(_SHARED_CLOCK), F.col("ts_ms")))
+    slowest = F.when(F.count("log_partition") >= partitions, F.min(F.when(F.isnull("fate"), F.col("ts_ms"))))
+    shared = union_all([clocks, before.where(has_fate(_SHARED_CLOCK))]).agg(was, F.greatest(was, slowest)).first()
+    was_ms, now_ms = (F.lit(ms).cast("long") for ms in shared)
+
+    judged = with_fate(arrivals, window, clocks=["side", "log_partition"]).where(F.isnotnull("messages"))
+    fate = (
+        F.when(~has_fate(COUNTED, STILL_OPEN), F.col("fate"))
+        # Only a partition beyond the expected number can bring a message for a window that is published already.
+        .when(closing_time(window) <= was_ms, LATE)
+        .when(closing_time(window) <= now_ms, COUNTED)
+        .otherwise(STILL_OPEN)
+    )
+    # Without an order of arrival, the newest message gives a count its country.
+    together = union_all([before.where(has_fate(STILL_OPEN)), judged]).withColumn("seq", F.col("ts_ms"))
+    shared_clock = events.sparkSession.range(0, 1, 1, 1).select(now_ms.alias("ts_ms"))
+    return union_all(
+        [
+            tally(together.withColumn("fate", fate)),
+            clocks.withColumn("fate", F.lit(_OWN_CLOCK)),
+            shared_clock.withColumn("fate", F.lit(_SHARED_CLOCK)),
+        ]
+    )
 
 
 def _figures(tallied: DataFrame, before: DataFrame) -> dict:
@@ -105,4 +141,5 @@ def _figures(tallied: DataFrame, before: DataFrame) -> dict:
         emitted=F.count_if(has_fate(COUNTED)),
         held=F.count_if(has_fate(STILL_OPEN)),
         clock_ms=F.max(F.when(has_fate(STILL_OPEN), F.col("ts_ms"))),
+        eviction_ms=F.max(F.when(has_fate(_SHARED_CLOCK), F.coalesce("ts_ms", F.lit(BEFORE_ALL)))),
     )

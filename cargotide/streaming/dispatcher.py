@@ -1,46 +1,71 @@
 """Assigning tasks live to free trucks in their own or a nearby city.
 
-Each micro-batch is one dispatch. It brings the fleet and the queue of tasks up to date, plans how many trucks go
-from each city to each other, and then hands out the trucks and tasks of each city by their place in line.
-
-* A truck stands in the city nearest to a recent position, or else in the city that it reports.
-* A truck is free if a recent status says that it is available and it is not reserved. An assignment reserves it
-  until it has reported busy and then available again, or until the reservation lapses unused.
-* The oldest tasks are served first. A task that has waited too long is given up and written without a truck.
+Decisions are made at fixed ticks of event time, once every feed has passed the tick by a grace. A message counts from
+the first tick at or after its time, or, if that is decided already, from the next undecided one. So while the feeds
+keep within the grace, the decisions do not depend on how they are batched, and one fast clock hurries nothing.
+
+* A truck stands in the city nearest to a recent position, or else in the city of the directory that it reports.
+* A truck is free if a recent status says that it is available and it is not reserved. An assignment reserves it until
+  it has reported busy and then available again, or until the reservation lapses unused.
+* The oldest tasks are served first, and a task that has waited too long lapses. A resent task is the same request.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import filled
-from cargotide.functions.time import MINUTE_MS
-from cargotide.operators.ordered import OrderedGroups, running_count
+from cargotide.functions.time import MINUTE_MS, SECOND_MS, floor_to, utc_date
+from cargotide.operators.components import component_stars
+from cargotide.operators.dispatch import book_trucks
+from cargotide.operators.ordered import OrderedGroups, following, running_count, running_max
 from cargotide.operators.proximity import neighbouring_cities, with_nearest_city
 from cargotide.operators.rows import union_all
-from cargotide.operators.transport import best_moves
-from cargotide.results import JobResult
-from cargotide.sources.outputs import AppendedTable, VersionedTable
-from cargotide.sources.tables import CITIES, LOGISTIC_TASKS
+from cargotide.results import JobResult, measure
+from cargotide.sources.outputs import DatedTable, VersionedTable
+from cargotide.sources.tables import CITIES, LOCATION_MESSAGES, LOGISTIC_TASKS, TRUCK_STATUSES
 from cargotide.sources.workspace import materialize
-from cargotide.streaming.fleet import BOARD, board_updates, updated_board
-from cargotide.streaming.runner import Run, Stage, run_stages
-
-_FLEET = f"{BOARD}, busy_ms bigint, reserved_ms bigint"
-_QUEUE = "task_seq bigint, task_id string, task_ms bigint, city string"
-_DECISIONS = f"{_QUEUE}, decided_ms bigint, truck_id string, from_city string, distance_km double"
+from cargotide.streaming.fleet import REPORTS, board_updates
+from cargotide.streaming.runner import Run, Stage, run_stages, scratch_run
+
+ASSIGNED, LAPSED, WAITING, UNKNOWN_CITY = "assigned", "lapsed", "waiting", "unknown_city"
+
+_REQUEST = ["task_id", "task_ms", "city"]
+_RESULT = ["task_seq", *_REQUEST, "outcome", "decided_ms", "truck_id", "from_city", "distance_km"]
+_DECISION = (
+    "task_seq bigint, task_id string, task_ms bigint, city string, outcome string, decided_ms bigint, truck_id string,"
+    " from_city string, distance_km double"
+)
+# All of a micro-batch's state is one table, so that it is stored in one step. These are its kinds of rows.
+_REPORT, _TASK, _RESERVATION, _CLOCKS = "report", "task", "reservation", "clocks"
+_STATE = (
+    f"kind string, tick_ms bigint, {_DECISION}, {REPORTS}, spell bigint, network string, expires_ms bigint,"
+    " clocks array<bigint>"
+)
+_BEFORE_ANY_TIME_MS = -(1 << 60)
 
 
 @dataclass(frozen=True)
 class DispatchRule:
-    """How far trucks are sent, and for how long reports, tasks and reservations hold."""
+    """When decisions are made, how far trucks are sent, and for how long reports, tasks and reservations hold."""
 
+    tick_ms: int = 10 * SECOND_MS
+    grace_ms: int = 30 * SECOND_MS
     radius_km: float = 30.0
     report_life_ms: int = 5 * MINUTE_MS
     patience_ms: int = 15 * MINUTE_MS
     reservation_ms: int = 30 * MINUTE_MS
 
+    def __post_init__(self) -> None:
+        if min(self.tick_ms, self.report_life_ms, self.reservation_ms) <= 0 or min(self.grace_ms, self.patience_ms) < 0:
+            raise ValueError(f"spans of time must be positive: {self}")
+        if self.patience_ms % self.tick_ms or self.reservation_ms % self.tick_ms:
+            raise ValueError(f"patience and reservations must last whole ticks: {self}")
+
+    def tick_of(self, ms: Column) -> Column:
+        return floor_to(ms + (self.tick_ms - 1), self.tick_ms)
+
 
 def run_dispatcher(
     spark: SparkSession,
@@ -52,85 +77,167 @@ def run_dispatcher(
     run: Run,
     rule: DispatchRule = DispatchRule(),
 ) -> JobResult:
-    """Append to ``decisions`` one row per task, once it has a truck or is given up."""
+    """Append each request to ``decisions`` once it is ``assigned``, has ``lapsed`` or names an ``unknown_city``.
+
+    The result also lists the requests that are still ``waiting``. Tasks without a time or city are rejected.
+    """
     cities = CITIES.read(spark, cities_path)
-    fleet = VersionedTable(spark, f"{run.state_dir}/dispatcher/fleet", _FLEET)
-    queue = VersionedTable(spark, f"{run.state_dir}/dispatcher/queue", _QUEUE)
-    decisions = AppendedTable(spark, f"{output_dir}/decisions", _DECISIONS)
+    roads = _roads(cities, rule.radius_km)
+    state = VersionedTable(spark, f"{run.state_dir}/dispatcher/state", _STATE)
+    decisions = DatedTable(spark, f"{output_dir}/decisions", f"{_DECISION}, date date")
 
     def dispatch(batch: DataFrame, batch_id: int) -> dict:
         batch = materialize(batch)
-        reports = batch.where(F.isnull("task")).drop("task")
-        tasks = batch.where(F.isnotnull("task")).select("task.*")
-        # Decisions enter the state one batch later. Each of the three writes can then be repeated on its own.
-        decided = decisions.read([batch_id - 1] if batch_id else [])
-        fleet.apply(batch_id, lambda before: _updated_fleet(before, decided, reports))
-        queue.apply(batch_id, lambda before: before.join(decided, "task_seq", "left_anti").unionByName(tasks))
-        newest_ms = F.zeroifnull(F.max(F.greatest("status.ts_ms", "position.ts_ms", "task_ms", "decided_ms")))
-        state = union_all([fleet.read(), queue.read(), decided.select("decided_ms")])
-        now_ms, queued = state.agg(newest_ms, F.count("task_seq")).first()
-        decisions.add(_decide(fleet.read(), queue.read(), cities, now_ms, rule), batch_id)
-        emitted, assigned = decisions.read([batch_id]).agg(F.count("*"), F.count("truck_id")).first()
-        return dict(consumed=batch.count(), emitted=emitted, assigned=assigned, held=queued - emitted, clock_ms=now_ms)
-
-    task = F.struct(F.col("seq").alias("task_seq"), "task_id", F.unix_millis("ts").alias("task_ms"), "city")
-    requests = LOGISTIC_TASKS.stream(spark, tasks_path).where(filled("ts", "city")).select(task.alias("task"))
-    inputs = union_all([board_updates(spark, statuses_path, messages_path), requests])
+        state.apply(batch_id, lambda before: _advance(before, batch, decisions, cities, roads, rule))
+        decided = state.read().where(F.col("outcome") != WAITING)
+        decisions.add(decided.withColumn("date", utc_date("task_ms")), batch_id)
+        return measure(
+            union_all([state.read(), batch]),
+            consumed=F.count_if(F.isnull("kind")),
+            rejected=F.count_if(F.isnotnull("task_seq") & ~filled("task_ms", "city")),
+            emitted=F.count_if(F.col("outcome") != WAITING),
+            assigned=F.count_if(F.col("outcome") == ASSIGNED),
+            held=F.count("kind"),
+            clock_ms=F.max(F.array_max("clocks")),
+            eviction_ms=F.max(F.when(_is(_CLOCKS), F.col("tick_ms"))),
+        )
+
+    tasks = LOGISTIC_TASKS.stream(spark, tasks_path).select(
+        F.col("seq").alias("task_seq"), "task_id", F.unix_millis("ts").alias("task_ms"), "city"
+    )
+    inputs = union_all([board_updates(spark, statuses_path, messages_path), tasks])
     figures = run_stages(spark, run, [Stage.per_batch("dispatcher", inputs, dispatch)])
-    return JobResult("dispatcher", decisions.read(), figures)
-
-
-def _updated_fleet(fleet: DataFrame, decided: DataFrame, reports: DataFrame) -> DataFrame:
-    """The fleet board, and when each truck was last reported busy and last reserved."""
-    reserved = decided.where(F.isnotnull("truck_id")).select("truck_id", F.col("decided_ms").alias("reserved_ms"))
-    reports = reports.withColumn("busy_ms", F.when(~F.col("status.available"), F.col("status.ts_ms")))
-    last_times = (F.max(name).alias(name) for name in ("busy_ms", "reserved_ms"))
-    return updated_board(union_all([fleet, reserved]), reports, *last_times)
-
-
-def _free_trucks(fleet: DataFrame, cities: DataFrame, now_ms: int, rule: DispatchRule) -> DataFrame:
-    recent_ms, reserved_ms = now_ms - rule.report_life_ms, F.col("reserved_ms")
-    released = reserved_ms.isNull() | (F.col("busy_ms") > reserved_ms) | (reserved_ms < now_ms - rule.reservation_ms)
-    fix = F.when(F.col("position.ts_ms") >= recent_ms, F.col("position"))
-    free = fleet.where(F.col("status.available") & (F.col("status.ts_ms") >= recent_ms) & released).select(
-        "truck_id", "status.city", fix["latitude"].alias("latitude"), fix["longitude"].alias("longitude")
+    requests = union_all([decisions.read(), state.read().where(F.col("outcome") == WAITING)])
+    return JobResult("dispatcher", requests.select(*_RESULT), figures)
+
+
+def cross_city_dispatch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live dispatcher made of each request: its outcome and, if it got one, its truck and from where."""
+    paths = (table.path(data_dir) for table in (TRUCK_STATUSES, LOGISTIC_TASKS, LOCATION_MESSAGES, CITIES))
+    return run_dispatcher(spark, *paths, *scratch_run(spark, "dispatcher")).table
+
+
+def _is(kind: str) -> Column:
+    return F.col("kind") == kind
+
+
+def _roads(cities: DataFrame, radius_km: float) -> DataFrame:
+    """``network, from_city, city, distance_km``. A city without a centre is still served by its own trucks."""
+    between = materialize(neighbouring_cities(cities, radius_km).withColumnRenamed("to_city", "city"))
+    networks = component_stars(between.select("from_city", "city")).toDF("city", "network")
+    own = cities.select(F.col("city").alias("from_city"), "city", F.lit(0.0).alias("distance_km"))
+    roads = between.where("from_city <> city").union(own).join(networks, "city", "left")
+    return materialize(roads.withColumn("network", F.coalesce("network", "city")))
+
+
+def _advance(
+    before: DataFrame, batch: DataFrame, decisions: DatedTable, cities: DataFrame, roads: DataFrame, rule: DispatchRule
+) -> DataFrame:
+    """The state after all ticks that the feeds have passed, with the tasks that these ticks decided."""
+    known = union_all([before, batch])
+    times = enumerate(("status.ts_ms", "task_ms", "position.ts_ms"))
+    done_ms, *clocks = known.agg(
+        F.coalesce(F.max(F.when(_is(_CLOCKS), F.col("tick_ms"))), floor_to(F.lit(_BEFORE_ANY_TIME_MS), rule.tick_ms)),
+        *(F.max(F.greatest(time, F.get("clocks", place))) for place, time in times),
+    ).first()
+    until_ms = done_ms
+    # A fleet need not send positions, so their feed holds the ticks back only once it has begun.
+    if None not in clocks[:2]:
+        passed_ms = min(ms for ms in clocks if ms is not None) - rule.grace_ms - 1
+        until_ms = max(done_ms, passed_ms - passed_ms % rule.tick_ms)
+
+    def first_tick(ms: Column) -> Column:
+        return F.greatest(rule.tick_of(ms), F.lit(done_ms + rule.tick_ms))
+
+    networks = roads.where("from_city = city").select("city", "network")
+    reported_ms = F.greatest("status.ts_ms", "position.ts_ms")
+    reports = known.where(reported_ms.isNotNull()).withColumn("tick_ms", first_tick(reported_ms))
+    reports = materialize(_latest_reports(reports))
+    arrived = _new_requests(before, batch, decisions).withColumn("tick_ms", first_tick(F.col("task_ms")))
+    tasks = before.where(F.col("outcome") == WAITING).select(*arrived.columns).union(arrived)
+    tasks = materialize(tasks.join(networks, "city", "left"))
+    lined_up = OrderedGroups.of(tasks, ["city"], ["tick_ms", "task_ms", "task_seq"])
+    tasks = materialize(lined_up.scan(place=running_count()).rows)
+    tasks = tasks.withColumn("expires_ms", F.col("tick_ms") + rule.patience_ms)
+    lines = tasks.where(F.isnotnull("network")).groupBy("network", "city", "tick_ms", "expires_ms")
+    lines = lines.agg(F.min("place").alias("place"), F.count("*").alias("tasks"))
+    reservations = before.where(F.col("expires_ms") > done_ms).select("network", "truck_id", "spell", "expires_ms")
+    offers = _offers(reports, cities, rule).join(networks, "city")
+    bookings = book_trucks(roads, offers, lines, reservations, until_ms, rule.reservation_ms)
+
+    # Decided reports fold into one row per truck, which stays for as long as it or a reservation can matter.
+    folded = _latest_reports(reports.withColumn("tick_ms", F.greatest("tick_ms", F.lit(until_ms))))
+    now = {"tick_ms": F.lit(until_ms), "clocks": F.lit(clocks).cast("array<bigint>")}
+    kinds = {
+        _REPORT: folded.where(reported_ms > until_ms - rule.report_life_ms - rule.reservation_ms),
+        _TASK: _with_outcomes(tasks, bookings, until_ms, rule),
+        _RESERVATION: reservations,
+        _CLOCKS: batch.sparkSession.range(0, 1, 1, 1).select().withColumns(now),
+    }
+    return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+
+
+def _new_requests(before: DataFrame, batch: DataFrame, decisions: DatedTable) -> DataFrame:
+    """The first copy of each request that is neither waiting nor decided. Tasks without an id are never copies."""
+    tasks = batch.where(filled("task_ms", "city"))
+    firsts = tasks.groupBy(*_REQUEST, F.when(F.isnull("task_id"), F.col("task_seq")))
+    firsts = firsts.agg(F.min("task_seq").alias("task_seq"))
+    decided = decisions.on_dates_of(tasks.select(utc_date("task_ms").alias("date")))
+    seen = union_all([decided, before.where(F.col("outcome") == WAITING)])
+    return firsts.select("task_seq", *_REQUEST).join(seen, _REQUEST, "left_anti")
+
+
+def _latest_reports(reports: DataFrame) -> DataFrame:
+    """Per truck and tick: its newest status and position, and as ``spell`` the time of its newest busy report."""
+    busy_ms = F.when(~F.col("status.available"), F.col("status.ts_ms"))
+    newest = (F.max(name).alias(name) for name in ("status", "position"))
+    return reports.groupBy("truck_id", "tick_ms").agg(*newest, F.max(F.greatest("spell", busy_ms)).alias("spell"))
+
+
+def _offers(reports: DataFrame, cities: DataFrame, rule: DispatchRule) -> DataFrame:
+    """``truck_id, spell, city, tick_ms`` with a ``step`` of +1 where an offer begins and of -1 where it ends."""
+    so_far = {f"last_{name}": running_max(name) for name in ("status", "position", "spell")}
+    histories = OrderedGroups.regular(reports, ["truck_id"], "tick_ms", rule.tick_ms)
+    states = histories.scan(**so_far, next=following("tick_ms"))
+    stale_ms = rule.tick_of(F.col("last_status.ts_ms") + rule.report_life_ms)
+    lost_ms = rule.tick_of(F.col("last_position.ts_ms") + rule.report_life_ms)
+    start_ms, end_ms = F.col("tick_ms"), F.least("next.tick_ms", stale_ms)
+    # Until its next report, a truck is placed by its position while that is recent, and after that by its status.
+    turn_ms = F.least(F.greatest(start_ms, lost_ms), end_ms)
+    each_stretch = F.array(
+        F.struct(start_ms.alias("from_ms"), turn_ms.alias("to_ms"), F.col("last_position").alias("fix")),
+        F.struct(turn_ms.alias("from_ms"), end_ms.alias("to_ms"), F.lit(None).alias("fix")),
     )
-    located = with_nearest_city(free, cities, rule.radius_km, "nearest")
-    return located.select("truck_id", F.coalesce("nearest", "city").alias("city")).where(F.isnotnull("city"))
-
-
-def _decide(fleet: DataFrame, queue: DataFrame, cities: DataFrame, now_ms: int, rule: DispatchRule) -> DataFrame:
-    overdue = F.col("task_ms") < now_ms - rule.patience_ms
-    everyone = union_all([_free_trucks(fleet, cities, now_ms, rule), queue.where(~overdue)])
-    everyone = materialize(everyone.withColumn("is_truck", F.isnotnull("truck_id")))
-    stocks = everyone.groupBy(F.lit(now_ms).alias("decided_ms"), "city").agg(
-        F.count("truck_id").alias("spare"), F.count("task_seq").alias("unmet")
+    spell = F.coalesce("last_spell", F.lit(_BEFORE_ANY_TIME_MS)).alias("spell")
+    standing = (
+        states.rows.where(F.col("last_status.available"))
+        .select("truck_id", spell, "last_status.city", F.inline(each_stretch))
+        .where("from_ms < to_ms")
+        .select("*", "fix.latitude", "fix.longitude")
+    )
+    return (
+        with_nearest_city(standing, cities, rule.radius_km, "nearest")
+        .withColumn("city", F.coalesce("nearest", "city"))
+        .selectExpr("truck_id", "spell", "city", "stack(2, from_ms, 1, to_ms, -1) AS (tick_ms, step)")
+        .groupBy("truck_id", "spell", "city", "tick_ms")
+        .agg(F.sum("step").alias("step"))
+        .where("step <> 0")
     )
-    moves = materialize(best_moves(stocks, neighbouring_cities(cities, rule.radius_km), "decided_ms"))
-    lines = OrderedGroups.of(everyone, ["is_truck", "city"], ["task_ms", "task_seq", "truck_id"])
-    placed = lines.scan(place=running_count()).rows
-    sent = _sent_trucks(placed.where("is_truck"), moves)
-    assigned = placed.where(~F.col("is_truck")).select(*queue.columns, "place").join(sent, ["city", "place"])
-    return union_all([assigned, queue.where(overdue)]).withColumn("decided_ms", F.lit(now_ms))
-
-
-def _sent_trucks(trucks: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each truck that moves, with the ``city`` and the ``place`` in line of the task that it gets.
-
-    A move takes the next stretch of its first city's line of trucks and of its second city's line of tasks.
-    """
 
-    def taken_before(own_city: str, other_city: str) -> Column:
-        return F.sum("trucks").over(Window.partitionBy(own_city).orderBy("distance_km", other_city)) - F.col("trucks")
 
-    stretches = moves.withColumns(
-        {"trucks_before": taken_before("from_city", "to_city"), "tasks_before": taken_before("to_city", "from_city")}
+def _with_outcomes(tasks: DataFrame, bookings: DataFrame, until_ms: int, rule: DispatchRule) -> DataFrame:
+    """From here on, ``expires_ms`` is the end of an assigned task's reservation."""
+    lapsed_ms = F.when(F.isnotnull("network") & (F.col("expires_ms") <= until_ms), F.col("expires_ms"))
+    outcome = (
+        F.when(F.isnull("network"), UNKNOWN_CITY)
+        .when(F.isnotnull("truck_id"), ASSIGNED)
+        .when(lapsed_ms.isNotNull(), LAPSED)
+        .otherwise(WAITING)
     )
-    nth = F.col("place") - F.col("trucks_before")
-    return trucks.join(stretches, (F.col("city") == F.col("from_city")) & nth.between(1, F.col("trucks"))).select(
-        F.col("to_city").alias("city"),
-        (F.col("tasks_before") + nth).alias("place"),
-        "truck_id",
-        "from_city",
-        "distance_km",
+    return tasks.join(bookings, ["city", "place"], "left").withColumns(
+        {
+            "outcome": outcome,
+            "decided_ms": F.coalesce("decided_ms", lapsed_ms),
+            "expires_ms": F.col("decided_ms") + rule.reservation_ms,
+        }
     )

@@ -32,10 +32,10 @@ def window_start_ms() -> Column:
     return F.unix_millis("window.start") - _SHIFT_MS
 
 
-def newest_event_ms(progress: dict) -> int | None:
-    """The largest ``ts_ms`` that passed a watermark, from Spark's account of one trigger."""
-    newest = progress.get("eventTime", {}).get("max")
-    return int(np.datetime64(newest.strip("+Z"), "ms").astype(np.int64)) - _SHIFT_MS if newest else None
+def reported_ms(progress: dict, which: str) -> int | None:
+    """From Spark's account of one trigger: the ``max`` of the event times, or the ``watermark``."""
+    instant = progress.get("eventTime", {}).get(which)
+    return int(np.datetime64(instant.strip("+Z"), "ms").astype(np.int64)) - _SHIFT_MS if instant else None
 
 
 def duration(ms: int) -> str:

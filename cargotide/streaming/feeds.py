@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import first_failure
-from cargotide.functions.time import DAY_MS
+from cargotide.functions.time import utc_date
 from cargotide.operators.feeds import flat_statuses
-from cargotide.operators.rows import union_all
 from cargotide.plans.ingest import decoded_records
-from cargotide.results import JobResult
-from cargotide.sources.quarantine import OUTCOME, accepted, is_ok, with_outcome
+from cargotide.results import JobResult, measure
+from cargotide.sources.outputs import AppendedTable, DatedTable
+from cargotide.sources.quarantine import accepted, is_ok, with_outcome
 from cargotide.sources.tables import CITIES, LOGISTIC_TASKS, TOPIC_LOG, TRUCK_STATUSES
 from cargotide.sources.topics import TASK_TOPIC, Topic, as_records
-from cargotide.streaming.copies import thin_out_copies
-from cargotide.streaming.event_time import EVENT_TIME, watermarked
-from cargotide.streaming.runner import Run, append_to_table, scratch_run
+from cargotide.streaming.offsets import SeenOffsets
+from cargotide.streaming.runner import Run, Stage, append_to_table, run_stages, scratch_run
 
 RELAY_TOPIC_NAME = "available_statuses"
 _RELAYED_STATUS = "truck_id string, mileage double, country string"
+_REQUESTS = f"{LOGISTIC_TASKS.schema}, ts_ms bigint, verdict string, outcome string, date date"
 
 
 def run_status_relay(spark: SparkSession, statuses_path: str, output_dir: str, run: Run) -> JobResult:
@@ -62,30 +62,51 @@ def run_task_enrichment(
     return append_to_table(enriched, output_dir, "enriched_tasks", run)
 
 
+def ingest_stage(log: DataFrame, topic: Topic, output_dir: str, run: Run) -> tuple[Stage, AppendedTable]:
+    """The stage that decodes each record of one topic once, and the table, named after the topic, that it fills."""
+    spark, records = log.sparkSession, decoded_records(log, topic)
+    table = AppendedTable(spark, f"{output_dir}/{topic.name}", records.schema)
+    seen = SeenOffsets(spark, f"{run.state_dir}/{topic.name}/offsets")
+
+    def ingest(batch: DataFrame, batch_id: int) -> dict:
+        table.add(decoded_records(seen.unseen(batch, batch_id), topic), batch_id)
+        stored = table.read([batch_id])
+        held = seen.remember(stored, batch_id)
+        return {"consumed": batch.count(), "held": held, **_output_figures(stored)}
+
+    return Stage.per_batch(topic.name, log.where(F.col("topic") == topic.name), ingest), table
+
+
 def run_live_ingest(spark: SparkSession, topic: Topic, log_path: str, output_dir: str, run: Run) -> JobResult:
     """Decode one topic of a growing broker dump into a table named after it, quarantining what is unreadable.
 
-    A copy of a record can come at any time, so the state keeps the partition and offset of every record for good.
+    A copy of a record is recognized however late it comes.
     """
-    place = ["log_partition", "log_offset"]
-    records = thin_out_copies(decoded_records(TOPIC_LOG.stream(spark, log_path), topic), place)
-    return append_to_table(records.dropDuplicates(place), output_dir, topic.name, run, [OUTCOME])
+    stage, table = ingest_stage(TOPIC_LOG.stream(spark, log_path), topic, output_dir, run)
+    figures = run_stages(spark, run, [stage])
+    return JobResult(topic.name, table.read(), figures)
 
 
-def run_task_dedup(
-    spark: SparkSession, tasks_path: str, output_dir: str, run: Run, memory_ms: int = DAY_MS
-) -> JobResult:
-    """Append each request once to ``requests``, and quarantine the tasks without an id, time or city.
+def run_task_dedup(spark: SparkSession, tasks_path: str, output_dir: str, run: Run) -> JobResult:
+    """Append the first copy of each request to ``requests``, and quarantine the tasks without an id, time or city.
 
-    A request is remembered until the feed is ``memory_ms`` past it. A task older than that is taken for a copy.
+    The output is the memory: a micro-batch is compared with the stored requests of the dates that it touches. So no
+    task is ever too old, and no sender's clock affects the others.
     """
+    requests, key = DatedTable(spark, f"{output_dir}/requests", _REQUESTS), ["task_id", "ts_ms", "city"]
+
+    def remove_copies(tasks: DataFrame, batch_id: int) -> dict:
+        earliest = F.min("seq").alias("seq"), F.min_by("ts", "seq").alias("ts")
+        firsts = tasks.where(is_ok()).groupBy(*key, "date", "verdict").agg(*earliest)
+        new = firsts.join(requests.on_dates_of(tasks), key, "left_anti")
+        requests.add(with_outcome(new.unionByName(tasks.where(~is_ok()))), batch_id)
+        return {"consumed": tasks.count(), **_output_figures(requests.read().where(F.col("load") == batch_id))}
+
     verdict = first_failure(no_task_id=F.isnull("task_id"), no_time=F.isnull("ts"), no_city=F.isnull("city"))
-    tasks = LOGISTIC_TASKS.stream(spark, tasks_path).withColumns({"ts_ms": F.unix_millis("ts"), "verdict": verdict})
-    complete = thin_out_copies(tasks.where(is_ok()), ["task_id", "ts_ms", "city"])
-    requests = watermarked(complete, memory_ms).dropDuplicates(["task_id", EVENT_TIME, "city"])
-    counted = tasks.observe("input", F.count(F.lit(1)).alias("consumed"), F.count_if(~is_ok()).alias("rejected"))
-    both = union_all([requests.drop(EVENT_TIME), counted.where(~is_ok())]).drop("ts_ms")
-    return append_to_table(with_outcome(both), output_dir, "requests", run, [OUTCOME])
+    checked = {"ts_ms": F.unix_millis("ts"), "date": utc_date(F.unix_millis("ts")), "verdict": verdict}
+    stage = Stage.per_batch("requests", LOGISTIC_TASKS.stream(spark, tasks_path).withColumns(checked), remove_copies)
+    figures = run_stages(spark, run, [stage])
+    return JobResult("requests", requests.read(), figures)
 
 
 def available_statuses_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +132,7 @@ def task_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request, with the ``seq`` of one of its copies."""
     job = run_task_dedup(spark, LOGISTIC_TASKS.path(data_dir), *scratch_run(spark, "task-dedup"))
     return accepted(job.table).select("task_id", F.unix_millis("ts").alias("ts_ms"), "city", "seq")
+
+
+def _output_figures(stored: DataFrame) -> dict:
+    return measure(stored, emitted=F.count("*"), rejected=F.count_if(~is_ok()), clock_ms=F.max(F.unix_millis("ts")))

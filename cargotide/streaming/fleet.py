@@ -1,7 +1,7 @@
 """Jobs that keep something about every truck.
 
 A keyed state function would receive all messages of a flooding truck in one task. These jobs keep their state in a
-table instead and merge each micro-batch into it with operators that split such a truck.
+table instead, with operators that split such a truck. A micro-batch shuffles and writes only the trucks that it names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from cargotide.functions.columns import total
 from cargotide.operators.feeds import flat_statuses
+from cargotide.operators.joins import restricted_to
 from cargotide.operators.ordered import OrderedGroups, earlier_max, previous
 from cargotide.operators.positions import valid_positions
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult, measure
-from cargotide.sources.outputs import AppendedTable, VersionedTable
+from cargotide.sources.outputs import AppendedTable, DeltaTable
 from cargotide.sources.tables import LOCATION_MESSAGES, TRUCK_STATUSES
 from cargotide.streaming.runner import BEFORE_ALL, Run, Stage, run_stages, scratch_run
 
-BOARD = (
-    "truck_id string, status struct<ts_ms: bigint, seq: bigint, available: boolean, city: string>,"
-    " position struct<ts_ms: bigint, seq: bigint, latitude: double, longitude: double>, new_messages bigint"
+REPORTS = (
+    "status struct<ts_ms: bigint, seq: bigint, available: boolean, city: string>,"
+    " position struct<ts_ms: bigint, seq: bigint, latitude: double, longitude: double>"
 )
-_AVAILABILITY = "truck_id string, ts_ms bigint, available boolean, since_ms bigint, new_messages bigint"
+_BOARD = f"truck_id string, {REPORTS}, messages bigint"
+_AVAILABILITY = "truck_id string, ts_ms bigint, available boolean, since_ms bigint, messages bigint"
 _CHANGES = "seq bigint, truck_id string, ts_ms bigint, available boolean, city string, previous_state_ms bigint"
 
 
@@ -31,13 +33,15 @@ def run_availability_changes(spark: SparkSession, statuses_path: str, output_dir
     A report counts only if it is newer than all that its truck sent before, so resends and stragglers do nothing.
     """
     changes = AppendedTable(spark, f"{output_dir}/changes", _CHANGES)
-    trucks = VersionedTable(spark, f"{run.state_dir}/changes/trucks", _AVAILABILITY)
+    trucks = DeltaTable(spark, f"{run.state_dir}/changes/trucks", _AVAILABILITY, _availability)
 
     def detect(reports: DataFrame, batch_id: int) -> dict:
-        changes.add(_changes(trucks.read(), reports), batch_id)
+        known = restricted_to(trucks.unmerged(without=batch_id), reports.select("truck_id"), salt_by="ts_ms")
+        changes.add(_changes(_availability(known), reports), batch_id)
         emitted = changes.read([batch_id])
-        trucks.apply(batch_id, lambda before: _updated_availability(before, reports, emitted))
-        return {**_figures(trucks.read(), F.col("ts_ms")), "emitted": emitted.count()}
+        news = emitted.withColumnRenamed("ts_ms", "since_ms"), reports.withColumn("messages", F.lit(1))
+        trucks.add(batch_id, lambda: _availability(union_all(news)))
+        return {**_figures(trucks, batch_id, F.col("ts_ms")), "emitted": emitted.count()}
 
     reports = flat_statuses(TRUCK_STATUSES.stream(spark, statuses_path), "truck_id", "ts_ms", "available")
     figures = run_stages(spark, run, [Stage.per_batch("changes", reports.drop("mileage", "country"), detect)])
@@ -56,22 +60,20 @@ def board_updates(spark: SparkSession, statuses_path: str, messages_path: str) -
     )
 
 
-def updated_board(board: DataFrame, updates: DataFrame, *further: Column) -> DataFrame:
+def board_table(spark: SparkSession, output_dir: str) -> DeltaTable:
     """One row per truck with its newest status and position, whenever they arrived."""
-    trucks = union_all([board, updates.withColumn("is_new", F.lit(True))]).groupBy("truck_id")
-    newest = (F.max(name).alias(name) for name in ("status", "position"))
-    return trucks.agg(*newest, F.count("is_new").alias("new_messages"), *further)
+    return DeltaTable(spark, f"{output_dir}/board", _BOARD, _board)
 
 
 def run_fleet_board(
     spark: SparkSession, statuses_path: str, messages_path: str, output_dir: str, run: Run
 ) -> JobResult:
     """Upsert each truck's latest status and position into the table ``board``."""
-    board = VersionedTable(spark, f"{output_dir}/board", BOARD)
+    board = board_table(spark, output_dir)
 
     def upsert(updates: DataFrame, batch_id: int) -> dict:
-        board.apply(batch_id, lambda before: updated_board(before, updates))
-        return _figures(board.read(), F.greatest("status.ts_ms", "position.ts_ms"))
+        board.add(batch_id, lambda: _board(updates.withColumn("messages", F.lit(1))))
+        return _figures(board, batch_id, F.greatest("status.ts_ms", "position.ts_ms"))
 
     stage = Stage.per_batch("board", board_updates(spark, statuses_path, messages_path), upsert)
     figures = run_stages(spark, run, [stage])
@@ -100,7 +102,7 @@ def fleet_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _changes(trucks: DataFrame, reports: DataFrame) -> DataFrame:
     """The changes among ``reports``. Each known truck's state goes before them as if it were a report."""
-    known = trucks.drop("new_messages").withColumns({"seq": F.lit(BEFORE_ALL), "is_new": F.lit(False)})
+    known = trucks.drop("messages").withColumns({"seq": F.lit(BEFORE_ALL), "is_new": F.lit(False)})
     arrivals = union_all([known, reports.withColumns({"since_ms": F.col("ts_ms"), "is_new": F.lit(True)})])
     # Of the reports with the newest time so far, the first to arrive is the one that counted.
     newest = F.struct("ts_ms", F.bitwise_not("seq").alias("earliness"), "available")
@@ -116,26 +118,26 @@ def _changes(trucks: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _updated_availability(trucks: DataFrame, reports: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per truck, the newest time that it has reported, and the state and time of its last change."""
-    news = changes.withColumnRenamed("ts_ms", "since_ms"), reports.withColumn("is_new", F.lit(True))
-    return (
-        union_all([trucks, *news])
-        .groupBy("truck_id")
-        .agg(
-            F.max("ts_ms").alias("ts_ms"),
-            F.max_by("available", "since_ms").alias("available"),
-            F.max("since_ms").alias("since_ms"),
-            F.count("is_new").alias("new_messages"),
-        )
+def _board(updates: DataFrame) -> DataFrame:
+    newest = (F.max(name).alias(name) for name in ("status", "position"))
+    return updates.groupBy("truck_id").agg(*newest, F.sum("messages").alias("messages"))
+
+
+def _availability(news: DataFrame) -> DataFrame:
+    """Per truck, the newest time that it has reported, and the state and time of its last change, if there is one."""
+    return news.groupBy("truck_id").agg(
+        F.max("ts_ms").alias("ts_ms"),
+        F.max_by("available", "since_ms").alias("available"),
+        F.max("since_ms").alias("since_ms"),
+        F.sum("messages").alias("messages"),
     )
 
 
-def _figures(trucks: DataFrame, newest_ms: Column) -> dict:
+def _figures(trucks: DeltaTable, batch_id: int, newest_ms: Column) -> dict:
     return measure(
-        trucks,
-        consumed=total("new_messages"),
-        emitted=F.count_if(F.col("new_messages") > 0),
+        union_all([trucks.changes(batch_id), trucks.unmerged(without=batch_id).select()]),
+        consumed=total("messages"),
+        emitted=F.count("messages"),
         held=F.count("*"),
         clock_ms=F.max(newest_ms),
     )

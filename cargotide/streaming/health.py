@@ -3,53 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cargotide.functions.columns import unless
 from cargotide.functions.time import SECOND_MS
 from cargotide.results import JobResult
-from cargotide.streaming.runner import PROGRESS_FOLDER
+from cargotide.sources.tables import LOGISTIC_TASKS, TRUCK_STATUSES
+from cargotide.streaming.chain import run_chain
+from cargotide.streaming.runner import PROGRESS_FOLDER, scratch_run
 
+_STATE = "struct<held: bigint, eviction_ms: bigint>"
 _PROGRESS = (
-    "stage string, started_ms bigint, duration_ms bigint, inputs int, idle_inputs int, held bigint,"
-    " clock_ms bigint, rows struct<consumed: bigint, emitted: bigint>"
+    "stage string, run string, started_ms bigint, inputs int, idle_inputs int,"
+    " so_far struct<triggers: bigint, batches: bigint, consumed: bigint, emitted: bigint, duration_ms: bigint,"
+    f" growing: bigint, clock_ms: bigint, first: {_STATE}, last: {_STATE}>"
 )
 
 
 def stream_health(spark: SparkSession, state_dir: str, growth_batches: int = 5) -> DataFrame:
-    """One row per stage of the job that uses ``state_dir``, over the triggers that are on record there.
+    """One row per stage of the job that uses ``state_dir``, with its totals over all runs.
 
     ``clock_lag_ms`` is how far the stage's event time is behind that of the job's most advanced stage, and
     ``idle_inputs`` counts the inputs that had nothing new at its last trigger. ``held`` is its rows of state.
-    ``warning`` is set if that rose in each of its last ``growth_batches`` batches with input. This is how a join
-    behaves when one of its inputs has fallen silent.
+    ``growing_batches`` counts its latest batches in a row in which that rose while the clock that evicts state stood
+    still, as in a join with one silent input. From ``growth_batches`` on there is a ``warning``.
     """
     progress = spark.read.schema(_PROGRESS).json(f"{state_dir}/{PROGRESS_FOLDER}")
-    had_input = F.col("rows.consumed") > 0
-    totals = progress.groupBy("stage").agg(
-        F.count_if(had_input).alias("batches"),
-        F.sum("rows.consumed").alias("consumed"),
-        F.sum("rows.emitted").alias("emitted"),
-        F.try_divide(F.sum("rows.consumed") * SECOND_MS, F.sum("duration_ms")).alias("rows_per_second"),
-        F.max("clock_ms").alias("clock_ms"),
-        F.max("inputs").alias("inputs"),
-        F.max_by("idle_inputs", "started_ms").alias("idle_inputs"),
-    )
-    newest_first = Window.partitionBy("stage").orderBy(F.desc("started_ms"))
-    state = (
-        progress.where(had_input)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= growth_batches + 1)
-        .withColumn("rose", F.col("held") > F.lead("held").over(newest_first))
+    newest = F.max_by(F.struct("started_ms", "inputs", "idle_inputs", "so_far.*"), "so_far.triggers").alias("newest")
+    runs = progress.groupBy("stage", "run").agg(newest).select("stage", "newest.*")
+
+    in_order, batches = Window.partitionBy("stage").orderBy("started_ms"), F.col("batches")
+    before = F.last("last", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = (F.col("first.held") > before["held"]) & F.col("first.eviction_ms").eqNullSafe(before["eviction_ms"])
+    # A run in which every batch grew, its first one too, continues the streak of the run before it.
+    unbroken = (batches == 0) | ((F.col("growing") == batches - 1) & goes_on)
+    last_calm_batch = F.when(unless(unbroken), F.sum(batches).over(in_order) - F.col("growing"))
+    stages = (
+        runs.withColumn("last_calm_batch", last_calm_batch)
         .groupBy("stage")
-        .agg(F.min_by("held", "age").alias("held"), (F.count_if("rose") == growth_batches).alias("growing"))
-    )
-    lag_ms = progress.agg(F.max("clock_ms")).scalar() - F.col("clock_ms")
-    return (
-        totals.join(state, "stage", "left")
-        .withColumns({"clock_lag_ms": lag_ms, "warning": F.when(F.col("growing"), "state keeps growing")})
-        .drop("growing")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("batches", "consumed", "emitted")),
+            F.try_divide(F.sum("consumed") * SECOND_MS, F.sum("duration_ms")).alias("rows_per_second"),
+            F.max("clock_ms").alias("clock_ms"),
+            F.max("inputs").alias("inputs"),
+            F.max_by("idle_inputs", "started_ms").alias("idle_inputs"),
+            F.max_by("last.held", F.when(batches > 0, F.col("started_ms"))).alias("held"),
+            F.zeroifnull(F.sum(batches) - F.max("last_calm_batch")).alias("growing_batches"),
+        )
     )
+    lag_ms = progress.agg(F.max("so_far.clock_ms")).scalar() - F.col("clock_ms")
+    warning = F.when(F.col("growing_batches") >= growth_batches, "state keeps growing")
+    return stages.withColumns({"clock_lag_ms": lag_ms, "warning": warning})
 
 
 def run_health_check(spark: SparkSession, state_dir: str, growth_batches: int = 5) -> JobResult:
     """Report each stage's throughput, clock lag, held state and idle inputs, and warn if its state keeps growing."""
     report = stream_health(spark, state_dir, growth_batches)
     return JobResult("health check", report, {row["stage"]: row.asDict() for row in report.collect()})
+
+
+def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of each stage of the live chain after it has worked off the stored statuses and tasks."""
+    output_dir, run = scratch_run(spark, "health")
+    run_chain(spark, TRUCK_STATUSES.path(data_dir), LOGISTIC_TASKS.path(data_dir), output_dir, run)
+    return stream_health(spark, run.state_dir)

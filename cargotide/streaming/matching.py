@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 
 from cargotide.functions.columns import sum_if, total
 from cargotide.operators.feeds import SIDES, is_usable_count, on_side, stream_counts
+from cargotide.operators.joins import look_up
 from cargotide.operators.matching import binned_sides, city_totals, collapse_copies, valued
 from cargotide.operators.ordered import OrderedGroups, running_max
 from cargotide.operators.partner_sums import new_contributions
-from cargotide.operators.rows import union_all
+from cargotide.operators.rows import union_all, with_seq
 from cargotide.operators.windows import COUNTED, LATE, REJECTED, has_fate
 from cargotide.results import JobResult, measure
 from cargotide.rules import MatchRule
-from cargotide.sources.outputs import AppendedTable, VersionedTable
+from cargotide.sources.outputs import AppendedTable, DeltaTable, VersionedTable
 from cargotide.sources.tables import DEMAND_COUNTS, SUPPLY_COUNTS
-from cargotide.sources.workspace import materialize
 from cargotide.streaming.event_time import EVENT_TIME, duration, watermarked
 from cargotide.streaming.runner import BEFORE_ALL, Publisher, Run, Stage, run_stages, scratch_run
 
 _TOTALS = "city string, pair_count bigint, number_of_tasks bigint, ts_ms bigint, new_pairs bigint"
 _CHANGELOG = "seq bigint, city string, number_of_tasks bigint, ts_ms bigint"
-_WAITING = "side string, city string, ts_ms bigint, trucks bigint, copies bigint"
+_WAITING = "side string, log_partition int, city string, ts_ms bigint, trucks bigint, copies bigint, fate string"
+# The totals that one micro-batch changes are numbered in this many lanes, each with this many numbers.
+_LANES, _LANE_SIZE = 1 << 8, 1 << 24
 _BEFORE_ANY_TIME_MS = -(1 << 62)
 
 
@@ -70,33 +72,48 @@ def joining_stage(
     return Stage.per_batch("totals", pairs, add_batch, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 
-def run_matching(
-    spark: SparkSession, supply_path: str, demand_path: str, output_dir: str, run: Run, match: MatchRule = MatchRule()
-) -> JobResult:
-    """Keep ``totals`` and their ``changelog`` from two count feeds, however these are batched.
+def matching_stage(counts: DataFrame, totals: VersionedTable, publish: Publisher, run: Run, match: MatchRule) -> Stage:
+    """Judge a stream of both sides' counts, add their pairs to ``totals`` and publish the totals that change.
 
-    A count that lags its own feed by more than twice the tolerance plus the grace is dropped as late.
+    Counts from topics have a clock per ``log_partition``, and a city must have the same partition on both sides. Each
+    micro-batch stores only its own counts, so a silent side lets the state grow but not the cost of writing it.
     """
-    totals, changelog = totals_table(spark, output_dir), changelog_table(spark, output_dir)
-    waiting = VersionedTable(spark, f"{run.state_dir}/totals/waiting", _WAITING)
+    path = f"{run.state_dir}/totals/waiting"
+    waiting = DeltaTable(counts.sparkSession, path, _WAITING, lambda stored: _unsettled(stored, match))
+    if "log_partition" not in counts.columns:
+        counts = counts.withColumn("log_partition", F.lit(0))
 
     def match_batch(batch: DataFrame, batch_id: int) -> dict:
-        earlier = waiting.read()
-        judged = materialize(_judged(earlier, batch, match))
-        new = judged.where(has_fate(COUNTED)).drop("fate")
+        earlier = waiting.unmerged(without=batch_id).where(has_fate(COUNTED))
+        waiting.add(batch_id, lambda: _judged(earlier, batch, match))
+        judged = waiting.changes(batch_id)
+        new_time = F.when(has_fate(COUNTED) & F.isnotnull("copies"), F.col("ts_ms"))
         figures = measure(
-            union_all([judged, earlier.drop("copies").withColumn("fate", F.lit(COUNTED))]),
+            union_all([judged, earlier.drop("copies")]),
             consumed=total("copies"),
             **{fate: sum_if(has_fate(fate), "copies") for fate in (REJECTED, LATE)},
-            settled_ms=settled_before(has_fate(COUNTED), match),
+            held=F.count_if(has_fate(COUNTED)),
+            eviction_ms=settled_before(has_fate(COUNTED), match),
+            span_ms=F.array(F.min(new_time), F.max(new_time)),
+        )
+        new, span_ms = judged.where(has_fate(COUNTED)), figures.pop("span_ms")
+        totals.apply(
+            batch_id, lambda sums: _with_new_pairs(sums, new_contributions(new, earlier, match.tolerance_ms, span_ms))
         )
-        # The totals come first, because they need the waiting counts as they were before this batch.
-        totals.apply(batch_id, lambda sums: _with_new_pairs(sums, new_contributions(new, earlier, match.tolerance_ms)))
-        unsettled = F.col("ts_ms") >= figures.pop("settled_ms")
-        waiting.apply(batch_id, lambda _: earlier.unionByName(new).where(unsettled))
-        return {**figures, **_publish_changes(totals, changelog.add, batch_id), "held": waiting.read().count()}
+        return {**figures, **_publish_changes(totals, publish, batch_id)}
+
+    return Stage.per_batch("totals", counts, match_batch)
 
-    stage = Stage.per_batch("totals", stream_counts(spark, supply_path, demand_path), match_batch)
+
+def run_matching(
+    spark: SparkSession, supply_path: str, demand_path: str, output_dir: str, run: Run, match: MatchRule = MatchRule()
+) -> JobResult:
+    """Keep ``totals`` and their ``changelog`` from two count feeds, however these are batched.
+
+    A count that lags its own feed by more than twice the tolerance plus the grace is dropped as late.
+    """
+    totals, changelog = totals_table(spark, output_dir), changelog_table(spark, output_dir)
+    stage = matching_stage(stream_counts(spark, supply_path, demand_path), totals, changelog.add, run, match)
     figures = run_stages(spark, run, [stage])
     return JobResult("matching", totals.read(), figures)
 
@@ -108,13 +125,21 @@ def possible_tasks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(earlier: DataFrame, counts: DataFrame, match: MatchRule) -> DataFrame:
-    """A micro-batch's counts with their ``fate``, collapsed. Each side's newest count is always still waiting."""
-    clocks = earlier.groupBy("side").agg(F.max("ts_ms").alias("tick_ms")).withColumn("seq", F.lit(BEFORE_ALL))
+    """A micro-batch's counts with their ``fate``, collapsed. The newest count of each clock is always still waiting."""
+    feed = ["side", "log_partition"]
+    clocks = earlier.groupBy(*feed).agg(F.max("ts_ms").alias("tick_ms")).withColumn("seq", F.lit(BEFORE_ALL))
     arrivals = counts.withColumns({"tick_ms": F.when(is_usable_count(), F.col("ts_ms")), "is_new": F.lit(True)})
-    clocked = OrderedGroups.of(union_all([clocks, arrivals]), ["side"], ["seq"]).scan(clock_ms=running_max("tick_ms"))
+    clocked = OrderedGroups.of(union_all([clocks, arrivals]), feed, ["seq"]).scan(clock_ms=running_max("tick_ms"))
     is_late = F.col("clock_ms") - F.col("ts_ms") > match.lateness_ms
     fate = F.when(~is_usable_count(), REJECTED).when(is_late, LATE).otherwise(COUNTED)
-    return collapse_copies(clocked.rows.where("is_new").withColumn("fate", fate), "fate")
+    return collapse_copies(clocked.rows.where("is_new").withColumn("fate", fate), "fate", "log_partition")
+
+
+def _unsettled(stored: DataFrame, match: MatchRule) -> DataFrame:
+    """The counts that may still get a partner."""
+    counts = stored.where(has_fate(COUNTED))
+    limits = counts.groupBy("log_partition").agg(settled_before(F.lit(True), match).alias("settled_ms"))
+    return look_up(counts, limits, ["log_partition"], salt_by="ts_ms").where("ts_ms >= settled_ms")
 
 
 def _with_new_pairs(totals: DataFrame, contributions: DataFrame) -> DataFrame:
@@ -127,5 +152,6 @@ def _publish_changes(totals: VersionedTable, publish: Publisher, batch_id: int)
     changed = totals.read().where(F.isnotnull("new_pairs"))
     figures = measure(changed, pairs=total("new_pairs"), emitted=F.count("*"), clock_ms=F.max("ts_ms"))
     if figures["emitted"]:
-        publish(changed.withColumn("seq", F.lit(batch_id)), batch_id)
+        lane = F.lit(batch_id * _LANES).cast("long") + F.pmod(F.hash("city"), F.lit(_LANES))
+        publish(with_seq(changed, lane, _LANE_SIZE, ["city"]), batch_id)
     return figures

@@ -5,36 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargotide.functions.time import DAY_MS
-from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, as_counts, is_usable_count
-from cargotide.results import JobResult, measure
+from cargotide.operators.feeds import DEMAND, SIDES, SUPPLY, as_counts
+from cargotide.operators.rows import union_all
+from cargotide.results import JobResult
 from cargotide.rules import MatchRule, WindowRule
-from cargotide.sources.brokers import Broker, FolderBroker, connect, read_properties
+from cargotide.sources.brokers import Broker, KafkaBroker, read_properties
 from cargotide.sources.frames import reframe
 from cargotide.sources.tables import TOPIC_LOG
 from cargotide.sources.topics import (
     DEFAULT_PARTITIONS,
     DEMAND_TOPIC,
-    PLACE,
     POSITION_TOPIC_NAME,
-    STATUS_TOPIC,
     SUPPLY_TOPIC,
-    TASK_TOPIC,
     TOTALS_TOPIC,
     Topic,
     as_records,
 )
+from cargotide.sources.workspace import materialize
+from cargotide.streaming.chain import EVENT_TOPICS, decoded_feed
 from cargotide.streaming.counting import counting_stage
-from cargotide.streaming.matching import joining_stage, totals_table
-from cargotide.streaming.runner import Publisher, Run, Stage, run_stages, scratch_run
+from cargotide.streaming.matching import matching_stage, totals_table
+from cargotide.streaming.offsets import SeenOffsets
+from cargotide.streaming.runner import Publisher, Run, Stage, run_stages
 
-EVENT_TOPICS = {SUPPLY: STATUS_TOPIC, DEMAND: TASK_TOPIC}
 COUNT_TOPICS = {SUPPLY: SUPPLY_TOPIC, DEMAND: DEMAND_TOPIC}
 ALL_PARTS = (SUPPLY, DEMAND, "matching")
 
-# While a backlog is worked off, one partition of a count topic can be hours ahead of another.
-PATIENT_MATCHING = MatchRule(grace_ms=DAY_MS)
-
 
 def run_on_broker(
     spark: SparkSession,
@@ -44,23 +40,22 @@ def run_on_broker(
     records_path: str | None = None,
     parts: Sequence[str] = ALL_PARTS,
     window: WindowRule = WindowRule(),
-    match: MatchRule = PATIENT_MATCHING,
+    match: MatchRule = MatchRule(),
     partitions: int = DEFAULT_PARTITIONS,
 ) -> JobResult:
     """Count the status and task topics into the count topics, and match those into the topic of totals.
 
     The three ``parts`` meet only through topics, so each can also be deployed alone. With ``records_path``, three
-    producers first send the statuses, tasks and positions stored there.
+    producers first send the statuses, tasks and positions stored there. Each topic has ``partitions`` partitions with
+    a clock each. Unreadable statuses and tasks are quarantined in ``output_dir``.
     """
     if unknown := set(parts) - set(ALL_PARTS):
         raise ValueError(f"the parts of the chain are {ALL_PARTS}, not {sorted(unknown)}")
 
-    def typed_feed(topic: Topic) -> DataFrame:
-        # An unreadable record has only null fields, so counting and matching reject it.
-        return broker.resolve(topic).decode(broker.subscribe(topic.name)).withColumnRenamed("log_offset", "seq")
-
     def count_feed(side: str) -> DataFrame:
-        return as_counts(typed_feed(COUNT_TOPICS[side]), side).where(is_usable_count())
+        # An unreadable count has only null fields, so matching rejects it.
+        topic = broker.resolve(COUNT_TOPICS[side])
+        return as_counts(topic.decode(broker.subscribe(topic.name)).withColumnRenamed("log_offset", "seq"), side)
 
     def publisher(topic: Topic) -> Publisher:
         value = broker.resolve(topic).encoded()
@@ -68,16 +63,16 @@ def run_on_broker(
             topic.name, as_records(rows, topic.name, value, key="city", partitions=partitions), batch_id
         )
 
-    producing = _producer_stages(TOPIC_LOG.stream(spark, records_path), broker) if records_path else []
-    counting = [
-        counting_stage(typed_feed(EVENT_TOPICS[side]), side, publisher(COUNT_TOPICS[side]), run, window)
-        for side in SIDES
-        if side in parts
-    ]
-    totals, matching = totals_table(spark, output_dir), []
+    producing = _producer_stages(TOPIC_LOG.stream(spark, records_path), broker, run) if records_path else []
+    decoding, counting, matching, totals = [], [], [], totals_table(spark, output_dir)
+    for side, topic in EVENT_TOPICS.items():
+        if side in parts:
+            stage, feed = decoded_feed(broker.subscribe(topic.name), broker.resolve(topic), output_dir, run)
+            decoding.append(stage)
+            counting.append(counting_stage(feed, side, publisher(COUNT_TOPICS[side]), run, window, partitions))
     if "matching" in parts:
-        matching.append(joining_stage(*map(count_feed, SIDES), totals, publisher(TOTALS_TOPIC), match))
-    figures = run_stages(spark, run, producing, counting, matching)
+        matching.append(matching_stage(union_all(map(count_feed, SIDES)), totals, publisher(TOTALS_TOPIC), run, match))
+    figures = run_stages(spark, run, producing, decoding, counting, matching)
     return JobResult("chain on a broker", totals.read(), figures)
 
 
@@ -89,35 +84,28 @@ def run_from_properties(
     records_path: str | None = None,
     parts: Sequence[str] = ALL_PARTS,
     window: WindowRule = WindowRule(),
-    match: MatchRule = PATIENT_MATCHING,
+    match: MatchRule = MatchRule(),
     partitions: int = DEFAULT_PARTITIONS,
 ) -> JobResult:
     """Run the producers and the chain against the broker and schema registry that a properties file names."""
-    broker = connect(spark, read_properties(properties_path))
+    broker = KafkaBroker(spark, read_properties(properties_path))
     return run_on_broker(spark, broker, output_dir, run, records_path, parts, window, match, partitions)
 
 
-def live_broker_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's servable tasks after the broker dump is produced anew and passes through all five Avro topics.
-
-    This is a rehearsal: its topics are scratch folders, so it needs no cluster and sends nothing anywhere.
-    """
-    output_dir, run = scratch_run(spark, "on-broker")
-    job = run_on_broker(spark, FolderBroker(spark, f"{output_dir}/topics"), output_dir, run, TOPIC_LOG.path(data_dir))
-    return job.table.select("city", "number_of_tasks", "ts_ms")
-
-
-def _producer_stages(stored: DataFrame, broker: Broker) -> list[Stage]:
+def _producer_stages(stored: DataFrame, broker: Broker, run: Run) -> list[Stage]:
     """One stage per raw topic. Stored frames carry the default schema ids, and are sent under the broker's."""
     value = F.col("msg_value")
     values = {POSITION_TOPIC_NAME: value}
     for topic in EVENT_TOPICS.values():
-        values[topic.name] = reframe(value, topic.schema_id, broker.resolve(topic).schema_id)
+        values[topic.name] = reframe(value, [topic.schema_id], broker.resolve(topic).schema_id)
 
     def stage(name: str) -> Stage:
+        seen = SeenOffsets(stored.sparkSession, f"{run.state_dir}/{name}_producer/offsets")
+
         def send(records: DataFrame, batch_id: int) -> dict:
-            broker.send(name, records.dropDuplicates(PLACE).withColumn("msg_value", values[name]), batch_id)
-            return measure(records, consumed=F.count("*"), emitted=F.count_distinct(*PLACE))
+            new = materialize(seen.unseen(records, batch_id))
+            broker.send(name, new.withColumn("msg_value", values[name]), batch_id)
+            return {"consumed": records.count(), "emitted": new.count(), "held": seen.remember(new, batch_id)}
 
         return Stage.per_batch(f"{name}_producer", stored.where(F.col("topic") == name), send)
 

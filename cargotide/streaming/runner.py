@@ -6,10 +6,10 @@ import json
 import logging
 import threading
 import uuid
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from cargotide.results import JobResult
 from cargotide.sources.folders import Folder
 from cargotide.sources.workspace import scratch_dir, scratch_scope
-from cargotide.streaming.event_time import newest_event_ms
+from cargotide.streaming.event_time import reported_ms
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +32,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 PROGRESS_FOLDER = "progress"
-KEPT_TRIGGERS = 1_000
+# Of each stage. Every record also holds the stage's totals so far, so no figure is lost with the older ones.
+KEPT_TRIGGERS = 100
 POLL_SECONDS = 1.0
 
 _STARTING = threading.Lock()
 
 # These figures describe a stage after a micro-batch. All others count rows of the micro-batch.
-_LEVELS = ("held", "clock_ms")
+# State is given up as eviction_ms advances; a stage that does not report it is taken to go by its clock.
+_LEVELS = ("held", "clock_ms", "eviction_ms")
 
 # The seq under which state from earlier micro-batches joins a new one: before all of its messages.
 BEFORE_ALL = -(1 << 63)
@@ -118,13 +120,44 @@ def append_to_table(
     return JobResult(name, spark.read.schema(stream.schema).parquet(path), figures)
 
 
+@dataclass
+class _Summary:
+    """One stage since the start of this run. ``growing`` counts its latest batches in a row that only added state."""
+
+    triggers: int = 0
+    batches: int = 0
+    consumed: int = 0
+    emitted: int = 0
+    duration_ms: int = 0
+    growing: int = 0
+    clock_ms: int | None = None
+    first: dict | None = None
+    last: dict | None = None
+
+    def add(self, entry: dict) -> None:
+        self.triggers += 1
+        self.consumed += entry["rows"]["consumed"]
+        self.emitted += entry["rows"]["emitted"]
+        self.duration_ms += entry["duration_ms"]
+        self.clock_ms = max((ms for ms in (self.clock_ms, entry["clock_ms"]) if ms is not None), default=None)
+        if entry["rows"]["consumed"]:
+            eviction_ms = self.clock_ms if entry["eviction_ms"] is None else entry["eviction_ms"]
+            stuck = self.last and entry["held"] > self.last["held"] and eviction_ms == self.last["eviction_ms"]
+            self.batches += 1
+            self.growing = self.growing + 1 if stuck else 0
+            self.last = {"held": entry["held"], "eviction_ms": eviction_ms}
+            self.first = self.first or self.last
+
+
 class _ProgressRecorder:
     """Logs each trigger of each stage, stores it for the health report and adds up its rows."""
 
     def __init__(self, folder: Folder) -> None:
         self.totals: dict[str, Counter] = {}
         self._folder = folder
-        self._own_files: deque[str] = deque()
+        self._run_id = uuid.uuid4().hex
+        self._own_files: dict[str, deque[str]] = defaultdict(deque)
+        self._so_far: dict[str, _Summary] = defaultdict(_Summary)
         self._last: dict[str, StreamingQueryProgress] = {}
 
     def record(self, stage: Stage, query: StreamingQuery) -> None:
@@ -133,10 +166,15 @@ class _ProgressRecorder:
             entry = _progress_entry(stage, json.loads(progress.json))
             totals.update(entry["rows"])
             log.info("progress: %s", entry)
-            self._own_files.append(f"{stage.name}-{uuid.uuid4().hex}.json")
-            self._folder.write_text(self._own_files[-1], json.dumps(entry))
-            if len(self._own_files) > KEPT_TRIGGERS:
-                self._folder.remove(self._own_files.popleft())
+            self._store(stage.name, entry)
+
+    def _store(self, name: str, entry: dict) -> None:
+        summary, files = self._so_far[name], self._own_files[name]
+        summary.add(entry)
+        files.append(f"{name}-{uuid.uuid4().hex}.json")
+        self._folder.write_text(files[-1], json.dumps({**entry, "run": self._run_id, "so_far": asdict(summary)}))
+        if len(files) > KEPT_TRIGGERS:
+            self._folder.remove(files.popleft())
 
     def _new_triggers(self, name: str, query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
         """Of several idle triggers in a row, only the first says anything."""
@@ -190,7 +228,8 @@ def _progress_entry(stage: Stage, progress: dict) -> dict:
         "emitted": 0,
         "late": sum(operator["numRowsDroppedByWatermark"] for operator in progress["stateOperators"]),
         "held": sum(operator["numRowsTotal"] for operator in progress["stateOperators"]),
-        "clock_ms": newest_event_ms(progress),
+        "clock_ms": reported_ms(progress, "max"),
+        "eviction_ms": reported_ms(progress, "watermark"),
         **{name: value for taps in progress.get("observedMetrics", {}).values() for name, value in taps.items()},
         **stage.figures.pop(progress["batchId"] if _ran(progress) else None, {}),
     }

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from cargotide.plans.backfill import dispatch_end_to_end_backfill
 from cargotide.sources import brokers
-from cargotide.sources.brokers import FolderBroker, KafkaBroker, connect, from_kafka, read_properties, to_kafka
+from cargotide.sources.brokers import KafkaBroker, from_kafka, read_properties, to_kafka
+from cargotide.sources.outputs import AppendedTable
 from cargotide.sources.tables import TOPIC_LOG
 from cargotide.sources.topics import TASK_TOPIC, TOTALS_TOPIC
-from cargotide.streaming.on_broker import ALL_PARTS, live_broker_run, run_from_properties, run_on_broker
+from cargotide.streaming import on_broker
+from cargotide.streaming.on_broker import ALL_PARTS, run_from_properties, run_on_broker
 from cargotide.streaming.runner import Run
 from tests.comparison import rows
-from tests.tables import frame
+from tests.tables import frame, record
 
 PROPERTIES = """
 # A made-up secured cluster.
@@ -32,10 +34,34 @@ basic.auth.user.info=nobody:nothing
 """
 
 
+class FolderBroker:
+    """A stand-in for a broker, with a folder of records for each topic."""
+
+    def __init__(self, spark, topics_dir: str) -> None:
+        self._spark, self._topics_dir = spark, topics_dir
+
+    def log(self, topic: str) -> AppendedTable:
+        return AppendedTable(self._spark, f"{self._topics_dir}/{topic}", TOPIC_LOG.schema)
+
+    def resolve(self, topic):
+        return topic
+
+    def subscribe(self, topic: str):
+        return self.log(topic).stream()
+
+    def send(self, topic: str, records, batch_id: int) -> None:
+        self.log(topic).add(records, batch_id)
+
+
+@pytest.fixture
+def broker(spark, tmp_path) -> FolderBroker:
+    return FolderBroker(spark, str(tmp_path / "topics"))
+
+
 @pytest.fixture
 def kafka(spark, tmp_path) -> KafkaBroker:
     (tmp_path / "secured.properties").write_text(PROPERTIES)
-    return connect(spark, read_properties(str(tmp_path / "secured.properties")))
+    return KafkaBroker(spark, read_properties(str(tmp_path / "secured.properties")))
 
 
 @pytest.fixture
@@ -53,11 +79,6 @@ def registry(monkeypatch):
     return requests, answers
 
 
-def record(topic: str, partition: int, offset: int, ts: float | None, city: str = "A") -> dict:
-    value = frame(100001, "t", 1.0, True, city, "X") if topic == "trucks_status" else frame(100002, "t", city)
-    return {"topic": topic, "log_partition": partition, "log_offset": offset, "ts": ts, "msg_value": value}
-
-
 def test_only_client_settings_are_passed_to_kafka(kafka):
     assert kafka.options == {
         "kafka.bootstrap.servers": "broker.example:9092",
@@ -67,30 +88,38 @@ def test_only_client_settings_are_passed_to_kafka(kafka):
 
 
 def test_properties_must_name_a_place_for_the_topics(spark):
-    with pytest.raises(ValueError, match="neither bootstrap.servers nor topics.dir"):
-        connect(spark, {"bootstrap.servers": ""})
+    with pytest.raises(ValueError, match="no bootstrap.servers"):
+        KafkaBroker(spark, {"bootstrap.servers": ""})
 
 
-def test_a_registered_schema_with_the_same_fields_gives_its_id(kafka, registry):
+def test_every_registered_version_is_read_and_ours_is_written(spark, tables, kafka, registry):
+    def version(schema_id: int, *names: str) -> dict:
+        fields = [{"name": name, "type": {"type": "string", "hint": "x"}, "doc": ""} for name in names]
+        return {"id": schema_id, "schema": json.dumps({"type": "record", "name": "other.Name", "fields": fields})}
+
     requests, answers = registry
-    fields = [{"name": name, "type": {"type": "string", "hint": "x"}, "doc": ""} for name in ("taskId", "city")]
-    answers.append({"id": 7, "schema": json.dumps({"type": "record", "name": "other.Name", "fields": fields})})
-    assert kafka.resolve(TASK_TOPIC).schema_id == 7
-    assert requests[0].full_url == "https://registry.example/subjects/logistic_tasks-value/versions/latest"
+    answers += [[1, 2], version(7, "taskId", "city"), version(9, "city", "note", "taskId")]
+    topic = kafka.resolve(TASK_TOPIC)
+    assert topic.schema_id == 7
+    assert requests[2].full_url == "https://registry.example/subjects/logistic_tasks-value/versions/2"
     assert requests[0].get_header("Authorization") == "Basic bm9ib2R5Om5vdGhpbmc="
+    values = frame(7, "old", "A"), frame(9, "B", "", "new"), frame(10, "unheard of", "C")
+    tables.add("topic_log", [{"topic": topic.name, "msg_value": value} for value in values])
+    decoded = rows(topic.decode(TOPIC_LOG.load(spark, tables.dir)), "schema_id", "verdict", "task_id", "city")
+    assert decoded == [(7, "ok", "old", "A"), (9, "ok", "new", "B"), (10, "unknown_schema", None, None)]
 
 
-def test_a_new_subject_is_registered(kafka, registry):
+@pytest.mark.parametrize("known", [[404], [[1], {"id": 9, "schema": json.dumps(TOTALS_TOPIC.record.avro_schema())}]])
+def test_our_schema_is_registered_if_the_subject_lacks_it(kafka, registry, known):
     requests, answers = registry
-    answers += [404, {"id": 8}]
+    answers += [*known, {"id": 8}]
     assert kafka.resolve(TASK_TOPIC).schema_id == 8
-    assert json.loads(json.loads(requests[1].data)["schema"]) == TASK_TOPIC.record.avro_schema()
+    assert json.loads(json.loads(requests[-1].data)["schema"]) == TASK_TOPIC.record.avro_schema()
 
 
-def test_another_layout_or_a_refusal_stops_the_job(kafka, registry):
-    registry[1].extend([{"id": 9, "schema": json.dumps(TOTALS_TOPIC.record.avro_schema())}, 401])
-    with pytest.raises(ValueError, match="other fields"):
-        kafka.resolve(TASK_TOPIC)
+@pytest.mark.parametrize("answers", [[401], [404, 409]])
+def test_a_refusal_by_the_registry_stops_the_job(kafka, registry, answers):
+    registry[1].extend(answers)
     with pytest.raises(HTTPError):
         kafka.resolve(TASK_TOPIC)
 
@@ -105,7 +134,7 @@ def test_event_time_survives_the_columns_of_the_kafka_connector(spark, tables):
     assert [row[0] for row in from_kafka(foreign).select(F.unix_millis("ts")).collect()] == [999] * 3
 
 
-def test_on_single_partitions_the_chain_equals_the_backfill(spark, awkward, tables):
+def test_on_single_partitions_the_chain_equals_the_backfill(spark, awkward, tables, broker, output_dir, run):
     offers = [
         (row, row["location"]["city"]) for row in awkward.rows["truck_statuses"] if row["available"] and row["location"]
     ]
@@ -115,32 +144,37 @@ def test_on_single_partitions_the_chain_equals_the_backfill(spark, awkward, tabl
             "topic_log", [record(topic, 0, row["seq"], row["ts"], city) for row, city in messages if city is not None]
         )
     tables.add("topic_log", [{**record("trucks_status", 0, 0, 10**9), "msg_value": b"damaged"}])
-    totals = live_broker_run(spark, tables.dir)
+    totals = run_on_broker(spark, broker, output_dir, run, tables.path("topic_log"), partitions=1).table
     assert rows(totals, "city", "number_of_tasks") == rows(dispatch_end_to_end_backfill(spark, awkward.dir))
+    quarantined = spark.read.parquet(f"{output_dir}/trucks_status").where("outcome = 'quarantined'")
+    assert rows(quarantined, "msg_value", "verdict") == [(b"damaged", "bad_frame")]
 
 
-def test_partitions_judge_lateness_alone_within_a_batch_and_together_across_batches(
-    spark, tables, tmp_path, output_dir, run
+def test_a_partition_that_comes_later_still_counts_and_copies_do_not(
+    spark, tables, broker, tmp_path, output_dir, run, monkeypatch
+):
+    monkeypatch.setattr(on_broker, "KafkaBroker", lambda *_: broker)
+    properties = tmp_path / "client.properties"
+    properties.write_text(PROPERTIES)
+    times = {"trucks_status": [1_000, 90_000, 1_000], "logistic_tasks": [1_000] * 9 + [90_000]}
+    for delivered in ([0], [0, 1]):
+        places = [
+            (topic, p, offset, ts) for topic in times for p in delivered for offset, ts in enumerate(times[topic])
+        ]
+        tables.add("topic_log", [record(*place) for place in places])
+        result = run_from_properties(spark, str(properties), output_dir, run, tables.path("topic_log"), partitions=2)
+        assert (result.figures["supply_counts"]["late"], result.figures["trucks_status_producer"]["emitted"]) == (1, 3)
+    assert rows(broker.log(TOTALS_TOPIC.name).read(), "msg_key", "msg_value") == [(b"A", frame(100005, 2, "A"))]
+
+
+def test_the_parts_run_alone_and_under_the_schema_ids_of_the_broker(
+    spark, tables, broker, tmp_path, output_dir, monkeypatch
 ):
-    properties = tmp_path / "folders.properties"
-    properties.write_text(f"topics.dir={tmp_path}/topics")
-    tasks = [record("logistic_tasks", 0, offset, ts) for offset, ts in enumerate([1_000] * 9 + [90_000])]
-    counted, late, other_partition, next_batch = (0, 0, 1_000), (0, 2, 1_000), (1, 9, 1_000), (2, 0, 1_000)
-    for delivery in ([counted, (0, 1, 90_000), late, other_partition], [next_batch]):
-        tables.add("topic_log", tasks + [record("trucks_status", *place) for place in delivery])
-        result = run_from_properties(spark, str(properties), output_dir, run, tables.path("topic_log"))
-        assert result.figures["supply_counts"]["late"] == 1
-        tasks = []
-    published = FolderBroker(spark, f"{tmp_path}/topics").log(TOTALS_TOPIC.name).read()
-    assert rows(published, "msg_key", "msg_value") == [(b"A", frame(100005, 2, "A"))]
-
-
-def test_the_parts_run_alone_and_under_the_schema_ids_of_the_broker(spark, tables, tmp_path, output_dir, monkeypatch):
-    broker = FolderBroker(spark, str(tmp_path / "topics"))
     monkeypatch.setattr(broker, "resolve", lambda topic: replace(topic, schema_id=topic.schema_id % 10))
     for topic in ("trucks_status", "logistic_tasks"):
         tables.add("topic_log", [record(topic, 0, 0, 1_000), record(topic, 0, 1, 90_000)])
     run_on_broker(spark, broker, output_dir, Run(str(tmp_path / "producers")), tables.path("topic_log"), parts=[])
     for part in ALL_PARTS:
-        assert len(run_on_broker(spark, broker, output_dir, Run(str(tmp_path / part)), parts=[part]).figures) == 1
+        result = run_on_broker(spark, broker, output_dir, Run(str(tmp_path / part)), parts=[part], partitions=1)
+        assert len(result.figures) == (1 if part == "matching" else 2)
     assert rows(broker.log(TOTALS_TOPIC.name).read(), "msg_value") == [(frame(5, 1, "A"),)]

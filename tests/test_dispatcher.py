@@ -1,54 +1,151 @@
-"""The live dispatcher, one dispatch at a time."""
+"""The live dispatcher: its rules one by one, and against plain Python that looks at every truck at every tick."""
+
+import json
+import random
 
 import pytest
 
-from cargotide.streaming.dispatcher import run_dispatcher
+from cargotide.streaming.dispatcher import DispatchRule, run_dispatcher
 from tests.comparison import rows
-from tests.tables import city, position, status, task
+from tests.tables import Tables, city, great_circle_km, position, status, task
 
-INPUTS = "truck_statuses", "logistic_tasks", "location_messages", "cities"
+FEEDS = "truck_statuses", "logistic_tasks", "location_messages"
 MINUTE = 60_000
+CENTRES = {"A": (0.0, 179.95), "NEAR": (0.0, -179.95), "BEYOND": (0.0, -179.75), "FAR": (0.0, 170.0)}
+BRISK = DispatchRule(tick_ms=5_000, grace_ms=4_000, report_life_ms=42_000, patience_ms=30_000, reservation_ms=60_000)
 
 
 @pytest.fixture
 def dispatch(spark, tables, output_dir, run):
-    tables.add("cities", [city("A", 0.0, 179.95), city("NEAR", 0.0, -179.95), city("FAR", 0.0, 170.0)])
+    tables.add("cities", [*(city(name, *centre) for name, centre in CENTRES.items()), city("UNMAPPED")])
 
-    def deliver_and_dispatch(statuses=(), tasks=(), positions=()) -> list[tuple]:
-        for name, messages in zip(INPUTS, (statuses, tasks, positions)):
+    def deliver_and_dispatch(statuses=(), tasks=(), positions=(), rule=DispatchRule()):
+        for name, messages in zip(FEEDS, (statuses, tasks, positions)):
             tables.add(name, messages)
-        decisions = run_dispatcher(spark, *tables.paths(*INPUTS), output_dir, run).table
-        return rows(decisions, "task_id", "truck_id", "from_city")
+        return run_dispatcher(spark, *tables.paths(*FEEDS, "cities"), output_dir, run, rule).table
 
     return deliver_and_dispatch
 
 
+def clocks_at(ms: int) -> tuple[list[dict], ...]:
+    """A message of each feed that only moves its clock."""
+    return [status(ms, None, False, "clock")], [task(ms, "", "clock")], [position(ms, "clock", "0,0")]
+
+
+def outcomes(dispatch, statuses: list, tasks: list, positions: list = ()) -> list[tuple]:
+    feeds = ([*own, *closing] for own, closing in zip((statuses, tasks, positions), clocks_at(60 * MINUTE)))
+    return rows(
+        dispatch(*feeds).where("task_id <> 'clock'"), "task_id", "outcome", "decided_ms", "truck_id", "from_city"
+    )
+
+
 def test_a_truck_stays_reserved_until_it_has_been_busy_and_is_free_again(dispatch):
-    tasks = [task(2, "A", "second"), task(1, "A", "first")]
-    first = [("first", "truck", "NEAR")]
-    assert dispatch([status(0, "NEAR"), status(0, "FAR", truck_id="too far")], tasks) == first
-    assert dispatch([status(10, "NEAR")]) == first
-    assert dispatch([status(20, "A", available=False), status(30, "A")]) == [*first, ("second", "truck", "A")]
+    statuses = [status(0, "NEAR"), status(0, "FAR", truck_id="too far"), status(MINUTE, "NEAR")]
+    statuses += [status(2 * MINUTE, "A", available=False), status(3 * MINUTE, "A")]
+    assert outcomes(dispatch, statuses, [task(2, "A", "second"), task(1, "A", "first"), task(1, "A", "first")]) == [
+        ("first", "assigned", 10_000, "truck", "NEAR"),
+        ("second", "assigned", 3 * MINUTE, "truck", "A"),
+    ]
 
 
 def test_the_nearest_truck_goes_and_a_position_overrules_the_reported_city(dispatch):
     statuses = [status(0, "NEAR", truck_id="honest"), status(0, "FAR", truck_id="mistaken")]
-    assert dispatch(statuses, [task(1)], [position(0, "mistaken", "0,179.95")]) == [("task", "mistaken", "A")]
+    found = outcomes(dispatch, statuses, [task(0)], [position(0, "mistaken", "0,179.95")])
+    assert found == [("task", "assigned", 0, "mistaken", "A")]
 
 
 def test_stale_trucks_are_not_sent_and_tasks_and_reservations_lapse(dispatch):
-    statuses = [status(0, truck_id="silent"), status(6 * MINUTE, truck_id="idle")]
-    served = ("served", "idle", "A")
-    assert dispatch(statuses, [task(6 * MINUTE, "A", "served"), task(6 * MINUTE, "A", "unlucky")]) == [served]
-    decisions = dispatch([status(37 * MINUTE, truck_id="idle")], [task(37 * MINUTE, "A", "later")])
-    assert decisions == [("later", "idle", "A"), served, ("unlucky", None, None)]
+    statuses = [status(0, truck_id="silent"), status(6 * MINUTE, truck_id="idle"), status(34 * MINUTE, truck_id="idle")]
+    tasks = [task(6 * MINUTE, "A", "served"), task(6 * MINUTE, "A", "unlucky"), task(35 * MINUTE, "A", "later")]
+    assert outcomes(dispatch, statuses, tasks) == [
+        ("later", "assigned", 36 * MINUTE, "idle", "A"),
+        ("served", "assigned", 6 * MINUTE, "idle", "A"),
+        ("unlucky", "lapsed", 21 * MINUTE, None, None),
+    ]
+
+
+def test_a_fast_clock_expires_nothing_and_a_late_task_joins_the_next_tick(dispatch):
+    statuses = [status(0), status(10**12, "FAR", truck_id="fast clock")]
+    first = dispatch(statuses, [task(MINUTE, "FAR", "patient")])
+    assert rows(first, "task_id", "outcome") == [("patient", "waiting")]
+    second = dispatch([], [task(0, "A", "late"), task(2 * MINUTE, "nowhere", "lost")])
+    assert rows(second, "task_id", "outcome", "decided_ms") == [
+        ("late", "assigned", 30_000),
+        ("lost", "unknown_city", None),
+        ("patient", "waiting", None),
+    ]
+
+
+def tick_by_tick(feeds: Tables, rule: DispatchRule) -> list[tuple]:
+    statuses, tasks, messages = (feeds.rows[name] for name in FEEDS)
+    fixes = [{**row, **json.loads(row["payload"])} for row in messages]
+    requests = {(row["task_id"] or row["seq"], row["ts"], row["city"]): row for row in reversed(tasks)}.values()
+    known = {*CENTRES, "UNMAPPED"}
+    result = {row["seq"]: ("waiting" if row["city"] in known else "unknown_city", None, None) for row in requests}
+    in_line = sorted(requests, key=lambda row: (-(-row["ts"] // rule.tick_ms), row["city"], row["ts"], row["seq"]))
+    reserved = {}
+
+    def km(one: str, other: str) -> float:
+        return 0 if one == other else great_circle_km(CENTRES.get(one, (90, 0)), CENTRES.get(other, (-90, 0)))
+
+    def recent(reports: list[dict], now: int) -> dict | None:
+        fresh = [row for row in reports if now - rule.report_life_ms < row["ts"] <= now]
+        return max(fresh, key=lambda row: (row["ts"], row["seq"]), default=None)
+
+    horizon = min(max(row["ts"] for row in feed) for feed in (statuses, tasks, messages)) - rule.grace_ms
+    for now in range(-400_000, horizon, rule.tick_ms):
+        free = {}
+        for truck in {row["truck_id"] for row in statuses}:
+            own = [row for row in statuses if row["truck_id"] == truck]
+            spell = max((row["ts"] for row in own if not row["available"] and row["ts"] <= now), default=None)
+            report, fix = recent(own, now), recent([row for row in fixes if row["truckId"] == truck], now)
+            if report and report["available"] and reserved.get((truck, spell), now) <= now:
+                spot = tuple(map(float, fix["location"].split(","))) if fix else (90, 0)
+                distance, nearest = min((great_circle_km(spot, centre), name) for name, centre in CENTRES.items())
+                free[truck, spell] = nearest if distance <= rule.radius_km else report["location"]["city"]
+        for row in in_line:
+            if result[row["seq"]][0] == "waiting" and row["ts"] <= now:
+                options = ((km(at, row["city"]), at, key) for key, at in free.items())
+                distance, _, choice = min(options, default=(1e9, None, None))
+                if distance <= rule.radius_km:
+                    result[row["seq"]], reserved[choice] = ("assigned", now, choice[0]), now + rule.reservation_ms
+                    del free[choice]
+                elif now >= row["ts"] + rule.patience_ms:
+                    result[row["seq"]] = "lapsed", now, None
+    return sorted((seq, *outcome) for seq, outcome in result.items())
+
+
+@pytest.mark.parametrize("deliveries", [1, 3, 10])
+def test_any_batching_of_punctual_feeds_gives_the_decisions_of_plain_python(dispatch, tables, tmp_path, deliveries):
+    draw, feeds, names = random.Random(1), Tables(tmp_path / "feeds"), [*CENTRES, "A", "UNMAPPED", "misspelt"]
+
+    def times(count: int) -> list[int]:
+        """Out of order, but by less than the grace."""
+        return [-300_000 + 600_000 * n // count // 1_000 * 1_000 - draw.choice([0, 0, 1, 3_999]) for n in range(count)]
+
+    spots = [f"{latitude},{longitude}" for latitude, longitude in [*CENTRES.values(), (45.0, 0.0)]]
+    feeds.add(
+        FEEDS[0], [status(ts, draw.choice(names), draw.random() < 0.8, draw.choice("abcdefgh")) for ts in times(220)]
+    )
+    requests = [task(ts, draw.choice(names), draw.choice([None, "x", "y"])) for ts in times(110)]
+    feeds.add(FEEDS[1], [request for request in requests for _ in range(draw.choice([1, 1, 3]))])
+    feeds.add(FEEDS[2], [position(ts, draw.choice("abcd"), draw.choice(spots)) for ts in times(60)])
+    for _ in tables.deliveries(feeds, FEEDS, deliveries):
+        result = dispatch(rule=BRISK)
+    expected = tick_by_tick(feeds, BRISK)
+    assert {outcome for _, outcome, *_ in expected} == {"assigned", "lapsed", "waiting", "unknown_city"}
+    assert rows(result, "task_seq", "outcome", "decided_ms", "truck_id") == expected
 
 
-def test_no_task_and_no_truck_is_given_out_twice(spark, awkward, tables, output_dir, run):
+def test_each_request_has_one_row_and_no_truck_two_tasks_at_once(spark, awkward, tables, output_dir, run):
     tables.add("cities", awkward.rows["cities"])
-    for _ in tables.deliveries(awkward, INPUTS[:3], 3):
-        decisions = run_dispatcher(spark, *tables.paths(*INPUTS), output_dir, run).table.collect()
+    for _ in tables.deliveries(awkward, FEEDS, 2):
+        decisions = run_dispatcher(spark, *tables.paths(*FEEDS, "cities"), output_dir, run).table.collect()
+    tasks = [row for row in awkward.rows["logistic_tasks"] if row["ts"] is not None and row["city"] is not None]
+    requests = {
+        (row["seq"] if row["task_id"] is None else row["task_id"], row["ts"] // 1, row["city"]) for row in tasks
+    }
     assigned = [row for row in decisions if row.truck_id is not None]
-    assert len({row.task_seq for row in decisions}) == len(decisions)
+    assert len({row.task_seq for row in decisions}) == len(decisions) == len(requests)
     assert len({(row.decided_ms, row.truck_id) for row in assigned}) == len(assigned) > 5
     assert all(row.distance_km <= 30 and row.task_ms <= row.decided_ms for row in assigned)

@@ -19,7 +19,7 @@ from cargotide.sources.folders import Folder
 from cargotide.sources.tables import LOCATION_MESSAGES, TOPIC_LOG, TRUCK_STATUSES
 from cargotide.sources.topics import STATUS_TOPIC, as_records
 from cargotide.sources.workspace import materialize, scratch_dir, scratch_scope
-from cargotide.streaming.copies import thin_out_copies
+from cargotide.streaming.offsets import SeenOffsets
 
 # The JVM interprets, and never compiles, a method with more bytecode than this.
 JIT_LIMIT_BYTES = 8_000
@@ -91,12 +91,13 @@ def test_the_slices_of_a_large_cluster_are_planned_quickly(spark):
     assert numbered.where("nth <> id + 1").count() == 0
 
 
-def test_a_flood_of_copies_is_thinned_out_where_it_is_read(spark):
-    flood = spark.range(0, 30_000, 1, 2).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
-    thinned = thin_out_copies(flood, ["key"])
-    assert "Exchange" not in operators_from_the_scan_up(thinned)
-    assert thinned.where("key > 0").count() == 20_000
-    assert 1 <= thinned.where("key = 0").count() <= 4
+def test_a_flood_of_copies_is_thinned_out_in_the_jvm_where_it_is_read(spark, output_dir):
+    offset = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("log_offset")
+    flood = spark.range(0, 30_000, 1, 2).select(F.lit(0).alias("log_partition"), offset)
+    thinned = SeenOffsets(spark, output_dir).unseen(flood, 0)
+    operators = operators_from_the_scan_up(thinned)
+    assert operators[operators.index("Exchange") - 1] == "HashAggregate" and "Arrow" not in plan_of(thinned)
+    assert thinned.count() == 20_001
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

@@ -1,23 +1,27 @@
 """Streaming jobs across restarts, repeated micro-batches and failures."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from math import floor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cargotide.operators.feeds import DEMAND, SUPPLY
+from cargotide.plans.ingest import run_topic_ingest
+from cargotide.plans.publish import run_counts_export
 from cargotide.sources.quarantine import accepted
-from cargotide.sources.tables import LOGISTIC_TASKS
-from cargotide.sources.topics import TASK_TOPIC
-from cargotide.streaming import alerts, chain, counting, feeds, fleet, matching, monitors
+from cargotide.sources.tables import LOGISTIC_TASKS, TRUCK_STATUSES
+from cargotide.sources.topics import SUPPLY_TOPIC, TASK_TOPIC
+from cargotide.streaming import alerts, chain, counting, feeds, fleet, matching, monitors, runner
 from cargotide.streaming.health import stream_health
 from cargotide.streaming.runner import STATE_SETTINGS, Run, Stage, run_stages
-from tests.comparison import assert_as_defined, rows
-from tests.tables import Tables, frame, status, task
+from tests.comparison import assert_as_defined, rows, stored_rows
+from tests.tables import Tables, frame, record, status, supply, task
 
 STATUSES, TASKS, POSITIONS = "truck_statuses", "logistic_tasks", "location_messages"
 
@@ -169,3 +173,86 @@ def test_health_warns_when_an_idle_input_makes_the_join_grow(spark, tables, outp
         ("supply_counts", 6, 5, 1, 0, 0, None),
         ("totals", 5, 0, 10, None, 1, "state keeps growing"),
     ]
+
+
+def test_health_keeps_an_idle_stage_and_does_not_warn_while_the_clock_moves(spark, tables, run, monkeypatch):
+    def busy(batch, batch_id: int) -> dict:
+        return {"consumed": batch.count(), "held": batch_id, "clock_ms": batch_id}
+
+    monkeypatch.setattr(runner, "KEPT_TRIGGERS", 2)
+    for ts in range(9):
+        tables.add(TASKS, [task(ts)])
+    by_file = spark.readStream.schema(LOGISTIC_TASKS.schema).option("maxFilesPerTrigger", 1).parquet(tables.path(TASKS))
+    idle = Stage.per_batch("idle", LOGISTIC_TASKS.stream(spark, tables.path(TASKS)), busy)
+    stuck = Stage.per_batch("stuck", by_file, lambda *batch: {**busy(*batch), "eviction_ms": 0})
+    run_stages(spark, run, [idle], [Stage.per_batch("busy", by_file, busy), stuck])
+    assert len(list(Path(run.state_dir, runner.PROGRESS_FOLDER).glob("*.json"))) <= 6
+    report = rows(stream_health(spark, run.state_dir), "stage", "consumed", "growing_batches", "warning")
+    assert report == [("busy", 9, 0, None), ("idle", 9, 0, None), ("stuck", 9, 8, "state keeps growing")]
+
+
+def test_new_tasks_survive_one_from_the_far_future_and_a_restart(spark, tables, output_dir, run):
+    tables.add(TASKS, [task(0, task_id="old"), task(10**12, task_id="far ahead")])
+    feeds.run_task_dedup(spark, tables.path(TASKS), output_dir, run)
+    tables.add(TASKS, [task(0, task_id="old"), task(1, task_id="new"), task(-(10**12), task_id="ancient")])
+    requests = feeds.run_task_dedup(spark, tables.path(TASKS), output_dir, run).table
+    assert rows(accepted(requests), "seq", "task_id") == [(0, "old"), (1, "far ahead"), (3, "new"), (4, "ancient")]
+
+
+def test_a_file_with_an_old_date_is_still_read(spark, tables, output_dir, run):
+    tables.add(STATUSES, [status(0)])
+    feeds.run_status_relay(spark, tables.path(STATUSES), output_dir, run)
+    known = set(Path(tables.path(STATUSES)).iterdir())
+    tables.add(STATUSES, [status(1)])
+    (restored,) = set(Path(tables.path(STATUSES)).iterdir()) - known
+    os.utime(restored, (86_400, 86_400))
+    assert feeds.run_status_relay(spark, tables.path(STATUSES), output_dir, run).table.count() == 2
+
+
+def test_live_counts_all_come_back_from_a_topic_also_across_a_restart(spark, data_root, tmp_path, output_dir, run):
+    statuses, feed = TRUCK_STATUSES.load(spark, str(data_root / "sf0.01")), str(tmp_path / "feed")
+    (middle,) = statuses.approxQuantile("seq", [0.5], 0.1)
+    for half in (F.col("seq") < middle, F.col("seq") >= middle):
+        statuses.where(half).write.mode("append").parquet(feed)
+        counts = counting.run_counts(spark, SUPPLY, feed, output_dir, run).table
+    published = rows(counts, "seq", "ts", "city", "fleet_size")
+    assert len({row[0] for row in published}) == len(published)
+    assert published == sorted(published, key=lambda row: row[1])
+
+    counting.count_table(spark, output_dir, DEMAND)
+    run_counts_export(spark, *(f"{output_dir}/{side}_counts.parquet" for side in (SUPPLY, DEMAND)), output_dir)
+    back = run_topic_ingest(spark, SUPPLY_TOPIC, f"{output_dir}/records", output_dir).table
+    exportable = rows(counts.where("country IS NOT NULL"), "seq", "ts", "city", "fleet_size")
+    assert rows(back, "log_offset", "ts", "city", "fleet_size") == exportable
+
+
+def test_the_state_of_live_ingest_grows_only_with_the_gaps(spark, tables, output_dir, run):
+    offsets = [*range(-300, 2_000), *range(2_010, 4_000)]
+    for delivery in (offsets, range(1_995, 2_015)):
+        tables.add("topic_log", [record("logistic_tasks", 0, offset, 0) for offset in delivery])
+        stored = feeds.run_live_ingest(spark, TASK_TOPIC, tables.path("topic_log"), output_dir, run).table
+    assert rows(stored, "log_offset") == [(offset,) for offset in range(-300, 4_000)]
+    assert stored_rows(run.state_dir) == 6
+
+
+@pytest.mark.parametrize("name", ["changes", "board", "matching"])
+def test_one_more_message_writes_little_however_large_the_state(spark, tables, output_dir, run, name):
+    names, job, _ = EXACT_JOBS[name]
+    messages = [supply(n, "A", 1) if name == "matching" else status(n, truck_id=str(n)) for n in range(2_001)]
+    sizes = []
+    for delivery in (messages[:-1], messages[-1:]):
+        tables.add(names[0], delivery)
+        job(spark, *tables.paths(*names), output_dir, run)
+        sizes.append(stored_rows(output_dir) + stored_rows(run.state_dir))
+    assert sizes[0] >= 2_000 and 0 < sizes[1] - sizes[0] <= 2
+
+
+@pytest.mark.parametrize("order", [[[0], [1, 2]], [[2], [1], [0, 2]]], ids=str)
+def test_the_log_chain_gives_the_same_totals_in_any_order_of_partitions(spark, awkward, tables, output_dir, run, order):
+    for partitions in order:
+        tables.add("topic_log", [row for row in awkward.rows["topic_log"] if row["log_partition"] in partitions])
+        totals = chain.run_log_chain(spark, tables.path("topic_log"), output_dir, run, 3, 3).table
+    assert assert_as_defined(totals, chain.possible_tasks_log_stream, awkward.dir) > 0
+    changelog = rows(matching.changelog_table(spark, output_dir).read(), "seq")
+    assert len(set(changelog)) == len(changelog) == totals.count()
+    assert spark.read.parquet(f"{output_dir}/trucks_status").where("outcome = 'quarantined'").count() > 0
