@@ -177,7 +177,8 @@ class Network:
         attention /= self._row_totals(attention)
         found = (attention @ inputs).reshape(current.shape)
         hidden = current + found @ self._value
-        boosts = _exponential(self._output.T @ hidden.T)
+        # With tokens as the rows of this product, its rounding does not depend on a token's place in the batch.
+        boosts = _exponential(np.ascontiguousarray((hidden @ self._output).T))
         return inputs, keys, queries, attention, found, hidden, boosts, self.lexicon.class_shares @ boosts
 
     def _row_totals(self, scores: np.ndarray) -> np.ndarray:
