@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-surviving rows of ``docs`` unchanged.
+surviving rows of ``docs`` unchanged, with any further columns, and no rows give no rows.
+
+The two filters judge each row alone, so they let repeated rows and rows without an id or ``lang`` through, and drop
+null and empty texts. The two deduplications keep one row per id and none without one; to them, null and empty texts are
+copies of each other and near no other. Packing places every row that it is given, a null text as one end token.
 """
 
 from pyspark.sql import DataFrame, SparkSession
