@@ -19,6 +19,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def can_broadcast(size: int) -> bool:
+    """Whether a table of this many bytes, as ``materialize_measured`` gives them, may be sent to every executor."""
+    return size <= MAX_BROADCAST_BYTES
+
+
 @dataclass(frozen=True)
 class CrowdedKeys:
     """The keys that hold more than one task's share of some rows, and over how many tasks to spread each.
@@ -131,6 +136,6 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def _looked_up(rows: DataFrame, table: DataFrame, size: int, on: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    if size <= MAX_BROADCAST_BYTES:
+    if can_broadcast(size):
         return rows.join(F.broadcast(table), list(on), "left")
     return salted_join(rows, table, on, salt_by, "left")

@@ -25,6 +25,8 @@ SLICES_PER_TASK = 4
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 32
 VALUES_PER_REGULAR_SLICE = 1 << 16
+# One task sorts this many rows sooner than the cuts could be found.
+UNCUT_ROWS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -195,7 +197,9 @@ def _position(order: Sequence[Column]) -> Column:
 def _cut_large_groups(rows: DataFrame, keys: list[str], position: Column) -> DataFrame:
     """Number each row's slice in ``_slice``. Returns ``rows`` as they are if no group needs cutting."""
     slices = min(MAX_SLICES, SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    total = max(1, rows.count())
+    total = rows.count()
+    if total <= UNCUT_ROWS:
+        return rows
     sampled = min(total, slices * SAMPLES_PER_SLICE)
     stride = max(2, math.ceil(sampled / slices))
     cuts = (

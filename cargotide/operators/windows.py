@@ -10,17 +10,17 @@ without being sorted or shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import sum_if, total
 from cargotide.functions.time import floor_to
 from cargotide.operators.feeds import DEMAND, SUPPLY, is_complete, is_kept, on_side
-from cargotide.operators.joins import look_up
+from cargotide.operators.joins import can_broadcast, salted_join
 from cargotide.operators.ordered import OrderedGroups, earlier_max, running_min
 from cargotide.operators.rows import union_all
 from cargotide.rules import WindowRule
-from cargotide.sources.workspace import materialize
+from cargotide.sources.workspace import materialize, materialize_measured
 
 # The fates of an event.
 REJECTED = "rejected"
@@ -40,7 +40,6 @@ def with_fate(events: DataFrame, rule: WindowRule, clocks: Sequence[str] = ("sid
 
     Events that agree in the ``clocks`` columns share a clock.
     """
-    closings = _closings(events.where(is_kept()), rule, clocks)
     windowed = events.withColumn("window_start_ms", F.when(is_kept(), floor_to("ts_ms", rule.window_ms)))
     fate = (
         F.when(~is_complete(), REJECTED)
@@ -49,8 +48,7 @@ def with_fate(events: DataFrame, rule: WindowRule, clocks: Sequence[str] = ("sid
         .when(F.col("seq") > F.col("closed_by"), LATE)
         .otherwise(COUNTED)
     )
-    judged = look_up(windowed, closings, [*clocks, "window_start_ms"], salt_by="seq")
-    return judged.withColumn("fate", fate).drop("closed_by")
+    return _with_closing(windowed, rule, clocks).withColumn("fate", fate).drop("closed_by")
 
 
 def closing_time(rule: WindowRule) -> Column:
@@ -111,16 +109,21 @@ def balances(events: DataFrame, window_ms: int) -> DataFrame:
     )
 
 
-def _closings(kept: DataFrame, rule: WindowRule, clocks: Sequence[str]) -> DataFrame:
-    """Per clock and window, in ``closed_by``, the ``seq`` of the first event far enough ahead to close it."""
+def _with_closing(events: DataFrame, rule: WindowRule, clocks: Sequence[str]) -> DataFrame:
+    """Add ``closed_by``, the ``seq`` of the first event far enough ahead to close each event's window."""
+    kept, keys = events.where(is_kept()), [*clocks, "window_start_ms"]
     own_window = floor_to("ts_ms", rule.window_ms)
     newest_closed = floor_to(F.col("ts_ms") - rule.grace_ms, rule.window_ms) - rule.window_ms
     # An event's own window needs a row too, because only an event several windows later may close it.
-    marks = (
+    marks, size = materialize_measured(
         kept.select(*clocks, "seq", F.posexplode(F.array(own_window, newest_closed)).alias("closes", "window_start_ms"))
-        .groupBy(*clocks, "window_start_ms")
+        .groupBy(*keys)
         .agg(F.min(F.when(F.col("closes") == 1, F.col("seq"))).alias("seq"))
     )
     # Closing a window closes all before it, so go through the windows from the newest to the oldest.
+    if can_broadcast(size):
+        closed_by = F.min("seq").over(Window.partitionBy(*clocks).orderBy(F.desc("window_start_ms")))
+        return events.join(F.broadcast(marks.select(*keys, closed_by.alias("closed_by"))), keys, "left")
     newest_first = OrderedGroups.regular(marks, clocks, -F.col("window_start_ms"), rule.window_ms)
-    return newest_first.scan(closed_by=running_min("seq")).rows.select(*clocks, "window_start_ms", "closed_by")
+    closings = newest_first.scan(closed_by=running_min("seq")).rows.select(*keys, "closed_by")
+    return salted_join(events, closings, keys, ["seq"], "left")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargotide.sources.folders import Folder
 
+# Only the job that wrote a scratch table reads it, so it needs no file to mark it complete.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope_dir: ContextVar[str | None] = ContextVar("scope_dir", default=None)
 
 
@@ -40,7 +43,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_dir(spark, "step")
-    frame.write.parquet(path)
+    frame.write.options(**_UNMARKED).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -48,7 +51,7 @@ def materialize_measured(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the bytes of all values. They are stored as they are, so the files tell."""
     spark = frame.sparkSession
     path = scratch_dir(spark, "step")
-    frame.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    frame.write.options(**_UNMARKED).option("parquet.enable.dictionary", False).parquet(path, compression="none")
     return spark.read.schema(frame.schema).parquet(path), Folder(spark, path).size()
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cargotide.operators import ordered
 from cargotide.session import build_session
 from cargotide.streaming.runner import Run
 from tests.awkward import write_awkward_tables
@@ -28,6 +29,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def cut_even_small_groups() -> Iterator[None]:
+    """The tables here are small, but they should take the paths of large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "UNCUT_ROWS", 0)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,20 +1,39 @@
 """Every query against its SQL definition: on the sample tables, on awkward tables and on empty ones."""
 
+import functools
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cargotide.catalog import all_queries, sql_definition
 from tests.comparison import assert_as_defined
+from tests.tables import Tables
 
 QUERIES = all_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_root, awkward, tmp_path_factory):
+    """A query's comparisons on the three kinds of tables, which run side by side."""
+    empty = Tables(tmp_path_factory.mktemp("empty"))
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward.dir, "empty": empty.dir}
+
+    def compare(name: str, data_dir: str) -> int:
+        return assert_as_defined(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+
+    @functools.cache
+    def of(name: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(len(folders)) as threads:
+            return {kind: threads.submit(compare, name, data_dir) for kind, data_dir in folders.items()}
+
+    return of
+
+
 @pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_a_query_gives_the_rows_of_its_definition(spark, data_root, awkward, tables, name, kind):
-    data_dir = {"sample": str(data_root / "sf0.01"), "awkward": awkward.dir, "empty": tables.dir}[kind]
-    compared = assert_as_defined(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
-    assert compared > 0 or kind == "empty"
+def test_a_query_gives_the_rows_of_its_definition(comparisons, name, kind):
+    assert comparisons(name)[kind].result() > 0 or kind == "empty"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])

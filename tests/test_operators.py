@@ -80,6 +80,13 @@ def test_a_key_with_a_third_of_the_rows_at_one_time_is_spread_over_tasks(unmerge
     assert numbered.where(is_hot & (F.col("nth") != F.col("id") / 3 + 1)).isEmpty()
 
 
+def test_few_rows_are_scanned_without_cuts(unmerged, monkeypatch):
+    monkeypatch.setattr(ordered, "UNCUT_ROWS", 1_000)
+    frame = unmerged.range(1_000).withColumn("key", F.col("id") % 1)
+    numbered = OrderedGroups.of(frame, ["key"], ["id"]).scan(nth=ordered.running_count()).rows
+    assert largest_share_of_one_task(numbered) == 1 and numbered.where("nth <> id + 1").isEmpty()
+
+
 def test_tasks_that_fail_midway_and_see_another_row_order_when_retried_change_nothing(spark):
     def unreliable(batches):
         first_attempt = TaskContext.get().attemptNumber() == 0

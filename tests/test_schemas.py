@@ -121,5 +121,7 @@ def test_misrouted_records_are_republished_once_and_the_others_keep_their_bytes(
     assert result.figures["trucks_status/recovered"] == result.figures["logistic_tasks/unrecoverable"] == 2
     published = spark.read.parquet(f"{output_dir}/records")
     assert rows(published, "log_offset", "topic", "msg_value", "log_partition", "msg_key", "headers") == [
-        (at, topic, value, 3, b"key", [("h", b"v")]) for at, _, outcome, topic, value in letters if outcome == "recovered"
+        (at, topic, value, 3, b"key", [("h", b"v")])
+        for at, _, outcome, topic, value in letters
+        if outcome == "recovered"
     ]
