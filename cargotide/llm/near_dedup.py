@@ -19,19 +19,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargotide.llm.arrays import as_bytes, as_lists, hash_words, mix, offsets_of, parity_sketches, ranges, set_digests
 from cargotide.llm.corpus import Chunks, Columns, identified, map_chunks, stored, texts_of
 from cargotide.operators.components import component_stars
-from cargotide.operators.joins import salted_join, spread_join
+from cargotide.operators.joins import salted_join
 from cargotide.operators.ordered import OrderedGroups, following, previous
 
 # A label is one number: a hash of its first MIN_DEPTH digits, called its root, and then a few bits of each other digit.
 MIN_DEPTH, MAX_DEPTH = 4, 8
 DIGIT_BITS = 5
 SKETCH_WORDS = 32
+# A region is compared in tiles of about this many outsiders and this many members.
+TILE_SIDE = 256
+
+_TILE = ["branch", "row", "column"]
 
 
 def find_near_duplicates(
@@ -96,9 +100,9 @@ def _likeliest_pairs(forest: DataFrame) -> DataFrame:
 
     The original of many altered copies agrees deeply with some copy in every tree, which makes it the centre.
     """
-    centrality = forest.groupBy("node").agg(F.sum("depth").alias("centrality"))
+    rated = forest.withColumn("centrality", F.sum("depth").over(Window.partitionBy("node")))
     centre = F.min_by("node", F.struct(-F.col("centrality"), "node")).alias("centre")
-    centres = forest.join(centrality, "node").groupBy("root").agg(centre)
+    centres = rated.groupBy("root").agg(centre)
     choices = F.posexplode(F.array("neighbour", "centre")).alias("kind", "other")
     votes = salted_join(forest, centres, ["root"], ["node"]).select("node", "depth", choices).where("node <> other")
     tallies = votes.repartition("node").groupBy("node", "kind", "other").agg(F.sum("depth").alias("votes"))
@@ -107,7 +111,7 @@ def _likeliest_pairs(forest: DataFrame) -> DataFrame:
 
 
 def _regions(forest: DataFrame, stars: DataFrame, region_size: int) -> DataFrame:
-    """``branch, node, component, is_outsider`` for each entry whose region holds more than one component."""
+    """Each entry whose region holds several components, with that region's ``branch`` and its counts."""
     path = F.array(*(F.xxhash64("root", F.lit(d), _prefix("label", d)) for d in range(MIN_DEPTH, MAX_DEPTH + 1)))
     component = F.coalesce("component", "node").alias("component")
     entries = forest.join(stars, "node", "left")
@@ -119,12 +123,14 @@ def _regions(forest: DataFrame, stars: DataFrame, region_size: int) -> DataFrame
         .agg(
             F.max_by("component", F.struct("count", "component")).alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.sum("count").alias("members"),
         )
         .where(F.col("outsiders") > 0)
         .where((F.col("outsiders") <= region_size) | (F.col("level") == MAX_DEPTH - MIN_DEPTH))
-        .select("branch", "largest")
+        .drop("level")
     )
-    region = F.struct("branch", (F.col("component") != F.col("largest")).alias("is_outsider"))
+    is_outsider = (F.col("component") != F.col("largest")).alias("is_outsider")
+    region = F.struct("branch", "outsiders", "members", is_outsider)
     eligible = salted_join(entries, branches, ["branch"], ["node"])
     shallowest = eligible.groupBy("root", "node", "component").agg(F.min_by(region, "level").alias("region"))
     return shallowest.select("node", "component", "region.*")
@@ -132,15 +138,18 @@ def _regions(forest: DataFrame, stars: DataFrame, region_size: int) -> DataFrame
 
 def _pairs_still_apart(regions: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs of one region and different components that their sizes and sketches do not rule out."""
-    members = stored(regions.join(nodes.select("node", "size", "sketch"), "node"))
-    others = members.select("branch", F.struct("node", "component", "is_outsider", "size", "sketch").alias("other"))
+    members = stored(regions.repartition("node").join(nodes.select("node", "size", "sketch"), "node"))
+    others = _in_tiles(members, "column", "row").select(
+        *_TILE, F.struct("node", "component", "is_outsider", "size", "sketch").alias("other")
+    )
     other = F.col("other")
 
     def allows(difference: Column) -> Column:
         return difference * (100 + percent) <= (F.col("size") + other["size"]) * (100 - percent)
 
     bits = F.zip_with("sketch", other["sketch"], lambda mine, theirs: F.bit_count(mine.bitwiseXOR(theirs)))
-    pairs = spread_join(members.where("is_outsider"), others, ["branch"]).where(
+    outsiders = _in_tiles(members.where("is_outsider"), "row", "column")
+    pairs = outsiders.join(others, _TILE).where(
         (~other["is_outsider"] | (F.col("component") < other["component"]))
         & allows(F.abs(F.col("size") - other["size"]))
         & allows(F.aggregate(bits, F.lit(0), lambda total, each: total + each))
@@ -149,6 +158,13 @@ def _pairs_still_apart(regions: DataFrame, nodes: DataFrame, percent: int) -> Da
     return pairs.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other")).distinct()
 
 
+def _in_tiles(entries: DataFrame, own: str, every: str) -> DataFrame:
+    """Put each entry into its ``own`` row or column of its region's grid, and into ``every`` one of the other kind."""
+    ways = {"row": F.ceil(F.col("outsiders") / TILE_SIDE), "column": F.ceil(F.col("members") / TILE_SIDE)}
+    placed = entries.withColumn(own, F.pmod(F.xxhash64("node"), ways[own]))
+    return placed.withColumn(every, F.explode(F.sequence(F.lit(0), ways[every] - 1))).repartition(*_TILE)
+
+
 def _confirmed(texts: DataFrame, shingle_words: int, percent: int, pairs: DataFrame) -> DataFrame:
     def shingles(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
