@@ -87,7 +87,7 @@ class _Network:
         self._offers: dict[str, tuple[str, int]] = {}
         self._reserved: set[tuple[str, int]] = set()
         self._releases: list[tuple[int, str, int]] = []
-        # Heaps of trucks that may be free in each city. Outdated entries are dropped when they reach the top.
+        # Heaps of trucks that may be free in each city. Outdated entries go when they reach the top, or pile up.
         self._standing: dict[str, list[str]] = defaultdict(list)
         self._lines: dict[str, deque] = defaultdict(deque)
 
@@ -113,7 +113,7 @@ class _Network:
             del self._offers[change.truck_id]
         elif change.kind == _OFFERED:
             self._offers[change.truck_id] = change.city, change.spell
-            heapq.heappush(self._standing[change.city], change.truck_id)
+            self._line_up(change.truck_id)
         else:
             self._lines[change.city].append([change.expires_ms, change.place, change.place + change.tasks])
 
@@ -122,7 +122,7 @@ class _Network:
             _, truck, spell = heapq.heappop(self._releases)
             self._reserved.discard((truck, spell))
             if truck in self._offers:
-                heapq.heappush(self._standing[self._offers[truck][0]], truck)
+                self._line_up(truck)
         turns = sorted((line[0][0], city) for city, line in self._lines.items() if line)
         while turns:
             expires_ms, city = heapq.heappop(turns)
@@ -137,6 +137,12 @@ class _Network:
             if line:
                 heapq.heappush(turns, (line[0][0], city))
 
+    def _line_up(self, truck: str) -> None:
+        standing = self._standing[self._offers[truck][0]]
+        heapq.heappush(standing, truck)
+        if len(standing) > 2 * len(self._offers):
+            standing[:] = sorted(self._offers.keys() & standing)
+
     def _take_nearest(self, city: str, tick_ms: int) -> tuple[str, int, str, float] | None:
         for distance_km, source in self._sources[city]:
             while self._standing[source]:

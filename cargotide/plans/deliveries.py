@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargotide.functions.columns import total
+from cargotide.functions.time import floor_to
+from cargotide.operators.joins import look_up
 from cargotide.operators.ordered import OrderedGroups, running_max, running_min
 from cargotide.operators.rows import union_all
 from cargotide.sources.tables import FEED_DELIVERIES, LOCATION_MESSAGES, LOGISTIC_TASKS, TRUCK_STATUSES
@@ -11,6 +13,8 @@ from cargotide.sources.workspace import materialize
 
 # The column of the deliveries that says how far each feed had come.
 REACHED = {TRUCK_STATUSES: "status_seq", LOGISTIC_TASKS: "task_seq", LOCATION_MESSAGES: "position_seq"}
+STRETCHES = 1 << 14
+_LARGEST_SEQ = (1 << 63) - 1
 
 
 def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +28,11 @@ def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     last = deliveries.agg(F.max("delivery_no")).first()[0]
     parts = []
     for table, reached in REACHED.items():
-        limit = F.when(F.col("delivery_no") == F.lit(last), (1 << 63) - 1).otherwise(F.col(reached))
+        limit = F.when(F.col("delivery_no") == F.lit(last), _LARGEST_SEQ).otherwise(F.col(reached))
         marks = deliveries.select("delivery_no", "delivered_ms", limit.alias("seq"), F.lit(0).alias("messages"))
-        messages = table.load(spark, data_dir).selectExpr("seq", "unix_millis(ts) AS ts_ms", "1 AS messages")
+        messages = _summed_between(table.load(spark, data_dir), deliveries.select(F.col(reached).alias("seq")))
         parts.append(union_all([marks, messages]).withColumn("feed", F.lit(table.name)))
-    newest_first = OrderedGroups.of(union_all(parts), ["feed"], [F.bitwise_not("seq"), "messages"])
+    newest_first = OrderedGroups.of(materialize(union_all(parts)), ["feed"], [F.bitwise_not("seq"), "messages"])
     arrivals = materialize(
         newest_first.scan(arrival=running_min("delivery_no"))
         .rows.where(F.isnotnull("arrival"))
@@ -45,3 +49,17 @@ def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("delivered_ms") - F.col("heard_ms")).alias("silent_ms"),
         (F.col("delivered_ms") - F.col("clock_ms")).alias("lag_ms"),
     )
+
+
+def _summed_between(feed: DataFrame, limits: DataFrame) -> DataFrame:
+    """``seq, messages, ts_ms``, with each stretch of ``seq`` that no limit falls into summed where it is read."""
+    low, high = (seq or 0 for seq in limits.agg(F.min("seq"), F.max("seq")).first())
+    stretch = floor_to("seq", max(1, (high - low) // STRETCHES)).alias("stretch")
+    clamped = F.least(F.greatest("seq", F.lit(low)), F.lit(min(high + 1, _LARGEST_SEQ)))
+    messages = feed.withColumn("seq", clamped).select("seq", "ts", stretch)
+    divided = limits.select(stretch, F.lit(True).alias("is_divided")).distinct()
+    return (
+        look_up(messages, divided, ["stretch"], salt_by="ts")
+        .groupBy(F.when(F.col("is_divided"), F.col("seq")).otherwise(F.col("stretch")).alias("seq"))
+        .agg(F.count("*").alias("messages"), F.max(F.unix_millis("ts")).alias("ts_ms"))
+    )

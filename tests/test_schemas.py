@@ -1,9 +1,11 @@
 """Topics with several schemas, and the recovery of misrouted records. All schemas and damaged bytes are made up."""
 
+import io
 import json
 import math
 import struct
 
+import pyarrow.parquet as pq
 import pytest
 
 from cargotide.plans import ingest, recovery
@@ -125,3 +127,91 @@ def test_misrouted_records_are_republished_once_and_the_others_keep_their_bytes(
         for at, _, outcome, topic, value in letters
         if outcome == "recovered"
     ]
+
+
+def read_plainly(schema, body: bytes):
+    """One value of ``schema`` in plain Python; None unless ``body`` is exactly that."""
+    stream = io.BytesIO(body)
+
+    def take(size: int) -> bytes:
+        if size < 0 or size > len(body) - stream.tell():
+            raise ValueError("cut short")
+        return stream.read(size)
+
+    def number() -> int:
+        groups = [take(1)[0]]
+        while groups[-1] >= 128:
+            groups.append(take(1)[0])
+        zigzag = sum(group % 128 << 7 * place for place, group in enumerate(groups))
+        return -(zigzag + 1) // 2 if zigzag % 2 else zigzag // 2
+
+    primitives = {
+        "null": lambda: None,
+        "boolean": lambda: {0: False, 1: True}[take(1)[0]],
+        "int": number,
+        "long": number,
+        "float": lambda: struct.unpack("<f", take(4))[0],
+        "double": lambda: struct.unpack("<d", take(8))[0],
+        "bytes": lambda: take(number()),
+        "string": lambda: take(number()).decode(),
+    }
+
+    def read(kind):
+        if isinstance(kind, list):
+            return read(dict(enumerate(kind))[number()])
+        if isinstance(kind, str):
+            return primitives[kind]()
+        return {each["name"]: read(each["type"]) for each in kind["fields"]} if "fields" in kind else read(kind["type"])
+
+    try:
+        value = read(schema)
+    except (ValueError, KeyError):
+        return None
+    return None if stream.read() else value
+
+
+def sample_rows(data_root, name: str) -> list[dict]:
+    return pq.read_table(data_root / "sf0.01" / f"{name}.parquet").to_pylist()
+
+
+@pytest.fixture
+def sample_schemas(data_root) -> dict[int, dict]:
+    return {row["schema_id"]: json.loads(row["schema_text"]) for row in sample_rows(data_root, "schema_registry")}
+
+
+def test_the_sample_status_log_decodes_as_in_plain_python(spark, data_root, sample_schemas):
+    expected = {}
+    for row in sample_rows(data_root, "status_log"):
+        value = row["msg_value"] or b""
+        schema = sample_schemas.get(int.from_bytes(value[:5])) if len(value) >= 5 else None
+        if found := schema and read_plainly(schema, value[5:]):
+            place = found.get("location") or {}
+            fields = *map(found.get, ("truckId", "mileage", "available")), place.get("city"), place.get("country")
+            if None not in fields and not isinstance(fields[1], str):
+                expected[row["log_partition"], row["log_offset"]] = fields[0], float(fields[1]), *fields[2:]
+    decoded = ingest.status_schema_evolution(spark, str(data_root / "sf0.01")).where("verdict = 'ok'")
+    assert decoded.select("schema_id").distinct().count() > 5
+    found = rows(decoded.drop("ts_ms", "schema_id", "verdict"))
+    assert_same_rows(found, [place + fields for place, fields in expected.items()])
+
+
+def test_the_sample_dump_is_recovered_as_in_plain_python(spark, data_root, sample_schemas):
+    def shape(kind):
+        if isinstance(kind, dict) and "fields" in kind:
+            return [(each["name"], shape(each["type"])) for each in kind["fields"]]
+        return shape(kind["type"]) if isinstance(kind, dict) else kind
+
+    ids = {"trucks_status": 100001, "logistic_tasks": 100002}
+    log = [row for row in sample_rows(data_root, "topic_log") if row["topic"] in ids]
+    there, expected = {(row["topic"], row["msg_value"]) for row in log}, set()
+    for row in log:
+        value, fate = row["msg_value"] or b"", ("unrecoverable", None, None)
+        schema = sample_schemas.get(int.from_bytes(value[:5])) if len(value) >= 5 else None
+        for topic, own_id in ids.items():
+            if shape(schema) == shape(sample_schemas[own_id]) and read_plainly(schema, value[5:]):
+                moved = frame(own_id) + value[5:]
+                fate = "already_there" if (topic, moved) in there else "recovered", topic, moved.hex().upper()
+        if fate[1:] != (row["topic"], value.hex().upper()):
+            expected.add((row["topic"], row["log_partition"], row["log_offset"], *fate))
+    assert {"recovered", "unrecoverable"} <= {row[3] for row in expected}
+    assert_same_rows(rows(recovery.dead_letter_recovery(spark, str(data_root / "sf0.01"))), expected)
