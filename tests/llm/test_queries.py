@@ -40,6 +40,21 @@ def test_no_documents_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.fixture(scope="module")
+def blank_dir(spark, tmp_path_factory) -> str:
+    data_dir = str(tmp_path_factory.mktemp("blank"))
+    for row in [(1, None), (2, ""), (3, " \n")]:
+        documents(spark, [row]).coalesce(1).write.mode("append").parquet(DOCUMENTS.path(data_dir))
+    write_labels(spark, data_dir, [(1, 1, 0)])
+    return data_dir
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_partitions_without_a_single_word_keep_their_rows(spark, blank_dir, query):
+    sizes = {queries.training_shards: 1, corpus_pipeline.run: 0}
+    assert len(query(spark, blank_dir).collect()) == sizes.get(query, 3)
+
+
 def test_each_stage_of_the_pipeline_drops_its_own_kind_of_fault(spark, tmp_path):
     clean = [(n, prose(n, 120, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 20)]
     clean += [(60, prose(60, 120), None), (61, prose(61, 600), "aa")]
