@@ -56,9 +56,12 @@ def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_targets(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the ``target_topic`` that a record fits and its ``target_value`` there, or nulls."""
     layouts = registered_layouts(registry)
-    records = log.withColumns({"original": F.col("msg_value"), "target": F.lit(None)})
+    nowhere = F.lit(None).cast("struct<target_topic: string, target_value: binary>")
+    records = log.withColumns({"original": F.col("msg_value"), "target": nowhere})
     for topic in TOPICS:
         alike = [schema_id for schema_id, layout in layouts.items() if layout == layout_of(topic.record)]
+        if not alike:
+            continue
         original = F.when(schema_id_of(F.col("original")).isin(*alike), F.col("original"))
         moved = records.withColumn("msg_value", reframe(original, alike, topic.schema_id))
         fit = F.struct(F.lit(topic.name).alias("target_topic"), F.col("msg_value").alias("target_value"))

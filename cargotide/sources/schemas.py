@@ -12,16 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargotide.functions import avro
-from cargotide.functions.columns import filled, first_failure, unless
-from cargotide.sources.frames import (
-    HEADER_BYTES,
-    Record,
-    behind,
-    front,
-    is_framed,
-    judged_records,
-    schema_id_of,
-)
+from cargotide.functions.columns import computed_once, filled, first_failure, unless
+from cargotide.sources.frames import HEADER_BYTES, Record, behind, front, is_framed, judged_records, schema_id_of
 
 # Avro's primitive types: those of a fixed number of bytes, and those that start with a varint.
 _FIXED_BYTES = {"null": 0, "boolean": 1, "float": 4, "double": 8}
@@ -78,9 +70,10 @@ def decode_versions(messages: DataFrame, record: Record, versions: Mapping[int,
             **{name: F.lit(None).cast(leaf.kind) for name, leaf in leaves.items()},
         }
     )
+    reader = _ValueReader(leaves)
     for place in range(max(map(len, usable.values()), default=0)):
         expected = {schema_id: layout[place] for schema_id, layout in usable.items() if place < len(layout)}
-        read = _read_value(read, place, expected, leaves)
+        read = reader.take(read, place, expected)
     verdict = first_failure(
         no_value=value.isNull(),
         bad_frame=F.isnull("schema_id"),
@@ -118,58 +111,59 @@ def _provides(layout: Layout, wanted: Layout) -> bool:
     return all(kinds.get(leaf.path) in (leaf.kind, *_WIDENED.get(leaf.kind, ())) for leaf in wanted)
 
 
-def _read_value(read: DataFrame, place: int, expected: Mapping[int, Value], leaves: Mapping[str, Value]) -> DataFrame:
-    """Take each record's value number ``place`` from ``_rest``, which becomes null if the value is damaged."""
-    number, data, kinds = F.col("_number"), F.col("_data"), {value.kind for value in expected.values()}
-
-    def by_value(choice: Callable[[Value], object], results: Mapping, otherwise: Column | int | None) -> Column:
-        """``results[choice(value)]`` for the value that a record has here, unless a null branch has skipped it."""
-        column = F.lit(otherwise)
-        for key, result in results.items():
-            if ids := [schema_id for schema_id, value in expected.items() if choice(value) == key]:
-                column = F.when(F.col("_due").isin(*ids), result).otherwise(column)
-        return column
-
-    def by_kind(results: Mapping, otherwise: Column | int | None) -> Column:
-        return by_value(lambda value: value.kind, results, otherwise)
-
-    varint = {True: avro.leading_varint(F.col("_rest"), wide="long" in kinds)}
-    size = by_kind({**_FIXED_BYTES, "string": number, "bytes": number}, 0)
-    read = (
-        read.withColumn("_due", F.when(F.col("_resume") <= place, F.col("schema_id")))
-        .withColumn("_varint", by_value(lambda value: value.kind not in _FIXED_BYTES, varint, F.lit("")))
-        .withColumns(
-            {
-                "_number": avro.read_varint(F.col("_varint"), wide="long" in kinds),
-                "_rest": behind(F.shiftright(F.length("_varint"), 1)),
-            }
-        )
-        .withColumn("_size", size)
-        .withColumns({"_data": front(F.col("_size")), "_rest": behind(F.col("_size"))})
-    )
-    typed = {
-        "string": avro.read_string(data),
-        "boolean": avro.read_boolean(data),
-        "int": number.try_cast("int"),
-        "long": number,
-    }
-    checks = {kind: each.isNotNull() for kind, each in typed.items()}
-    is_sound = by_kind({**checks, "union": number.between(0, 1)}, True)
-    if kinds & {"float", "double"}:
-        read = read.withColumn("_bits", by_kind(dict.fromkeys(("float", "double"), avro.double_bits(data)), None))
-        typed |= {"float": avro.read_float(F.col("_bits")), "double": avro.read_double(F.col("_bits"))}
-    skips = {
-        value: F.when(number == value.null_branch, place + 1 + value.span).otherwise(0)
-        for value in expected.values()
-        if value.kind == "union"
-    }
-    found = {
-        name: by_value(
-            lambda value: value[:2],
-            {(kind, leaf.path): typed[kind].cast(leaf.kind) for kind in kinds.intersection(typed)},
-            F.col(name),
+class _ValueReader:
+    """One step of decoding. Its expressions over the working columns are built once and serve every step."""
+
+    def __init__(self, leaves: Mapping[str, Value]) -> None:
+        number, data, size, bits = map(F.col, ("_number", "_data", "_size", "_bits"))
+        self._leaves = leaves
+        self._varints = {
+            wide: (avro.leading_varint(F.col("_rest"), wide), avro.read_varint(F.col("_varint"), wide))
+            for wide in (False, True)
+        }
+        self._after_varint = behind(F.shiftright(F.length("_varint"), 1))
+        self._cut = {"_data": front(size), "_rest": behind(size)}
+        self._bits = avro.double_bits(data)
+        exact = {"string": avro.read_string(data), "boolean": avro.read_boolean(data), "int": number.try_cast("int")}
+        self._typed = {**exact, "long": number, "float": avro.read_float(bits), "double": avro.read_double(bits)}
+        self._checks = {kind: value.isNotNull() for kind, value in exact.items()} | {"union": number.between(0, 1)}
+
+    def take(self, read: DataFrame, place: int, expected: Mapping[int, Value]) -> DataFrame:
+        """Take each record's value number ``place`` from ``_rest``, which becomes null if the value is damaged."""
+        due, number, kinds = F.col("_due"), F.col("_number"), {value.kind for value in expected.values()}
+
+        def by_value(choice: Callable[[Value], Column | int | None], otherwise: Column | int | str | None) -> Column:
+            """``choice(value)`` for the value that a record has here, unless that is None or the value is skipped."""
+            cases: dict[int, tuple] = {}
+            for schema_id, value in expected.items():
+                if (result := choice(value)) is not None:
+                    cases.setdefault(id(result), (result, []))[1].append(schema_id)
+            column = F.lit(otherwise)
+            for result, schema_ids in cases.values():
+                column = F.when(due.isin(*schema_ids), result).otherwise(column)
+            return column
+
+        def after_union(value: Value) -> Column | None:
+            if value.kind == "union":
+                return F.when(number == value.null_branch, place + 1 + value.span).otherwise(0)
+            return None
+
+        varint, parsed = self._varints["long" in kinds]
+        sizes = {**_FIXED_BYTES, "string": number, "bytes": number}
+        found = {
+            name: by_value(lambda value: self._typed.get(value.kind) if value.path == leaf.path else None, F.col(name))
+            for name, leaf in self._leaves.items()
+        }
+        is_sound = by_value(lambda value: self._checks.get(value.kind), True)
+        resume = by_value(after_union, F.col("_resume"))
+        return (
+            read.withColumn("_due", F.when(F.col("_resume") <= place, F.col("schema_id")))
+            .withColumn("_varint", by_value(lambda value: None if value.kind in _FIXED_BYTES else varint, ""))
+            .withColumns({"_number": parsed, "_rest": self._after_varint})
+            .withColumn("_size", by_value(lambda value: sizes.get(value.kind), 0))
+            .withColumns(self._cut)
+            .withColumn("_bits", by_value(lambda value: self._bits if value.kind in ("float", "double") else None, 0))
+            .withColumns({**found, "_rest": F.when(is_sound, F.col("_rest")), "_resume": resume})
+            # This gives each step a method of its own in the generated code, small enough for the JVM to compile.
+            .select(computed_once(*read.columns))
         )
-        for name, leaf in leaves.items()
-    }
-    resume = by_value(lambda value: value, skips, F.col("_resume"))
-    return read.withColumns({**found, "_rest": F.when(is_sound, F.col("_rest")), "_resume": resume})

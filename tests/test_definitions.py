@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from cargotide.catalog import all_queries, sql_definition
-from tests.comparison import assert_as_defined
+from tests.comparison import assert_as_defined, rows
 from tests.tables import Tables
 
 QUERIES = all_queries()
@@ -36,6 +36,11 @@ def test_a_query_gives_the_rows_of_its_definition(comparisons, name, kind):
     assert comparisons(name)[kind].result() > 0 or kind == "empty"
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in (*DEFINED, "stream_health_report")])
 def test_any_other_query_gives_no_rows_for_empty_tables(spark, tables, name):
     assert QUERIES[name](spark, tables.dir).collect() == []
+
+
+def test_the_health_report_lists_its_stages_even_without_input(spark, tables):
+    report = rows(QUERIES["stream_health_report"](spark, tables.dir), "stage", "consumed", "warning")
+    assert report == [(stage, 0, None) for stage in ("demand_counts", "supply_counts", "totals")]

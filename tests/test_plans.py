@@ -16,7 +16,8 @@ from cargotide.operators.windows import tally, with_fate
 from cargotide.plans import lateness, matching, service, tracks
 from cargotide.rules import WindowRule
 from cargotide.sources.folders import Folder
-from cargotide.sources.tables import LOCATION_MESSAGES, TOPIC_LOG, TRUCK_STATUSES
+from cargotide.sources.schemas import decode_versions, registered_layouts
+from cargotide.sources.tables import LOCATION_MESSAGES, SCHEMA_REGISTRY, STATUS_LOG, TOPIC_LOG, TRUCK_STATUSES
 from cargotide.sources.topics import STATUS_TOPIC, as_records
 from cargotide.sources.workspace import materialize, scratch_dir, scratch_scope
 from cargotide.streaming.offsets import SeenOffsets
@@ -75,7 +76,9 @@ def test_frames_are_coded_in_the_jvm_by_methods_that_it_compiles(spark, data_dir
     session.conf.set("spark.sql.adaptive.enabled", "false")
     statuses = TRUCK_STATUSES.load(session, data_dir).withColumn("ts_ms", F.unix_millis("ts"))
     encoded = as_records(statuses, STATUS_TOPIC.name, STATUS_TOPIC.encoded(), stamped=True)
-    for coded in (encoded, STATUS_TOPIC.decode(TOPIC_LOG.load(session, data_dir))):
+    layouts = registered_layouts(SCHEMA_REGISTRY.load(session, data_dir))
+    versioned = decode_versions(STATUS_LOG.load(session, data_dir), STATUS_TOPIC.record, layouts)
+    for coded in (encoded, versioned, STATUS_TOPIC.decode(TOPIC_LOG.load(session, data_dir))):
         assert "Python" not in plan_of(coded)
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(coded, "codegen")))) < JIT_LIMIT_BYTES
 
