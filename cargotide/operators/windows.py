@@ -123,7 +123,8 @@ def _with_closing(events: DataFrame, rule: WindowRule, clocks: Sequence[str]) ->
     # Closing a window closes all before it, so go through the windows from the newest to the oldest.
     if can_broadcast(size):
         closed_by = F.min("seq").over(Window.partitionBy(*clocks).orderBy(F.desc("window_start_ms")))
-        return events.join(F.broadcast(marks.select(*keys, closed_by.alias("closed_by"))), keys, "left")
+        closings = marks.coalesce(1).select(*keys, closed_by.alias("closed_by"))
+        return events.join(F.broadcast(closings), keys, "left")
     newest_first = OrderedGroups.regular(marks, clocks, -F.col("window_start_ms"), rule.window_ms)
     closings = newest_first.scan(closed_by=running_min("seq")).rows.select(*keys, "closed_by")
     return salted_join(events, closings, keys, ["seq"], "left")

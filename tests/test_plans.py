@@ -44,6 +44,8 @@ def operators_from_the_scan_up(frame) -> list[str]:
 def test_events_are_judged_and_counted_before_any_shuffle(spark, data_dir):
     counted = tally(with_fate(load_events(spark, data_dir, [SUPPLY]), WindowRule()))
     operators = operators_from_the_scan_up(counted)
+    # The second scan starts the branch of the closings, which has a row per window and no event.
+    del operators[operators.index("Scan", 1) : operators.index("BroadcastExchange")]
     before_the_shuffle = operators[: operators.index("Exchange")]
     assert before_the_shuffle[-1] == "HashAggregate"
     assert "BroadcastHashJoin" in before_the_shuffle and "Sort" not in before_the_shuffle
