@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cargotide.llm.arrays import as_binaries, as_bytes, ranges, rows_of
 from cargotide.llm.corpus import Chunks, Columns, identified, map_chunks, stored, texts_of
-from cargotide.operators.joins import CrowdedKeys, salted_join
+from cargotide.operators.joins import SAMPLES_PER_TASK, CrowdedKeys, salted_join, shuffle_partitions
 
 # The digest travels along to keep apart different texts under one id. It is never compared between documents.
 _DOCUMENT = ["doc_id", "sha256"]
@@ -31,13 +31,17 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame
     document, an id with several texts gets a row for each, and rows without an id are left out.
     """
     schema = "doc_id long, sha256 binary, cells int, position int, content binary"
-    cells = map_chunks(texts_of(identified(docs)), partial(_cut_blocks, block_bytes), schema)
+    texts = texts_of(identified(docs))
+    # A few documents are enough to show which blocks are too common for one task.
+    share = min(1.0, SAMPLES_PER_TASK * shuffle_partitions(docs.sparkSession) / max(1, texts.count()))
+    cells = map_chunks(texts, partial(_cut_blocks, block_bytes), schema)
+    typical = stored(map_chunks(texts.sample(share, seed=0), partial(_cut_blocks, block_bytes), schema))
     identities = []
     while not identities or not cells.isEmpty():
-        pairs = stored(_paired(_named(cells)))
+        pairs = stored(_paired(_named(cells, typical)))
         identity = F.struct(F.lit(len(identities)).alias("level"), F.col("content.left").alias("name"))
         identities.append(pairs.where("is_whole").select(*_DOCUMENT, identity.alias("identity")))
-        cells = pairs.where(~F.col("is_whole")).drop("is_whole")
+        typical = cells = pairs.where(~F.col("is_whole")).drop("is_whole")
     named = reduce(DataFrame.unionByName, identities)
     groups = named.groupBy("identity").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
@@ -55,21 +59,22 @@ def _cut_blocks(block_bytes: int, chunks: Chunks) -> Iterator[Columns]:
         yield [chunk["doc_id"].take(rows), digests.take(rows), counts[rows], positions, blocks]
 
 
-def _named(cells: DataFrame) -> DataFrame:
+def _named(cells: DataFrame, typical: DataFrame) -> DataFrame:
     """Add ``name``: the number of the content's sorting bucket, and its rank among the contents there.
 
-    A content too common for one task is sorted once, and its name is sent to where its occurrences are.
+    Contents that crowd the ``typical`` cells are sorted apart, into ranks of their own. Their names are sent to where
+    they occur, so these cells need not meet and are scattered over the buckets without their content.
     """
-    cells = cells.withColumn("bucket", F.hash("content"))
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("content"))
     name = F.shiftleft(F.col("bucket").cast("long"), 32) + rank
-    crowded = CrowdedKeys.of(cells, ["bucket"])
+    crowded = CrowdedKeys.of(typical, ["content"])
     if not crowded:
-        return cells.withColumn("name", name)
-    marked = crowded.marked(cells)
-    common, others = marked.where("_ways > 1"), marked.where("_ways = 1")
-    names = common.select("bucket", "content").distinct().select("content", name.alias("name"))
-    return others.withColumn("name", name).unionByName(common.join(F.broadcast(names), "content"))
+        return cells.withColumn("bucket", F.hash("content")).withColumn("name", name)
+    common = crowded.marked(typical).where("_ways > 1").select("content", F.hash("content").alias("bucket")).distinct()
+    found = cells.join(F.broadcast(common.select("content", (name + (1 << 31)).alias("name"))), "content", "left")
+    content = F.when(F.isnull("name"), F.col("content"))
+    bucket = F.when(F.isnull("name"), F.hash("content")).otherwise(F.hash("doc_id", "position"))
+    return found.withColumns({"bucket": bucket, "content": content}).withColumn("name", F.coalesce("name", name))
 
 
 def _paired(named: DataFrame) -> DataFrame:
