@@ -1,8 +1,8 @@
 """Token shards in training order: fixed-length sequences, shuffled by a keyed permutation, in fixed-stride files.
 
-The documents are joined into one stream of ids and cut into sequences. A Feistel network with cycle-walking (Black and
-Rogaway, 2002) maps each sequence's number to its slot, with no table and no sort. Shard ``n`` holds a range of slots,
-so a trainer reads the files front to back, and resumes at any slot with one seek.
+The documents are joined into one stream of ids, in the order of a keyed hash, and cut into sequences. A Feistel network
+with cycle-walking (Black and Rogaway, 2002) maps each sequence's number to its slot, with no table and no sort. Shard
+``n`` holds a range of slots, so a trainer reads the files front to back, and resumes at any slot with one seek.
 """
 
 import json
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargotide.llm.arrays import GOLDEN_RATIO, as_binaries, as_bytes, as_lists, mix, offsets_of, ranges, rows_of
-from cargotide.llm.corpus import Chunks, Columns, map_chunks, stored, texts_of
+from cargotide.llm.corpus import SLICES_PER_TASK, Chunks, Columns, map_chunks, stored, texts_of, uniform
 from cargotide.llm.tokens import Tokenizer, id_type, tokenize, with_end
-from cargotide.operators.joins import look_up
+from cargotide.operators.joins import look_up, shuffle_partitions
 from cargotide.sources.folders import Folder
 
 FEISTEL_ROUNDS = 8
@@ -108,21 +108,26 @@ def write_training_shards(
     sequences_per_shard: int = 4096,
     key: int = 0,
     waves: int = 3,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Write shards, their manifest and their index to ``<output_dir>/tokens``, and return the index.
 
     The index has a row per sequence: ``slot, sequence_id, shard, byte_offset, n_tokens, ids_crc32``, and the
-    ``doc_ids`` in it with the ``doc_starts`` at which they begin or continue. Rows are joined in the order in which
-    ``docs`` holds them, each followed by the end id ``tokenizer.size``, which also pads the last sequence. A null or
-    empty text is just that id. Repeated rows and rows without an id are written like any other.
+    ``doc_ids`` in it with the ``doc_starts`` at which they begin or continue. Each text is followed by the end id
+    ``tokenizer.size``, which also pads the last sequence. A null or empty text is just that id. Repeated rows and rows
+    without an id are written like any other.
+
+    The files follow from the rows and ``key`` alone, however the input is split or ordered. With ``keep_order``, the
+    rows are joined as ``docs`` holds them instead, which keeps neighbours together and saves one shuffle of the tokens.
 
     The shards are written in ``waves``, each of which shuffles only its part of the tokens. The folder appears when it
     is complete, and an earlier one moves to ``_previous``. It must be on storage that ``pyarrow.fs`` can reach.
     """
     spark, end_id = docs.sparkSession, tokenizer.size
     schema = "part int, start long, length long, doc_id long, ids binary"
-    tokens = stored(map_chunks(texts_of(docs), partial(_tokenize, tokenizer), schema))
-    # One row for each partition of the input.
+    tokens = map_chunks(texts_of(docs), partial(_tokenize, tokenizer), schema)
+    tokens = stored(tokens if keep_order else _in_keyed_order(tokens, key))
+    # One row for each partition of the input, or for each slice of the keyed order.
     parts = tokens.groupBy("part").agg(F.sum("length").alias("tokens"))
     parts = stored(parts.withColumn("before", F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")))
     total = parts.agg(F.sum("tokens")).first()[0] or 0
@@ -167,6 +172,16 @@ def _tokenize(tokenizer: Tokenizer, chunks: Chunks) -> Iterator[Columns]:
         before += len(ids)
 
 
+def _in_keyed_order(tokens: DataFrame, key: int) -> DataFrame:
+    """Make each ``part`` a range of the rows' hashes, so that any number of parts gives the same stream."""
+    slices = SLICES_PER_TASK * shuffle_partitions(tokens.sparkSession)
+    drawn = tokens.withColumn("draw", uniform(key % (1 << 63), "doc_id", "ids"))
+    sliced = drawn.withColumn("part", F.floor(F.col("draw") * slices))
+    in_order = Window.partitionBy("part").orderBy("draw", "doc_id", "ids")
+    end = F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return sliced.withColumn("start", end - F.col("length")).drop("draw")
+
+
 def _write_wave(stream: DataFrame, folder: str, layout: ShardLayout, wave: int, waves: int) -> DataFrame:
     """Write every ``waves``-th shard, each in a task of its own."""
     schema = "slot long, offset int, doc_id long, ids binary"

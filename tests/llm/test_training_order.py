@@ -1,12 +1,14 @@
 """The permutation, and token shards read back from their files."""
 
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cargotide.llm import training_order
 from cargotide.llm.bpe import BytePairs
 from cargotide.llm.queries import BYTE_VOCABULARY
 from cargotide.llm.tokens import tokenizer_file
@@ -31,11 +33,12 @@ def test_the_permutation_mixes_and_depends_on_its_key():
         Permutation(10, 0).forward(np.array([10]))
 
 
-def test_shards_give_back_every_text_and_resume_at_any_slot(spark, tmp_path):
+@pytest.mark.parametrize("keep_order", [False, True])
+def test_shards_give_back_every_text_and_resume_at_any_slot(spark, tmp_path, keep_order):
     vocabulary, output_dir = BytePairs.from_file(tokenizer_file(BYTE_VOCABULARY)), f"{tmp_path}/with space"
     table = [*numbered([*ODD_TEXTS, prose(1, 3_000), *(prose(n, n) for n in range(40))]), (1, "one"), (None, "no id")]
     docs = documents(spark, table)
-    index = sorted(write_training_shards(docs, output_dir, vocabulary, 32, 50, key=5).collect())
+    index = sorted(write_training_shards(docs, output_dir, vocabulary, 32, 50, key=5, keep_order=keep_order).collect())
     folder = f"{output_dir}/tokens"
     layout, sequences = ShardLayout.of(folder), np.array(list(read_sequences(folder)))
 
@@ -53,6 +56,19 @@ def test_shards_give_back_every_text_and_resume_at_any_slot(spark, tmp_path):
     starts = [0, *(ends[:-1] + 1)]
     texts = vocabulary.decode(pa.array([stream[start:end].tolist() for start, end in zip(starts, ends)])).to_pylist()
     owners = {32 * row.sequence_id + at: doc_id for row in index for doc_id, at in zip(row.doc_ids, row.doc_starts)}
-    assert [(owners[start], text) for start, text in zip(starts, texts)] == [
-        (row.doc_id, (row.text or "").encode()) for row in docs.collect()
-    ]
+    written = [(owners[start], text) for start, text in zip(starts, texts)]
+    given = [(row.doc_id, (row.text or "").encode()) for row in docs.collect()]
+    assert Counter(written) == Counter(given) and (written == given) == keep_order
+
+
+def test_shards_do_not_depend_on_how_the_input_is_split_or_ordered(spark, tmp_path, monkeypatch):
+    vocabulary = BytePairs.from_ranks({bytes([byte]): byte for byte in range(256)})
+    table = [*numbered([None, "", *(prose(n, n) for n in range(30))]), (1, "one"), (1, "one"), (None, "a"), (None, "b")]
+
+    def shards_of(docs, name: str) -> list[bytes]:
+        write_training_shards(docs, f"{tmp_path}/{name}", vocabulary, 32, 20, key=5, waves=1)
+        return [file.read_bytes() for file in sorted(tmp_path.glob(f"{name}/tokens/*.bin"))]
+
+    whole = shards_of(documents(spark, table).coalesce(1), "whole")
+    monkeypatch.setattr(training_order, "SLICES_PER_TASK", 1)
+    assert len(whole) > 1 and shards_of(documents(spark, table[::-1]).repartition(5), "split") == whole
