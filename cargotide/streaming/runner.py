@@ -24,12 +24,14 @@ from cargotide.streaming.event_time import reported_ms
 
 log = logging.getLogger(__name__)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # These apply where the session does not say otherwise. RocksDB lets state outgrow the executors' memory.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps one store per partition instead of four. An existing checkpoint stays in the format that it has.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 PROGRESS_FOLDER = "progress"
 # Of each stage. Every record also holds the stage's totals so far, so no figure is lost with the older ones.
@@ -210,7 +212,8 @@ def _started(spark: SparkSession, stage: Stage, run: Run) -> Iterator[StreamingQ
     writer = stage.writer.trigger(**trigger).option("checkpointLocation", f"{run.state_dir}/{stage.name}/checkpoint")
     # A query copies the session's settings when it starts, so they need to be there only for that moment.
     with _STARTING, ExitStack() as borrowed:
-        for key, value in {**STATE_SETTINGS, **stage.settings}.items():
+        defaults = STATE_SETTINGS if spark.conf.get(STATE_STORE, ROCKSDB) == ROCKSDB else {}
+        for key, value in {**defaults, **stage.settings}.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
                 borrowed.callback(spark.conf.unset, key)
