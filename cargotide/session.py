@@ -12,10 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The stages of a live job generate more classes per micro-batch than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Every stream clones the session. With a class loader for each clone, equal code would be compiled again.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Each sort and hash table clears a page of up to 64 MB before its first row. These still allow 32 GB per task.
-    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
