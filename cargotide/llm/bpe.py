@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 
 from cargotide.llm.arrays import GOLDEN_RATIO, Parts, as_binaries, as_bytes, as_lists, as_ragged, offsets_of, ranges
@@ -25,6 +26,8 @@ from cargotide.llm.tokens import tokenize
 
 # The split pattern that goes with the rank files: contractions, letters, digits, other signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A code point that Arrow's Unicode tables do not know. Engines disagree on whether such a one is a letter or a digit.
+RECENT_CHARACTER = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{C}]"
 
 # A matrix takes time in the square of its width, so a longer piece is merged, by the same rule, through a heap.
 MATRIX_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
@@ -206,12 +209,21 @@ def _surely_starts_a_piece(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _split_by_pattern(texts: pa.Array) -> Parts:
-    """Neighbouring texts are searched as one string where no match can cross from one into the next."""
+    """Neighbouring texts are searched as one string where no match can cross from one into the next.
+
+    A string with a recent character goes to the slower engine of ``tokenizers``, which has tiktoken's Unicode tables.
+    """
+    quick, careful = regex.compile(PATTERN), tokenizers.pre_tokenizers.Split(tokenizers.Regex(PATTERN), "isolated")
+
+    def search(string: str, is_recent: bool) -> list[str]:
+        return [piece for piece, _ in careful.pre_tokenize_str(string)] if is_recent else quick.findall(string)
+
     data, offsets = as_bytes(texts)
     apart = ~_surely_starts_a_piece(data, offsets)[offsets]
     apart[::TEXTS_PER_SEARCH] = True
-    strings = as_binaries(data, offsets[apart]).view(pa.string()).to_numpy(zero_copy_only=False)
-    matches = chain.from_iterable(map(regex.compile(PATTERN).findall, strings))
+    strings = as_binaries(data, offsets[apart]).view(pa.string())
+    recent = pc.match_substring_regex(strings, RECENT_CHARACTER)
+    matches = chain.from_iterable(map(search, *(each.to_numpy(zero_copy_only=False) for each in (strings, recent))))
     portions = iter(lambda: list(islice(matches, 1 << 14)), [])
     pieces = pa.chunked_array(map(pa.array, portions), pa.string()).combine_chunks()
     return Parts.of(pieces, np.searchsorted(as_bytes(pieces)[1], offsets))

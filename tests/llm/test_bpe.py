@@ -37,6 +37,14 @@ def test_random_mixtures_of_scripts_and_white_space(vocabulary, monkeypatch):
     assert_like_the_library(vocabulary, ["".join(draw.choices(atoms, k=draw.randint(0, 30))) for _ in range(3_000)])
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # Each of these three merges with any byte before it, unless the pattern has cut between them.
+    entries = [bytes([byte]) + after for after in (b"", b"a", b"1", b"!") for byte in range(256)]
+    points = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = [f"{point}a{point}1{point}!" for point in points]
+    assert_like_the_library(BytePairs.from_ranks({token: rank for rank, token in enumerate(entries)}), texts)
+
+
 def test_pieces_of_every_width_and_far_beyond(vocabulary):
     letters = prose(1, 5_000).replace(" ", "")
     lengths = [1, 2, 4, 5, 32, 33, 1023, 1024, 1025, 20_000]
