@@ -2,20 +2,22 @@
 
 One attention head looks back over a window, with a learned weight for each distance, and adds what it finds to the
 current token's embedding. The output is factored by token classes (Goodman, "Classes for Fast Maximum Entropy
-Training", 2001): the network reweights the classes, and a token keeps its corpus share of its class. So the
-probabilities of the whole vocabulary sum to 1, and an untrained network is the unigram model.
+Training", 2001): the network reweights the classes and then the members of the class, whose rare tokens share one
+member by their corpus counts. So the probabilities of the whole vocabulary sum to 1, and an untrained network is the
+unigram model.
 """
 
 import math
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cargotide.llm.arrays import offsets_of, ranges, row_sums
+from cargotide.llm.arrays import offsets_of, ranges, row_sums, rows_of
 
 TOKENS_PER_STEP = 4096
+TOKENS_PER_BLOCK = 32
 # Scores are held within this size, so that their exponentials need no shifting.
 LARGEST_SCORE = 20.0
 
@@ -28,6 +30,7 @@ class Shape:
     context: int = 16
     overlap: int = 4
     classes: int = 32
+    members: int = 16
     own_embeddings: int = 1024
 
     def __post_init__(self) -> None:
@@ -36,10 +39,11 @@ class Shape:
 
     @property
     def layout(self) -> list[tuple[int, ...]]:
-        """The shapes of the embeddings, and of the query, value, output and distance weights."""
+        """The shapes of the embeddings, and of the query, value, class, member and distance weights."""
         square = (self.width, self.width)
         embeddings = (self.classes + self.own_embeddings, self.width)
-        return [embeddings, square, square, (self.width, self.classes), (self.context,)]
+        outputs = [(self.width, self.classes), (self.classes, self.width, self.members)]
+        return [embeddings, square, square, *outputs, (self.context,)]
 
     def unpack(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of the parts of a flat weight vector."""
@@ -49,25 +53,28 @@ class Shape:
     def initial_weights(self, seed: int) -> np.ndarray:
         size = sum(math.prod(shape) for shape in self.layout)
         weights = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype(np.float32)
-        *_, output, distance = self.unpack(weights)
-        output[:], distance[:] = 0, 0
+        *_, classes, members, distance = self.unpack(weights)
+        classes[:], members[:], distance[:] = 0, 0, 0
         return weights
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """For each token its embedding row, its class and its unigram probability. The last token ends a text."""
+    """For each token its embedding row, class, member and unigram probability. The last token ends a text."""
 
     embedding: np.ndarray
     token_class: np.ndarray
+    member: np.ndarray
     log_unigram: np.ndarray
     class_shares: np.ndarray
+    member_shares: np.ndarray
 
     @classmethod
     def of(cls, counts: np.ndarray, shape: Shape) -> Self:
         """``counts`` says how often each token follows each kind of token. Tokens that follow alike share a class.
 
-        The most frequent tokens get an embedding of their own, and the others that of their class.
+        The most frequent tokens get an embedding of their own, and the others that of their class. Likewise the most
+        frequent of each class are members of their own, and the others are its last member together.
         """
         totals = counts.sum(axis=1)
         by_frequency = np.argsort(-totals, kind="stable")
@@ -80,20 +87,60 @@ class Lexicon:
         embedding, frequent = token_class.copy(), by_frequency[: min(shape.own_embeddings, len(seen))]
         embedding[frequent] = shape.classes + np.arange(len(frequent))
         unigram = (totals + 0.1) / (totals + 0.1).sum()
-        class_shares = np.bincount(token_class, unigram, shape.classes).astype(np.float32)
-        return cls(embedding, token_class, np.log(unigram), class_shares)
+        member = np.empty_like(token_class)
+        member[np.lexsort((-totals, token_class))] = ranges(0, np.bincount(token_class)).clip(max=shape.members - 1)
+        class_shares = np.bincount(token_class, unigram, shape.classes)
+        member_shares = np.zeros((shape.classes, shape.members))
+        np.add.at(member_shares, (token_class, member), unigram / class_shares[token_class])
+        shares = (each.astype(np.float32) for each in (class_shares, member_shares))
+        return cls(embedding, token_class.astype(np.min_scalar_type(shape.classes)), member, np.log(unigram), *shares)
 
     @property
     def end_id(self) -> int:
         return len(self.embedding) - 1
 
 
+class _Choice(NamedTuple):
+    """A softmax that reweights prior ``shares``, for blocks of hidden states that each have their own ``weights``."""
+
+    hidden: np.ndarray
+    weights: np.ndarray
+    shares: np.ndarray
+    boosts: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, hidden: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> Self:
+        # With tokens as the rows of blocks of one size, rounding does not depend on a token's place in the batch.
+        boosts = _exponential(hidden @ weights)
+        return cls(hidden, weights, shares, boosts, boosts @ shares[..., None])
+
+    def boost(self, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The probability of the option ``chosen`` in each of ``rows``, over its prior share."""
+        return self.boosts.take(rows * self.boosts.shape[-1] + chosen) / self.totals.take(rows)
+
+    def gradients(self, rows: np.ndarray, chosen: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of minus the log boosts, for the hidden states and each block's weights. It overwrites ``boosts``.
+
+        ``priors`` are the shares of the chosen options. Rows other than ``rows`` are padding and count for nothing.
+        """
+        totals, scale = self.totals.take(rows), np.zeros_like(self.totals)
+        scale.ravel()[rows] = 1 / totals
+        scale = scale.repeat(self.hidden.shape[-1], axis=-1)
+        self.boosts.ravel()[rows * self.boosts.shape[-1] + chosen] -= totals / priors
+        shares = self.shares[..., None, :]
+        to_hidden = self.boosts @ np.ascontiguousarray((self.weights * shares).mT)
+        to_hidden *= scale
+        scale *= self.hidden
+        return to_hidden.reshape(-1, to_hidden.shape[-1]), scale.mT @ self.boosts * shares
+
+
 class Network:
     """The model for one flat vector of weights, which :meth:`learn` changes in place."""
 
     def __init__(self, shape: Shape, lexicon: Lexicon, weights: np.ndarray) -> None:
         self.shape, self.lexicon, self.weights = shape, lexicon, weights
-        self._embeddings, self._query, self._value, self._output, self._distance = shape.unpack(weights)
+        self._embeddings, self._query, self._value, self._classes, self._members, self._distance = shape.unpack(weights)
         places = np.arange(shape.context)
         self._back = np.abs(places[:, None] - places)
 
@@ -120,9 +167,12 @@ class Network:
 
     def log_probabilities(self, windows: np.ndarray, skip: int = 0) -> np.ndarray:
         """For rows of ``context + 1`` ids, the natural log probability of each id after the first ``skip + 1``."""
-        *_, boosts, totals = self._forward(self.lexicon.embedding.take(windows[:, :-1]), skip)
+        *_, hidden = self._forward(self.lexicon.embedding.take(windows[:, :-1]), skip)
         targets = windows[:, skip + 1 :]
-        boost = boosts.take(self._target_cells(targets)) / totals
+        classes, members = self.lexicon.token_class.take(targets).ravel(), self.lexicon.member.take(targets).ravel()
+        of_member, places, _ = self._member_choice(hidden, classes)
+        of_class = _Choice.of(hidden, self._classes, self.lexicon.class_shares)
+        boost = of_class.boost(np.arange(targets.size), classes) * of_member.boost(places, members)
         return self.lexicon.log_unigram.take(targets) + np.log(boost).reshape(targets.shape)
 
     def learn(self, stream: np.ndarray, rates: tuple[float, float], seed: int) -> None:
@@ -142,16 +192,11 @@ class Network:
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of :meth:`log_probabilities`."""
         rows = self.lexicon.embedding.take(windows[:, :-1])
-        inputs, keys, queries, attention, found, hidden, boosts, totals = self._forward(rows, 0)
+        inputs, keys, queries, attention, found, hidden = self._forward(rows, 0)
         gradient, width = np.zeros_like(self.weights), self.shape.width
-        to_embeddings, to_query, to_value, to_output, to_distance = self.shape.unpack(gradient)
-
-        to_logits = boosts
-        to_logits *= self.lexicon.class_shares[:, None]
-        to_logits *= 1 / totals
-        to_logits.ravel()[self._target_cells(windows[:, 1:])] -= 1
-        to_output[:] = (to_logits @ hidden).T
-        to_hidden = to_logits.T @ self._output.T
+        to_embeddings, to_query, to_value, to_classes, to_members, to_distance = self.shape.unpack(gradient)
+
+        to_hidden, to_classes[:], to_members[:] = self._output_gradients(hidden, windows[:, 1:].ravel())
         to_value[:] = found.T @ to_hidden
         to_found = (to_hidden @ self._value.T).reshape(inputs.shape)
         to_scores = to_found @ keys
@@ -176,19 +221,36 @@ class Network:
         attention *= np.tril(np.exp(self._distance)[self._back])[skip:]
         attention /= self._row_totals(attention)
         found = (attention @ inputs).reshape(current.shape)
-        hidden = current + found @ self._value
-        # With tokens as the rows of this product, its rounding does not depend on a token's place in the batch.
-        boosts = _exponential(np.ascontiguousarray((hidden @ self._output).T))
-        return inputs, keys, queries, attention, found, hidden, boosts, self.lexicon.class_shares @ boosts
+        return inputs, keys, queries, attention, found, current + found @ self._value
+
+    def _member_choice(self, hidden: np.ndarray, classes: np.ndarray) -> tuple[_Choice, np.ndarray, np.ndarray]:
+        """The choice within classes, with each token's place and each block's class. A block holds one class only."""
+        sizes = np.bincount(classes)
+        blocks = -(-sizes // TOKENS_PER_BLOCK)
+        owners, places = rows_of(blocks), np.empty(len(classes), np.int64)
+        places[np.argsort(classes, kind="stable")] = ranges(offsets_of(blocks)[:-1] * TOKENS_PER_BLOCK, sizes)
+        tokens = np.zeros((len(owners), TOKENS_PER_BLOCK), np.int64)
+        tokens.ravel()[places] = np.arange(len(classes))
+        weights, shares = self._members.take(owners, axis=0), self.lexicon.member_shares.take(owners, axis=0)
+        return _Choice.of(hidden.take(tokens, axis=0), weights, shares), places, owners
+
+    def _output_gradients(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the hidden states, the class weights and the member weights."""
+        lexicon = self.lexicon
+        classes, members = lexicon.token_class.take(targets), lexicon.member.take(targets)
+        of_class = _Choice.of(hidden, self._classes, lexicon.class_shares)
+        to_hidden, to_classes = of_class.gradients(np.arange(len(targets)), classes, lexicon.class_shares.take(classes))
+        of_member, places, owners = self._member_choice(hidden, classes)
+        to_placed, to_blocks = of_member.gradients(places, members, lexicon.member_shares[classes, members])
+        to_hidden += to_placed.take(places, axis=0)
+        owns = np.eye(self.shape.classes, dtype=to_blocks.dtype).take(owners, axis=1)
+        return to_hidden, to_classes, np.tensordot(owns, to_blocks, 1)
 
     def _row_totals(self, scores: np.ndarray) -> np.ndarray:
         """Each row's sum in all of its cells. For rows this short, a product is far faster than a sum."""
         ones = np.ones(self._back.shape, scores.dtype)
         return (scores.reshape(-1, len(ones)) @ ones).reshape(scores.shape)
 
-    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
-        return self.lexicon.token_class.take(targets).ravel() * targets.size + np.arange(targets.size)
-
 
 def _exponential(scores: np.ndarray) -> np.ndarray:
     if scores.max() > LARGEST_SCORE or scores.min() < -LARGEST_SCORE:

@@ -16,7 +16,7 @@ from cargotide.llm.tokens import tokenizer_file
 from tests.comparison import assert_same_rows, rows
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, words_in
 
-SHAPE = Shape(width=4, context=6, overlap=2, classes=3, own_embeddings=5)
+SHAPE = Shape(width=4, context=6, overlap=2, classes=3, members=2, own_embeddings=5)
 TOKENS = 9
 
 
@@ -48,6 +48,16 @@ def test_next_tokens_have_a_total_probability_of_one_and_do_not_affect_earlier_o
     assert np.ptp(logs[:, :3], axis=0).max() < 1e-12 < np.ptp(logs[:, 5])
 
 
+def test_tokens_of_one_class_are_told_apart_by_their_context():
+    shape = Shape(classes=1, members=TOKENS)
+    network = Network(shape, Lexicon.of(np.ones((TOKENS, 1), int), shape), shape.initial_weights(0))
+    cycle = np.arange(500_000) % (TOKENS - 1)
+    window = cycle[None, : shape.context + 1]
+    assert np.exp(network.log_probabilities(window)) == pytest.approx(1 / TOKENS)
+    network.learn(cycle, (0.02, 0.002), seed=0)
+    assert np.exp(network.log_probabilities(window)).min() > 0.9
+
+
 def test_overlapping_windows_score_each_token_once(network):
     draw, stride = np.random.default_rng(3), SHAPE.context - SHAPE.overlap
     texts = [draw.integers(0, TOKENS, length) for length in (1, 3, 4, 5, 8, 3_001)]
