@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cargotide.llm.arrays import as_binaries, as_bytes
+from cargotide.llm.arrays import as_binaries, as_bytes, offsets_of
 from cargotide.operators.joins import shuffle_partitions
 from cargotide.sources.tables import Table
 from cargotide.sources.workspace import materialize
@@ -121,13 +121,18 @@ def count_cells(frame: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarra
 def sum_over_tasks(frame: DataFrame, work: Callable[[Chunks], np.ndarray], size: int) -> np.ndarray:
     """The sum of the vectors of ``size`` whole numbers that ``work`` makes of each partition.
 
-    The vectors are cut into slabs that different tasks add up, so only one vector leaves the cluster.
+    The cells are dealt in turn to slabs that different tasks add up, so only one vector leaves the cluster and a busy
+    range of cells, such as that of the commonest tokens, is shared between all of them.
     """
+    # An odd number, so that the columns of a table whose width is a power of two are shared as well.
+    slab_count = -(-size // SLAB_CELLS) | 1
 
     def in_slabs(vector: np.ndarray) -> Iterator[Columns]:
         cells = np.flatnonzero(vector).astype(np.int32)
-        offsets = np.unique(np.searchsorted(cells, np.arange(0, size + SLAB_CELLS, SLAB_CELLS)))
-        yield [cells[offsets[:-1]] // SLAB_CELLS, as_binaries(cells, offsets), as_binaries(vector[cells], offsets)]
+        homes = (cells % slab_count).astype(np.min_scalar_type(slab_count))
+        sizes = np.bincount(homes)
+        cells, offsets = cells[np.argsort(homes, kind="stable")], offsets_of(sizes[sizes > 0])
+        yield [np.flatnonzero(sizes), as_binaries(cells, offsets), as_binaries(vector[cells], offsets)]
 
     def added(slabs: Chunks) -> np.ndarray:
         vector = np.zeros(size, np.int64)
@@ -137,7 +142,7 @@ def sum_over_tasks(frame: DataFrame, work: Callable[[Chunks], np.ndarray], size:
 
     schema = "slab int, cells binary, values binary"
     partial = map_chunks(frame, lambda chunks: in_slabs(work(chunks)), schema)
-    by_slab = partial.repartitionById(-(-size // SLAB_CELLS), "slab")
+    by_slab = partial.repartitionById(slab_count, "slab")
     return added(map_chunks(by_slab, lambda slabs: in_slabs(added(slabs)), schema).toArrow().to_batches())
 
 
