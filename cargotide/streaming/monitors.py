@@ -13,6 +13,7 @@ from cargotide.operators.positions import map_cell, valid_positions
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult
 from cargotide.rules import WindowRule
+from cargotide.sizing import small_splits
 from cargotide.sources.tables import CITIES, LOCATION_MESSAGES, LOGISTIC_TASKS, TRUCK_STATUSES
 from cargotide.streaming.event_time import EVENT_TIME, duration, event_window, watermarked, window_start_ms
 from cargotide.streaming.runner import Run, append_to_table, scratch_run
@@ -85,7 +86,9 @@ def run_truck_sessions(
     )
     # Merging before the shuffle turns the reports of a flooding truck into a few partial sessions per task.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return append_to_table(sessions, output_dir, "truck_sessions", run, settings=settings)
+    # To merge them, a task holds all the reports that it reads, once in a hash table and once sorted.
+    with small_splits(spark):
+        return append_to_table(sessions, output_dir, "truck_sessions", run, settings=settings)
 
 
 def run_position_heatmap(
