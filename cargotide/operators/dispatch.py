@@ -4,6 +4,9 @@ Whether a truck is free at a tick depends on all decisions before it, so one swe
 network in order. It is kept small: statuses and positions are first reduced, in parallel, to the moments at which a
 truck starts or stops being on offer in a city, and tasks to their number per city and tick. The sweep streams through
 these, remembers only the present offers and queues, and names each served task by its place in its city's line.
+
+A task has to sort the changes that it sweeps, so a long backlog is swept in legs of consecutive ticks. Each leg hands
+its roads, offers, reservations and queues on to the next, as the changes that restore them.
 """
 
 import heapq
@@ -12,6 +15,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import attrgetter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,13 +25,18 @@ from pyspark.sql import functions as F
 from cargotide.operators.components import component_stars
 from cargotide.operators.joins import look_up
 from cargotide.operators.rows import union_all
-from cargotide.sources.workspace import materialize
+from cargotide.sources.workspace import materialize, materialize_parts
+
+# Of one network. A leg ends only between two ticks, so it may be longer by the changes of its last tick.
+CHANGES_PER_LEG = 1 << 19
 
-# Within a tick, changes are taken in this order.
-_ROAD, _RESERVED, _WITHDRAWN, _OFFERED, _REQUESTED = range(5)
-_BOOKING = (
-    "city string, place bigint, decided_ms bigint, truck_id string, spell bigint, from_city string, distance_km double"
+# Within a tick, changes are taken in this order. Bookings only come out of a sweep.
+_ROAD, _RESERVED, _WITHDRAWN, _OFFERED, _REQUESTED, _BOOKED = range(6)
+_CHANGE = (
+    "network string, kind int, tick_ms bigint, city string, place bigint, truck_id string, spell bigint,"
+    " from_city string, distance_km double, tasks bigint, expires_ms bigint"
 )
+_BEFORE_ANY_TICK_MS = -(1 << 62)
 
 # Tasks get this module's code with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,17 +65,39 @@ def book_trucks(
             offers.withColumn("kind", F.when(F.col("step") > 0, _OFFERED).otherwise(_WITHDRAWN)).drop("step"),
             lines.withColumn("kind", F.lit(_REQUESTED)),
         ]
-    ).fillna({"tick_ms": -(1 << 62), "spell": 0, "place": 0, "tasks": 0, "expires_ms": 0})
+    ).fillna({"tick_ms": _BEFORE_ANY_TICK_MS, "spell": 0, "place": 0, "tasks": 0, "expires_ms": 0})
+    due = materialize(changes.where(F.col("tick_ms") <= until_ms))
+    joined = _joined_by_trucks(due)
+    *earlier, last = _legs(joined) if due.count() > CHANGES_PER_LEG else [joined]
+    swept, handed_on = [], []
+    for leg in earlier:
+        swept.append(materialize(_swept(union_all([leg, *handed_on]), reservation_ms)))
+        handed_on = [swept[-1].where(F.col("kind") != _BOOKED)]
+    swept.append(_swept(union_all([last, *handed_on]), reservation_ms, until_ms))
+    bookings = union_all(swept).where(F.col("kind") == _BOOKED).withColumnRenamed("tick_ms", "decided_ms")
+    return bookings.select("city", "place", "decided_ms", "truck_id", "spell", "from_city", "distance_km")
+
+
+def _legs(changes: DataFrame) -> list[DataFrame]:
+    """The first ``CHANGES_PER_LEG`` changes of every network, then the next, and so on, in whole ticks."""
+    before = F.sum("count").over(Window.partitionBy("network").orderBy("tick_ms")) - F.col("count")
+    ticks = changes.groupBy("network", "tick_ms").count()
+    legs = ticks.select("network", "tick_ms", F.floor(before / CHANGES_PER_LEG).alias("leg"))
+    return materialize_parts(changes.join(legs, ["network", "tick_ms"]), "leg")
+
+
+def _swept(changes: DataFrame, reservation_ms: int, until_ms: int | None = None) -> DataFrame:
+    """The bookings of one leg. The last leg goes on to ``until_ms``; the others also give what they hand on."""
 
     def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = chain.from_iterable(batch.itertuples(index=False) for batch in batches)
-        for _, own in groupby(rows, attrgetter("network")):
-            bookings = _Network(reservation_ms).sweep(own, until_ms)
-            while some := list(islice(bookings, 10_000)):
-                yield pd.DataFrame(some)
+        for network, own in groupby(rows, attrgetter("network")):
+            results = _Network(reservation_ms).sweep(own, until_ms)
+            while some := list(islice(results, 10_000)):
+                yield pd.DataFrame(some).assign(network=network)
 
-    due = _joined_by_trucks(materialize(changes.where(F.col("tick_ms") <= until_ms)))
-    return due.repartition("network").sortWithinPartitions("network", "tick_ms", "kind").mapInPandas(sweep, _BOOKING)
+    in_order = changes.repartition("network").sortWithinPartitions("network", "tick_ms", "kind", "place")
+    return in_order.mapInPandas(sweep, _CHANGE)
 
 
 def _joined_by_trucks(changes: DataFrame) -> DataFrame:
@@ -80,6 +111,19 @@ def _joined_by_trucks(changes: DataFrame) -> DataFrame:
     return joined.withColumn("network", F.coalesce("joined", "network"))
 
 
+class _Change(NamedTuple):
+    kind: int
+    tick_ms: int = _BEFORE_ANY_TICK_MS
+    city: str | None = None
+    place: int = 0
+    truck_id: str | None = None
+    spell: int = 0
+    from_city: str | None = None
+    distance_km: float = 0.0
+    tasks: int = 0
+    expires_ms: int = 0
+
+
 class _Network:
     def __init__(self, reservation_ms: int) -> None:
         self._reservation_ms = reservation_ms
@@ -91,15 +135,28 @@ class _Network:
         self._standing: dict[str, list[str]] = defaultdict(list)
         self._lines: dict[str, deque] = defaultdict(deque)
 
-    def sweep(self, changes: Iterable[tuple], until_ms: int) -> Iterator[tuple]:
+    def sweep(self, changes: Iterable[tuple], until_ms: int | None) -> Iterator[_Change]:
         for tick_ms, simultaneous in groupby(changes, attrgetter("tick_ms")):
             yield from self._release_before(tick_ms)
             for change in simultaneous:
                 self._apply(change)
             yield from self._dispatch(tick_ms)
-        yield from self._release_before(until_ms + 1)
-
-    def _release_before(self, tick_ms: int) -> Iterator[tuple]:
+        yield from self._handed_on() if until_ms is None else self._release_before(until_ms + 1)
+
+    def _handed_on(self) -> Iterator[_Change]:
+        """No waiting task has a free truck in reach after a tick, so restoring this state books nothing."""
+        for city, sources in self._sources.items():
+            for distance_km, source in sources:
+                yield _Change(_ROAD, city=city, from_city=source, distance_km=distance_km)
+        for expires_ms, truck, spell in self._releases:
+            yield _Change(_RESERVED, truck_id=truck, spell=spell, expires_ms=expires_ms)
+        for truck, (city, spell) in self._offers.items():
+            yield _Change(_OFFERED, city=city, truck_id=truck, spell=spell)
+        for city, line in self._lines.items():
+            for expires_ms, place, end in line:
+                yield _Change(_REQUESTED, city=city, place=place, tasks=end - place, expires_ms=expires_ms)
+
+    def _release_before(self, tick_ms: int) -> Iterator[_Change]:
         """A reservation may end at a tick at which nothing else happens."""
         while self._releases and self._releases[0][0] < tick_ms:
             yield from self._dispatch(self._releases[0][0])
@@ -117,7 +174,7 @@ class _Network:
         else:
             self._lines[change.city].append([change.expires_ms, change.place, change.place + change.tasks])
 
-    def _dispatch(self, tick_ms: int) -> Iterator[tuple]:
+    def _dispatch(self, tick_ms: int) -> Iterator[_Change]:
         while self._releases and self._releases[0][0] <= tick_ms:
             _, truck, spell = heapq.heappop(self._releases)
             self._reserved.discard((truck, spell))
@@ -130,7 +187,7 @@ class _Network:
             if expires_ms >= tick_ms:
                 if not (found := self._take_nearest(city, tick_ms)):
                     continue
-                yield city, line[0][1], tick_ms, *found
+                yield _Change(_BOOKED, tick_ms, city, line[0][1], *found)
                 line[0][1] += 1
             if expires_ms < tick_ms or line[0][1] == line[0][2]:
                 line.popleft()

@@ -4,23 +4,43 @@ A file stream plans each micro-batch by the settings of the session that defined
 takes at the start. These settings therefore hold for the whole session while their block runs. They change no result.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
+from cargotide.operators.joins import shuffle_partitions
+
 # Reports that are being grouped or sorted take some twenty times the bytes that they have in Parquet.
 MAX_SPLIT_BYTES = 16 << 20
+ROWS_PER_PARTITION = 1 << 20
 
-_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a task reads about ``MAX_SPLIT_BYTES`` of files at most, or one row group if that is larger."""
-    if _as_bytes(spark.conf.get(_SPLIT_BYTES)) <= MAX_SPLIT_BYTES:
-        return nullcontext()
-    return _overridden(spark, _SPLIT_BYTES, MAX_SPLIT_BYTES)
+    return _at_most(spark, "spark.sql.files.maxPartitionBytes", MAX_SPLIT_BYTES)
+
+
+@contextmanager
+def enough_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, shuffles have a partition for every ``ROWS_PER_PARTITION`` of ``rows``, or more.
+
+    Spark merges small ones again only up to ``MAX_SPLIT_BYTES``.
+    """
+    needed = math.ceil(rows / ROWS_PER_PARTITION)
+    with (
+        _overridden(spark, _PARTITIONS, needed) if needed > shuffle_partitions(spark) else nullcontext(),
+        _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", MAX_SPLIT_BYTES),
+    ):
+        yield
+
+
+def _at_most(spark: SparkSession, key: str, size: int) -> AbstractContextManager[None]:
+    return _overridden(spark, key, size) if _as_bytes(spark.conf.get(key)) > size else nullcontext()
 
 
 @contextmanager

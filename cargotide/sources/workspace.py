@@ -47,6 +47,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_parts(frame: DataFrame, by: str) -> list[DataFrame]:
+    """Like :func:`materialize`, with a table of its own for each whole number in the column ``by``, lowest first."""
+    spark = frame.sparkSession
+    path = scratch_dir(spark, "step")
+    frame.write.options(**_UNMARKED).parquet(path, partitionBy=by)
+    names = sorted(Folder(spark, path).names(), key=lambda name: int(name.partition("=")[2]))
+    return [spark.read.schema(frame.drop(by).schema).parquet(f"{path}/{name}") for name in names]
+
+
 def materialize_measured(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the bytes of all values. They are stored as they are, so the files tell."""
     spark = frame.sparkSession

@@ -23,6 +23,7 @@ from cargotide.operators.ordered import OrderedGroups, following, running_count,
 from cargotide.operators.proximity import neighbouring_cities, with_nearest_city
 from cargotide.operators.rows import union_all
 from cargotide.results import JobResult, measure
+from cargotide.sizing import enough_partitions, small_splits
 from cargotide.sources.outputs import DatedTable, VersionedTable
 from cargotide.sources.tables import CITIES, LOCATION_MESSAGES, LOGISTIC_TASKS, TRUCK_STATUSES
 from cargotide.sources.workspace import materialize
@@ -88,7 +89,8 @@ def run_dispatcher(
 
     def dispatch(batch: DataFrame, batch_id: int) -> dict:
         batch = materialize(batch)
-        state.apply(batch_id, lambda before: _advance(before, batch, decisions, cities, roads, rule))
+        with enough_partitions(spark, union_all([state.read(), batch]).count()):
+            state.apply(batch_id, lambda before: _advance(before, batch, decisions, cities, roads, rule))
         decided = state.read().where(F.col("outcome") != WAITING)
         decisions.add(decided.withColumn("date", utc_date("task_ms")), batch_id)
         return measure(
@@ -106,7 +108,9 @@ def run_dispatcher(
         F.col("seq").alias("task_seq"), "task_id", F.unix_millis("ts").alias("task_ms"), "city"
     )
     inputs = union_all([board_updates(spark, statuses_path, messages_path), tasks])
-    figures = run_stages(spark, run, [Stage.per_batch("dispatcher", inputs, dispatch)])
+    # To find each truck's newest reports, a task sorts all that it reads.
+    with small_splits(spark):
+        figures = run_stages(spark, run, [Stage.per_batch("dispatcher", inputs, dispatch)])
     requests = union_all([decisions.read(), state.read().where(F.col("outcome") == WAITING)])
     return JobResult("dispatcher", requests.select(*_RESULT), figures)
 

@@ -1,12 +1,17 @@
 """A large backlog is worked off in more tasks, not in larger ones."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from cargotide import sizing
-from cargotide.streaming import monitors
+from cargotide.operators import dispatch
+from cargotide.operators.joins import shuffle_partitions
+from cargotide.streaming import dispatcher, monitors
 from tests.comparison import rows
-from tests.tables import status
+from tests.tables import city, position, status, task
+from tests.test_dispatcher import BRISK, CENTRES, FEEDS, tick_by_tick
 
 SPLIT_BYTES, FEWEST_SPLITS = "spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum"
 
@@ -40,6 +45,14 @@ def test_splits_only_shrink_and_are_restored_after_a_failure(spark, conf, own, w
     assert conf.get(SPLIT_BYTES, None) == own
 
 
+def test_partitions_only_multiply_and_are_not_merged_into_large_ones(spark):
+    merged_bytes, usual = "spark.sql.adaptive.advisoryPartitionSizeInBytes", shuffle_partitions(spark)
+    for count, partitions in ((0, usual), (100 * sizing.ROWS_PER_PARTITION + 1, 101)):
+        with sizing.enough_partitions(spark, count):
+            assert (shuffle_partitions(spark), spark.conf.get(merged_bytes)) == (partitions, "16777216")
+        assert (shuffle_partitions(spark), spark.conf.get(merged_bytes, None)) == (usual, None)
+
+
 def test_a_session_is_merged_from_small_splits_of_the_backlog(spark, backlog, output_dir, run, monkeypatch):
     watermarked = monitors.watermarked
 
@@ -51,3 +64,45 @@ def test_a_session_is_merged_from_small_splits_of_the_backlog(spark, backlog, ou
     result = monitors.run_truck_sessions(spark, backlog.path("truck_statuses"), output_dir, run)
     assert rows(result.table, "truck_id", "start_ms", "last_ms", "reports") == [("truck", 0, 220_000, 23)]
     assert result.figures["truck_sessions"]["in_first_task"] == 4
+
+
+def test_the_dispatcher_spreads_a_backlog_over_splits_and_partitions(spark, backlog, output_dir, run, monkeypatch):
+    advance, usual, seen = dispatcher._advance, shuffle_partitions(spark), []
+
+    def noting_sizes(before, batch, *others):
+        shares = batch.groupBy(F.spark_partition_id()).count()
+        seen.append((shares.agg(F.max("count")).first()[0], shuffle_partitions(before.sparkSession)))
+        return advance(before, batch, *others)
+
+    monkeypatch.setattr(dispatcher, "_advance", noting_sizes)
+    monkeypatch.setattr(sizing, "ROWS_PER_PARTITION", 2)
+    backlog.add("cities", [city("A")])
+    backlog.add("logistic_tasks", [task(0, "A", "first"), task(600_000, "A", "last")])
+    backlog.add("location_messages", [])
+    result = dispatcher.run_dispatcher(spark, *backlog.paths(*FEEDS, "cities"), output_dir, run)
+    assert rows(result.table, "task_id", "truck_id") == [("first", "truck"), ("last", None)]
+    [(most_in_a_task, partitions)] = seen
+    assert most_in_a_task <= 16 and partitions == 13
+    assert shuffle_partitions(spark) == usual
+
+
+def test_a_backlog_is_swept_in_short_legs_with_the_same_decisions(spark, tables, output_dir, run, monkeypatch):
+    swept, lengths = dispatch._swept, []
+
+    def noting_lengths(changes, *others):
+        lengths.append(changes.where("tick_ms >= 0").count())
+        return swept(changes, *others)
+
+    monkeypatch.setattr(dispatch, "_swept", noting_lengths)
+    monkeypatch.setattr(dispatch, "CHANGES_PER_LEG", 32)
+    draw, names = random.Random(2), [*CENTRES, "UNMAPPED"]
+    statuses = [status(n * 3_000, draw.choice(names), draw.random() < 0.9, draw.choice("abcdefgh")) for n in range(200)]
+    tables.add("cities", [*(city(name, *centre) for name, centre in CENTRES.items()), city("UNMAPPED")])
+    tables.add("truck_statuses", statuses)
+    tables.add("logistic_tasks", [task(n // 4 * 15_000, draw.choice(names), str(n)) for n in range(160)])
+    tables.add("location_messages", [position(n * 50_000, "a", "0,179.95") for n in range(13)])
+    result = dispatcher.run_dispatcher(spark, *tables.paths(*FEEDS, "cities"), output_dir, run, BRISK)
+    expected = tick_by_tick(tables, BRISK)
+    assert {outcome for _, outcome, *_ in expected} == {"assigned", "lapsed", "waiting"}
+    assert rows(result.table, "task_seq", "outcome", "decided_ms", "truck_id") == expected
+    assert len(lengths) > 10 and max(lengths) < 64
